@@ -1,0 +1,286 @@
+"""The command line: one subcommand per job, and `report` for the reports on a data folder."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import signal
+import sys
+import threading
+from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.activity import logins
+from tallyworks.activity.events import load_daily_table
+from tallyworks.ledger.store import LOADER_GROUP, Ledger
+from tallyworks.pageviews import dumps
+from tallyworks.pageviews.rankings import HourlyRanking
+from tallyworks.session import open_session
+from tallyworks.sinks.console import print_lines
+from tallyworks.sinks.tables import export
+from tallyworks.sources.files import read_whole_files
+from tallyworks.sources.tables import open_table
+from tallyworks.streaming.arrivals import arriving_lines
+from tallyworks.streaming.message_log import MESSAGES_PER_BATCH, FileLog, KafkaLog, MessageLog
+from tallyworks.streaming.pacing import Backlog, Backpressure
+from tallyworks.streaming.runner import BATCH_SECONDS, RunningStream, StreamOptions
+from tallyworks.texts import scans
+from tallyworks.votes.files import load_files
+from tallyworks.votes.loader import VoteLoader
+from tallyworks.votes.parties import party_lookup
+from tallyworks.votes.schema import RejectedInput, Verdict
+from tallyworks.votes.tally import LiveTally
+from tallyworks.votes.traffic import TrafficCounts
+from tallyworks.votes.voters import VoterTable
+
+REPORT_PACKAGES = ("activity", "ledger", "meetups", "music", "pageviews", "people", "texts", "votes")
+
+
+def count_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the number of lines of each text file."""
+    print_lines(scans.line_counts(spark, args.paths).orderBy("file_name").select("report"))
+
+
+def count_keywords(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the lines that contain or lack words, in the files that match a name pattern."""
+    _deliver(scans.keyword_counts(spark, args.paths, args.pattern, args.containing, args.lacking), args)
+
+
+def load_vote_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the votes of JSON files to a table."""
+    parties = party_lookup(open_table(spark, args.parties))
+    load_files(read_whole_files(spark, args.paths), parties, args.target, args.rejects, args.strict)
+
+
+def merge_vote_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the votes of JSON files into the voter table; a file arrived when it was last modified."""
+    files = read_whole_files(spark, args.paths).withColumnRenamed("modified_at", "arrived_at")
+    parties = party_lookup(open_table(spark, args.parties))
+    VoterTable(spark, args.target).merge_files(files, parties, args.rejects)
+
+
+def import_voters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the voters of an earlier poll over into the voter table."""
+    VoterTable(spark, args.target).add_earlier_poll(open_table(spark, args.source))
+
+
+def import_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take saved offsets over from a plain table into a ledger."""
+    Ledger(spark, args.target).upsert(open_table(spark, args.source))
+
+
+def stream_votes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the votes of a message log to a table, each exactly once."""
+    _follow(_loader(spark, args).start(_message_log(args), _stream_options(args)), args)
+
+
+def catch_up_votes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a stored backlog of vote messages in batches that are sized to fit the interval."""
+    backlog = Backlog(open_table(spark, args.source), f"{args.checkpoint}/backlog", args.slice_size)
+    intake = _loader(spark, args).catch_up(backlog, Backpressure(args.interval), _stream_options(args))
+    _deliver(intake, args)
+
+
+def stream_voters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the voter table current from a message log."""
+    voters, parties = VoterTable(spark, args.target), party_lookup(open_table(spark, args.parties))
+    _follow(voters.follow(_message_log(args), parties, args.rejects, _stream_options(args)), args)
+
+
+def stream_tally(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live count per party from a message log."""
+    tally, parties = LiveTally(spark, args.target), party_lookup(open_table(spark, args.parties))
+    _follow(tally.follow(_message_log(args), parties, _stream_options(args)), args)
+
+
+def stream_traffic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep counts of messages per topic and five-second window from a message log."""
+    _follow(TrafficCounts(spark, args.target).follow(_message_log(args), _stream_options(args)), args)
+
+
+def load_pageviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of hourly page view dumps into a typed table."""
+    dumps.load_dumps(dumps.read_dumps(spark, args.source), args.target)
+
+
+def export_pageviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the entries of a folder of dumps in one total order by view count."""
+    dumps.export_by_views(dumps.read_dumps(spark, args.source), args.prefix, args.target)
+
+
+def stream_pageviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each hour's most read articles current as dumps arrive."""
+    lines = arriving_lines(spark, args.source, args.files_per_batch, [dumps.DUMP_HOUR])
+    _follow(HourlyRanking(spark, args.target, args.domain).follow(lines, _stream_options(args)), args)
+
+
+def load_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a table of archive lines into a flat table of events stored by day."""
+    load_daily_table(open_table(spark, args.source), args.target, args.rejects)
+
+
+def top_logins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the 20 logins with the most entries in archive files."""
+    _deliver(logins.top_logins(logins.open_archive(spark, args.paths)), args)
+
+
+def stream_logins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the number of events per login current as archive files arrive."""
+    lines = arriving_lines(spark, args.source, args.files_per_batch)
+    _follow(logins.LiveLoginCounts(spark, args.target).follow(lines, _stream_options(args)), args)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one report on a folder of Parquet tables."""
+    _deliver(reports()[args.name](spark, args.data), args)
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's `queries` module, as `package.function`."""
+    modules = {package: import_module(f"tallyworks.{package}.queries") for package in REPORT_PACKAGES}
+    return {
+        f"{package}.{name}": function
+        for package, module in modules.items()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        export(rows, args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _loader(spark: SparkSession, args: argparse.Namespace) -> VoteLoader:
+    fail_on = Verdict.REJECTIONS if args.strict else ()
+    locations = args.parties, args.target, args.rejects, args.ledger
+    return VoteLoader(spark, *locations, group=args.group, fail_on=fail_on, remember=args.remember)
+
+
+def _message_log(args: argparse.Namespace) -> MessageLog:
+    if args.source:
+        return FileLog(args.source, args.topics, args.files_per_batch)
+    topics = [topic.partition("=") for topic in args.topics]
+    if not topics or not all(count.isdigit() for _, _, count in topics):
+        raise ValueError("with --kafka, give --topics as NAME=PARTITIONS")
+    return KafkaLog(args.kafka, {name: int(count) for name, _, count in topics}, args.cap)
+
+
+def _stream_options(args: argparse.Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.interval, args.state_partitions)
+
+
+def _follow(stream: RunningStream, args: argparse.Namespace) -> None:
+    """Drain the stream, or run it until SIGINT or SIGTERM and let the running batch finish."""
+    if args.drain:
+        stream.drain()
+        return
+    stop_requested = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop_requested.set())
+    while not stream.wait(1):
+        if stop_requested.is_set():
+            stream.stop()
+
+
+def _option(*flags: str, **settings) -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(*flags, **settings)
+    return holder
+
+
+def build_parser() -> argparse.ArgumentParser:
+    paths = _option("paths", nargs="*", metavar="PATH", help="files, folders or globs")
+    source = _option("--source", required=True, help="folder or table to read")
+    target = _option("--target", required=True, help="where the result is stored")
+    rejects = _option("--rejects", required=True, help="side table for what cannot be loaded")
+    parties = _option("--parties", required=True, help="party table: a path or cassandra:KEYSPACE.TABLE")
+    strict = _option("--strict", action="store_true", help="fail on bad input instead of setting it aside")
+    shown = [
+        _option("--output", help="write the result to this new folder instead of showing it"),
+        _option("--rows", type=int, default=20, help="how many rows to show"),
+    ]
+    batches = [
+        _option("--checkpoint", required=True, help="shared folder for the stream's progress"),
+        _option("--interval", type=float, default=BATCH_SECONDS, help="seconds between batches"),
+        _option("--state-partitions", type=int, help="tasks that hold state; fixed at the first start"),
+    ]
+    stream = [
+        *batches,
+        _option("--files-per-batch", type=int, help="take at most this many files per batch"),
+        _option("--drain", action="store_true", help="stop when there is no more input"),
+    ]
+    either_log = argparse.ArgumentParser(add_help=False)
+    choice = either_log.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--source", help="folder in which Parquet files of messages arrive")
+    choice.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    log = [
+        either_log,
+        _option("--topics", nargs="+", default=[], help="topic names; for Kafka NAME=PARTITIONS"),
+        _option("--cap", type=int, default=MESSAGES_PER_BATCH, help="Kafka messages per partition and batch"),
+        *stream,
+    ]
+    loader = [
+        *(parties, target, rejects, strict),
+        _option("--ledger", help="offset ledger to resume from and to save to"),
+        _option("--group", default=LOADER_GROUP, help="this reader's name in the ledger"),
+        _option("--remember", help="how long to recognise a repeated delivery, such as '2 days'"),
+    ]
+    keywords = [
+        _option("--pattern", default="*", help="glob for the file names"),
+        _option("--containing", nargs="+", default=[], metavar="WORD"),
+        _option("--lacking", nargs="+", default=[], metavar="WORD"),
+    ]
+    slices = _option("--slice-size", type=int, default=MESSAGES_PER_BATCH, help="step of the batch size")
+    named = [
+        _option("name", choices=reports(), metavar="NAME", help="one of: %(choices)s"),
+        _option("--data", required=True, help="folder that holds the tables as NAME.parquet"),
+    ]
+    jobs = {
+        count_lines: [paths],
+        count_keywords: [paths, *keywords, *shown],
+        load_vote_files: [paths, parties, target, rejects, strict],
+        merge_vote_files: [paths, parties, target, rejects],
+        import_voters: [source, target],
+        import_ledger: [source, target],
+        stream_votes: [*log, *loader],
+        catch_up_votes: [source, slices, *batches, *loader, *shown],
+        stream_voters: [*log, parties, target, rejects],
+        stream_tally: [*log, parties, target],
+        stream_traffic: [*log, target],
+        load_pageviews: [source, target],
+        export_pageviews: [source, target, _option("--prefix", default="", help="how the domains start")],
+        stream_pageviews: [source, target, *stream, _option("--domain", default="en")],
+        load_events: [source, target, rejects],
+        top_logins: [paths, *shown],
+        stream_logins: [source, target, *stream],
+        report: [*named, *shown],
+    }
+
+    parser = argparse.ArgumentParser(prog="tallyworks", description="Run a tallyworks job on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, options in jobs.items():
+        name = job.__name__.replace("_", "-")
+        commands.add_parser(name, parents=options, help=job.__doc__, description=job.__doc__).set_defaults(job=job)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    if "paths" in args and not args.paths:
+        print("tallyworks: give at least one file", file=sys.stderr)
+        return 1
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
+    try:
+        args.job(open_session(), args)
+    except (RejectedInput, ValueError) as error:
+        print(f"tallyworks: {error}", file=sys.stderr)
+        return 1
+    return 0

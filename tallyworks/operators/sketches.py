@@ -41,14 +41,14 @@ def frequent_values(rows: DataFrame, value: str, share: float, tolerance: float)
             F.call_function("approx_top_k_accumulate", F.col(value), tracked).alias("sketch"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant leaves tasks without rows out; Spark cannot serialize an untouched sketch.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     most = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / (share - tolerance))))
     return (
-        merged.where(F.col("rows") > 0)
-        .select("rows", F.inline(most).alias(value, "estimate"))
+        merged.select("rows", F.inline(most).alias(value, "estimate"))
         .where(F.col("estimate") >= (share - tolerance / 2) * F.col("rows"))
         .drop("rows")
     )

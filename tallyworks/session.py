@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression costs several extra calls to the JVM.
+START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def open_session(
     name: str = "tallyworks", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the active session or start one; whatever `spark-submit` configured is kept."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = {"spark.sql.session.timeZone": "UTC"}
     if is_local(spark):

@@ -1,6 +1,7 @@
 """Text files, read line by line or whole.
 
-A path may be a file, a folder or a glob. Spark's readers skip names that begin with `_` or `.`.
+A path may be a file, a folder or a glob. Names that begin with `_` or `.` are hidden to Spark: they are
+skipped within a folder and refused when given directly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,12 @@ Paths = str | Sequence[str]
 
 
 def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    for path in listed:
+        name = path.rstrip("/").rpartition("/")[2]
+        if name.startswith(("_", ".")) and name.strip("."):
+            raise ValueError(f"Spark would silently skip {path}, because its name begins with '{name[0]}'")
+    return listed
 
 
 def _listing(scan: DataFrame) -> DataFrame:

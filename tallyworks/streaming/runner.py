@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 import uuid
@@ -16,6 +17,8 @@ from tallyworks.plans.lineage import cached
 from tallyworks.session import not_yet_set, session_settings
 from tallyworks.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 BATCH_SECONDS = 5.0
 POLL_SECONDS = 0.05
 
@@ -141,6 +144,7 @@ class RunningStream:
                 batch = Batch(rows, self.id, number, rows.count(), started)
                 for step in self._steps:
                     step(batch)
+            log.info("stream %s, batch %d: %d rows in %.1f s", self.id, number, batch.size, batch.seconds())
         except Exception as error:
             self._failure = error
             raise
