@@ -81,9 +81,9 @@ class LiveLoginCounts(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LOGIN_COUNT, ["login"])
 
-    def follow(self, lines: DataFrame, options: StreamOptions, remember: str | None = None) -> RunningStream:
-        """Start counting a stream of archive lines; see `first_deliveries` for `remember`."""
+    def follow(self, lines: DataFrame, options: StreamOptions) -> RunningStream:
+        """Start counting a stream of archive lines."""
         identity = ["login", "event_id"]
-        events = first_deliveries(flat_events(lines, *identity).dropna(subset=identity), identity, remember)
+        events = first_deliveries(flat_events(lines, *identity).dropna(subset=identity), identity, options.remember)
         counts = events.groupBy("login").agg(F.count("*").alias("event_count"))
         return RunningStream(counts, lambda batch: self.upsert(batch.rows), options)

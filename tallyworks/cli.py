@@ -41,7 +41,7 @@ REPORT_PACKAGES = ("activity", "ledger", "meetups", "music", "pageviews", "peopl
 
 def count_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the number of lines of each text file."""
-    print_lines(scans.line_counts(spark, args.paths).orderBy("file_name").select("report"))
+    print_lines(scans.with_report(scans.line_counts(spark, args.paths)).orderBy("file_name").select("report"))
 
 
 def count_keywords(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,12 +52,13 @@ def count_keywords(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_vote_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the votes of JSON files to a table."""
     parties = party_lookup(open_table(spark, args.parties))
-    load_files(read_whole_files(spark, args.paths), parties, args.target, args.rejects, args.strict)
+    files = read_whole_files(spark, args.paths, skip_empty=True)
+    load_files(files, parties, args.target, args.rejects, args.strict)
 
 
 def merge_vote_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the votes of JSON files into the voter table; a file arrived when it was last modified."""
-    files = read_whole_files(spark, args.paths).withColumnRenamed("modified_at", "arrived_at")
+    files = read_whole_files(spark, args.paths, skip_empty=True).withColumnRenamed("modified_at", "arrived_at")
     parties = party_lookup(open_table(spark, args.parties))
     VoterTable(spark, args.target).merge_files(files, parties, args.rejects)
 
@@ -159,7 +160,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _loader(spark: SparkSession, args: argparse.Namespace) -> VoteLoader:
     fail_on = Verdict.REJECTIONS if args.strict else ()
     locations = args.parties, args.target, args.rejects, args.ledger
-    return VoteLoader(spark, *locations, group=args.group, fail_on=fail_on, remember=args.remember)
+    return VoteLoader(spark, *locations, group=args.group, fail_on=fail_on)
 
 
 def _message_log(args: argparse.Namespace) -> MessageLog:
@@ -172,7 +173,7 @@ def _message_log(args: argparse.Namespace) -> MessageLog:
 
 
 def _stream_options(args: argparse.Namespace) -> StreamOptions:
-    return StreamOptions(args.checkpoint, args.interval, args.state_partitions)
+    return StreamOptions(args.checkpoint, args.interval, args.state_partitions, remember=args.remember)
 
 
 def _follow(stream: RunningStream, args: argparse.Namespace) -> None:
@@ -209,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
         _option("--checkpoint", required=True, help="shared folder for the stream's progress"),
         _option("--interval", type=float, default=BATCH_SECONDS, help="seconds between batches"),
         _option("--state-partitions", type=int, help="tasks that hold state; fixed at the first start"),
+        _option("--remember", help="how long to recognise a repeated delivery, such as '2 days'"),
     ]
     stream = [
         *batches,
@@ -229,7 +231,6 @@ def build_parser() -> argparse.ArgumentParser:
         *(parties, target, rejects, strict),
         _option("--ledger", help="offset ledger to resume from and to save to"),
         _option("--group", default=LOADER_GROUP, help="this reader's name in the ledger"),
-        _option("--remember", help="how long to recognise a repeated delivery, such as '2 days'"),
     ]
     keywords = [
         _option("--pattern", default="*", help="glob for the file names"),

@@ -33,9 +33,11 @@ def parse_array(text: Column, element: DataType) -> Column:
 
 
 def objects_among(text: Column, schema: StructType) -> Column:
-    """Like `parse_array`, but an element that is no object is all null and spoils nothing else."""
-    one_by_one = F.transform(
-        parse_array(text, VariantType()),
-        lambda element: F.from_json(F.to_json(element), schema, STANDARD_SYNTAX),
-    )
+    """Like `parse_array`, but an element that is no object is null and spoils nothing else."""
+
+    def if_object(source: Column, element: Column) -> Column:
+        return F.when(F.to_json(element).startswith("{"), F.from_json(source, schema, STANDARD_SYNTAX))
+
+    # As text, an object looks like a string that quotes one; as a variant, it loses how numbers were written.
+    one_by_one = F.zip_with(parse_array(text, StringType()), parse_array(text, VariantType()), if_object)
     return F.coalesce(parse_array(text, schema), one_by_one)

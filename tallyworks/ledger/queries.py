@@ -8,51 +8,46 @@ from pyspark.sql import functions as F
 from tallyworks.ledger import batches, lag, offsets
 from tallyworks.ledger.store import LOADER_GROUP, Ledger
 from tallyworks.plans.lineage import scratch_folder
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import Table
+from tallyworks.votes.schema import MESSAGES
 
-
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "offset_ledger")
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vote_messages")
+SAVED_OFFSETS = Table("offset_ledger", offsets.LEDGER)
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every reader group resumes in each topic and partition."""
-    return offsets.resume_offsets(_ledger(spark, data_dir))
+    return offsets.resume_offsets(SAVED_OFFSETS.read(spark, data_dir))
 
 
 def group_ranges(spark: SparkSession, data_dir: str, group: str = LOADER_GROUP) -> DataFrame:
     """One group's saved ranges as rows."""
-    return offsets.group_ranges(_ledger(spark, data_dir), group)
+    return offsets.group_ranges(SAVED_OFFSETS.read(spark, data_dir), group)
 
 
 def offset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved set of ranges as one line of text for logs."""
     text = offsets.offset_text(F.col("tpic_offs"))
-    return _ledger(spark, data_dir).select(*offsets.SUBSCRIPTION, text.alias("offsets"))
+    return SAVED_OFFSETS.read(spark, data_dir).select(*offsets.SUBSCRIPTION, text.alias("offsets"))
 
 
 def after_next_batch(spark: SparkSession, data_dir: str, group: str = LOADER_GROUP) -> DataFrame:
     """A copy of the ledger in which `group` has saved the ranges of its next batch."""
     ledger = Ledger(spark, scratch_folder(spark, "ledger").path)
-    ledger.upsert(_ledger(spark, data_dir))
-    ledger.save(group, batches.next_ranges(_messages(spark, data_dir), ledger.next_offsets(group)))
+    ledger.upsert(SAVED_OFFSETS.read(spark, data_dir))
+    ledger.save(group, batches.next_ranges(MESSAGES.read(spark, data_dir), ledger.next_offsets(group)))
     return ledger.read()
 
 
 def backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges of all micro-batches that would drain the log under the default rate cap."""
-    return batches.backlog_batches(_messages(spark, data_dir))
+    return batches.backlog_batches(MESSAGES.read(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each group would read after a restart, and how many of them again."""
-    return lag.consumer_lag(_ledger(spark, data_dir), _messages(spark, data_dir))
+    return lag.consumer_lag(SAVED_OFFSETS.read(spark, data_dir), MESSAGES.read(spark, data_dir))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved offsets that are missing or lie outside the log, and would make a restart skip or redo work."""
-    return lag.offset_audit(_ledger(spark, data_dir), _messages(spark, data_dir))
+    return lag.offset_audit(SAVED_OFFSETS.read(spark, data_dir), MESSAGES.read(spark, data_dir))

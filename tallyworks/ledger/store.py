@@ -6,18 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.ledger.offsets import LEDGER, SUBSCRIPTION, as_ledger_rows, group_ranges
+from tallyworks.sinks.cassandra import CassandraTable
 from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sources.tables import is_cassandra
 from tallyworks.streaming.message_log import PARTITION
 
 # The reader group under which the vote loader saves its offsets unless it is given another.
 LOADER_GROUP = "loader_v1"
 
 
-class Ledger(KeyedTable):
-    """A ledger that does not exist yet is empty; one that cannot be read is an error, never a fresh start."""
+class Ledger:
+    """The ledger in a folder or in a Cassandra table.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LEDGER, SUBSCRIPTION)
+    A folder that does not exist yet is an empty ledger. One that cannot be read is an error, never a fresh
+    start. A folder takes one writer at a time, so groups that run side by side each need their own.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        if is_cassandra(location):
+            self.table = CassandraTable(spark, location, LEDGER)
+        else:
+            self.table = KeyedTable(spark, location, LEDGER, SUBSCRIPTION)
+
+    def read(self) -> DataFrame:
+        """One row per group and topic."""
+        return self.table.read()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ledger rows; each replaces what is stored for its group and topic."""
+        self.table.upsert(rows)
 
     def begun(self, group: str) -> DataFrame:
         """Per partition, the span `from_offset` to `until_offset` that covers the group's saved ranges."""

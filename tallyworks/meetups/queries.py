@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.meetups import audiences, recommender, trios
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import Table
+
+VISITS = Table("meetup_visits", "member_id long, meetup string, visited_at timestamp_ntz")
+TRIOS = Table("meetup_trios", "trio_id long, u1 long, u2 long, u3 long")
 
 # The watchlists that are reported on unless the caller brings their own.
 WATCHLISTS = {"a": ("m1", "m2", "m3"), "b": ("m2", "m3", "m4", "m5"), "c": ("m1", "m3", "m5")}
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "meetup_visits")
-
-
 def _trios_and_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "meetup_trios"), _visits(spark, data_dir)
+    return TRIOS.read(spark, data_dir), VISITS.read(spark, data_dir)
 
 
 def common(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,25 +55,25 @@ def watchlist_reach(
     spark: SparkSession, data_dir: str, watchlists: Mapping[str, Collection[str]] = WATCHLISTS
 ) -> DataFrame:
     """How many members each list of meetups reaches."""
-    return audiences.watchlist_reach(_visits(spark, data_dir), watchlists)
+    return audiences.watchlist_reach(VISITS.read(spark, data_dir), watchlists)
 
 
 def related_meetups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every meetup, the five others whose audiences overlap most with its own."""
-    return audiences.related_meetups(_visits(spark, data_dir))
+    return audiences.related_meetups(VISITS.read(spark, data_dir))
 
 
 def similar_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of members who attend nearly the same meetups."""
-    return audiences.similar_members(_visits(spark, data_dir))
+    return audiences.similar_members(VISITS.read(spark, data_dir))
 
 
 def communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members grouped by chains of meetups in common."""
-    return audiences.communities(_visits(spark, data_dir))
+    return audiences.communities(VISITS.read(spark, data_dir))
 
 
 def learned_recommendations(spark: SparkSession, data_dir: str, before: str = "2024-11-01") -> DataFrame:
     """Five new meetups for each member, learned from the visits before a date."""
     earlier = F.col("visited_at") < F.lit(before).cast("timestamp_ntz")
-    return recommender.recommend(_visits(spark, data_dir).where(earlier))
+    return recommender.recommend(VISITS.read(spark, data_dir).where(earlier))

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.music import catalogue
-from tallyworks.sources.json_lines import records
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.json_lines import lines_table, records
+
+LINES = lines_table("music_lines")
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(read_table(spark, data_dir, "music_lines"), catalogue.ITEM)
+    return records(LINES.read_to_parse(spark, data_dir), catalogue.ITEM)
 
 
 def in_category(spark: SparkSession, data_dir: str, category: str = "Pop") -> DataFrame:

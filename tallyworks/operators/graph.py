@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import hot_keys, lookup_join, replicate, scatter
 from tallyworks.plans.lineage import materialize
 
+# The most edges that a task holds in memory at a time, give or take one Arrow batch.
+EDGES_PER_CHUNK = 500_000
 ITERATIONS_PER_PLAN = 5
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    def leading(start: str, end: str):
+    def leading(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
     return edges.select(F.inline(F.array(leading("a", "b"), leading("b", "a"))))
@@ -47,16 +53,46 @@ def _stored_simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` steps twice to whichever of itself and its neighbours comes first; there is its `target`."""
+    """Each `node` steps twice to the first node, by lot, that any task links it to; there is its `target`."""
 
-    def drawn(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), F.col(name).alias("node"))
+    def lot(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name).alias(f"{name}_lot")
 
-    first = F.least(F.min(drawn("neighbour")), drawn("node"))
-    step = _both_ways(edges).groupBy("node").agg(first["node"].alias("target"))
+    linked = _leaders_within_tasks(edges.select("a", "b", lot("a"), lot("b")), EDGES_PER_CHUNK)
+    step = linked.groupBy("node").agg(F.min_by("target", lot("target")).alias("target"))
     return _follow(step, step)
 
 
+def _leaders_within_tasks(edges: DataFrame, chunk_size: int) -> DataFrame:
+    """Each `node` of a chunk of edges, with the `target` of least lot among those that the chunk links it to."""
+
+    def leaders(chunk: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        lots = np.empty(len(ends.dictionary), np.int64)
+        lots[ends.indices] = np.concatenate([chunk["a_lot"], chunk["b_lot"]])
+        by_lot = np.argsort(lots)
+        a, b = np.split(np.argsort(by_lot)[ends.indices], 2)
+        leader = np.arange(len(lots))
+        while (leader[a] != leader[b]).any():
+            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        nodes = ends.dictionary.take(by_lot)
+        return pa.record_batch([nodes, nodes.take(leader)], names=["node", "target"])
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_size:
+                yield leaders(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield leaders(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(in_chunks, edges.select("a", "b").toDF("node", "target").schema)
+
+
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
     """Chain two mappings from `node` to `target`; a target that `second` does not map stays."""
     chained = lookup_join(first, second.toDF("target", "onward"), ["target"], "left")

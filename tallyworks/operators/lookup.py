@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.evaluation import must_hold
-from tallyworks.operators.skew import lookup_join, salted_join
+from tallyworks.operators.skew import evenly_salted_join, lookup_join, salted_join
 from tallyworks.plans.lineage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
@@ -38,7 +38,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         if rows.isStreaming:
-            return rows.join(self.rows, self.keys, how)
+            return evenly_salted_join(rows, self.rows, self.keys, how)
         return salted_join(rows, self.rows, self.keys, how)
 
     def attach_strictly(self, rows: DataFrame, value: str) -> DataFrame:

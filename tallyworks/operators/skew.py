@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 8_192
 MAX_HOT_KEYS = 20_000
+STREAM_SHARDS = 16
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,9 +44,14 @@ def salted_join(
     if sizes is None:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
     hot = hot_keys(sizes, keys)
-    return lookup_join(scatter(rows, keys, hot), replicate(table, keys, hot), [*keys, "_salt"], how).drop(
-        "_salt"
-    )
+    return lookup_join(scatter(rows, keys, hot), replicate(table, keys, hot), [*keys, "_salt"], how).drop("_salt")
+
+
+def evenly_salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `salted_join` for a stream, whose hot keys cannot be counted beforehand: every key is split."""
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SHARDS)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SHARDS - 1))))
+    return lookup_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

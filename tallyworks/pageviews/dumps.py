@@ -9,8 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from tallyworks.functions.evaluation import once
 from tallyworks.functions.numbers import to_whole_number
 from tallyworks.functions.text import tokens
+from tallyworks.session import default_settings
 from tallyworks.sinks.sorted_files import write_sorted
 from tallyworks.sinks.tables import export
+from tallyworks.sources.files import listing_settings
 
 DUMP_HOUR = StructField("dump_hour", TimestampNTZType())
 ENTRY = ["domain", "page_name", "view_count", "size"]
@@ -19,7 +21,8 @@ ENTRY = ["domain", "page_name", "view_count", "size"]
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The `dump_hour` and `line` of the text files in the `dump_hour=...` folders under `folder`."""
     schema = StructType([StructField("line", StringType()), DUMP_HOUR])
-    return spark.read.schema(schema).text(folder).select("dump_hour", "line")
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).text(folder).select("dump_hour", "line")
 
 
 def entries(lines: DataFrame) -> DataFrame:

@@ -9,20 +9,18 @@ from tallyworks.functions.text import tokens
 from tallyworks.pageviews import domains, dumps, rankings
 from tallyworks.plans.lineage import scratch_folder
 from tallyworks.sinks.console import preview
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import Table
 
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pageview_lines")
+LINES = Table("pageview_lines", "dump_hour timestamp_ntz, line string")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dumps.entries(_lines(spark, data_dir))
+    return dumps.entries(LINES.read(spark, data_dir))
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split at white space, for a first look at the format."""
-    split = _lines(spark, data_dir).select("dump_hour", tokens(F.col("line")).alias("tokens"))
+    split = LINES.read(spark, data_dir).select("dump_hour", tokens(F.col("line")).alias("tokens"))
     return split.withColumn("n_tokens", F.array_size("tokens"))
 
 
@@ -33,12 +31,12 @@ def popular_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_preview(spark: SparkSession, data_dir: str, domain: str = "en") -> DataFrame:
     """Print and return any five popular entries of a domain, reading no more than it takes to find them."""
-    return preview(rankings.popular(dumps.domain_entries(_lines(spark, data_dir), domain)).select(*dumps.ENTRY))
+    return preview(rankings.popular(dumps.domain_entries(LINES.read(spark, data_dir), domain)).select(*dumps.ENTRY))
 
 
 def top_articles(spark: SparkSession, data_dir: str, domain: str = "en") -> DataFrame:
     """The five most viewed article entries of a domain."""
-    return rankings.most_viewed(rankings.articles(dumps.domain_entries(_lines(spark, data_dir), domain)))
+    return rankings.most_viewed(rankings.articles(dumps.domain_entries(LINES.read(spark, data_dir), domain)))
 
 
 def top_pages_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def top_pages_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_export(spark: SparkSession, data_dir: str, prefix: str = "en") -> DataFrame:
     """The entries of the domains that start with `prefix`, exported in order of view count."""
     target = scratch_folder(spark, "export") / "by-views"
-    return dumps.export_by_views(_lines(spark, data_dir), prefix, target.path)
+    return dumps.export_by_views(LINES.read(spark, data_dir), prefix, target.path)
 
 
 def domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.people import register
-from tallyworks.sources.json_lines import records
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.json_lines import lines_table, records
+
+LINES = lines_table("people_lines")
 
 
 def _people(spark: SparkSession, data_dir: str, schema: StructType = register.PERSON) -> DataFrame:
-    return records(read_table(spark, data_dir, "people_lines"), schema)
+    return records(LINES.read_to_parse(spark, data_dir), schema)
 
 
 def in_age_range(spark: SparkSession, data_dir: str, older_than: int = 25, younger_than: int = 50) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,11 @@ def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `session_settings`, but a value that the session already has is kept."""
+    return session_settings(spark, not_yet_set(spark, settings))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the earlier values back."""

@@ -22,23 +22,24 @@ class BatchTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, stream: str, batch: int) -> None:
-        self._batch_folder(stream, batch).write_once(rows.select(*self.schema.names).write.parquet)
+        self._part(stream, batch).write_once(rows.select(*self.schema.names).write.parquet)
 
     def streams(self) -> list[str]:
         """The ids of the streams that have written here."""
         return [name.removeprefix("stream=") for name in self.folder.names()]
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder)
+    def batches(self, stream: str) -> list[int]:
+        """The numbers of the batches that a stream has written."""
+        return self._part(stream).numbers("batch")
 
-    def read_batch(self, stream: str, batch: int) -> DataFrame:
-        """The rows of one batch; none if it was not written."""
-        return self._read(self._batch_folder(stream, batch))
-
-    def _batch_folder(self, stream: str, batch: int) -> Folder:
-        return self.folder / f"stream={stream}/batch={batch}"
-
-    def _read(self, folder: Folder) -> DataFrame:
+    def read(self, stream: str | None = None, batch: int | None = None) -> DataFrame:
+        """All rows, those of one stream, or those of one of its batches."""
+        folder = self._part(stream, batch)
         if not folder.exists():
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
+
+    def _part(self, stream: str | None, batch: int | None = None) -> Folder:
+        if stream is None:
+            return self.folder
+        return self.folder / (f"stream={stream}" if batch is None else f"stream={stream}/batch={batch}")

@@ -62,13 +62,13 @@ class KeyedTable:
             self.compact()
         generation = self._generation()
         revision = max(generation.numbers("revision"), default=-1) + 1
-        (generation / f"revision={revision}").write_once(rows.select(*self.schema.names).write.parquet)
+        (generation / f"revision={revision}").write_new(rows.select(*self.schema.names).write.parquet)
         return revision
 
     def compact(self) -> None:
         """Start a new generation from the current rows."""
         rows = self.read()
-        self._generation(ahead=1).write_once(lambda path: rows.write.parquet(f"{path}/revision=0"))
+        self._generation(ahead=1).write_new(lambda path: rows.write.parquet(f"{path}/revision=0"))
 
     def _generation(self, ahead: int = 0) -> Folder:
         numbers = self.folder.numbers("generation")

@@ -7,57 +7,79 @@ skipped within a folder and refused when given directly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import file_name
+from tallyworks.session import default_settings
 from tallyworks.sources.tables import literal_rows
 
 Paths = str | Sequence[str]
 
+# What opening a file is taken to cost. At Spark's 4 MB a task gets no more than 32 files, however tiny.
+SMALL_FILE_BYTES = 64 * 2**10
 
-def _as_list(paths: Paths) -> list[str]:
-    listed = [paths] if isinstance(paths, str) else list(paths)
-    for path in listed:
-        name = path.rstrip("/").rpartition("/")[2]
-        if name.startswith(("_", ".")) and name.strip("."):
-            raise ValueError(f"Spark would silently skip {path}, because its name begins with '{name[0]}'")
-    return listed
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Have many paths looked up by one task per core, where Spark would start one task per path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file behind a scan. Unlike the scan's rows, this includes the empty files."""
-    uris = [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()]
-    return literal_rows(scan.sparkSession, uris, "uri string")
+
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the actions of a block read up to about 2,000 small files per task, and so write few files."""
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": str(SMALL_FILE_BYTES)})
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One `line` per line of the files."""
-    return spark.read.text(_as_list(paths)).select(F.col("value").alias("line"))
+    return _scan(spark, paths, "text").select(F.col("value").alias("line"))
 
 
-def read_file_lines(spark: SparkSession, paths: Paths, pattern: str | None = None) -> DataFrame:
+def read_file_lines(spark: SparkSession, paths: Paths, pattern: str = "*") -> DataFrame:
     """The `uri` and `line` of each line in the files whose name matches the glob `pattern`.
 
     Every file also gives one row with a null line, so that grouping by `uri` keeps the empty files.
     """
-    scan = spark.read.text(_as_list(paths), pathGlobFilter=pattern)
+    scan = _scan(spark, paths, "text", pathGlobFilter=pattern)
     lines = scan.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line"))
     return lines.unionByName(_listing(scan), allowMissingColumns=True)
 
 
-def read_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False) -> DataFrame:
     """One row per UTF-8 file: `file_name`, the exact `body`, `n_bytes` and `modified_at`.
 
-    Empty files are included, without a time.
+    Spark's scan leaves out files of no bytes. Unless `skip_empty`, they are added here, without a time.
     """
-    scan = spark.read.format("binaryFile").load(_as_list(paths))
-    filled = scan.select(F.col("_metadata.file_path").alias("uri"), "content", "length", "modificationTime")
-    empty = _listing(scan).join(filled.select("uri"), "uri", "left_anti")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
+    scan = _scan(spark, paths, "binaryFile")
+    files = scan.select(F.col("_metadata.file_path").alias("uri"), "content", "length", "modificationTime")
+    if not skip_empty:
+        empty = _listing(scan).join(files.select("uri"), "uri", "left_anti")
+        files = files.unionByName(empty, allowMissingColumns=True)
+    return files.select(
         file_name(F.col("uri")).alias("file_name"),
         F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
         F.coalesce("length", F.lit(0)).alias("n_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def _scan(spark: SparkSession, paths: Paths, file_format: str, **options: str) -> DataFrame:
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    for path in listed:
+        name = path.rstrip("/").rpartition("/")[2]
+        if name.startswith(("_", ".")) and name.strip("."):
+            raise ValueError(f"Spark would silently skip {path}, because its name begins with '{name[0]}'")
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.load(listed, file_format, **options)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark listed for a scan. Unlike the scan's rows, this includes empty files."""
+    spark = scan.sparkSession
+    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    uris = [(uri.replace(":///", ":/", 1),) for uri in names.split("\n") if uri]
+    return literal_rows(spark, uris, "uri string")

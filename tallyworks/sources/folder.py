@@ -56,13 +56,11 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def write_once(self, write: Callable[[str], object]) -> None:
-        """Fill this folder by calling `write(path)`, unless an earlier attempt already did.
+    def write_new(self, write: Callable[[str], object]) -> None:
+        """Make this folder, which must not exist, from the files that `write(path)` produces.
 
-        The files are written to a hidden draft that is then renamed, so readers see all of them or none.
+        They are written to a hidden draft that is then renamed, so readers see all of them or none.
         """
-        if self.exists():
-            return
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         try:
             write(draft.path)
@@ -71,6 +69,11 @@ class Folder:
             self._system.delete(draft._path, True)
             raise
 
+    def write_once(self, write: Callable[[str], object]) -> None:
+        """Like `write_new`, but nothing happens if an earlier attempt already made the folder."""
+        if not self.exists():
+            self.write_new(write)
+
     def temporary_child(self, label: str) -> Folder:
         """Make a new, uniquely named folder here, which is removed when the application ends."""
         child = (self / f"{label}-{uuid.uuid4().hex}").create()

@@ -15,8 +15,14 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, Stru
 from tallyworks.functions.evaluation import once
 from tallyworks.functions.json import MISFIT, STANDARD_SYNTAX, is_broken, parse_object
 from tallyworks.functions.text import is_blank
+from tallyworks.session import session_settings
 from tallyworks.sources.files import Paths, read_lines
-from tallyworks.sources.tables import literal_rows
+from tallyworks.sources.tables import Table, literal_rows
+
+
+def lines_table(name: str) -> Table:
+    """A table of raw JSON lines, numbered in order of arrival."""
+    return Table(name, "line_id long, line string", key=["line_id"])
 
 
 def with_record(rows: DataFrame, schema: StructType, column: str = "line") -> DataFrame:
@@ -79,7 +85,9 @@ def infer_schema(lines: DataFrame) -> StructType:
     reader = spark.read.options(mode="DROPMALFORMED", **STANDARD_SYNTAX)
     # The Python reader takes strings only as an RDD, which would send every line through Python.
     strings = getattr(objects._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(reader._jreader.json(strings), spark).schema
+    # Otherwise Spark merges fields whose names differ only in case.
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return DataFrame(reader._jreader.json(strings), spark).schema
 
 
 def _with_hints(inferred: DataType | None, hint: DataType | None) -> DataType:

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.folder import Folder
+
 CASSANDRA_PREFIX = "cassandra:"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
+DEALT_OUT_BYTES = range(2**20, 64 * 2**20)
+MAX_DEALT_OUT_TASKS = 64
+
+
+def is_cassandra(location: str) -> bool:
+    return location.startswith(CASSANDRA_PREFIX)
+
 
 def table_options(location: str) -> dict[str, str]:
     """Reader and writer options for a Parquet path or for `cassandra:KEYSPACE.TABLE`."""
-    if not location.startswith(CASSANDRA_PREFIX):
+    if not is_cassandra(location):
         return {"format": "parquet", "path": location}
     keyspace, _, table = location.removeprefix(CASSANDRA_PREFIX).partition(".")
     if not keyspace or not table:
@@ -28,9 +38,30 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.load(**table_options(location))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `NAME.parquet` of a data folder."""
-    return open_table(spark, f"{data_dir}/{name}.parquet")
+@dataclass(frozen=True)
+class Table:
+    """A table that a data folder holds as `NAME.parquet`. Its `key` tells its rows apart, copies aside."""
+
+    name: str
+    schema: StructType | str
+    key: Sequence[str] = ()
+
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+
+    def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `read`, for jobs whose work per row is far greater than reading it, such as parsing JSON.
+
+        A few megabytes of compressed text make just one or two scan tasks, so they are first dealt out
+        to all cores. Larger tables have enough tasks as they are, and are not shuffled.
+        """
+        rows = self.read(spark, data_dir)
+        if Folder(spark, self.path(data_dir)).size() not in DEALT_OUT_BYTES:
+            return rows
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_DEALT_OUT_TASKS), *self.key)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

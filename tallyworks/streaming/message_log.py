@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from tallyworks.operators.lookup import Lookup
+from tallyworks.streaming.arrivals import first_deliveries
 
 MESSAGE = (
     StructType()
@@ -42,14 +43,25 @@ def from_start(messages: DataFrame, start: DataFrame | None) -> DataFrame:
 
 
 class MessageLog(Protocol):
+    """A source of messages. It `redelivers` if one stream can be handed the same message more than once."""
+
+    redelivers: ClassVar[bool]
+
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         """Stream the messages. `start` gives partitions a `start_offset`; the others begin at their first."""
 
 
+def without_copies(messages: DataFrame, log: MessageLog, remember: str | None = None) -> DataFrame:
+    """Each of the messages streamed from `log` once. Only a log that redelivers costs any state."""
+    return first_deliveries(messages, MESSAGE_ID, remember) if log.redelivers else messages
+
+
 @dataclass(frozen=True)
 class FileLog:
     """A log whose messages arrive as Parquet files in a folder, oldest file first."""
 
+    redelivers: ClassVar[bool] = True
+
     path: str
     topics: Sequence[str] = ()
     files_per_batch: int | None = None
@@ -71,6 +83,8 @@ class KafkaLog:
     `partitions` maps each topic to its number of partitions, as Kafka wants a start for all or for none.
     """
 
+    redelivers: ClassVar[bool] = False
+
     servers: str
     partitions: Mapping[str, int]
     messages_per_partition: int | None = MESSAGES_PER_BATCH

@@ -28,6 +28,13 @@ from tallyworks.streaming.runner import BATCH_SECONDS, Batch, RunningStream, Str
 DELIVERY = StructType([*MESSAGE, StructField("batch_no", LongType())])
 
 
+def slice_size_for(messages: DataFrame, slices: int) -> int:
+    """The slice size that cuts the largest partition into `slices`, but no less than the default batch."""
+    sizes = messages.groupBy(*PARTITION).agg(F.count_distinct("msg_offset").alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    return max(MESSAGES_PER_BATCH, math.ceil(largest / slices))
+
+
 class Backlog:
     """A message log that holds its messages back until `admit` lets them in.
 
@@ -35,6 +42,8 @@ class Backlog:
     slices are cut once; a `Backlog` made on the same folder after a restart finds them there.
     """
 
+    redelivers = False
+
     def __init__(self, messages: DataFrame, path: str, slice_size: int = MESSAGES_PER_BATCH):
         if slice_size < 1:
             raise ValueError("a slice must hold at least one message")

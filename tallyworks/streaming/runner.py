@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.lineage import cached
 from tallyworks.session import not_yet_set, session_settings
+from tallyworks.sources.files import listing_settings
 from tallyworks.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -22,12 +23,17 @@ log = logging.getLogger(__name__)
 BATCH_SECONDS = 5.0
 POLL_SECONDS = 0.05
 
-# State grows with the keys seen, so it lives on disk and only its changes are uploaded per batch.
-STATE_STORE = {
+# Defaults for a stream; what the session sets itself is kept.
+STREAM_SETTINGS = {
+    # State grows with the keys seen, so it lives on disk and only its changes are uploaded per batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a metric would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached for seconds, too briefly for compressing it to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -50,16 +56,19 @@ class Batch:
 class StreamOptions:
     """How a stream runs.
 
-    checkpoint: shared folder for progress and state; a job started on it again continues where it was.
-    interval: seconds from the start of one batch to the next; 0 runs them back to back.
-    state_partitions: tasks that hold state, fixed at the first start; by default the shuffle partitions.
-    after_batch: called once a batch is written and before it is recorded as done.
+    Attributes:
+        checkpoint: shared folder for progress and state; a job started on it again continues where it was.
+        interval: seconds from the start of one batch to the next; 0 runs them back to back.
+        state_partitions: tasks that hold state, fixed at the first start; by default the shuffle partitions.
+        after_batch: called once a batch is written and before it is recorded as done.
+        remember: how long, such as '2 days', an id is kept to recognise its copies; by default for good.
     """
 
     checkpoint: str
     interval: float = BATCH_SECONDS
     state_partitions: int | None = None
     after_batch: Callable[[Batch], None] | None = None
+    remember: str | None = None
 
 
 class _Stopping(Exception):
@@ -90,7 +99,7 @@ class RunningStream:
         self._last_begun: int | None = None
         self._failure: Exception | None = None
 
-        settings = not_yet_set(spark, STATE_STORE)
+        settings = not_yet_set(spark, STREAM_SETTINGS | listing_settings(spark))
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
         with session_settings(spark, settings):

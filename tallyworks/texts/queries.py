@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.ranges import even_square_sums
 from tallyworks.plans.lineage import scratch_folder
 from tallyworks.sinks.tables import export
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import Table
 from tallyworks.texts import lines
 
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+LINES = Table("text_lines", "file_name string, line_no long, line string")
 
 
 def grep_export(
@@ -20,29 +18,29 @@ def grep_export(
 ) -> DataFrame:
     """The lines that contain one word and lack another, saved to a folder and read back."""
     target = scratch_folder(spark, "export") / "matches"
-    return export(lines.matching(_lines(spark, data_dir), containing, lacking), target.path)
+    return export(lines.matching(LINES.read(spark, data_dir), containing, lacking), target.path)
 
 
 def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of every file."""
-    return lines.heads(_lines(spark, data_dir))
+    return lines.heads(LINES.read(spark, data_dir))
 
 
 def without_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file without its first line, as when dropping headers."""
-    return lines.tails(_lines(spark, data_dir))
+    return lines.tails(LINES.read(spark, data_dir))
 
 
 def concatenated(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files as one numbered sequence of lines."""
-    return lines.concatenated(_lines(spark, data_dir))
+    return lines.concatenated(LINES.read(spark, data_dir))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and in how many files, each word occurs."""
-    return lines.word_counts(_lines(spark, data_dir))
+    return lines.word_counts(LINES.read(spark, data_dir))
 
 
 def even_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the even squares up to 10, up to 100 and up to the number of rows in the table."""
-    return even_square_sums(spark, {"ten": 10, "hundred": 100, "all_rows": _lines(spark, data_dir).count()})
+    return even_square_sums(spark, {"ten": 10, "hundred": 100, "all_rows": LINES.read(spark, data_dir).count()})

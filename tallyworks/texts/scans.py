@@ -14,19 +14,19 @@ from tallyworks.sources.files import Paths, read_file_lines
 REPORT_FORMAT = "### %s: count %,d"
 
 
-def report_line(name: Column, count: Column) -> Column:
-    return F.format_string(REPORT_FORMAT, name, count)
-
-
 def _per_file(lines: DataFrame, *counts: Column) -> DataFrame:
     counted = lines.groupBy("uri").agg(*counts)
     return counted.withColumn("uri", file_name(F.col("uri"))).withColumnRenamed("uri", "file_name")
 
 
 def line_counts(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The `file_name`, `line_count` and `report` line of every file, empty ones included."""
-    counts = _per_file(read_file_lines(spark, paths), F.count("line").alias("line_count"))
-    return counts.withColumn("report", report_line(F.col("file_name"), F.col("line_count")))
+    """The `file_name` and `line_count` of every file, empty ones included."""
+    return _per_file(read_file_lines(spark, paths), F.count("line").alias("line_count"))
+
+
+def with_report(counts: DataFrame) -> DataFrame:
+    """Add each file's `report` line to its line count."""
+    return counts.withColumn("report", F.format_string(REPORT_FORMAT, "file_name", "line_count"))
 
 
 def keyword_counts(

@@ -11,7 +11,7 @@ from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.running import with_preceding
 from tallyworks.operators.sets import membership
 from tallyworks.streaming.message_log import MESSAGE_ID, PARTITION
-from tallyworks.votes.messages import once_each, parse_messages, with_verdict
+from tallyworks.votes.messages import check_messages, once_each, parse_messages
 from tallyworks.votes.parties import PENDING_NAME
 from tallyworks.votes.schema import VOTE, Verdict
 
@@ -69,7 +69,7 @@ def repeat_voters(messages: DataFrame) -> DataFrame:
 def station_rejections(messages: DataFrame, parties: Lookup) -> DataFrame:
     """Per station (`msg_key`), its `messages`, one count per reason for rejection, and the rejected share."""
     verdict = F.col("verdict")
-    checked = once_each(with_verdict(parse_messages(messages), parties), "msg_key", verdict)
+    checked = once_each(check_messages(messages, parties), "msg_key", verdict)
     return checked.groupBy("msg_key").agg(
         F.count("*").alias("messages"),
         *(F.count_if(verdict == reason).alias(reason) for reason in Verdict.REJECTIONS),

@@ -7,6 +7,8 @@ counts whole or not at all.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tallyworks.functions.text import is_blank
 from tallyworks.operators.lookup import Lookup
 from tallyworks.plans.lineage import cached
 from tallyworks.sinks.tables import append
+from tallyworks.sources.files import packing_small_files
 from tallyworks.votes.schema import UNKNOWN_AGE, VOTE, VOTER, RejectedInput, Verdict
 
 log = logging.getLogger(__name__)
@@ -55,6 +58,13 @@ def check_files(files: DataFrame, parties: Lookup) -> DataFrame:
     )
 
 
+@contextmanager
+def checked_once(files: DataFrame, parties: Lookup) -> Iterator[DataFrame]:
+    """`check_files` for a block of several actions, which together open and parse each file once."""
+    with packing_small_files(files.sparkSession), cached(check_files(files, parties)) as checked:
+        yield checked
+
+
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """`file_name`, `verdict` and the number of `votes` of each checked file."""
     return checked.select("file_name", "verdict", F.array_size("votes").cast("long").alias("votes"))
@@ -84,7 +94,7 @@ def load_files(files: DataFrame, parties: Lookup, target: str, report: str, stri
 
     Every file is checked before any vote is written. With `strict`, one failed file means that none is.
     """
-    with cached(check_files(files.select("file_name", "body"), parties)) as checked:
+    with checked_once(files.select("file_name", "body"), parties) as checked:
         failed = failed_files(checked)
         report_problems(failed, report)
         if strict and (first := failed.orderBy("file_name").first()):

@@ -10,29 +10,36 @@ from pyspark.sql import functions as F
 
 from tallyworks.ledger.batches import delivered_ranges
 from tallyworks.ledger.store import LOADER_GROUP, Ledger
+from tallyworks.operators.sets import union_all
 from tallyworks.sinks.batch_table import BatchTable
+from tallyworks.sinks.cassandra import CassandraTable
 from tallyworks.sources.folder import Folder
-from tallyworks.sources.tables import literal_rows, open_table
-from tallyworks.streaming.arrivals import first_deliveries
-from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, from_start
+from tallyworks.sources.tables import is_cassandra, literal_rows, open_table
+from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, from_start, without_copies
 from tallyworks.streaming.pacing import Backlog, Backpressure
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions, stream_id
-from tallyworks.votes.messages import accepted, complaint, parse_messages, with_verdict
+from tallyworks.votes.messages import accepted, check_messages, complaint, rejected
 from tallyworks.votes.parties import party_lookup
-from tallyworks.votes.schema import REJECTED_MESSAGE, STREAMED_VOTE, RejectedInput, Verdict
+from tallyworks.votes.schema import REJECTED_MESSAGE, STREAMED_VOTE, VOTER, RejectedInput
 
 INTAKE = "batch_no long, allowance long, messages long, seconds double"
 
+# Stands in the target in place of a stream's id for the votes that `reload_rejects` adds.
+RELOADS = "reloaded"
+
 
 class VoteLoader:
     """Loads a message log into `target`, and what it rejects into the side table `rejects`.
 
-    parties: location of the party table. It is read once per start and never while the stream runs.
-    ledger, group: where, and under which name, each batch's offset ranges are saved before it is handled.
-        A stream continues from its checkpoint; with a new checkpoint it resumes from the ledger.
-    fail_on: verdicts that fail their batch instead of being set aside, such as `Verdict.REJECTIONS`.
-        Nothing of that batch is written, and the next start takes it up again.
-    remember: how long a message's id is kept to recognise a repeated delivery; by default for good.
+    Args:
+        parties: location of the party table. It is read once per start and never while the stream runs.
+        target: a Parquet folder, which gets each vote with its message's id, or a Cassandra table of voters.
+        rejects: a Parquet folder, which gets each rejected message whole, with its verdict.
+        ledger: where each batch's offset ranges are saved before it is handled. A stream continues from
+            its checkpoint; with a new checkpoint it resumes from the ledger.
+        group: this reader's name in the ledger.
+        fail_on: verdicts that fail their batch instead of being set aside, such as `Verdict.REJECTIONS`.
+            Nothing of that batch is written, and the next start takes it up again.
     """
 
     def __init__(
@@ -44,34 +51,34 @@ class VoteLoader:
         ledger: str | None = None,
         group: str = LOADER_GROUP,
         fail_on: Sequence[str] = (),
-        remember: str | None = None,
     ):
         self.spark = spark
         self.parties = parties
-        self.votes = BatchTable(spark, target, STREAMED_VOTE)
+        if is_cassandra(target):
+            self.votes = CassandraTable(spark, target, VOTER)
+        else:
+            self.votes = BatchTable(spark, target, STREAMED_VOTE)
         self.rejects = BatchTable(spark, rejects, REJECTED_MESSAGE)
         self.ledger = Ledger(spark, ledger) if ledger else None
         self.group = group
         self.fail_on = tuple(fail_on)
-        self.remember = remember
 
     def start(self, log: MessageLog, options: StreamOptions) -> RunningStream:
-        parties = party_lookup(open_table(self.spark, self.parties))
-        start = self._start_offsets(options) if self.ledger else None
-        loaded = self._loaded_by_earlier_streams(start, options)
+        """Start loading `log` in the background."""
+        start = self._start_offsets(options)
+        handled = self._handled_by_earlier_streams(start, options)
 
         def load(batch: Batch) -> None:
             if self.ledger:
-                resting = self.ledger.next_offsets(self.group) if batch.number else start
-                self.ledger.save(self.group, delivered_ranges(batch.rows, resting))
-            rows = batch.rows if loaded is None else batch.rows.join(loaded, MESSAGE_ID, "left_anti")
-            checked = with_verdict(rows, parties)
+                positions = self.ledger.next_offsets(self.group) if batch.number else start
+                self.ledger.save(self.group, delivered_ranges(batch.rows, positions))
+            checked = batch.rows if handled is None else batch.rows.join(handled, MESSAGE_ID, "left_anti")
             self._refuse_poison(checked)
-            self.rejects.append(checked.where(F.col("verdict") != Verdict.OK), batch.stream, batch.number)
+            self.rejects.append(rejected(checked), batch.stream, batch.number)
             self.votes.append(accepted(checked), batch.stream, batch.number)
 
-        messages = first_deliveries(log.subscribe(self.spark, start), MESSAGE_ID, self.remember)
-        return RunningStream(parse_messages(messages), load, options)
+        messages = without_copies(log.subscribe(self.spark, start), log, options.remember)
+        return RunningStream(self._check(messages), load, options)
 
     def catch_up(self, backlog: Backlog, pressure: Backpressure, options: StreamOptions) -> DataFrame:
         """Drain `backlog` in batches that `pressure` sizes, and return this run's intake.
@@ -92,6 +99,21 @@ class VoteLoader:
         self.start(backlog, replace(options, after_batch=adapt)).drain()
         return literal_rows(self.spark, intake, INTAKE)
 
+    def reload_rejects(self) -> DataFrame:
+        """Load the set-aside messages that the party table accepts by now, and return the votes added.
+
+        The side table keeps them as a record. A message is added once, however often this is called.
+        """
+        if not isinstance(self.votes, BatchTable):
+            raise ValueError("rejects can only be reloaded into a Parquet target, which keeps the messages' ids")
+        passing = accepted(self._check(self.rejects.read().drop("verdict")))
+        number = len(self.votes.batches(RELOADS))
+        self.votes.append(passing.join(self.votes.read(RELOADS), MESSAGE_ID, "left_anti"), RELOADS, number)
+        return self.votes.read(RELOADS, number)
+
+    def _check(self, messages: DataFrame) -> DataFrame:
+        return check_messages(messages, party_lookup(open_table(self.spark, self.parties)))
+
     def _refuse_poison(self, checked: DataFrame) -> None:
         if not self.fail_on:
             return
@@ -99,18 +121,20 @@ class VoteLoader:
         if first := poison.select(complaint()).first():
             raise RejectedInput(first[0])
 
-    def _start_offsets(self, options: StreamOptions) -> DataFrame:
-        return self._as_of_first_start(self.ledger.start_offsets(self.group), options, "start-offsets")
-
-    def _loaded_by_earlier_streams(self, start: DataFrame | None, options: StreamOptions) -> DataFrame | None:
-        """Ids of stored votes that this stream will be handed again because its checkpoint is new."""
-        if set(self.votes.streams()) <= {stream_id(self.spark, options.checkpoint)}:
+    def _start_offsets(self, options: StreamOptions) -> DataFrame | None:
+        """Where the ledger stood at this stream's first start; it is kept with the checkpoint."""
+        if not self.ledger:
             return None
-        stored = self.votes.read().select(*MESSAGE_ID)
-        return self._as_of_first_start(from_start(stored, start), options, "loaded-earlier")
-
-    def _as_of_first_start(self, rows: DataFrame, options: StreamOptions, name: str) -> DataFrame:
-        """Keep `rows` with the checkpoint, so that every restart sees what the first start saw."""
-        kept = Folder(self.spark, options.checkpoint) / name
-        kept.write_once(rows.write.parquet)
-        return self.spark.read.schema(rows.schema).parquet(kept.path)
+        saved, kept = self.ledger.start_offsets(self.group), Folder(self.spark, options.checkpoint) / "start-offsets"
+        kept.write_once(saved.write.parquet)
+        return self.spark.read.schema(saved.schema).parquet(kept.path)
+
+    def _handled_by_earlier_streams(self, start: DataFrame | None, options: StreamOptions) -> DataFrame | None:
+        """Ids of stored messages that this stream is handed again because its checkpoint is new, if any."""
+        kept = Folder(self.spark, options.checkpoint) / "handled-earlier"
+        writers = self.rejects.streams()
+        if writers and stream_id(self.spark, options.checkpoint) not in writers:
+            tables = [table for table in (self.votes, self.rejects) if isinstance(table, BatchTable)]
+            stored = union_all(*(table.read().select(*MESSAGE_ID) for table in tables))
+            kept.write_once(from_start(stored, start).write.parquet)
+        return self.spark.read.parquet(kept.path) if kept.exists() else None

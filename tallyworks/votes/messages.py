@@ -30,14 +30,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_verdict(parsed: DataFrame, parties: Lookup) -> DataFrame:
-    """Add `partido` and the `verdict` to parsed messages."""
-    about_code = (
+def check_messages(messages: DataFrame, parties: Lookup, need_cpf: bool = False) -> DataFrame:
+    """Add the vote's fields, its `partido` and the `verdict`. Only a rejected message keeps its `msg_value`.
+
+    With `need_cpf`, a vote that names no voter is rejected too.
+    """
+    of_vote = (
         F.when(F.col("sigla").isNull(), Verdict.NO_CODE)
         .when(F.col("partido").isNull(), Verdict.UNKNOWN_CODE)
+        .when(F.lit(need_cpf) & F.col("cpf").isNull(), Verdict.NO_CPF)
         .otherwise(Verdict.OK)
     )
-    return parties.attach(parsed).withColumn("verdict", F.coalesce("flaw", about_code))
+    checked = parties.attach(parse_messages(messages)).withColumn("verdict", F.coalesce("flaw", of_vote))
+    return checked.withColumn("msg_value", F.when(F.col("verdict") != Verdict.OK, F.col("msg_value")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -45,9 +50,14 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") == Verdict.OK).fillna(UNKNOWN_AGE, ["idade"])
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The checked messages that are no votes."""
+    return checked.where(F.col("verdict") != Verdict.OK)
+
+
 def accepted_votes(messages: DataFrame, parties: Lookup) -> DataFrame:
     """Parse, check and keep the good ones, in one pass. A message delivered twice appears twice."""
-    return accepted(with_verdict(parse_messages(messages), parties))
+    return accepted(check_messages(messages, parties))
 
 
 def once_each(messages: DataFrame, *columns: Column | str) -> DataFrame:
@@ -69,7 +79,7 @@ def validate_messages(messages: DataFrame, parties: Lookup, strict: bool = False
 
     With `strict`, a malformed or mistyped message fails any action on the result, even a count.
     """
-    checked = with_verdict(parse_messages(messages), parties)
+    checked = check_messages(messages, parties)
     if strict:
         checked = checked.where(must_hold(~F.col("verdict").isin(*Verdict.UNREADABLE), complaint()))
     fields = (F.when(F.col("flaw").isNull(), F.col(name)).alias(name) for name in VOTE.names)

@@ -5,90 +5,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.lookup import Lookup
-from tallyworks.sources.tables import read_table
+from tallyworks.plans.lineage import scratch_folder
+from tallyworks.streaming import pacing
+from tallyworks.streaming.message_log import MESSAGE_ID
+from tallyworks.streaming.runner import StreamOptions
 from tallyworks.votes import audits, files, messages, parties, share_model, tally, voters
+from tallyworks.votes.loader import VoteLoader
+from tallyworks.votes.schema import FILES, MESSAGES, PARTIES, VOTERS
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vote_messages")
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vote_files")
-
-
-def _voters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "voters")
+def _parties(spark: SparkSession, data_dir: str) -> Lookup:
+    return parties.party_lookup(PARTIES.read(spark, data_dir))
 
 
-def _parties(spark: SparkSession, data_dir: str) -> Lookup:
-    return parties.party_lookup(read_table(spark, data_dir, "parties"))
+def _messages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return MESSAGES.read_to_parse(spark, data_dir), FILES.read_to_parse(spark, data_dir)
 
 
 def party_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one name that each party code stands for, and how many names compete for it."""
-    return parties.party_names(read_table(spark, data_dir, "parties"))
+    return parties.party_names(PARTIES.read(spark, data_dir))
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file would load, and if not, why."""
-    return files.file_verdicts(files.check_files(_files(spark, data_dir), _parties(spark, data_dir)))
+    return files.file_verdicts(files.check_files(FILES.read_to_parse(spark, data_dir), _parties(spark, data_dir)))
 
 
-def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each message would load, and if not, why."""
-    return messages.validate_messages(_messages(spark, data_dir), _parties(spark, data_dir))
+    return messages.validate_messages(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir), strict)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party codes in the log that would stop a strict load."""
-    return audits.unknown_codes(_messages(spark, data_dir), _parties(spark, data_dir))
+    return audits.unknown_codes(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries, offset gaps and late messages in each partition of the log."""
-    return audits.partition_health(_messages(spark, data_dir))
+    return audits.partition_health(MESSAGES.read(spark, data_dir))
 
 
 def repeat_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voter ids that sent more than one message."""
-    return audits.repeat_voters(_messages(spark, data_dir))
+    return audits.repeat_voters(MESSAGES.read_to_parse(spark, data_dir))
 
 
 def station_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's messages are rejected and why, to find faulty senders."""
-    return audits.station_rejections(_messages(spark, data_dir), _parties(spark, data_dir))
+    return audits.station_rejections(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the voter ids of files, messages and the voter table overlap."""
-    sources = _files(spark, data_dir), _messages(spark, data_dir), _voters(spark, data_dir)
-    return audits.source_reconciliation(*sources)
+    log, uploads = _messages_and_files(spark, data_dir)
+    return audits.source_reconciliation(uploads, log, VOTERS.read(spark, data_dir))
 
 
 def poll_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes and shares per party over files and messages, with one vote per voter."""
     names = _parties(spark, data_dir)
-    return tally.tally(tally.counted_choices(_messages(spark, data_dir), _files(spark, data_dir), names), names)
+    return tally.tally(tally.counted_choices(*_messages_and_files(spark, data_dir), names), names)
 
 
 def party_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the voters of the earlier poll moved between parties in this one."""
-    sources = _messages(spark, data_dir), _files(spark, data_dir)
-    choices = tally.counted_choices(*sources, _parties(spark, data_dir))
-    return tally.party_switches(choices, _voters(spark, data_dir))
+    choices = tally.counted_choices(*_messages_and_files(spark, data_dir), _parties(spark, data_dir))
+    return tally.party_switches(choices, VOTERS.read(spark, data_dir))
 
 
 def station_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading party at every sending station."""
-    return tally.station_winners(_messages(spark, data_dir), _parties(spark, data_dir))
+    return tally.station_winners(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
 
 
 def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored voters of each party by gender and age."""
-    return voters.party_profile(_voters(spark, data_dir))
+    return voters.party_profile(VOTERS.read(spark, data_dir))
 
 
 def party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's expected share by gender and age, learned from the voters who are not held out."""
-    return share_model.fit_shares(_voters(spark, data_dir).where(~share_model.is_held_out()))
+    return share_model.fit_shares(VOTERS.read(spark, data_dir).where(~share_model.is_held_out()))
+
+
+def capped_deliveries(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+    """Which micro-batch delivers each message when the log is drained under a cap that takes `batches` steps."""
+    log, folder = MESSAGES.read(spark, data_dir), scratch_folder(spark, "capped-drain")
+    options = StreamOptions((folder / "checkpoint").path, interval=0)
+    delivered = pacing.drain_capped(log, (folder / "delivered").path, options, pacing.slice_size_for(log, batches))
+    return delivered.select(*MESSAGE_ID, "msg_key", "batch_no")
+
+
+def adaptive_intake(spark: SparkSession, data_dir: str, slices: int = 32) -> DataFrame:
+    """How much each micro-batch took, and how long it ran, when the loader caught up with the log at its own pace."""
+    log, folder = MESSAGES.read(spark, data_dir), scratch_folder(spark, "catch-up")
+    backlog = pacing.Backlog(log, (folder / "backlog").path, pacing.slice_size_for(log, slices))
+    loader = VoteLoader(spark, PARTIES.path(data_dir), (folder / "votes").path, (folder / "rejects").path)
+    return loader.catch_up(backlog, pacing.Backpressure(), StreamOptions((folder / "checkpoint").path, interval=0))

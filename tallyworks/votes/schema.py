@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tallyworks.sources.tables import Table
 from tallyworks.streaming.message_log import MESSAGE, MESSAGE_ID
 
 _PERSON = StructType().add("cpf", StringType()).add("genero", StringType()).add("idade", IntegerType())
@@ -14,6 +15,11 @@ VOTER = StructType([*_PERSON, _PARTY_NAME])
 STREAMED_VOTE = StructType([*(MESSAGE[name] for name in MESSAGE_ID), *VOTE, _PARTY_NAME])
 REJECTED_MESSAGE = StructType([*MESSAGE, StructField("verdict", StringType())])
 
+MESSAGES = Table("vote_messages", MESSAGE, key=MESSAGE_ID)
+FILES = Table("vote_files", "file_name string, arrived_at timestamp_ntz, body string", key=["file_name"])
+PARTIES = Table("parties", "sigla string, partido string")
+VOTERS = Table("voters", VOTER, key=["cpf"])
+
 # Stored in place of an age that the vote does not give.
 UNKNOWN_AGE = 0
 

@@ -14,7 +14,7 @@ from tallyworks.streaming.message_log import MessageLog
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 from tallyworks.votes.ballots import BALLOT, counting, file_ballots, message_ballots
 from tallyworks.votes.files import check_files, file_votes
-from tallyworks.votes.messages import accepted, accepted_votes, once_each, parse_messages, with_verdict
+from tallyworks.votes.messages import accepted_votes, once_each
 
 CHOICE = StructType([BALLOT[name] for name in ("cpf", "partido", "origin")])
 STANDING = StructType().add("partido", StringType()).add("votes", LongType()).add("as_of", StringType())
@@ -38,6 +38,11 @@ def tally(choices: DataFrame, parties: Lookup) -> DataFrame:
     return totals.withColumn("share", F.try_divide("votes", totals.agg(F.sum("votes")).scalar()))
 
 
+def votes_per_code(votes: DataFrame) -> DataFrame:
+    """The loaded `votes` of each `sigla` under the `partido` that they were given, whoever cast them."""
+    return votes.groupBy("sigla", "partido").agg(F.count("*").alias("votes"))
+
+
 def party_switches(choices: DataFrame, voters: DataFrame) -> DataFrame:
     """How many `voters` went from each `earlier_partido` to each `partido`, among those in both polls."""
     earlier = voters.select("cpf", F.col("partido").alias("earlier_partido"))
@@ -72,16 +77,19 @@ class LiveTally:
         self.standings = KeyedTable(spark, f"{path}/standings", STANDING, ["partido"])
 
     def read(self) -> DataFrame:
+        """The `votes` of each `partido` that has any."""
         return self.standings.read().where(F.col("votes") > 0).drop("as_of")
 
     def follow(self, log: MessageLog, parties: Lookup, options: StreamOptions) -> RunningStream:
+        """Start counting the votes of `log`."""
+
         def count(batch: Batch) -> None:
-            ballots = message_ballots(accepted(with_verdict(batch.rows, parties))).select(*CHOICE.names)
-            with cached(self._changes(ballots)) as changes:
+            with cached(self._changes(batch.rows)) as changes:
                 self._add_to_standings(changes, f"{batch.stream}/{batch.number}")
                 self.choices.upsert(changes)
 
-        return RunningStream(parse_messages(log.subscribe(self.spark)), count, options)
+        ballots = message_ballots(accepted_votes(log.subscribe(self.spark), parties))
+        return RunningStream(ballots.select(*CHOICE.names), count, options)
 
     def _changes(self, ballots: DataFrame) -> DataFrame:
         """The ballots that beat what is stored, each with the party it is `withdrawn` from, if any."""

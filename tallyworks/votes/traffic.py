@@ -9,8 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from tallyworks.functions.json import is_broken
 from tallyworks.functions.text import is_blank
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.streaming.arrivals import first_deliveries
-from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog
+from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, without_copies
 from tallyworks.streaming.runner import RunningStream, StreamOptions
 
 WINDOW_COUNT = (
@@ -33,6 +32,7 @@ class TrafficCounts(KeyedTable):
         self.window = window
 
     def follow(self, log: MessageLog, options: StreamOptions) -> RunningStream:
+        """Start counting the messages of `log`."""
         value = F.col("msg_value")
         marked = log.subscribe(self.spark).select(
             *MESSAGE_ID,
@@ -40,7 +40,7 @@ class TrafficCounts(KeyedTable):
             (is_blank(value) | is_broken(value)).alias("is_unparsable"),
         )
         counts = (
-            first_deliveries(marked, MESSAGE_ID)
+            without_copies(marked, log, options.remember)
             .groupBy(*self.keys)
             .agg(F.count("*").alias("messages"), F.count_if("is_unparsable").alias("unparsable"))
         )

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import strictly_between
 from tallyworks.operators.lookup import Lookup
-from tallyworks.plans.lineage import cached
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 from tallyworks.votes.ballots import BALLOT, counting, earlier_ballots, file_ballots, message_ballots
-from tallyworks.votes.files import check_files, failed_files, file_votes, report_problems
-from tallyworks.votes.messages import accepted, parse_messages, with_verdict
+from tallyworks.votes.files import checked_once, failed_files, file_votes, report_problems
+from tallyworks.votes.messages import accepted, check_messages, rejected
 from tallyworks.votes.schema import REJECTED_MESSAGE, UNKNOWN_AGE, VOTER, Verdict
 
 
@@ -37,7 +36,7 @@ class VoterTable:
         Its `outcome` is 'inserted', 'updated' or 'kept', by whether the voter was known before and whether
         the files hold a vote of theirs. Failed files and votes without `cpf` are listed in `report`.
         """
-        with cached(check_files(files.select("file_name", "arrived_at", "body"), parties)) as checked:
+        with checked_once(files.select("file_name", "arrived_at", "body"), parties) as checked:
             votes = file_votes(checked, parties)
             anonymous = votes.where(F.col("cpf").isNull()).groupBy("file_name", F.lit(Verdict.NO_CPF)).count()
             report_problems(failed_files(checked).union(anonymous), report)
@@ -59,16 +58,12 @@ class VoterTable:
         repeated deliveries and redone batches change nothing, and the stream needs no state of its own.
         """
         set_aside = rejects_table(self.spark, rejects)
-        verdict = F.col("verdict")
-        is_anonymous = (verdict == Verdict.OK) & F.col("cpf").isNull()
 
         def upsert(batch: Batch) -> None:
-            checked = with_verdict(batch.rows, parties)
-            checked = checked.withColumn("verdict", F.when(is_anonymous, Verdict.NO_CPF).otherwise(verdict))
-            set_aside.upsert(checked.where(verdict != Verdict.OK))
-            self.ballots.upsert(counting(message_ballots(accepted(checked))))
+            set_aside.upsert(rejected(batch.rows))
+            self.ballots.upsert(counting(message_ballots(accepted(batch.rows))))
 
-        return RunningStream(parse_messages(log.subscribe(self.spark)), upsert, options)
+        return RunningStream(check_messages(log.subscribe(self.spark), parties, need_cpf=True), upsert, options)
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -35,7 +35,14 @@ def bag(rows) -> Counter:
 
 
 def assert_rows(actual, expected) -> None:
-    assert bag(actual) == bag(expected)
+    """The same rows, each as often, in any order."""
+    found, wanted = bag(actual), bag(expected)
+    unexpected, missing = found - wanted, wanted - found
+    if unexpected or missing:
+        raise AssertionError(
+            f"{unexpected.total()} unexpected rows, such as {list(unexpected)[:5]}; "
+            f"{missing.total()} missing rows, such as {list(missing)[:5]}"
+        )
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,10 +5,13 @@ import pytest
 
 from tallyworks.operators import graph, skew
 from tallyworks.operators.graph import connected_components, page_rank
+from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
 
 
-def test_components_of_a_long_chain_a_star_and_odd_edges(spark, monkeypatch):
+@pytest.mark.parametrize("chunk_size", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_odd_edges(spark, monkeypatch, chunk_size):
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", chunk_size)
     chain = random.Random(3).sample(range(1500), 1500)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2400))]
     edges += [(3000, 3001), (3001, 3000), (3000, 3000), (4000, 4000), (5000, None)]
@@ -16,8 +19,9 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark, monkeypatch):
     monkeypatch.setattr(graph, "_merge_targets", lambda *a, **k: passes.append(1) or merge_targets(*a, **k))
 
     groups = defaultdict(list)
-    for node, component in connected_components(literal_rows(spark, edges, "a long, b long")).collect():
-        groups[component].append(node)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        for node, component in connected_components(literal_rows(spark, edges, "a long, b long")).collect():
+            groups[component].append(node)
     assert sorted(map(sorted, groups.values())) == [list(range(1500)), list(range(2000, 2400)), [3000, 3001]]
     assert all(name in nodes for name, nodes in groups.items())
     assert len(passes) <= 12

@@ -2,15 +2,16 @@ import pytest
 from pyspark.sql.types import StringType
 
 from tallyworks.music import catalogue
+from tallyworks.music.queries import LINES
 from tallyworks.operators.records import filter_records, map_records, with_key
 from tallyworks.sources.json_lines import records
-from tallyworks.sources.tables import literal_rows, read_table
+from tallyworks.sources.tables import literal_rows
 from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
 def items(spark, data_dir):
-    return records(read_table(spark, data_dir, "music_lines"), catalogue.ITEM)
+    return records(LINES.read(spark, data_dir), catalogue.ITEM)
 
 
 def test_the_catalogue_is_bound_by_name_and_discounted_without_rounding(spark, tmp_path):

@@ -16,14 +16,13 @@ from tallyworks.people import queries as people
 from tallyworks.plans.explain import plan_steps, plan_text
 from tallyworks.plans.lineage import materialize, scratch_folder
 from tallyworks.sources.folder import Folder
-from tallyworks.sources.tables import read_table
 from tallyworks.texts import queries as texts
 from tallyworks.votes import queries as votes
 
 
 @pytest.fixture
 def entries(spark, data_dir):
-    return dumps.entries(read_table(spark, data_dir, "pageview_lines"))
+    return dumps.entries(pageviews.LINES.read(spark, data_dir))
 
 
 def test_a_filter_runs_before_the_sort_wherever_it_is_written(entries):

@@ -6,7 +6,7 @@ import pytest
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.message_log import MESSAGE, KafkaLog
 from tallyworks.streaming.pacing import Backpressure, drain_capped
-from tallyworks.streaming.runner import STATE_STORE, RunningStream, StreamOptions
+from tallyworks.streaming.runner import STREAM_SETTINGS, RunningStream, StreamOptions
 from tests.support import NOON, Crash, Inbox, assert_rows, crashing, message, quickly
 
 
@@ -52,7 +52,7 @@ def test_batches_wait_for_their_interval_and_leave_the_session_as_it_was(spark,
     RunningStream(log.subscribe(spark), lambda batch: starts.append(batch.started), options).drain()
     assert len(starts) == 4 and starts[-1] - starts[0] > 2.5
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert all(spark.conf.get(key, None) is None for key in STATE_STORE)
+    assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
 def test_kafka_starts_at_saved_offsets_and_elsewhere_at_the_earliest(spark):

@@ -17,7 +17,7 @@ def test_line_counts_list_empty_files_and_add_up_split_ones(spark, tmp_path):
     for name, text in {"a b.data": "line\n" * 12345, "versão.txt": "\n\nno final break", "none": ""}.items():
         (tmp_path / name).write_text(text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        found = scans.line_counts(spark, [str(path) for path in tmp_path.iterdir()]).collect()
+        found = scans.with_report(scans.line_counts(spark, [str(path) for path in tmp_path.iterdir()])).collect()
     assert sorted(found) == [
         ("a b.data", 12345, "### a b.data: count 12,345"),
         ("none", 0, "### none: count 0"),

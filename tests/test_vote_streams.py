@@ -168,8 +168,8 @@ def test_a_graceful_stop_finishes_the_running_batch_and_begins_no_other(inbox, n
 
 def test_bounded_memory_still_drops_copies_and_keeps_late_messages(inbox, new_loader, at):
     log = inbox.add_messages(votes_at(1), votes_at(1) + votes_at(2, second=-10**7))
-    loader = new_loader(remember="1 hour")
-    loader.start(log, quickly(at("checkpoint"))).drain()
+    loader = new_loader()
+    loader.start(log, replace(quickly(at("checkpoint")), remember="1 hour")).drain()
     assert offsets_in(loader) == [1, 2]
 
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import literal_rows, read_table
+from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.message_log import MESSAGE
 from tallyworks.votes import audits, queries, share_model, tally
 from tallyworks.votes.files import check_files, file_verdicts, load_files
 from tallyworks.votes.messages import validate_messages
 from tallyworks.votes.parties import party_lookup, party_names
-from tallyworks.votes.schema import VOTER, RejectedInput
+from tallyworks.votes.schema import VOTER, VOTERS, RejectedInput
 from tallyworks.votes.voters import VoterTable
 from tests.support import NOON, PARTIES, assert_rows, message, vote
 
@@ -178,7 +178,7 @@ def test_the_share_model_beats_overall_shares_on_held_out_voters(spark, data_dir
     ).fetchall()
     trained, held_out = map(sum, zip(*counts))
     overall_loss = sum(-math.log(n / trained) * m for n, m in counts) / held_out
-    voters = read_table(spark, data_dir, "voters").where(share_model.is_held_out())
+    voters = VOTERS.read(spark, data_dir).where(share_model.is_held_out())
     measured = share_model.log_loss(shares, voters).first()
     assert measured.voters == held_out
     assert measured.loss < 0.99 * overall_loss
