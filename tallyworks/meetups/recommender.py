@@ -2,7 +2,8 @@
 
 The model is item-based nearest neighbours. Each meetup that a member attends proposes its neighbours, with
 the share of its own audience that attends them, and a meetup's score is the mean of these shares plus a
-little for its overall popularity. Only proposed and popular meetups are scored, never all of them.
+little for its overall popularity. A meetup that is neither proposed nor among the most popular cannot
+reach a member's best, so it is not scored.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from tallyworks.meetups.audiences import audiences
 from tallyworks.operators.lists import repeated
 from tallyworks.operators.numbering import numbered
 from tallyworks.operators.ranking import top_per_key
-from tallyworks.operators.sets import union_all
 from tallyworks.operators.similarity import nearest_neighbours
 from tallyworks.operators.skew import lookup_join, salted_join
 from tallyworks.plans.lineage import materialize
 
+# The size of the model: how many of its exact nearest neighbours a meetup proposes.
 NEIGHBOURS = 20
 # Added to an audience's size, so that shares seen in a tiny audience count for less.
 SHRINKAGE = 2.0
@@ -26,35 +27,47 @@ POPULARITY_WEIGHT = 0.3
 
 
 def recommend(visits: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For every member, the `k` best meetups that they have not visited, or all if fewer are left."""
-    attended = materialize(visits.select("member_id", "meetup").dropna().distinct())
-    members = attended.groupBy("member_id").agg(F.count("*").alias("attends"))
-    meetups = attended.groupBy("meetup").agg(F.count("*").alias("size"))
-    popularity = numbered(meetups, [F.desc("size"), "meetup"])
-
-    model = nearest_neighbours(audiences(attended), neighbours).select(
-        F.col("owner").alias("meetup"), "neighbour", (F.col("common") / (F.col("size") + SHRINKAGE)).alias("share")
-    )
-    proposed = salted_join(attended, model, ["meetup"], sizes=popularity)
-
-    # Whatever a member attends, that many plus `k` of the most popular meetups include `k` new ones.
-    places = repeated(members.withColumn("depth", F.col("attends") + k), "depth")
-    fallback = lookup_join(places.withColumnRenamed("copy", "place"), popularity, ["place"])
+    """For every member, the `k` best meetups that they have not visited, or all if fewer are left.
 
-    def evidence(rows: DataFrame, meetup: str, share, is_own: bool) -> DataFrame:
-        return rows.select("member_id", meetup, share, F.lit(is_own)).toDF("member_id", "meetup", "share", "own")
+    Until the last step a meetup goes by its `rank` in popularity, a number that is cheaper to join, group
+    and sort than its name. Equal scores go to the more popular meetup.
+    """
+    pairs = materialize(visits.select("member_id", "meetup").dropna().distinct())
+    members = materialize(pairs.groupBy("member_id").agg(F.count("*").alias("attends")))
+    meetups = pairs.groupBy("meetup").agg(F.count("*").alias("size"))
+    popularity = numbered(meetups, [F.desc("size"), "meetup"]).withColumnRenamed("place", "rank")
+    ranked = lookup_join(pairs, popularity, ["meetup"]).select("member_id", "rank")
+    attended = materialize(lookup_join(ranked, members, ["member_id"]))
 
+    evidence = (
+        _proposals(attended, popularity, neighbours)
+        .unionByName(_most_popular(members, popularity, k), allowMissingColumns=True)
+        .unionByName(attended.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+    )
+    mean_share = F.coalesce(F.sum("share"), F.lit(0)) / F.max("attends")
+    score = mean_share + POPULARITY_WEIGHT * F.max("size") / max(members.count(), 1)
     candidates = (
-        union_all(
-            evidence(proposed, "neighbour", F.col("share"), False),
-            evidence(fallback, "meetup", F.lit(0.0), False),
-            evidence(attended, "meetup", F.lit(0.0), True),
-        )
-        .groupBy("member_id", "meetup")
-        .agg(F.sum("share").alias("shares"), F.bool_or("own").alias("own"))
-        .where(~F.col("own"))
+        evidence.groupBy("member_id", "rank")
+        .agg(score.alias("score"), F.max("is_own").alias("is_own"))
+        .where(F.col("is_own").isNull())
+    )
+    # Single precision hides the order in which the shares were added up, so that ties are the same in every run.
+    scored = candidates.select("member_id", "rank", F.col("score").cast("float").cast("double"))
+    best = top_per_key(scored, ["member_id"], [F.desc("score"), "rank"], k)
+    return lookup_join(best, popularity, ["rank"]).select("member_id", "place", "meetup", "score")
+
+
+def _proposals(attended: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
+    """For each attended meetup, the `rank`, `size` and `share` of every neighbour that it proposes."""
+    nearest = nearest_neighbours(audiences(attended.withColumnRenamed("rank", "meetup")), neighbours)
+    share = F.col("common") / (F.col("size") + SHRINKAGE)
+    model = nearest.select(F.col("owner").alias("rank"), "neighbour", "neighbour_size", share.alias("share"))
+    return salted_join(attended, model, ["rank"], sizes=popularity).select(
+        "member_id", "attends", F.col("neighbour").alias("rank"), F.col("neighbour_size").alias("size"), "share"
     )
-    described = lookup_join(lookup_join(candidates, popularity.drop("place"), ["meetup"]), members, ["member_id"])
-    score = F.col("shares") / F.col("attends") + POPULARITY_WEIGHT * F.col("size") / max(members.count(), 1)
-    scored = described.select("member_id", "meetup", F.round(score, 12).alias("score"))
-    return top_per_key(scored, ["member_id"], [F.desc("score"), "meetup"], k)
+
+
+def _most_popular(members: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """For each member, enough of the most popular meetups to include `k` new ones, whatever they attend."""
+    wanted = repeated(members.withColumn("depth", F.col("attends") + k), "depth").withColumnRenamed("copy", "rank")
+    return lookup_join(wanted, popularity, ["rank"]).select("member_id", "attends", "rank", "size")

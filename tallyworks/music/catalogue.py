@@ -1,17 +1,20 @@
-"""Reading the catalogue, changing its prices and finding the cheapest items."""
+"""Reading the catalogue, changing its prices and finding the cheapest items.
+
+A caller's rule is a Python function that gets one item as a dict; see `tallyworks.operators.records`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallyworks.functions.numbers import NUMBER, to_double
 from tallyworks.operators.ranking import least_with_ties
-from tallyworks.operators.records import bind
+from tallyworks.operators.records import Record, bind, filter_records, map_records, with_key
 from tallyworks.sources.files import Paths
 from tallyworks.sources.json_lines import read_inferred
 
@@ -32,8 +35,19 @@ def read_catalogue(spark: SparkSession, paths: Paths) -> DataFrame:
     return bind(read_inferred(spark, paths, hints=ITEM), ITEM)
 
 
+def chosen(items: DataFrame, rule: Column | Callable[[Record], bool]) -> DataFrame:
+    """The items that meet a plain condition, or a caller's yes-or-no rule on whole items."""
+    return items.where(rule) if isinstance(rule, Column) else filter_records(items, rule)
+
+
 def in_category(items: DataFrame, category: str) -> DataFrame:
-    return items.where(F.col("category") == category)
+    """The items of exactly this category."""
+    return chosen(items, F.col("category") == category)
+
+
+def revised(items: DataFrame, rule: Callable[[Record], Record]) -> DataFrame:
+    """Each item replaced by the one that a caller's rule makes of it, for changes that no expression states."""
+    return map_records(items, rule, ITEM)
 
 
 def discounted(items: DataFrame, factor: float = DISCOUNT_FACTOR) -> DataFrame:
@@ -53,8 +67,13 @@ def scaled_prices(items: DataFrame, factors: Sequence[str], strict: bool = False
     return paired.select("title", "price", "factor", (F.col("price") * F.col("number")).alias("scaled_price"))
 
 
-def min_prices(items: DataFrame, key: str = "category") -> DataFrame:
-    """The `min_price` for every value of the column `key`; null where no item has a price."""
+def min_prices(items: DataFrame, key: str | Callable[[Record], str | None] = "category") -> DataFrame:
+    """The `min_price` of every group; null where no item has a price.
+
+    Items are grouped by a column, or by the text `key` that a caller's rule derives from each.
+    """
+    if callable(key):
+        items, key = with_key(items, key, StringType()), "key"
     return items.groupBy(key).agg(F.min("price").alias("min_price"))
 
 

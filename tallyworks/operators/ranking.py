@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import lookup_join
+from tallyworks.plans.lineage import materialize
 
 Order = Sequence[Column | str]
 
@@ -38,14 +39,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
 def least_with_ties(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """All rows whose `value` is the least non-null one of their key."""
+    """All rows whose `value` is the least non-null one of their key.
+
+    The minima are stored first. Spark then knows their size and, if it is small, does not shuffle `rows`.
+    """
     valued = rows.where(F.col(value).isNotNull())
-    least = valued.groupBy(*keys).agg(F.min(value).alias(value))
+    least = materialize(valued.groupBy(*keys).agg(F.min(value).alias(value)))
     return lookup_join(valued, least, [*keys, value], "left_semi")

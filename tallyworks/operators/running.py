@@ -17,20 +17,27 @@ def with_preceding(
     position: str,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key that have a lower `position`.
 
-    `sums` and `maxima` map the name of each new column to its input. For a key's first row a sum is 0
-    and a maximum is null. Keys must not be null, and a position must occur once per key.
+    Positions are cut into blocks of 65,536. A window runs inside each block, and what precedes a block comes
+    from doing the same to the blocks' totals, so every window's size is bounded whatever the positions are.
 
-    Positions are cut into blocks. A window runs inside each block, and what precedes a block comes from
-    doing the same to the blocks' totals, so every window's size is bounded whatever the positions are.
+    Args:
+        keys: columns that are never null. A position must occur once per key.
+        sums, maxima: the name of each new column and its input. In a key's first row a sum is 0 and a
+            maximum is null.
+        totals_from: a table that gives the same totals per block as `rows` at a lower cost, for example
+            one without the wide columns. `rows` is then read only once.
     """
-    return _preceding(rows, list(keys), position, sums or {}, maxima or {}, BLOCK_BITS)
+    summary = rows if totals_from is None else totals_from
+    return _preceding(rows, summary, list(keys), position, sums or {}, maxima or {}, BLOCK_BITS)
 
 
 def _preceding(
     rows: DataFrame,
+    summary: DataFrame,
     keys: list[str],
     position: str,
     sums: Mapping[str, Column],
@@ -40,23 +47,19 @@ def _preceding(
     if not block_bits:
         return _within_window(rows, keys, position, sums, maxima)
 
-    block = f"_{position}_block"
-    blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
-    totals = blocked.groupBy(*keys, block).agg(
+    # A block that could be null would get a different filter at each level, and they could share no shuffle.
+    block, number = f"_{position}_block", F.coalesce(F.shiftright(position, block_bits[0]), F.lit(0))
+    totals = summary.groupBy(*keys, number.alias(block)).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
     )
     carried = {name: f"_{name}_carried" for name in (*sums, *maxima)}
-    before_block = _preceding(
-        totals,
-        keys,
-        block,
-        {carried[name]: F.col(name) for name in sums},
-        {carried[name]: F.col(name) for name in maxima},
-        block_bits[1:],
-    ).drop(*carried)
-    joined = _within_window(blocked, [*keys, block], position, sums, maxima).join(before_block, [*keys, block])
-    return joined.select(
+    carried_sums = {carried[name]: F.col(name) for name in sums}
+    carried_maxima = {carried[name]: F.col(name) for name in maxima}
+    before_block = _preceding(totals, totals, keys, block, carried_sums, carried_maxima, block_bits[1:])
+
+    within_block = _within_window(rows.withColumn(block, number), [*keys, block], position, sums, maxima)
+    return within_block.join(before_block.drop(*carried), [*keys, block]).select(
         *rows.columns,
         *((F.col(name) + F.col(carried[name])).alias(name) for name in sums),
         *(F.greatest(name, carried[name]).alias(name) for name in maxima),

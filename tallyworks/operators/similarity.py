@@ -28,7 +28,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each owner, the `k` others with the most overlap among those sharing `min_common` items.
 
-    Returns `owner`, `place`, `neighbour`, `common`, `overlap` and the owner's `size`; ties go to the
+    Returns `owner`, `place`, `size`, `neighbour`, `neighbour_size`, `common` and `overlap`; ties go to the
     lesser neighbour. Owners are paired directly only through rare items, which yields fewer than
     `rare_owners` pairs per entry. Widespread items add just the pairs that could still win, and are then
     counted in full for every pair, so the result is exact for any `rare_owners`.
@@ -52,7 +52,8 @@ def nearest_neighbours(
     scored = _sum_common(pairs.union(gains)).where(F.col("common") >= min_common)
 
     def seen_from(own: str, other: str) -> Column:
-        return F.struct(f"{own}.owner", f"{own}.size", F.col(f"{other}.owner").alias("neighbour"))
+        neighbour = F.col(f"{other}.owner").alias("neighbour"), F.col(f"{other}.size").alias("neighbour_size")
+        return F.struct(f"{own}.owner", f"{own}.size", *neighbour)
 
     both_ways = scored.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "common", _overlap())
     return top_per_key(both_ways, ["owner"], [F.desc("overlap"), "neighbour"], k)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import strictly_between
+from tallyworks.sources.files import Paths
+from tallyworks.sources.json_lines import read_declared
 
 PERSON = StructType().add("name", StringType()).add("gender", StringType()).add("age", IntegerType())
 ADDRESS = StructType([StructField(name, StringType()) for name in ("city", "state", "street", "zip")])
@@ -21,6 +23,11 @@ WHERE gender = :gender AND age = (SELECT max(age) FROM IDENTIFIER(:view) WHERE g
 """
 
 
+def read_people(spark: SparkSession, paths: Paths, with_address: bool = False) -> DataFrame:
+    """One row per non-blank line of JSON-lines files; a field that is missing or mistyped is null."""
+    return read_declared(spark, paths, RESIDENT if with_address else PERSON)
+
+
 def aged_between(people: DataFrame, older_than: int, younger_than: int) -> DataFrame:
     """The people whose age is known and lies strictly between the bounds."""
     return people.where(strictly_between(F.col("age"), older_than, younger_than))

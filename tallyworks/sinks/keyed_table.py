@@ -11,7 +11,10 @@ from tallyworks.operators.ranking import last_per_key
 from tallyworks.sources.folder import Folder
 from tallyworks.sources.tables import literal_rows
 
+# How often, in revisions, the changes are weighed against the first revision.
 COMPACT_EVERY = 32
+# Small changes to a huge table would never outweigh it, but every upsert and read has to list them.
+MAX_REVISIONS = 1_024
 
 
 class KeyedTable:
@@ -19,8 +22,9 @@ class KeyedTable:
 
     An upsert only adds a revision with the changed rows, so its cost follows the change and not the
     table. Reading resolves each key to the row that is greatest by the `precedence` columns and then by
-    revision, which makes repeating an upsert harmless. Once the changes outweigh the first revision, the
-    resolved rows start a new generation. Earlier generations are no longer read and may be deleted.
+    revision, which makes repeating an upsert harmless. Once the changes outweigh the first revision or
+    become too many, the resolved rows start a new generation. Earlier generations are no longer read; they
+    are left for the table's owner to delete.
     """
 
     def __init__(
@@ -58,10 +62,11 @@ class KeyedTable:
 
         A key may repeat among them only if the `precedence` columns decide between its rows.
         """
-        if self._is_worth_compacting():
-            self.compact()
         generation = self._generation()
         revision = max(generation.numbers("revision"), default=-1) + 1
+        if _is_worth_compacting(generation, revision):
+            self.compact()
+            generation, revision = self._generation(), 1
         (generation / f"revision={revision}").write_new(rows.select(*self.schema.names).write.parquet)
         return revision
 
@@ -76,9 +81,10 @@ class KeyedTable:
             raise ValueError(f"{self.folder.path} holds something other than a keyed table")
         return self.folder / f"generation={max(numbers, default=0) + ahead}"
 
-    def _is_worth_compacting(self) -> bool:
-        generation = self._generation()
-        revisions = len(generation.numbers("revision"))
-        if revisions == 0 or revisions % COMPACT_EVERY:
-            return False
-        return generation.size() >= 2 * (generation / "revision=0").size()
+
+def _is_worth_compacting(generation: Folder, revisions: int) -> bool:
+    if revisions >= MAX_REVISIONS:
+        return True
+    if revisions == 0 or revisions % COMPACT_EVERY:
+        return False
+    return generation.size() >= 2 * (generation / "revision=0").size()

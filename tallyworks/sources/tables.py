@@ -15,8 +15,9 @@ from tallyworks.sources.folder import Folder
 CASSANDRA_PREFIX = "cassandra:"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
-DEALT_OUT_BYTES = range(2**20, 64 * 2**20)
-MAX_DEALT_OUT_TASKS = 64
+# Tables of these sizes are worth parsing on many cores, but too small for their scan to be split that far.
+SPREAD_BYTES = range(2**20, 64 * 2**20)
+MAX_SPREAD_TASKS = 64
 
 
 def is_cassandra(location: str) -> bool:
@@ -49,19 +50,23 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return Folder(spark, self.path(data_dir)).exists()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's rows. The schema is declared, so no file is opened before an action."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like `read`, for jobs whose work per row is far greater than reading it, such as parsing JSON.
 
-        A few megabytes of compressed text make just one or two scan tasks, so they are first dealt out
-        to all cores. Larger tables have enough tasks as they are, and are not shuffled.
+        A few megabytes of compressed text make just one or two scan tasks, so they are first spread
+        over all cores. Larger tables have enough tasks as they are, and are not shuffled.
         """
         rows = self.read(spark, data_dir)
-        if Folder(spark, self.path(data_dir)).size() not in DEALT_OUT_BYTES:
+        if Folder(spark, self.path(data_dir)).size() not in SPREAD_BYTES:
             return rows
-        return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_DEALT_OUT_TASKS), *self.key)
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS), *self.key)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Text files that arrive over time, and rows that arrive more than once."""
+"""Files that arrive over time, and rows that arrive more than once."""
 
 from __future__ import annotations
 
@@ -6,8 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Spark would silently skip a file that is moved in with a modification time a week behind the newest.
+MAX_FILE_AGE = "36500d"
+
+
+def arriving_files(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file of a folder once, oldest first, however late it appears."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
 def arriving_lines(
     spark: SparkSession,
@@ -16,10 +26,8 @@ def arriving_lines(
     folder_columns: Sequence[StructField] = (),
 ) -> DataFrame:
     """Stream each `line` of the files that appear under `path`, with the values of `name=value` folders."""
-    reader = spark.readStream.schema(StructType([StructField("line", StringType()), *folder_columns]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path)
+    schema = StructType([StructField("line", StringType()), *folder_columns])
+    return arriving_files(spark, schema, files_per_batch).text(path)
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:

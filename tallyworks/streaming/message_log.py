@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from tallyworks.operators.lookup import Lookup
-from tallyworks.streaming.arrivals import first_deliveries
+from tallyworks.streaming.arrivals import arriving_files, first_deliveries
 
 MESSAGE = (
     StructType()
@@ -67,10 +67,7 @@ class FileLog:
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self.path)
+        messages = arriving_files(spark, MESSAGE, self.files_per_batch).parquet(self.path)
         if self.topics:
             messages = messages.where(F.col("topic").isin(*self.topics))
         return from_start(messages, start)
@@ -80,7 +77,10 @@ class FileLog:
 class KafkaLog:
     """Kafka topics, read committed. Needs the `spark-sql-kafka-0-10` package on the class path.
 
-    `partitions` maps each topic to its number of partitions, as Kafka wants a start for all or for none.
+    Attributes:
+        partitions: each topic with its number of partitions, as Kafka wants a start for all or for none.
+        messages_per_partition: the batch limit divided by the number of partitions, or None for no limit.
+        further_options: passed on to the reader, for example `kafka.security.protocol`.
     """
 
     redelivers: ClassVar[bool] = False
@@ -88,6 +88,7 @@ class KafkaLog:
     servers: str
     partitions: Mapping[str, int]
     messages_per_partition: int | None = MESSAGES_PER_BATCH
+    further_options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         return self.as_messages(spark.readStream.format("kafka").options(**self.options(start)).load())
@@ -107,10 +108,11 @@ class KafkaLog:
         }
         if self.messages_per_partition:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_partition * sum(self.partitions.values()))
-        return options
+        return options | dict(self.further_options)
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
+        """Rows of Spark's Kafka source in the `MESSAGE` schema."""
         columns = ("topic", "partition", "offset", "timestamp", "key", "value")
         pairs = zip(columns, MESSAGE, strict=True)
-        return records.select(*(F.col(name).cast(field.dataType).alias(field.name) for name, field in pairs))
+        return records.select(*(F.col(name).cast(ours.dataType).alias(ours.name) for name, ours in pairs))

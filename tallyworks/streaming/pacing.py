@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.functions.numbers import whole_quotient
-from tallyworks.operators.running import with_preceding
 from tallyworks.sinks.batch_table import BatchTable
 from tallyworks.sources.folder import Folder
-from tallyworks.streaming.message_log import (
-    MESSAGE,
-    MESSAGES_PER_BATCH,
-    MESSAGES_PER_SECOND,
-    PARTITION,
-    FileLog,
-)
+from tallyworks.streaming.message_log import MESSAGE, MESSAGES_PER_BATCH, MESSAGES_PER_SECOND, FileLog
+from tallyworks.streaming.offset_bitmap import partition_sizes, with_messages_ahead
 from tallyworks.streaming.runner import BATCH_SECONDS, Batch, RunningStream, StreamOptions
 
 DELIVERY = StructType([*MESSAGE, StructField("batch_no", LongType())])
@@ -30,8 +24,7 @@ DELIVERY = StructType([*MESSAGE, StructField("batch_no", LongType())])
 
 def slice_size_for(messages: DataFrame, slices: int) -> int:
     """The slice size that cuts the largest partition into `slices`, but no less than the default batch."""
-    sizes = messages.groupBy(*PARTITION).agg(F.count_distinct("msg_offset").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
+    largest = partition_sizes(messages).agg(F.max("messages")).first()[0] or 0
     return max(MESSAGES_PER_BATCH, math.ceil(largest / slices))
 
 
@@ -55,9 +48,8 @@ class Backlog:
         self._queue = self._waiting.numbers("slice")
 
     def _sliced(self, messages: DataFrame) -> DataFrame:
-        distinct = messages.select(*MESSAGE.names).distinct()
-        counted = with_preceding(distinct, PARTITION, "msg_offset", sums={"ahead": F.lit(1)})
-        return counted.withColumn("slice", whole_quotient(F.col("ahead"), self.slice_size)).drop("ahead")
+        ranked = with_messages_ahead(messages.select(*MESSAGE.names))
+        return ranked.withColumn("slice", whole_quotient(F.col("ahead"), self.slice_size)).drop("ahead")
 
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         return FileLog(f"{self._admitted.path}/*/*").subscribe(spark, start)
@@ -89,6 +81,8 @@ class Backpressure:
     MAX_GROWTH = 8
 
     def __init__(self, interval: float = BATCH_SECONDS, min_rate: float = MESSAGES_PER_SECOND):
+        if interval <= 0:
+            raise ValueError("backpressure needs an interval above 0 to fit batches into")
         self.interval = interval
         self.floor = math.ceil(min_rate * interval)
         self.allowance = self.floor

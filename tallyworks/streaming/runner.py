@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 import uuid
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 BATCH_SECONDS = 5.0
 POLL_SECONDS = 0.05
+WAKE_SECONDS = 1
 
 # Defaults for a stream; what the session sets itself is kept.
 STREAM_SETTINGS = {
@@ -62,6 +64,7 @@ class StreamOptions:
         state_partitions: tasks that hold state, fixed at the first start; by default the shuffle partitions.
         after_batch: called once a batch is written and before it is recorded as done.
         remember: how long, such as '2 days', an id is kept to recognise its copies; by default for good.
+        max_batches: stop gracefully after this many batches; the next start goes on from there.
     """
 
     checkpoint: str
@@ -69,6 +72,7 @@ class StreamOptions:
     state_partitions: int | None = None
     after_batch: Callable[[Batch], None] | None = None
     remember: str | None = None
+    max_batches: int | None = None
 
 
 class _Stopping(Exception):
@@ -94,8 +98,9 @@ class RunningStream:
         spark = rows.sparkSession
         self.id = stream_id(spark, options.checkpoint)
         self._steps = [step for step in (handle, options.after_batch) if step]
-        self._admission = threading.Lock()
+        self._admission = threading.RLock()
         self._stopping = False
+        self._batches_left = options.max_batches or math.inf
         self._last_begun: int | None = None
         self._failure: Exception | None = None
 
@@ -125,10 +130,20 @@ class RunningStream:
             self.query.awaitTermination(seconds)
         return not self.query.isActive
 
-    def stop(self) -> None:
-        """Let the running batch finish and be recorded, begin no other, and end the query."""
+    def run_until_stopped(self) -> None:
+        """Block until a stop is requested or `max_batches` are done. A failed batch raises its own error."""
+        while not self.wait(WAKE_SECONDS):
+            if self._stopping:
+                self.stop()
+
+    def request_stop(self) -> None:
+        """Have no further batch begin, and return at once, as a signal handler must."""
         with self._admission:
             self._stopping = True
+
+    def stop(self) -> None:
+        """Let the running batch finish and be recorded, begin no other, and end the query."""
+        self.request_stop()
         while self.query.isActive and not self._is_recorded(self._last_begun):
             time.sleep(POLL_SECONDS)
         self.query.stop()
@@ -147,6 +162,8 @@ class RunningStream:
             if self._stopping:
                 raise _Stopping
             self._last_begun = number
+            self._batches_left -= 1
+            self._stopping = self._batches_left == 0
         started = time.monotonic()
         try:
             with cached(rows):

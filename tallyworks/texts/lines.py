@@ -12,6 +12,7 @@ from tallyworks.functions.text import words
 from tallyworks.operators.numbering import numbered
 from tallyworks.operators.ranking import first_per_key
 from tallyworks.operators.sets import without
+from tallyworks.plans.lineage import materialize
 
 
 def _real(lines: DataFrame) -> DataFrame:
@@ -30,8 +31,12 @@ def heads(lines: DataFrame) -> DataFrame:
 
 
 def tails(lines: DataFrame) -> DataFrame:
-    """All lines but each file's first. They are matched by file and number, so a long file is no hot key."""
-    firsts = _real(lines).groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    """All lines but each file's first.
+
+    The first lines' numbers are stored, so Spark knows their size and, if it is small, shuffles no text.
+    Otherwise lines are matched by file and number together, so a long file is no hot key.
+    """
+    firsts = materialize(_real(lines).groupBy("file_name").agg(F.min("line_no").alias("line_no")))
     return without(_real(lines), firsts)
 
 

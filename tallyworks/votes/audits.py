@@ -27,7 +27,8 @@ def partition_health(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS)
     distinct = messages.groupBy(*MESSAGE_ID).agg(
         F.count("*").alias("deliveries"), F.max(sent_at).alias("sent_at")
     )
-    ordered = with_preceding(distinct, PARTITION, "msg_offset", maxima={"previous": offset, "newest": sent_at})
+    maxima = {"previous": offset, "newest": sent_at}
+    ordered = with_preceding(distinct, PARTITION, "msg_offset", maxima=maxima, totals_from=messages)
     return ordered.groupBy(*PARTITION).agg(
         F.count("*").alias("messages"),
         F.sum(F.col("deliveries") - 1).alias("redelivered"),

@@ -79,7 +79,7 @@ def file_votes(checked: DataFrame, parties: Lookup) -> DataFrame:
     """The votes of the good files as they are stored, each with its file's columns and its `position`."""
     good = checked.where(F.col("verdict") == Verdict.OK)
     votes = good.select("*", F.posexplode("votes").alias("position", "vote")).select("*", "vote.*")
-    return parties.attach(votes.drop("verdict", "votes", "vote")).fillna(UNKNOWN_AGE, ["idade"])
+    return parties.attach_strictly(votes.drop("verdict", "votes", "vote"), "partido").fillna(UNKNOWN_AGE, ["idade"])
 
 
 def report_problems(problems: DataFrame, report: str) -> None:

@@ -3,10 +3,12 @@
 import pytest
 
 from tallyworks.activity.logins import LiveLoginCounts
-from tallyworks.cli import main, reports
+from tallyworks.cli import main
+from tallyworks.cli.reports import named_reports
 from tallyworks.ledger.offsets import LEDGER
 from tallyworks.pageviews.rankings import HourlyRanking
 from tallyworks.sources.tables import literal_rows
+from tallyworks.views import VIEWS, register_views
 from tallyworks.votes.schema import VOTER
 from tallyworks.votes.tally import LiveTally
 from tallyworks.votes.traffic import TrafficCounts
@@ -66,6 +68,8 @@ def test_vote_streams_drain_a_log(spark, run, at):
     assert_rows(spark.read.parquet(at("votes")).select("cpf"), [("2",)])
     assert VoterTable(spark, at("voters")).read().count() == 2
     assert_rows(LiveTally(spark, at("tally")).read(), [("Alfa", 2)])
+    assert run("show tally --source @tally --output @standings") == 0
+    assert_rows(spark.read.parquet(at("standings")), [("Alfa", 2)])
     assert_rows(TrafficCounts(spark, at("traffic")).read().select("messages"), [(2,)])
 
     loader = "--parties @parties --target @caught --rejects @r3 --checkpoint @c --interval 0.1"
@@ -83,6 +87,8 @@ def test_page_view_commands(spark, run, at):
     assert run("load-pageviews --source @dumps --target @typed") == 0
     assert run("export-pageviews --source @dumps --target @sorted --prefix en") == 0
     assert run("stream-pageviews --source @dumps --target @top --checkpoint @c --interval 0 --drain") == 0
+    assert run("top-pageviews @dumps --domain de --articles --output @best") == 0
+    assert_rows(spark.read.parquet(at("best")), [(1, "de", "C", 5, 0)])
     assert spark.read.parquet(at("typed")).count() == 3
     assert_rows(spark.read.parquet(at("sorted")).select("page_name"), zip("AB"))
     assert_rows(HourlyRanking(spark, at("top")).read().select("place", "page_name"), [(1, "B"), (2, "A")])
@@ -101,6 +107,56 @@ def test_event_commands(spark, run, at):
 
 
 def test_reports_are_documented_and_run_by_name(spark, run, at, data_dir):
-    assert all(report.__doc__ for report in reports().values())
+    assert all(report.__doc__ for report in named_reports().values())
     assert run(f"report votes.party_names --data {data_dir} --output @names") == 0
     assert spark.read.parquet(at("names")).columns == ["sigla", "partido", "names"]
+
+
+def test_reports_take_parameters_and_explain_themselves(spark, run, at, data_dir, capsys):
+    assert run("list-reports") == 0
+    assert "people.in_age_range older_than=25 younger_than=50" in capsys.readouterr().out
+    assert run(f"report people.in_age_range --data {data_dir} --set older_than=29 younger_than=31 --output @out") == 0
+    assert_rows(spark.read.parquet(at("out")).select("age").distinct(), [(30,)])
+    assert run(f"report ledger.group_ranges --data {data_dir} --set group=it's --explain") == 0
+    assert "EqualTo(nom_grpo,it's)" in capsys.readouterr().out
+    assert run(f"report ledger.group_ranges --data {data_dir} --set colour=red") == 1
+
+
+def test_sql_sees_typed_views_and_binds_parameters(spark, at, data_dir):
+    query = "SELECT name, age FROM people WHERE gender = :g AND age = (SELECT max(age) FROM people WHERE gender = :g)"
+    assert main(["sql", query, "--data", data_dir, "--set", "g=F", "--output", at("oldest")]) == 0
+    assert_rows(spark.read.parquet(at("oldest")), named_reports()["people.oldest_women"](spark, data_dir))
+    assert not any(spark.table(view).isEmpty() for view in VIEWS)
+
+
+def test_only_the_tables_that_exist_become_views(spark, at, tmp_path):
+    write_parties(at("parties.parquet"))
+    assert register_views(spark, str(tmp_path)) == ["parties"]
+
+
+def test_json_file_commands(spark, run, at):
+    Inbox(at("in")).add_lines(['{"name": "Ana", "address": {"zip": "01"}, "title": "T", "price": 10}'])
+    assert run("describe-json @in --output @fields") == 0
+    assert run("load-people @in --with-address --output @people") == 0
+    assert run("discount-music @in --factor 0.5 --output @music") == 0
+    fields = [("address.zip", "string"), ("name", "string"), ("price", "bigint"), ("title", "string")]
+    assert_rows(spark.read.parquet(at("fields")), fields)
+    assert_rows(spark.read.parquet(at("people")).select("name", "address.zip"), [("Ana", "01")])
+    assert_rows(spark.read.parquet(at("music")), [("T", None, None, 5.0)])
+
+
+def test_rejected_votes_are_loaded_once_their_code_is_registered(spark, run, at):
+    spark.read.parquet(at("parties")).write.parquet(at("codes"))
+    Inbox(at("log")).add_messages([message(1, vote("1")), message(2, vote("2", "NEW"))], [message(3, vote("3"))])
+    tables = "--parties @codes --target @votes --rejects @rejects"
+    one_batch = "--checkpoint @c --interval 0 --state-partitions 2 --files-per-batch 1 --max-batches 1"
+    assert run(f"stream-votes --source @log {tables} {one_batch}") == 0
+    assert run("register-codes --source @rejects --parties @codes") == 0
+    assert run(f"reload-rejects {tables}") == 0
+    assert_rows(spark.read.parquet(at("votes")).select("cpf", "partido"), [("1", "Alfa"), ("2", "PENDENTE")])
+
+
+def test_a_backlog_is_drained_under_its_cap(spark, run, at):
+    Inbox(at("log")).add_messages([message(offset, None) for offset in range(3)])
+    assert run("drain-messages --source @log --target @out --cap 2 --checkpoint @c --interval 0") == 0
+    assert_rows(spark.read.parquet(at("out")).select("msg_offset", "batch_no"), [(0, 0), (1, 0), (2, 1)])

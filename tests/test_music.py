@@ -1,9 +1,7 @@
 import pytest
-from pyspark.sql.types import StringType
 
 from tallyworks.music import catalogue
 from tallyworks.music.queries import LINES
-from tallyworks.operators.records import filter_records, map_records, with_key
 from tallyworks.sources.json_lines import records
 from tallyworks.sources.tables import literal_rows
 from tests.support import assert_rows
@@ -29,17 +27,16 @@ def test_a_record_rule_discounts_like_the_column_expression(items):
     def ten_percent_off(item):
         return {**item, "price": None if item["price"] is None else item["price"] * 0.9}
 
-    assert_rows(map_records(items, ten_percent_off), catalogue.discounted(items))
+    assert_rows(catalogue.revised(items, ten_percent_off), catalogue.discounted(items))
 
 
 def test_a_record_rule_filters_like_the_plain_condition(items):
-    by_rule = filter_records(items, lambda item: item["category"] == "Pop")
+    by_rule = catalogue.chosen(items, lambda item: item["category"] == "Pop")
     assert_rows(by_rule, catalogue.in_category(items, "Pop"))
 
 
 def test_a_derived_key_groups_like_the_column(items):
-    keyed = with_key(items, lambda item: item["category"], StringType())
-    assert_rows(catalogue.min_prices(keyed, "key"), catalogue.min_prices(items))
+    assert_rows(catalogue.min_prices(items, lambda item: item["category"]), catalogue.min_prices(items))
 
 
 def test_a_factor_that_is_no_number_gives_null_or_is_refused_at_once(spark):

@@ -43,6 +43,16 @@ def test_compaction_shortens_the_history_and_keeps_the_rows(spark, at, monkeypat
     assert table.history().count() == 3
 
 
+def test_small_changes_to_a_large_table_do_not_pile_up_for_ever(spark, at, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_REVISIONS", 3)
+    rows = spark.range(5000).withColumn("value", F.xxhash64("id"))
+    table = KeyedTable(spark, at("table"), rows.schema, ["id"])
+    changes = [spark.range(1).withColumn("value", F.lit(value).cast("long")) for value in range(3)]
+    assert [table.upsert(part) for part in (rows, *changes)] == [0, 1, 2, 1]
+    assert table.read().count() == 5000
+    assert_rows(table.read().where("id = 0"), [(0, 2)])
+
+
 def test_a_keyed_table_refuses_a_foreign_folder(spark, at):
     rows = export(spark.range(2), at("plain"))
     with pytest.raises(ValueError, match="other than a keyed table"):

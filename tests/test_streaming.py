@@ -1,4 +1,6 @@
 import json
+import os
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
@@ -55,10 +57,29 @@ def test_batches_wait_for_their_interval_and_leave_the_session_as_it_was(spark,
     assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
+def test_a_limited_run_stops_after_its_batches_and_the_next_one_goes_on(spark, at):
+    log, handled = Inbox(at("log")).add_messages(*([message(n, None)] for n in range(3))), []
+    options = replace(quickly(at("checkpoint")), max_batches=2)
+    for so_far in ([0, 1], [0, 1, 2]):
+        RunningStream(log.subscribe(spark), lambda batch: handled.append(batch.number), options).drain()
+        assert handled == so_far
+
+
+def test_a_file_that_turns_up_with_an_old_date_is_still_read(spark, at):
+    inbox, sizes = Inbox(at("log")), []
+    log = inbox.add_messages([message(1, None)])
+    RunningStream(log.subscribe(spark), lambda batch: sizes.append(batch.size), quickly(at("checkpoint"))).drain()
+    inbox.add_messages([message(2, None), message(3, None)])
+    os.utime(at("log/arrival-2"), (NOON.timestamp(),) * 2)
+    RunningStream(log.subscribe(spark), lambda batch: sizes.append(batch.size), quickly(at("checkpoint"))).drain()
+    assert sizes == [1, 2]
+
+
 def test_kafka_starts_at_saved_offsets_and_elsewhere_at_the_earliest(spark):
     saved = [("t", 1, 216), ("t", 9, 5), ("other", 0, 1)]
     start = literal_rows(spark, saved, "topic string, part_no int, start_offset long")
-    options = KafkaLog("broker.invalid:9092", {"t": 2, "u": 1}).options(start)
+    options = KafkaLog("broker.invalid:9092", {"t": 2, "u": 1}, further_options={"minPartitions": "6"}).options(start)
+    assert options["minPartitions"] == "6"
     assert json.loads(options["startingOffsets"]) == {"t": {"0": -2, "1": 216}, "u": {"0": -2}}
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("t,u", "150")
     assert options["kafka.isolation.level"] == "read_committed"

@@ -138,6 +138,17 @@ def test_an_unknown_code_stops_the_stream_until_the_table_is_corrected(spark, in
     assert_rows(loader.votes.read().select("msg_offset", "partido"), expected)
 
 
+def test_set_aside_messages_are_reloaded_once_when_their_code_becomes_known(inbox, new_loader, at):
+    strangers = [message(2, vote(sigla="NEW")), message(3, vote(sigla="NEW", idade="x")), message(4, vote(sigla="?"))]
+    loader = new_loader()
+    loader.start(inbox.add_messages(votes_at(1) + strangers), quickly(at("checkpoint"))).drain()
+    assert loader.reload_rejects().isEmpty()
+
+    write_parties(at("parties"), [*PARTIES, ("NEW", "Nova")])
+    assert_rows(loader.reload_rejects().select("msg_offset", "partido"), [(2, "Nova")])
+    assert loader.reload_rejects().isEmpty() and offsets_in(loader) == [1, 2]
+
+
 def test_a_running_stream_keeps_the_parties_it_started_with(inbox, new_loader, at):
     def change_parties(batch):
         write_parties(at("parties"), [("AAA", "Renamed"), ("NEW", "Added")])
