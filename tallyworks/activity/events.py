@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from tallyworks.functions.numbers import to_utc_time
 from tallyworks.functions.text import is_blank
 from tallyworks.operators.ranking import first_per_key
+from tallyworks.plans.lineage import cached
 from tallyworks.sinks.tables import append_missing
 from tallyworks.sources.json_lines import records, with_fields
 
@@ -89,11 +90,12 @@ def load_daily_table(lines: DataFrame, target: str, invalid: str) -> DataFrame:
     An id is taken from its first valid line. Lines without an id or a real time go to the side table
     `invalid`. Only what is not stored yet is added, so a load can be repeated or given later lines.
     """
-    events = _with_columns(lines, *HEADER).withColumn("created_at", to_utc_time(F.col("created_at")))
+    parsed = _with_columns(lines, *HEADER).withColumn("created_at", to_utc_time(F.col("created_at")))
     is_valid = F.col("event_id").isNotNull() & F.col("created_at").isNotNull()
-    append_missing(events.where(~is_valid).select("line_id", "line"), invalid, ["line_id"])
-
-    first = first_per_key(events.where(is_valid).select("line_id", *HEADER), ["event_id"], ["line_id"])
-    day = F.col("created_at").cast("date").alias("event_date")
-    rows = first.select("event_id", day, "created_at", "event_type", "login", "repo_name")
-    return append_missing(rows, target, ["event_id"], partition_by=["event_date"])
+    # Both tables come from one parse; only an invalid line's text is kept in between.
+    with cached(parsed.select("line_id", *HEADER, F.when(~is_valid, F.col("line")).alias("line"))) as events:
+        append_missing(events.where(~is_valid).select("line_id", "line"), invalid, ["line_id"])
+        first = first_per_key(events.where(is_valid).drop("line"), ["event_id"], ["line_id"])
+        day = F.col("created_at").cast("date").alias("event_date")
+        rows = first.select("event_id", day, "created_at", "event_type", "login", "repo_name")
+        return append_missing(rows, target, ["event_id"], partition_by=["event_date"])

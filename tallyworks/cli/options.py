@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallyworks.plans.explain import plan_text
 from tallyworks.sinks.tables import export
 from tallyworks.streaming.message_log import MESSAGES_PER_BATCH, FileLog, KafkaLog, MessageLog
+from tallyworks.streaming.pacing import AdaptiveStream
 from tallyworks.streaming.runner import BATCH_SECONDS, RunningStream, StreamOptions
 
 Option = Callable[[ArgumentParser], object]
@@ -73,7 +74,7 @@ def stream_options(args: Namespace) -> StreamOptions:
     )
 
 
-def follow(stream: RunningStream, args: Namespace) -> None:
+def follow(stream: RunningStream | AdaptiveStream, args: Namespace) -> None:
     """Drain the stream, or run it until SIGINT or SIGTERM and let the running batch finish."""
     if args.drain:
         stream.drain()

@@ -13,8 +13,9 @@ from tallyworks.operators.lookup import Lookup
 from tallyworks.sinks.tables import append
 from tallyworks.sources.files import read_whole_files
 from tallyworks.sources.tables import open_table
+from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGES_PER_BATCH
-from tallyworks.streaming.pacing import Backlog, Backpressure, drain_capped
+from tallyworks.streaming.pacing import AdaptiveStream, Backpressure, drain_capped
 from tallyworks.votes.audits import pending_parties
 from tallyworks.votes.files import load_files
 from tallyworks.votes.loader import VoteLoader
@@ -49,7 +50,13 @@ def import_ledger(spark: SparkSession, args: Namespace) -> None:
 
 def stream_votes(spark: SparkSession, args: Namespace) -> None:
     """Append the votes of a message log to a table, each exactly once."""
-    options.follow(_loader(spark, args).start(options.message_log(args), options.stream_options(args)), args)
+    if args.backpressure and not args.kafka:
+        raise ValueError("--backpressure needs --kafka; for stored messages use catch-up-votes")
+    loader, log, how = _loader(spark, args), options.message_log(args), options.stream_options(args)
+    if args.backpressure:
+        options.follow(AdaptiveStream(loader.start, log, Backpressure(args.interval), how), args)
+    else:
+        options.follow(loader.start(log, how), args)
 
 
 def register_codes(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +76,7 @@ def drain_messages(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up_votes(spark: SparkSession, args: Namespace) -> None:
     """Load a stored backlog of vote messages in batches that are sized to fit the interval."""
-    backlog = Backlog(open_table(spark, args.source), f"{args.checkpoint}/backlog", args.slice_size)
+    backlog = Backlog.even(open_table(spark, args.source), f"{args.checkpoint}/backlog", args.slice_size)
     intake = _loader(spark, args).catch_up(backlog, Backpressure(args.interval), options.stream_options(args))
     options.deliver(intake, args)
 
@@ -113,14 +120,15 @@ LOADER = [
     option("--group", default=LOADER_GROUP, help="this reader's name in the ledger"),
 ]
 CAP = option("--cap", type=int, default=MESSAGES_PER_BATCH, help="messages per partition and batch")
-SLICE_SIZE = option("--slice-size", type=int, default=MESSAGES_PER_BATCH, help="step of a partition's batch size")
+SLICE_SIZE = option("--slice-size", type=int, help="the step, in messages, by which a batch grows or shrinks")
+BACKPRESSURE = option("--backpressure", action="store_true", help="fit Kafka batches to the interval, not to --cap")
 
 COMMANDS = {
     load_vote_files: [PATHS, PARTIES, TARGET, REJECTS, STRICT],
     merge_vote_files: [PATHS, PARTIES, TARGET, REJECTS],
     import_voters: [SOURCE, TARGET],
     import_ledger: [SOURCE, TARGET],
-    stream_votes: [*MESSAGE_LOG, *LOADER],
+    stream_votes: [*MESSAGE_LOG, BACKPRESSURE, *LOADER],
     register_codes: [SOURCE, PARTIES],
     reload_rejects: [PARTIES, TARGET, REJECTS, *RESULT],
     drain_messages: [SOURCE, TARGET, CAP, *BATCHES],

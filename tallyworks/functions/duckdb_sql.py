@@ -12,6 +12,7 @@ def _json_container(depth: int) -> str:
 
 
 def is_blank(text: str) -> str:
+    """Whether a text is null, empty or only white space."""
     return f"coalesce(regexp_full_match({text}, '{WHITE_SPACE}*'), true)"
 
 
@@ -27,6 +28,7 @@ def json_object(text: str) -> str:
 
 
 def text_field(document: str, path: str) -> str:
+    """A field as text; a value of another kind gives its JSON text."""
     return f"json_extract_string({document}, '$.{path}')"
 
 

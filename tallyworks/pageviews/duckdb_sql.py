@@ -5,7 +5,7 @@ from tallyworks.functions.numbers import NUMBER
 
 
 def _whole(token: str, sql_type: str) -> str:
-    rounded = f"round(try_cast({token} AS DECIMAL(38, 15)))"
+    rounded = f"round(try_cast({token} AS DECIMAL(38, 19)))"
     return f"CASE WHEN regexp_full_match({token}, '{NUMBER}') THEN try_cast({rounded} AS {sql_type}) END"
 
 

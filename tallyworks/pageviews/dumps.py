@@ -13,16 +13,20 @@ from tallyworks.session import default_settings
 from tallyworks.sinks.sorted_files import write_sorted
 from tallyworks.sinks.tables import export
 from tallyworks.sources.files import listing_settings
+from tallyworks.sources.folder import Folder
+from tallyworks.sources.tables import literal_rows
 
 DUMP_HOUR = StructField("dump_hour", TimestampNTZType())
+DUMP_LINE = StructType([DUMP_HOUR, StructField("line", StringType())])
 ENTRY = ["domain", "page_name", "view_count", "size"]
 
 
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The `dump_hour` and `line` of the text files in the `dump_hour=...` folders under `folder`."""
-    schema = StructType([StructField("line", StringType()), DUMP_HOUR])
+    if Folder(spark, folder).is_empty():
+        return literal_rows(spark, [], DUMP_LINE)
     with default_settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).text(folder).select("dump_hour", "line")
+        return spark.read.schema(DUMP_LINE).text(folder).select(*DUMP_LINE.names)
 
 
 def entries(lines: DataFrame) -> DataFrame:

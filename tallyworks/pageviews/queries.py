@@ -11,7 +11,7 @@ from tallyworks.plans.lineage import scratch_folder
 from tallyworks.sinks.console import preview
 from tallyworks.sources.tables import Table
 
-LINES = Table("pageview_lines", "dump_hour timestamp_ntz, line string")
+LINES = Table("pageview_lines", dumps.DUMP_LINE)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

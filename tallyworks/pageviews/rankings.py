@@ -53,6 +53,7 @@ class HourlyRanking:
         self.k = k
 
     def read(self) -> DataFrame:
+        """The `page_name` and `views` at each `place` of every `dump_hour`."""
         return self.places.read()
 
     def follow(self, lines: DataFrame, options: StreamOptions) -> RunningStream:

@@ -22,6 +22,7 @@ class BatchTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, stream: str, batch: int) -> None:
+        """Store the rows of a batch, unless an earlier attempt already did."""
         self._part(stream, batch).write_once(rows.select(*self.schema.names).write.parquet)
 
     def streams(self) -> list[str]:

@@ -22,10 +22,13 @@ class CassandraTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
+        """The current rows. The connector pushes a filter on the partition key into the scan."""
         return open_table(self.spark, self.location).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
+        """Store `rows`, each in place of any row with its primary key."""
         append(rows.select(*self.schema.names), self.location)
 
     def append(self, rows: DataFrame, stream: str, batch: int) -> None:
+        """Store the rows of a batch. Which batch it is does not matter, as a repeat only replaces them."""
         self.upsert(rows)

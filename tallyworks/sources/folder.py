@@ -22,16 +22,24 @@ class Folder:
 
     @property
     def uri(self) -> str:
+        """The absolute, escaped address of the folder, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     @property
     def parent(self) -> Folder:
+        """The folder that holds this one."""
         return Folder(self.spark, self._system.makeQualified(self._path).getParent().toString())
 
     def exists(self) -> bool:
+        """Whether there is a folder or a file at this path."""
         return self._system.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder exists and holds nothing that Spark would read."""
+        return self.exists() and not self.names()
+
     def create(self) -> Folder:
+        """Make the folder and any missing parents."""
         self._system.mkdirs(self._path)
         return self
 
@@ -52,6 +60,7 @@ class Folder:
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder to `target`, which must not exist."""
         target.parent.create()
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")

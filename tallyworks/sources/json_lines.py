@@ -6,6 +6,7 @@ expression: Spark's JSON file reader would turn a line that holds an array into
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,8 @@ def read_inferred(spark: SparkSession, paths: Paths, hints: StructType | None =
     turn a number or an object that later steps rely on into text.
     """
     lines = read_lines(spark, paths)
-    return records(lines, _with_hints(infer_schema(lines), hints))
+    fields = _with_hints(infer_schema(lines), hints)
+    return records(lines, StructType([field for field in fields if field.name.lower() != MISFIT]))
 
 
 def infer_schema(lines: DataFrame) -> StructType:
@@ -83,6 +85,8 @@ def infer_schema(lines: DataFrame) -> StructType:
     # Spark's inference mistakes an empty string value for null, so each one is given a character.
     objects = lines.where(line.rlike(r"\A\s*\{")).select(F.regexp_replace(line, r'""(?!\s*:)', '"."'))
     reader = spark.read.options(mode="DROPMALFORMED", **STANDARD_SYNTAX)
+    # No column for bad lines is wanted, but Spark would refuse a real field that has such a column's name.
+    reader = reader.option("columnNameOfCorruptRecord", uuid.uuid4().hex)
     # The Python reader takes strings only as an RDD, which would send every line through Python.
     strings = getattr(objects._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     # Otherwise Spark merges fields whose names differ only in case.

@@ -21,6 +21,7 @@ MAX_SPREAD_TASKS = 64
 
 
 def is_cassandra(location: str) -> bool:
+    """Whether `location` names a Cassandra table and not a path."""
     return location.startswith(CASSANDRA_PREFIX)
 
 
@@ -48,9 +49,11 @@ class Table:
     key: Sequence[str] = ()
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder holds the table."""
         return Folder(spark, self.path(data_dir)).exists()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,7 @@ class FileLog:
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
+        """Stream the messages of `topics`, or of all topics if none is named."""
         messages = arriving_files(spark, MESSAGE, self.files_per_batch).parquet(self.path)
         if self.topics:
             messages = messages.where(F.col("topic").isin(*self.topics))
@@ -91,8 +92,13 @@ class KafkaLog:
     further_options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
+        """Stream the messages. Spark uses `start` only while the checkpoint is new."""
         return self.as_messages(spark.readStream.format("kafka").options(**self.options(start)).load())
 
+    def limited_to(self, messages: int) -> KafkaLog:
+        """The same topics with at most this many messages per batch, in place of `messages_per_partition`."""
+        return replace(self, further_options={**self.further_options, "maxOffsetsPerTrigger": str(messages)})
+
     def options(self, start: DataFrame | None = None) -> dict[str, str]:
         """The reader's options. Spark shares the batch limit out in proportion to each partition's lag."""
         offsets = {topic: dict.fromkeys(range(n), KAFKA_EARLIEST) for topic, n in self.partitions.items()}

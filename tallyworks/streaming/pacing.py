@@ -1,80 +1,58 @@
-"""Feeding a stored backlog of messages to a stream at a fixed or a self-adjusting pace.
-
-Structured Streaming limits a batch only by a total that is fixed at the start. To limit it per partition,
-and to change the limit while running, the backlog is cut into slices that are let in between batches.
-"""
+"""How much a micro-batch may take: a fixed cap per partition, or what the job has shown it can handle."""
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
+from dataclasses import replace
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyworks.functions.numbers import whole_quotient
 from tallyworks.sinks.batch_table import BatchTable
-from tallyworks.sources.folder import Folder
-from tallyworks.streaming.message_log import MESSAGE, MESSAGES_PER_BATCH, MESSAGES_PER_SECOND, FileLog
-from tallyworks.streaming.offset_bitmap import partition_sizes, with_messages_ahead
+from tallyworks.streaming.backlog import Backlog
+from tallyworks.streaming.message_log import MESSAGE, MESSAGES_PER_BATCH, MESSAGES_PER_SECOND, MessageLog
+from tallyworks.streaming.offset_bitmap import partition_sizes
 from tallyworks.streaming.runner import BATCH_SECONDS, Batch, RunningStream, StreamOptions
 
+logger = logging.getLogger(__name__)
+
 DELIVERY = StructType([*MESSAGE, StructField("batch_no", LongType())])
 
 
-def slice_size_for(messages: DataFrame, slices: int) -> int:
-    """The slice size that cuts the largest partition into `slices`, but no less than the default batch."""
+def cap_for(messages: DataFrame, batches: int) -> int:
+    """The cap that drains the largest partition in `batches`, but no less than the default cap."""
     largest = partition_sizes(messages).agg(F.max("messages")).first()[0] or 0
-    return max(MESSAGES_PER_BATCH, math.ceil(largest / slices))
+    return max(MESSAGES_PER_BATCH, math.ceil(largest / batches))
 
 
-class Backlog:
-    """A message log that holds its messages back until `admit` lets them in.
+def drain_capped(messages: DataFrame, target: str, options: StreamOptions, cap: int = MESSAGES_PER_BATCH) -> DataFrame:
+    """Stream the distinct `messages` into `target` in offset order, at most `cap` per partition and batch.
 
-    Slice n holds the n-th `slice_size` distinct messages of every partition, in any number of files. The
-    slices are cut once; a `Backlog` made on the same folder after a restart finds them there.
+    Stops once all are delivered and returns the target: the messages with their `batch_no`.
     """
+    spark = messages.sparkSession
+    backlog = Backlog.capped(messages, f"{options.checkpoint}/backlog", cap)
+    delivered = BatchTable(spark, target, DELIVERY)
 
-    redelivers = False
-
-    def __init__(self, messages: DataFrame, path: str, slice_size: int = MESSAGES_PER_BATCH):
-        if slice_size < 1:
-            raise ValueError("a slice must hold at least one message")
-        folder = Folder(messages.sparkSession, path)
-        self.slice_size = slice_size
-        self._waiting = folder / "waiting"
-        self._admitted = folder / "admitted"
-        self._waiting.write_once(self._sliced(messages).write.partitionBy("slice").parquet)
-        self._queue = self._waiting.numbers("slice")
-
-    def _sliced(self, messages: DataFrame) -> DataFrame:
-        ranked = with_messages_ahead(messages.select(*MESSAGE.names))
-        return ranked.withColumn("slice", whole_quotient(F.col("ahead"), self.slice_size)).drop("ahead")
-
-    def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
-        return FileLog(f"{self._admitted.path}/*/*").subscribe(spark, start)
-
-    def admit(self, batch: int, slices: int = 1) -> None:
-        """Let in the next `slices` for batch number `batch`, unless that was done before a restart.
-
-        Call it before the stream starts or from within the previous batch, while the source is not looking.
-        """
-        if self.admitted(batch):
-            return
-        taken, self._queue = self._queue[:slices], self._queue[slices:]
-        for number in taken:
-            (self._waiting / f"slice={number}").move_to(self._admitted / f"batch-{batch}/slice-{number}")
+    def deliver(batch: Batch) -> None:
+        numbered = batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
+        delivered.append(numbered, batch.stream, batch.number)
+        backlog.admit(batch.number + 1)
 
-    def admitted(self, batch: int) -> int:
-        """How many slices were let in for a batch."""
-        return len((self._admitted / f"batch-{batch}").names())
+    backlog.admit(0)
+    RunningStream(backlog.subscribe(spark), deliver, options).drain()
+    return delivered.read()
 
 
 class Backpressure:
     """Sizes each batch by how long the one before it took, so that batches fill most of the interval.
 
-    `allowance` is the number of messages per partition that the next batch may take. It starts at
-    `min_rate` per second and never falls below that.
+    `allowance` is the number of messages that the next batch may take. It starts at `min_rate` per second
+    and never falls below that.
     """
 
     FILL = 0.8
@@ -88,7 +66,7 @@ class Backpressure:
         self.allowance = self.floor
 
     def observe(self, taken: int, seconds: float) -> None:
-        """Learn from a batch that was allowed `taken` messages per partition and ran for `seconds`."""
+        """Learn from a batch that took `taken` messages and ran for `seconds`."""
         budget = self.FILL * self.interval
         self.allowance = max(self.floor, int(taken * budget / max(seconds, budget / self.MAX_GROWTH)))
 
@@ -97,22 +75,75 @@ class Backpressure:
         return max(self.allowance // slice_size, math.ceil(self.floor / slice_size), 1)
 
 
-def drain_capped(
-    messages: DataFrame, target: str, options: StreamOptions, cap: int = MESSAGES_PER_BATCH
-) -> DataFrame:
-    """Stream the distinct `messages` into `target` in offset order, at most `cap` per partition and batch.
+class LimitedLog(MessageLog, Protocol):
+    """A live log whose batches can be limited to any number of messages, such as `KafkaLog`."""
 
-    Stops once all are delivered and returns the target: the messages with their `batch_no`.
-    """
-    spark = messages.sparkSession
-    backlog = Backlog(messages, f"{options.checkpoint}/backlog", cap)
-    delivered = BatchTable(spark, target, DELIVERY)
+    def limited_to(self, messages: int) -> MessageLog:
+        """The same log with at most this many messages per batch."""
 
-    def deliver(batch: Batch) -> None:
-        numbered = batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
-        delivered.append(numbered, batch.stream, batch.number)
-        backlog.admit(batch.number + 1)
 
-    backlog.admit(0)
-    RunningStream(backlog.subscribe(spark), deliver, options).drain()
-    return delivered.read()
+class AdaptiveStream:
+    """A job on a live log whose intake follows `pressure`; it is run and stopped like a `RunningStream`.
+
+    A query's batch limit is fixed, so the job is stopped gracefully and started again with another. That
+    takes a moment and is done only if a batch overran the interval, or was full and left half of it unused.
+    A run's first batch decides nothing: it pays for the start, and may have been planned under the old limit.
+
+    Args:
+        start: starts the job on a log, like `VoteLoader.start`.
+    """
+
+    # Spark rounds each partition's share of the limit down, so a full batch is a little smaller.
+    FULL = 0.75
+
+    def __init__(
+        self,
+        start: Callable[[MessageLog, StreamOptions], RunningStream],
+        log: LimitedLog,
+        pressure: Backpressure,
+        options: StreamOptions,
+    ):
+        self._start = start
+        self._log = log
+        self._pressure = pressure
+        self._options = replace(options.also_after_batch(self._review), max_batches=None)
+        self._batches_left = options.max_batches or math.inf
+        self._limit = 0
+        self._is_settled = False
+        self._running: RunningStream | None = None
+        self._wants_start = True
+
+    def drain(self) -> None:
+        """Run until the log has nothing more."""
+        self._run(RunningStream.drain)
+
+    def run_until_stopped(self) -> None:
+        """Block until a stop is requested or `max_batches` are done."""
+        self._run(RunningStream.run_until_stopped)
+
+    def request_stop(self) -> None:
+        """Have no further batch begin, and return at once."""
+        self._batches_left = 0
+        if self._running:
+            self._running.request_stop()
+
+    def _run(self, finish: Callable[[RunningStream], None]) -> None:
+        while self._wants_start and self._batches_left > 0:
+            self._limit = self._pressure.allowance
+            self._wants_start = self._is_settled = False
+            logger.info("taking up to %d messages per batch", self._limit)
+            self._running = self._start(self._log.limited_to(self._limit), self._options)
+            if self._batches_left <= 0:
+                self._running.request_stop()
+            finish(self._running)
+
+    def _review(self, batch: Batch) -> None:
+        seconds, pressure = batch.seconds(), self._pressure
+        pressure.observe(batch.size, seconds)
+        too_tight = batch.size >= self.FULL * self._limit and seconds < pressure.interval / 2
+        too_loose = seconds > pressure.interval and pressure.allowance < self._limit
+        self._wants_start = self._is_settled and (too_tight or too_loose)
+        self._is_settled = True
+        self._batches_left -= 1
+        if self._wants_start or self._batches_left <= 0:
+            batch.make_last()

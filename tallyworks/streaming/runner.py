@@ -9,7 +9,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from tallyworks.session import not_yet_set, session_settings
 from tallyworks.sources.files import listing_settings
 from tallyworks.sources.folder import Folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 BATCH_SECONDS = 5.0
 POLL_SECONDS = 0.05
@@ -41,13 +41,17 @@ STREAM_SETTINGS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure it is handed over again with the same `stream`, `number` and rows."""
+    """One micro-batch. After a failure it is handed over again with the same `stream`, `number` and rows.
+
+    Calling `make_last` stops the stream gracefully once this batch is recorded.
+    """
 
     rows: DataFrame
     stream: str
     number: int
     size: int
     started: float
+    make_last: Callable[[], None]
 
     def seconds(self) -> float:
         """How long the batch has been running."""
@@ -74,6 +78,16 @@ class StreamOptions:
     remember: str | None = None
     max_batches: int | None = None
 
+    def also_after_batch(self, step: Callable[[Batch], None]) -> StreamOptions:
+        """The same options, with `step` run after whatever `after_batch` already does."""
+
+        def both(batch: Batch) -> None:
+            if self.after_batch:
+                self.after_batch(batch)
+            step(batch)
+
+        return replace(self, after_batch=both)
+
 
 class _Stopping(Exception):
     """Turns away a batch that would begin after a stop was asked for; the next start runs it."""
@@ -160,17 +174,17 @@ class RunningStream:
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         with self._admission:
             if self._stopping:
-                raise _Stopping
+                raise _Stopping(f"stopped on request; the next start runs batch {number}")
             self._last_begun = number
             self._batches_left -= 1
             self._stopping = self._batches_left == 0
         started = time.monotonic()
         try:
             with cached(rows):
-                batch = Batch(rows, self.id, number, rows.count(), started)
+                batch = Batch(rows, self.id, number, rows.count(), started, self.request_stop)
                 for step in self._steps:
                     step(batch)
-            log.info("stream %s, batch %d: %d rows in %.1f s", self.id, number, batch.size, batch.seconds())
+            logger.info("stream %s, batch %d: %d rows in %.1f s", self.id, number, batch.size, batch.seconds())
         except Exception as error:
             self._failure = error
             raise

@@ -32,14 +32,17 @@ def _ballots(votes: DataFrame, origin: Column) -> DataFrame:
 
 
 def message_ballots(votes: DataFrame) -> DataFrame:
+    """The accepted messages that name a voter, ordered by sending time and then by their place in the log."""
     return _ballots(votes, F.struct(F.lit(MESSAGE_CHANNEL), "sent_at", "topic", "part_no", "msg_offset"))
 
 
 def file_ballots(votes: DataFrame) -> DataFrame:
+    """The votes from files that name a voter, ordered by arrival, file name and position in the file."""
     return _ballots(votes, F.struct(F.lit(FILE_CHANNEL), "arrived_at", "file_name", F.lit(0), "position"))
 
 
 def earlier_ballots(voters: DataFrame) -> DataFrame:
+    """The voters of an earlier poll. They have no origin, so any vote beats them."""
     return _ballots(voters, F.lit(None))
 
 

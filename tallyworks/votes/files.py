@@ -23,7 +23,7 @@ from tallyworks.sinks.tables import append
 from tallyworks.sources.files import packing_small_files
 from tallyworks.votes.schema import UNKNOWN_AGE, VOTE, VOTER, RejectedInput, Verdict
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 AGE_AS_TEXT = StructType().add("idade", StringType())
 
@@ -86,7 +86,7 @@ def report_problems(problems: DataFrame, report: str) -> None:
     """Append (`file_name`, `verdict`, `votes`) rows to the `report` table and log how many there are."""
     append(problems, report)
     for verdict, count in problems.groupBy("verdict").count().collect():
-        log.warning("%d vote file(s) reported as %s in %s", count, verdict, report)
+        logger.warning("%d vote file(s) reported as %s in %s", count, verdict, report)
 
 
 def load_files(files: DataFrame, parties: Lookup, target: str, report: str, strict: bool = False) -> None:

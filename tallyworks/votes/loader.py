@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from tallyworks.sinks.batch_table import BatchTable
 from tallyworks.sinks.cassandra import CassandraTable
 from tallyworks.sources.folder import Folder
 from tallyworks.sources.tables import is_cassandra, literal_rows, open_table
+from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, from_start, without_copies
-from tallyworks.streaming.pacing import Backlog, Backpressure
+from tallyworks.streaming.pacing import Backpressure
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions, stream_id
 from tallyworks.votes.messages import accepted, check_messages, complaint, rejected
 from tallyworks.votes.parties import party_lookup
@@ -81,22 +81,20 @@ class VoteLoader:
         return RunningStream(self._check(messages), load, options)
 
     def catch_up(self, backlog: Backlog, pressure: Backpressure, options: StreamOptions) -> DataFrame:
-        """Drain `backlog` in batches that `pressure` sizes, and return this run's intake.
+        """Drain an even `backlog` in batches that `pressure` sizes, and return this run's intake.
 
-        One row per batch: its `allowance` per partition, the `messages` it took and its `seconds`.
+        One row per batch: its `allowance`, the `messages` it took and its `seconds`.
         """
         intake = []
 
         def adapt(batch: Batch) -> None:
-            if options.after_batch:
-                options.after_batch(batch)
             allowance, seconds = backlog.admitted(batch.number) * backlog.slice_size, batch.seconds()
             intake.append((batch.number, allowance, batch.size, seconds))
             pressure.observe(allowance, seconds)
             backlog.admit(batch.number + 1, pressure.slices(backlog.slice_size))
 
         backlog.admit(0, pressure.slices(backlog.slice_size))
-        self.start(backlog, replace(options, after_batch=adapt)).drain()
+        self.start(backlog, options.also_after_batch(adapt)).drain()
         return literal_rows(self.spark, intake, INTAKE)
 
     def reload_rejects(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.lookup import Lookup
 from tallyworks.plans.lineage import scratch_folder
 from tallyworks.streaming import pacing
+from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE_ID
 from tallyworks.streaming.runner import StreamOptions
 from tallyworks.votes import audits, files, messages, parties, share_model, tally, voters
@@ -94,13 +95,13 @@ def capped_deliveries(spark: SparkSession, data_dir: str, batches: int = 8) -> D
     """Which micro-batch delivers each message when the log is drained under a cap that takes `batches` steps."""
     log, folder = MESSAGES.read(spark, data_dir), scratch_folder(spark, "capped-drain")
     options = StreamOptions((folder / "checkpoint").path, interval=0)
-    delivered = pacing.drain_capped(log, (folder / "delivered").path, options, pacing.slice_size_for(log, batches))
+    delivered = pacing.drain_capped(log, (folder / "delivered").path, options, pacing.cap_for(log, batches))
     return delivered.select(*MESSAGE_ID, "msg_key", "batch_no")
 
 
-def adaptive_intake(spark: SparkSession, data_dir: str, slices: int = 32) -> DataFrame:
+def adaptive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each micro-batch took, and how long it ran, when the loader caught up with the log at its own pace."""
     log, folder = MESSAGES.read(spark, data_dir), scratch_folder(spark, "catch-up")
-    backlog = pacing.Backlog(log, (folder / "backlog").path, pacing.slice_size_for(log, slices))
+    backlog = Backlog.even(log, (folder / "backlog").path)
     loader = VoteLoader(spark, PARTIES.path(data_dir), (folder / "votes").path, (folder / "rejects").path)
     return loader.catch_up(backlog, pacing.Backpressure(), StreamOptions((folder / "checkpoint").path, interval=0))

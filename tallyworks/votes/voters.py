@@ -24,6 +24,7 @@ class VoterTable:
         self.ballots = KeyedTable(spark, path, BALLOT, ["cpf"], precedence=["origin"])
 
     def read(self) -> DataFrame:
+        """The current row of every voter."""
         return self.ballots.read().select(*VOTER.names)
 
     def add_earlier_poll(self, voters: DataFrame) -> None:

@@ -52,6 +52,13 @@ def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def emptied(data_dir: str, folder: Path) -> str:
+    """Make `folder` a data folder whose tables have the columns of those in `data_dir`, but no rows."""
+    for table in Path(data_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
 def assert_matches_sql(actual: DataFrame, connection, sql: str, approximate: str | None = None) -> None:
     """Same columns and exactly the same rows; only the column `approximate` may differ in its last digits."""
     expected = connection.sql(sql)

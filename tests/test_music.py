@@ -17,6 +17,7 @@ def test_the_catalogue_is_bound_by_name_and_discounted_without_rounding(spark, t
         '{"artist": "A", "category": "Pop", "price": 10.97, "title": "T"}': ("T", "A", "Pop", 9.873000000000001),
         '{"title": 1984, "price": 10, "Title": "other", "label": "L"}': ("1984", None, None, 9.0),
         '{"title": "Free", "price": "9.99"}': ("Free", None, None, None),
+        '{"title": "Odd", "_misfit": 1, "_corrupt_record": 2, "a.b": 3}': ("Odd", None, None, None),
         "not an item": (None, None, None, None),
     }
     (tmp_path / "music.json").write_text("\n".join(expected))

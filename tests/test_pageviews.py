@@ -1,3 +1,4 @@
+import os
 from bisect import bisect_left, bisect_right
 from datetime import datetime
 
@@ -60,6 +61,16 @@ def test_the_hourly_ranking_survives_late_lines_negative_counts_and_a_crash(spar
     assert_rows(ranking.read(), [(HOURS[0], 1, "B", 8), (HOURS[0], 2, "D", 8), (HOURS[1], 1, "E", 2)])
 
 
+def test_jobs_may_start_before_the_first_dump_arrives(spark, at):
+    inbox, ranking = Inbox(at("dumps")), rankings.HourlyRanking(spark, at("ranking"))
+    assert dumps.read_dumps(spark, inbox.path).isEmpty()
+    stream = ranking.follow(arriving_lines(spark, inbox.path, 1, [dumps.DUMP_HOUR]), quickly(at("checkpoint")))
+    Inbox(at("upload")).add_lines(["en A 9 0"])
+    os.rename(at("upload"), os.path.join(inbox.path, FOLDERS[0]))
+    stream.drain()
+    assert_rows(ranking.read(), [(HOURS[0], 1, "A", 9)])
+
+
 def test_the_sorted_export_holds_every_entry_in_order(spark, data_dir, duck):
     rows = sorted(queries.sorted_export(spark, data_dir).collect())
     expected = duck.sql(

@@ -18,7 +18,7 @@ from tallyworks.texts import duckdb_sql as texts_sql
 from tallyworks.texts import queries as texts
 from tallyworks.votes import duckdb_sql as votes_sql
 from tallyworks.votes import queries as votes
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duckdb_views, emptied
 
 REPORTS = {
     votes.file_validation: votes_sql.FILE_VALIDATION,
@@ -79,11 +79,25 @@ REPORTS = {
 }
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: f"{report.__module__}.{report.__name__}")
+@pytest.fixture(params=REPORTS, ids=lambda report: f"{report.__module__}.{report.__name__}")
+def report(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def empty_dir(data_dir, tmp_path_factory):
+    return emptied(data_dir, tmp_path_factory.mktemp("empty"))
+
+
 def test_report_matches_sql(spark, data_dir, duck, report):
     assert_matches_sql(report(spark, data_dir), duck, REPORTS[report])
 
 
+def test_report_matches_sql_on_empty_tables(spark, empty_dir, report):
+    with duckdb_views(empty_dir) as duck:
+        assert_matches_sql(report(spark, empty_dir), duck, REPORTS[report])
+
+
 def test_contribution_rank_matches_sql(spark, data_dir, duck):
     scores = activity.contribution_rank(spark, data_dir)
     assert_matches_sql(scores, duck, activity_sql.CONTRIBUTION_RANK, approximate="score")

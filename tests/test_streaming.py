@@ -1,14 +1,16 @@
 import json
 import os
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import literal_rows
+from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE, KafkaLog
-from tallyworks.streaming.pacing import Backpressure, drain_capped
-from tallyworks.streaming.runner import STREAM_SETTINGS, RunningStream, StreamOptions
+from tallyworks.streaming.pacing import AdaptiveStream, Backpressure, drain_capped
+from tallyworks.streaming.runner import STREAM_SETTINGS, Batch, RunningStream, StreamOptions
 from tests.support import NOON, Crash, Inbox, assert_rows, crashing, message, quickly
 
 
@@ -31,6 +33,48 @@ def test_the_default_cap_is_fifty_and_an_empty_backlog_drains(spark, at):
     assert drain_capped(messages.limit(0), at("none"), quickly(at("unused"))).isEmpty()
 
 
+def test_even_slices_are_alike_in_size_whatever_the_partitions_are(spark, at):
+    hot = [message(n * n * 10**6, None, topic="hot") for n in range(1000)]
+    small = [message(offset, None, part=part) for part in range(1000) for offset in (5, 2**40)]
+    Backlog.even(literal_rows(spark, hot + small + hot[:1] * 500, MESSAGE), at("backlog"), slice_size=300)
+
+    sliced = spark.read.parquet(at("backlog/waiting"))
+    assert_rows(sliced.drop("slice"), hot + small)
+    assert all(225 < size < 375 for _, size in sliced.groupBy("slice").count().collect())
+    rows = sorted(sliced.select("topic", "part_no", "msg_offset", "slice").collect())
+    assert all(a.slice <= b.slice for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+
+
+@dataclass(frozen=True)
+class EndlessLog:
+    """Stands in for a broker that always has more messages, numbered from 0."""
+
+    limit: int = 1
+
+    def limited_to(self, messages):
+        return EndlessLog(messages)
+
+    def subscribe(self, spark):
+        numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", self.limit).load()
+        return numbers.select(F.col("value").alias("msg_offset"))
+
+
+def test_a_live_stream_widens_and_narrows_its_intake_without_losing_a_message(spark, at, monkeypatch):
+    runs = [(50, [30.0, 1.0]), (200, [30.0, 4.0, 3.0, 8.0]), (100, [0.1, 400.0]), (50, [30.0, 9.0, 9.0])]
+    durations, taken, starts = [seconds for _, batches in runs for seconds in batches], [], []
+    monkeypatch.setattr(Batch, "seconds", lambda batch: durations[batch.number])
+
+    def start(log, options):
+        starts.append((log.limit, len(taken)))
+        return RunningStream(log.subscribe(spark), lambda batch: taken.append(batch.rows.collect()), options)
+
+    options = replace(quickly(at("checkpoint")), max_batches=len(durations))
+    AdaptiveStream(start, EndlessLog(), Backpressure(), options).run_until_stopped()
+    assert starts == [(50, 0), (200, 2), (100, 6), (50, 8)] and len(taken) == len(durations)
+    assert all(len(taken[first + 1]) == limit for limit, first in starts)
+    assert_rows(sum(taken, []), zip(range(sum(map(len, taken)))))
+
+
 def test_backpressure_settles_within_the_interval_and_respects_its_floor():
     pressure = Backpressure()
     assert pressure.allowance == 50
@@ -83,6 +127,7 @@ def test_kafka_starts_at_saved_offsets_and_elsewhere_at_the_earliest(spark):
     assert json.loads(options["startingOffsets"]) == {"t": {"0": -2, "1": 216}, "u": {"0": -2}}
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("t,u", "150")
     assert options["kafka.isolation.level"] == "read_committed"
+    assert KafkaLog("broker.invalid:9092", {"t": 2}).limited_to(7).options()["maxOffsetsPerTrigger"] == "7"
 
 
 def test_kafka_records_become_messages(spark):

@@ -13,8 +13,9 @@ from pyspark.errors import PySparkException
 from tallyworks.ledger.offsets import LEDGER
 from tallyworks.ledger.store import Ledger
 from tallyworks.sources.tables import literal_rows
+from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE
-from tallyworks.streaming.pacing import Backlog, Backpressure
+from tallyworks.streaming.pacing import Backpressure
 from tallyworks.votes.audits import pending_parties
 from tallyworks.votes.loader import VoteLoader
 from tallyworks.votes.parties import party_lookup
@@ -186,7 +187,7 @@ def test_bounded_memory_still_drops_copies_and_keeps_late_messages(inbox, new_lo
 
 @pytest.mark.parametrize("interval, allowances", [(1000.0, [2, 4]), (0.001, [2, 2, 2])], ids=["fast", "slow"])
 def test_catching_up_adapts_the_intake(spark, new_loader, at, interval, allowances):
-    backlog = Backlog(literal_rows(spark, votes_at(*range(6)), MESSAGE), at("backlog"), slice_size=1)
+    backlog = Backlog.even(literal_rows(spark, votes_at(*range(6)), MESSAGE), at("backlog"), slice_size=1)
     loader = new_loader()
     intake = loader.catch_up(backlog, Backpressure(interval, min_rate=2 / interval), quickly(at("checkpoint")))
     assert [(row.allowance, row.messages) for row in intake.collect()] == list(zip(allowances, allowances))
