@@ -31,6 +31,11 @@ def count_keywords(spark: SparkSession, args: Namespace) -> None:
     options.deliver(scans.keyword_counts(spark, args.paths, args.pattern, args.containing, args.lacking), args)
 
 
+def find_lines(spark: SparkSession, args: Namespace) -> None:
+    """Find the lines of text files that contain one word and lack another."""
+    options.deliver(scans.matching_lines(spark, args.paths, args.containing, args.lacking), args)
+
+
 def describe_json(spark: SparkSession, args: Namespace) -> None:
     """List the path and the inferred type of every field in JSON-lines files."""
     options.deliver(schema_rows(spark, infer_schema(read_lines(spark, args.paths))), args)
@@ -90,6 +95,7 @@ KEYWORDS = [
     option("--containing", nargs="+", default=[], metavar="WORD"),
     option("--lacking", nargs="+", default=[], metavar="WORD"),
 ]
+SEARCH = [option("--containing", required=True, metavar="WORD"), option("--lacking", metavar="WORD")]
 WITH_ADDRESS = option("--with-address", action="store_true", help="also read the nested address")
 FACTOR = option("--factor", type=float, default=catalogue.DISCOUNT_FACTOR, help="what prices are multiplied by")
 DOMAIN = option("--domain", default="en", help="the domain whose entries count")
@@ -99,6 +105,7 @@ PREFIX = option("--prefix", default="", help="how the exported domains start")
 COMMANDS = {
     count_lines: [PATHS],
     count_keywords: [PATHS, *KEYWORDS, *RESULT],
+    find_lines: [PATHS, *SEARCH, *RESULT],
     describe_json: [PATHS, *RESULT],
     load_people: [PATHS, WITH_ADDRESS, *RESULT],
     discount_music: [PATHS, FACTOR, *RESULT],

@@ -63,14 +63,19 @@ BATCHES = [
 STREAM = [
     *BATCHES,
     option("--files-per-batch", type=int, help="take at most this many files per batch"),
-    option("--drain", action="store_true", help="stop when there is no more input"),
+    option("--drain", action="store_true", help="take the input that is there now, then stop"),
 ]
 
 
 def stream_options(args: Namespace) -> StreamOptions:
-    """What the `BATCHES` options ask for."""
+    """What the `BATCHES` or `STREAM` options ask for."""
     return StreamOptions(
-        args.checkpoint, args.interval, args.state_partitions, remember=args.remember, max_batches=args.max_batches
+        checkpoint=args.checkpoint,
+        interval=args.interval,
+        state_partitions=args.state_partitions,
+        remember=args.remember,
+        max_batches=args.max_batches,
+        only_available="drain" in args and args.drain,
     )
 
 

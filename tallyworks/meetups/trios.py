@@ -24,6 +24,11 @@ def _lists(visits: DataFrame) -> DataFrame:
     return _entries(visits).groupBy("owner", "item").agg(F.count("*").alias("visits"))
 
 
+def _sets(visits: DataFrame) -> DataFrame:
+    """Like `_lists`, for the comparisons in which repeats do not matter."""
+    return _entries(visits).distinct()
+
+
 def _meetup() -> Column:
     return F.col("item").alias("meetup")
 
@@ -39,7 +44,7 @@ def _seat_by_seat(trios: DataFrame) -> DataFrame:
 
 def common(trios: DataFrame, visits: DataFrame) -> DataFrame:
     """The distinct meetups that both `u1` and `u2` attend."""
-    lists = _lists(visits)
+    lists = _sets(visits)
     measured = with_lengths(trios.drop("u3"), lists, "u1", "u2")
     shared = shared_items(measured, lists, F.col("u1"), F.col("u2"), F.col("u1_length") <= F.col("u2_length"))
     return shared.select("trio_id", _meetup())
@@ -54,7 +59,7 @@ def combined(trios: DataFrame, visits: DataFrame) -> DataFrame:
 def either(trios: DataFrame, visits: DataFrame) -> DataFrame:
     """The distinct meetups that at least one of `u1` and `u2` attends."""
     seats = _seat_by_seat(trios).drop("other")
-    return items_of(seats, _lists(visits), F.col("member_id")).select("trio_id", _meetup()).distinct()
+    return items_of(seats, _sets(visits), F.col("member_id")).select("trio_id", _meetup()).distinct()
 
 
 def subtract(trios: DataFrame, visits: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def exclusive(trios: DataFrame, visits: DataFrame) -> DataFrame:
 
 def recommend(trios: DataFrame, visits: DataFrame) -> DataFrame:
     """For each seat, the meetups that both other members attend and this seat's member does not."""
-    lists = _lists(visits.where(F.col("meetup").isNotNull()))
+    lists = _sets(visits.where(F.col("meetup").isNotNull()))
 
     def advised(seat: str) -> Column:
         one, other = (name for name in SEATS if name != seat)

@@ -29,19 +29,22 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> D
     return rows.select(*keys, place.alias("place"), *others).where(F.col("place") <= k)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """For every key, the whole row that is least by `order`."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For every key, the whole row that is least by the columns `order`."""
+    return _one_per_key(rows, keys, order, F.min)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """For every key, the whole row that is greatest by `order`; null is less than any value."""
-    return _one_per_key(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For every key, the whole row that is greatest by the columns `order`; null is less than any value."""
+    return _one_per_key(rows, keys, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable[..., Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    """Each task sends one row per key. The other columns break ties, so a redone task picks the same row."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 

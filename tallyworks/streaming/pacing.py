@@ -44,7 +44,7 @@ def drain_capped(messages: DataFrame, target: str, options: StreamOptions, cap:
         backlog.admit(batch.number + 1)
 
     backlog.admit(0)
-    RunningStream(backlog.subscribe(spark), deliver, options).drain()
+    RunningStream(backlog.subscribe(spark), deliver, replace(options, only_available=False)).drain()
     return delivered.read()
 
 

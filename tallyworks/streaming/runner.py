@@ -69,6 +69,7 @@ class StreamOptions:
         after_batch: called once a batch is written and before it is recorded as done.
         remember: how long, such as '2 days', an id is kept to recognise its copies; by default for good.
         max_batches: stop gracefully after this many batches; the next start goes on from there.
+        only_available: take just the input that is there at the start, in batches back to back, and end.
     """
 
     checkpoint: str
@@ -77,6 +78,13 @@ class StreamOptions:
     after_batch: Callable[[Batch], None] | None = None
     remember: str | None = None
     max_batches: int | None = None
+    only_available: bool = False
+
+    def trigger(self) -> dict[str, object]:
+        """The argument for `DataStreamWriter.trigger`."""
+        if self.only_available:
+            return {"availableNow": True}
+        return {"processingTime": f"{int(self.interval * 1000)} milliseconds"}
 
     def also_after_batch(self, step: Callable[[Batch], None]) -> StreamOptions:
         """The same options, with `step` run after whatever `after_batch` already does."""
@@ -126,12 +134,15 @@ class RunningStream:
                 rows.writeStream.outputMode("update")
                 .foreachBatch(self._run_batch)
                 .option("checkpointLocation", options.checkpoint)
-                .trigger(processingTime=f"{int(options.interval * 1000)} milliseconds")
+                .trigger(**options.trigger())
                 .start()
             )
 
     def drain(self) -> None:
-        """Run until the source has nothing more, then stop. A failed batch raises its own error."""
+        """Run until the source has nothing more, then stop. A failed batch raises its own error.
+
+        On a source that is fed all the time, this ends only with `StreamOptions.only_available`.
+        """
         with self._own_errors():
             try:
                 self.query.processAllAvailable()

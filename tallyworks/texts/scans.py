@@ -1,4 +1,4 @@
-"""Per-file counts over real text files. All files are scanned in one job, and large ones in parallel."""
+"""Counts and searches over real text files. All files are scanned in one job, and large ones in parallel."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import file_name
 from tallyworks.sources.files import Paths, read_file_lines
+from tallyworks.texts.lines import matching
 
 # One line of the report: the file's name and its line count with commas between thousands.
 REPORT_FORMAT = "### %s: count %,d"
@@ -29,6 +30,12 @@ def with_report(counts: DataFrame) -> DataFrame:
     return counts.withColumn("report", F.format_string(REPORT_FORMAT, "file_name", "line_count"))
 
 
+def matching_lines(spark: SparkSession, paths: Paths, containing: str, lacking: str | None = None) -> DataFrame:
+    """The `file_name` and `line` of every line that holds one text and not another, both taken literally."""
+    found = matching(read_file_lines(spark, paths), containing, lacking)
+    return found.select(file_name(F.col("uri")).alias("file_name"), "line")
+
+
 def keyword_counts(
     spark: SparkSession, paths: Paths, pattern: str, containing: Sequence[str], lacking: Sequence[str] = ()
 ) -> DataFrame:

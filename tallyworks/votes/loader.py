@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class VoteLoader:
             backlog.admit(batch.number + 1, pressure.slices(backlog.slice_size))
 
         backlog.admit(0, pressure.slices(backlog.slice_size))
-        self.start(backlog, options.also_after_batch(adapt)).drain()
+        self.start(backlog, replace(options, only_available=False).also_after_batch(adapt)).drain()
         return literal_rows(self.spark, intake, INTAKE)
 
     def reload_rejects(self) -> DataFrame:

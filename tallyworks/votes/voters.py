@@ -48,9 +48,9 @@ class VoterTable:
             .when(F.min("revision") < revision, "updated")
             .otherwise("inserted")
         )
-        current = F.max_by(F.struct(*VOTER.names), F.struct("origin", "revision"))
-        merged = self.ballots.history().groupBy("cpf").agg(current.alias("voter"), outcome.alias("outcome"))
-        return merged.select("voter.*", "outcome")
+        current = F.max(F.struct("origin", "revision", "genero", "idade", "partido"))
+        merged = self.ballots.history().groupBy("cpf").agg(current.alias("current"), outcome.alias("outcome"))
+        return merged.select("*", "current.*").select(*VOTER.names, "outcome")
 
     def follow(self, log: MessageLog, parties: Lookup, rejects: str, options: StreamOptions) -> RunningStream:
         """Start upserting each micro-batch of `log`.

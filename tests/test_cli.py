@@ -37,6 +37,12 @@ def test_text_commands_print_their_counts(run, tmp_path, capsys):
     assert "1200" in capsys.readouterr().out
 
 
+def test_lines_are_found_by_literal_words(spark, run, at, tmp_path):
+    (tmp_path / "a.txt").write_text("a.b\naxb\na.b c\n")
+    assert run("find-lines @a.txt --containing a.b --lacking c --output @found") == 0
+    assert_rows(spark.read.parquet(at("found")), [("a.txt", "a.b")])
+
+
 def test_vote_files_are_loaded_and_merged(spark, run, at, capsys):
     inbox = Inbox(at("uploads"))
     inbox.add_lines([vote("1")])

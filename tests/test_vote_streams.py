@@ -1,7 +1,9 @@
 """The streaming vote jobs across stops and failures. All ids and broken messages are made up for the tests."""
 
+import math
 import threading
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -16,6 +18,7 @@ from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE
 from tallyworks.streaming.pacing import Backpressure
+from tallyworks.votes import queries
 from tallyworks.votes.audits import pending_parties
 from tallyworks.votes.loader import VoteLoader
 from tallyworks.votes.parties import party_lookup
@@ -194,6 +197,23 @@ def test_catching_up_adapts_the_intake(spark, new_loader, at, interval, allowanc
     assert offsets_in(loader) == list(range(6))
 
 
+def test_the_capped_stream_keeps_its_laws(spark, data_dir, duck):
+    rows = sorted(queries.capped_deliveries(spark, data_dir).collect(), key=lambda row: row[:3])
+    messages = duck.sql("SELECT DISTINCT topic, part_no, msg_offset, msg_key FROM vote_messages").fetchall()
+    assert_rows([row[:4] for row in rows], messages)
+
+    cap = max(50, math.ceil(max(Counter(row[:2] for row in messages).values()) / 8))
+    assert max(Counter((*row[:2], row.batch_no) for row in rows).values()) <= cap
+    assert all(a.batch_no <= b.batch_no for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+
+
+def test_backpressure_takes_in_every_message_at_no_less_than_the_floor(spark, data_dir, duck):
+    intake = queries.adaptive_intake(spark, data_dir).collect()
+    messages = len(duck.sql("SELECT DISTINCT topic, part_no, msg_offset FROM vote_messages").fetchall())
+    assert sum(row.messages for row in intake) == messages
+    assert min(row.allowance for row in intake) >= 50
+
+
 def test_late_and_replayed_messages_never_undo_a_newer_vote(spark, inbox, parties, at):
     voters = VoterTable(spark, at("voters"))
     voters.add_earlier_poll(literal_rows(spark, [("1", "M", 70, "Old"), ("9", "f", None, "Old")], VOTER))
