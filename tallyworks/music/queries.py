@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.music import catalogue
+from tallyworks.operators.records import Record
 from tallyworks.sources.json_lines import lines_table, records
 
 LINES = lines_table("music_lines")
@@ -16,14 +17,19 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(LINES.read_to_parse(spark, data_dir), catalogue.ITEM)
 
 
-def in_category(spark: SparkSession, data_dir: str, category: str = "Pop") -> DataFrame:
-    """The items of exactly one category."""
-    return catalogue.in_category(_items(spark, data_dir), category)
+def in_category(
+    spark: SparkSession, data_dir: str, category: str | Callable[[Record], bool] = "Pop"
+) -> DataFrame:
+    """The items of one category, given by its exact name or by a caller's yes-or-no rule on items."""
+    items = _items(spark, data_dir)
+    return catalogue.chosen(items, category) if callable(category) else catalogue.in_category(items, category)
 
 
-def min_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest price in each category."""
-    return catalogue.min_prices(_items(spark, data_dir))
+def min_price_by_category(
+    spark: SparkSession, data_dir: str, key: str | Callable[[Record], str | None] = "category"
+) -> DataFrame:
+    """The lowest price in each category, or in each group that another column or a caller's rule forms."""
+    return catalogue.min_prices(_items(spark, data_dir), key)
 
 
 def scaled_prices(spark: SparkSession, data_dir: str, factors: Sequence[str] = ("0.9", "A")) -> DataFrame:

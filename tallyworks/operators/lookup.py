@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from tallyworks.plans.lineage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROW_BYTES = 2**10
+# Up to this many keys are written into an expression, which saves a join.
 MAX_LITERAL_KEYS = 1_000
 
 
@@ -26,10 +29,10 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS):
         self.keys = list(keys)
         table = table.dropna(subset=self.keys)
-        self._head = head = table.limit(max_rows + 1).toArrow()
-        self.is_small = head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES
+        self._fetched = _fetch_if_small(table, self.keys[0], max_rows)
+        self.is_small = self._fetched is not None
         if self.is_small:
-            self.rows = table.sparkSession.createDataFrame(head, table.schema)
+            self.rows = table.sparkSession.createDataFrame(self._fetched, table.schema)
         else:
             self.rows = materialize(table)
 
@@ -50,11 +53,23 @@ class Lookup:
     def with_all_known(self, rows: DataFrame, keys: Column) -> DataFrame:
         """Add `all_known`: whether the table, which must have one key column, has all of an array of `keys`."""
         (key,) = self.keys
-        if self.is_small and self._head.num_rows <= MAX_LITERAL_KEYS:
-            known = self._head[key].to_pylist()
+        if self.is_small and self._fetched.num_rows <= MAX_LITERAL_KEYS:
+            known = self._fetched[key].to_pylist()
             lacks_one = F.exists(keys, lambda one: one.isNull() | ~one.isin(known))
             return rows.withColumn("all_known", ~F.coalesce(lacks_one, F.lit(False)))
         rows = rows.withColumn("_keys", F.array_sort(F.array_distinct(keys)))
         lacking = self.attach(rows.select("_keys", F.explode("_keys").alias(key)).distinct(), "left_anti")
         flags = lacking.select("_keys", F.lit(False).alias("all_known")).distinct()
         return lookup_join(rows, flags, ["_keys"], "left").drop("_keys").fillna(True, ["all_known"])
+
+
+def _fetch_if_small(table: DataFrame, key: str, max_rows: int) -> pa.Table | None:
+    """The whole table, or None if it has too many rows or bytes to broadcast.
+
+    Finding that out fetches a bounded amount as well: an overlong row arrives as nulls, its `key` included.
+    """
+    is_short = F.octet_length(F.to_json(F.struct(*table.columns))) <= MAX_BROADCAST_ROW_BYTES
+    columns = (F.when(is_short, F.col(name)).alias(name) for name in table.columns)
+    head = table.select(*columns).limit(max_rows + 1).toArrow()
+    is_whole = head.num_rows <= max_rows and head[key].null_count == 0
+    return head if is_whole and head.nbytes <= MAX_BROADCAST_BYTES else None

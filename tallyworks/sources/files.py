@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import file_name
 from tallyworks.session import default_settings
+from tallyworks.sources.folder import fetch_paths
 from tallyworks.sources.tables import literal_rows
 
 Paths = str | Sequence[str]
@@ -80,6 +81,5 @@ def _listing(scan: DataFrame) -> DataFrame:
     """The `uri` of each file that Spark listed for a scan. Unlike the scan's rows, this includes empty files."""
     spark = scan.sparkSession
     # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
-    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    uris = [(uri.replace(":///", ":/", 1),) for uri in names.split("\n") if uri]
+    uris = [(uri.replace(":///", ":/", 1),) for uri in fetch_paths(spark, scan._jdf.inputFiles())]
     return literal_rows(spark, uris, "uri string")

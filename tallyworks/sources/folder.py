@@ -5,9 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
+def fetch_paths(spark: SparkSession, java_array: JavaArray) -> list[str]:
+    """A JVM array of paths as texts. It is fetched in one call, where iterating would take several per path."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Folder:
     """A folder that may or may not exist yet."""
 
@@ -51,7 +58,9 @@ class Folder:
         """The sorted names of the entries that Spark's readers do not treat as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        names = (path.rpartition("/")[2] for path in fetch_paths(self.spark, paths))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, label: str) -> list[int]:

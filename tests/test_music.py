@@ -1,7 +1,6 @@
 import pytest
 
-from tallyworks.music import catalogue
-from tallyworks.music.queries import LINES
+from tallyworks.music import catalogue, queries
 from tallyworks.sources.json_lines import records
 from tallyworks.sources.tables import literal_rows
 from tests.support import assert_rows
@@ -9,7 +8,7 @@ from tests.support import assert_rows
 
 @pytest.fixture(scope="module")
 def items(spark, data_dir):
-    return records(LINES.read(spark, data_dir), catalogue.ITEM)
+    return records(queries.LINES.read(spark, data_dir), catalogue.ITEM)
 
 
 def test_the_catalogue_is_bound_by_name_and_discounted_without_rounding(spark, tmp_path):
@@ -31,13 +30,14 @@ def test_a_record_rule_discounts_like_the_column_expression(items):
     assert_rows(catalogue.revised(items, ten_percent_off), catalogue.discounted(items))
 
 
-def test_a_record_rule_filters_like_the_plain_condition(items):
-    by_rule = catalogue.chosen(items, lambda item: item["category"] == "Pop")
+def test_a_record_rule_filters_like_the_plain_condition(spark, data_dir, items):
+    by_rule = queries.in_category(spark, data_dir, lambda item: item["category"] == "Pop")
     assert_rows(by_rule, catalogue.in_category(items, "Pop"))
 
 
-def test_a_derived_key_groups_like_the_column(items):
-    assert_rows(catalogue.min_prices(items, lambda item: item["category"]), catalogue.min_prices(items))
+def test_a_derived_key_groups_like_the_column(spark, data_dir, items):
+    by_rule = queries.min_price_by_category(spark, data_dir, lambda item: item["category"])
+    assert_rows(by_rule, catalogue.min_prices(items))
 
 
 def test_a_factor_that_is_no_number_gives_null_or_is_refused_at_once(spark):

@@ -33,6 +33,13 @@ def test_a_lookup_is_a_snapshot_in_which_null_matches_nothing(spark, lookup):
     assert_rows(lookup.attach(rows), [("a", 1), ("a", 1), ("z", None), (None, None)])
 
 
+def test_a_table_of_few_but_huge_rows_is_joined_whole_without_a_broadcast(spark):
+    table = literal_rows(spark, [("a", "x" * 5000), ("b", "y")], "code string, name string")
+    lookup = Lookup(table, ["code"])
+    assert not lookup.is_small
+    assert_rows(lookup.attach(table.select("code")), table)
+
+
 @pytest.mark.parametrize("code, named", [("z", '"z"'), (None, "null")])
 def test_a_strict_lookup_names_the_missing_key_even_when_only_counting(spark, lookup, code, named):
     rows = literal_rows(spark, zip(["a", code]), "code string")
