@@ -11,12 +11,15 @@ from tallyworks.cli import files, reports, votes
 from tallyworks.session import open_session
 from tallyworks.votes.schema import RejectedInput
 
+# Each command's function, which gives it its name and its help, with the options that it takes.
+COMMANDS = votes.COMMANDS | files.COMMANDS | reports.COMMANDS
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; a parsed command line names its function in `job`."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a tallyworks job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job, options in (votes.COMMANDS | files.COMMANDS | reports.COMMANDS).items():
+    for job, options in COMMANDS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for add_option in options:

@@ -45,7 +45,7 @@ def import_voters(spark: SparkSession, args: Namespace) -> None:
 
 def import_ledger(spark: SparkSession, args: Namespace) -> None:
     """Take saved offsets over from a plain table into a ledger."""
-    Ledger(spark, args.target).upsert(open_table(spark, args.source))
+    Ledger(spark, args.target).import_rows(open_table(spark, args.source))
 
 
 def stream_votes(spark: SparkSession, args: Namespace) -> None:

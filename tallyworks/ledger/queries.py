@@ -33,7 +33,7 @@ def offset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def after_next_batch(spark: SparkSession, data_dir: str, group: str = LOADER_GROUP) -> DataFrame:
     """A copy of the ledger in which `group` has saved the ranges of its next batch."""
     ledger = Ledger(spark, scratch_folder(spark, "ledger").path)
-    ledger.upsert(SAVED_OFFSETS.read(spark, data_dir))
+    ledger.import_rows(SAVED_OFFSETS.read(spark, data_dir))
     ledger.save(group, batches.next_ranges(MESSAGES.read(spark, data_dir), ledger.next_offsets(group)))
     return ledger.read()
 

@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.ledger.offsets import LEDGER, SUBSCRIPTION, as_ledger_rows, group_ranges
+from tallyworks.operators.ranking import last_per_key
+from tallyworks.operators.sets import union_all
 from tallyworks.sinks.cassandra import CassandraTable
 from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sources.folder import Folder
 from tallyworks.sources.tables import is_cassandra
 from tallyworks.streaming.message_log import PARTITION
 
 # The reader group under which the vote loader saves its offsets unless it is given another.
 LOADER_GROUP = "loader_v1"
 
+IMPORTED = "imported"
+GROUP_PREFIX = "group-"
+
 
 class Ledger:
-    """The ledger in a folder or in a Cassandra table.
+    """The ledger in a folder or in a Cassandra table, shared by any number of running reader groups.
 
-    A folder that does not exist yet is an empty ledger. One that cannot be read is an error, never a fresh
-    start. A folder takes one writer at a time, so groups that run side by side each need their own.
+    In a folder, each group saves to a table of its own, whose rows outrank the imported ones. A folder that
+    does not exist yet is an empty ledger. One that cannot be read is an error, never a fresh start.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        if is_cassandra(location):
-            self.table = CassandraTable(spark, location, LEDGER)
-        else:
-            self.table = KeyedTable(spark, location, LEDGER, SUBSCRIPTION)
+        self.spark = spark
+        self.location = location
+        if any(name != IMPORTED and not name.startswith(GROUP_PREFIX) for name in self._names()):
+            raise ValueError(f"{location} holds something other than a ledger")
 
     def read(self) -> DataFrame:
         """One row per group and topic."""
-        return self.table.read()
+        return self._current([name for name in self._names() if name != IMPORTED])
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ledger rows; each replaces what is stored for its group and topic."""
-        self.table.upsert(rows)
+    def import_rows(self, rows: DataFrame) -> None:
+        """Take over the rows of another ledger. They hold until a group saves its own for the topic."""
+        self._table(IMPORTED).upsert(rows)
 
     def begun(self, group: str) -> DataFrame:
         """Per partition, the span `from_offset` to `until_offset` that covers the group's saved ranges."""
-        saved = group_ranges(self.read(), group).where(F.col("tpic_part").isNotNull())
+        saved = group_ranges(self._current([_table_name(group)]), group).where(F.col("tpic_part").isNotNull())
         return saved.groupBy(F.col("nom_tpic").alias("topic"), F.col("tpic_part").alias("part_no")).agg(
             F.min("tpic_foff").alias("from_offset"), F.max("tpic_uoff").alias("until_offset")
         )
@@ -53,4 +62,27 @@ class Ledger:
 
     def save(self, group: str, batch_ranges: DataFrame) -> None:
         """Replace the group's whole set of ranges for each topic that `batch_ranges` names."""
-        self.upsert(as_ledger_rows(batch_ranges, group))
+        self._table(_table_name(group)).upsert(as_ledger_rows(batch_ranges, group))
+
+    def _names(self) -> list[str]:
+        return [] if is_cassandra(self.location) else Folder(self.spark, self.location).names()
+
+    def _table(self, name: str) -> KeyedTable | CassandraTable:
+        if is_cassandra(self.location):
+            return CassandraTable(self.spark, self.location, LEDGER)
+        return KeyedTable(self.spark, f"{self.location}/{name}", LEDGER, SUBSCRIPTION)
+
+    def _current(self, group_tables: Sequence[str]) -> DataFrame:
+        """The imported rows, with those of some groups' own tables laid over them."""
+        if is_cassandra(self.location):
+            return self._table(IMPORTED).read()
+        layers = (
+            self._table(name).history().withColumn("is_own", F.lit(name != IMPORTED))
+            for name in (IMPORTED, *group_tables)
+        )
+        return last_per_key(union_all(*layers), SUBSCRIPTION, ["is_own", "revision"]).select(*LEDGER.names)
+
+
+def _table_name(group: str) -> str:
+    """A group's name may hold any character and differ from another's only in case, so it is hashed."""
+    return GROUP_PREFIX + hashlib.sha256(group.encode()).hexdigest()

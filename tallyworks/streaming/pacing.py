@@ -106,7 +106,7 @@ class AdaptiveStream:
         self._start = start
         self._log = log
         self._pressure = pressure
-        self._options = replace(options.also_after_batch(self._review), max_batches=None)
+        self._options = replace(options.also_after_batch(self._adjust), max_batches=None)
         self._batches_left = options.max_batches or math.inf
         self._limit = 0
         self._is_settled = False
@@ -137,7 +137,7 @@ class AdaptiveStream:
                 self._running.request_stop()
             finish(self._running)
 
-    def _review(self, batch: Batch) -> None:
+    def _adjust(self, batch: Batch) -> None:
         seconds, pressure = batch.seconds(), self._pressure
         pressure.observe(batch.size, seconds)
         too_tight = batch.size >= self.FULL * self._limit and seconds < pressure.interval / 2

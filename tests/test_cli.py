@@ -1,9 +1,11 @@
 """The command line, run in the tests' session. All votes and events are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyworks.activity.logins import LiveLoginCounts
-from tallyworks.cli import main
+from tallyworks.cli import COMMANDS, main
 from tallyworks.cli.reports import named_reports
 from tallyworks.ledger.offsets import LEDGER
 from tallyworks.pageviews.rankings import HourlyRanking
@@ -118,6 +120,12 @@ def test_reports_are_documented_and_run_by_name(spark, run, at, data_dir):
     assert spark.read.parquet(at("names")).columns == ["sigla", "partido", "names"]
 
 
+def test_the_job_catalogue_names_every_command_and_report():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    names = [*named_reports(), *(job.__name__.replace("_", "-") for job in COMMANDS)]
+    assert [name for name in names if f"`{name}`" not in catalogue] == []
+
+
 def test_reports_take_parameters_and_explain_themselves(spark, run, at, data_dir, capsys):
     assert run("list-reports") == 0
     assert "people.in_age_range older_than=25 younger_than=50" in capsys.readouterr().out

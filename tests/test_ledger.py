@@ -1,4 +1,5 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def test_offset_text_is_in_numeric_order_and_never_null(ledger):
 
 def test_saving_replaces_a_whole_set_and_can_be_repeated(spark, ledger, at):
     store = Ledger(spark, at("ledger"))
-    store.upsert(ledger)
+    store.import_rows(ledger)
     log = log_of(spark, {0: [100, 900], 3: [1, 2], 4: [2**33, 2**33 + 9]})
     ranges = batches.next_ranges(log, store.next_offsets("g"))
     ranges = literal_rows(spark, ranges.collect(), ranges.schema)
@@ -51,6 +52,25 @@ def test_saving_replaces_a_whole_set_and_can_be_repeated(spark, ledger, at):
         assert_rows(store.read(), [("g", "t", [(0, 520, 570), (3, 7, 7), (4, 2**33, 2**33 + 10)]), *SAVED[1:]])
 
 
+def test_groups_that_run_side_by_side_share_a_ledger(spark, at):
+    groups = ["g", "G", "../it's", ""]
+
+    def save_three_batches(group):
+        for offset in range(3):
+            Ledger(spark, at("ledger")).save(group, batches.spans(log_of(spark, {0: [offset]})))
+
+    with ThreadPoolExecutor(len(groups)) as threads:
+        list(threads.map(save_three_batches, groups))
+    assert_rows(Ledger(spark, at("ledger")).read(), [(group, "t", [(0, 2, 3)]) for group in groups])
+
+
+def test_a_plain_table_is_not_mistaken_for_an_empty_ledger(spark, ledger, at):
+    assert Ledger(spark, at("new")).read().isEmpty()
+    ledger.write.parquet(at("plain"))
+    with pytest.raises(ValueError, match="other than a ledger"):
+        Ledger(spark, at("plain"))
+
+
 @pytest.mark.parametrize("width", [1, 50, 200])
 def test_backlog_batches_count_distinct_messages(spark, width):
     held = sorted(random.Random(width).sample(range(-300, 600), 400)) + [2**40]

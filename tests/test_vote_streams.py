@@ -82,7 +82,7 @@ def test_a_new_stream_resumes_from_the_ledger(spark, inbox, new_loader, at):
         ("g", "u", [(0, 21, 22)]),
         ("G", "t", [(1, 99, 99)]),
     ]
-    Ledger(spark, at("ledger")).upsert(literal_rows(spark, saved, LEDGER))
+    Ledger(spark, at("ledger")).import_rows(literal_rows(spark, saved, LEDGER))
     log = inbox.add_messages(votes_at(215, 216, 513) + votes_at(3, part=1) + votes_at(20, 21, topic="u"))
     loader = new_loader(ledger=at("ledger"), group="g")
     loader.start(log, quickly(at("checkpoint"))).drain()
@@ -92,7 +92,7 @@ def test_a_new_stream_resumes_from_the_ledger(spark, inbox, new_loader, at):
 
 
 def test_an_unreadable_ledger_is_not_mistaken_for_an_empty_one(spark, inbox, new_loader, at):
-    Ledger(spark, at("ledger")).upsert(literal_rows(spark, [("g", "t", [(0, 5, 6)])], LEDGER))
+    Ledger(spark, at("ledger")).import_rows(literal_rows(spark, [("g", "t", [(0, 5, 6)])], LEDGER))
     for part in Path(at("ledger")).rglob("*.parquet"):
         part.write_bytes(b"deliberately corrupted for the test")
     with pytest.raises((Py4JJavaError, PySparkException), match="FAILED_READ_FILE"):
