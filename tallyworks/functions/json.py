@@ -9,10 +9,12 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 # Field of a parsed object that holds its source text if something in it did not fit the schema.
 MISFIT = "_misfit"
 
-# Spark's defaults also accept single quotes and NaN, which are not JSON.
+# Spark's defaults accept single quotes and NaN, which are not JSON, and refuse very long values, which are.
 STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": MISFIT,
 }
 

@@ -53,7 +53,11 @@ def _stored_simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` steps twice to the first node, by lot, that any task links it to; there is its `target`."""
+    """The `target` that each `node` is merged into.
+
+    Every node draws a lot, which is a hash. A node steps to the least lot that any task can link it to, and
+    from there steps once more.
+    """
 
     def lot(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name).alias(f"{name}_lot")
@@ -72,6 +76,7 @@ def _leaders_within_tasks(edges: DataFrame, chunk_size: int) -> DataFrame:
         lots[ends.indices] = np.concatenate([chunk["a_lot"], chunk["b_lot"]])
         by_lot = np.argsort(lots)
         a, b = np.split(np.argsort(by_lot)[ends.indices], 2)
+        # With nodes numbered by lot, hook every leader under the least one next to it and shorten the chains.
         leader = np.arange(len(lots))
         while (leader[a] != leader[b]).any():
             np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
@@ -111,18 +116,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     hubs = materialize(hot_keys(degrees, ["node"]))
     arcs = scatter(arcs, ["node"], hubs)
 
+    offer = (F.col("score") / F.col("size")).alias("offer")
+    new_score = ((1 - damping) * even_share + damping * F.sum("offer")).alias("score")
+    # A node receives one offer per edge, so counting them recovers its degree without another join.
+    degree = F.count("*").alias("size")
+
     scores = degrees.withColumn("score", F.lit(even_share))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        offers = replicate(scores.select("node", (F.col("score") / F.col("size")).alias("offer")), ["node"], hubs)
-        # A node receives one offer per edge, so counting them recovers its degree without another join.
-        scores = (
-            arcs.join(offers, ["node", "_salt"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                F.count("*").alias("size"),
-                ((1 - damping) * even_share + damping * F.sum("offer")).alias("score"),
-            )
-        )
+        offers = replicate(scores.select("node", offer), ["node"], hubs)
+        received = arcs.join(offers, ["node", "_salt"]).groupBy("neighbour")
+        scores = received.agg(degree, new_score).withColumnRenamed("neighbour", "node")
     return scores.select("node", "score")

@@ -68,6 +68,12 @@ def test_declared_records(spark, as_file):
     assert_rows(read_declared(spark, as_file(lines), RESIDENT), plain_records(lines, RESIDENT))
 
 
+def test_very_long_values_are_read_whole(spark, as_file):
+    line = f'{{"name": "{"x" * 21_000_000}", "age": {"1" * 1500}, "gender": "F"}}'
+    found = read_declared(spark, as_file([line]), RESIDENT).select(F.length("name"), "age", "gender")
+    assert_rows(found, [(21_000_000, None, "F")])
+
+
 def test_inferred_and_bound_records(spark, as_file):
     lines = Spoiler(2).texts(AN_ITEM, 3000)
     assert_rows(read_catalogue(spark, as_file(lines)), plain_records(lines, ITEM))
