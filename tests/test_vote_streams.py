@@ -117,6 +117,21 @@ def test_a_redone_batch_neither_loses_nor_doubles_a_vote(inbox, new_loader, at,
     assert sorted(Path(at("votes")).rglob("*")) == written
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_with_the_same_rows(spark, inbox, new_loader, at, monkeypatch):
+    loader = new_loader()
+    append = loader.votes.append
+
+    def append_after_losing_the_cache(*arguments):
+        for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_rdd.unpersist(True)
+        append(*arguments)
+
+    monkeypatch.setattr(loader.votes, "append", append_after_losing_the_cache)
+    log = inbox.add_messages(votes_at(1, 2, 2), votes_at(2, 3), votes_at(1, 3, 4))
+    loader.start(log, quickly(at("checkpoint"))).drain()
+    assert offsets_in(loader) == [1, 2, 3, 4]
+
+
 def test_losing_the_checkpoint_neither_loses_nor_doubles_a_vote(inbox, new_loader, at):
     log = inbox.add_messages(votes_at(1, 2), votes_at(3, 4), votes_at(5))
     loader = new_loader(ledger=at("ledger"))
