@@ -67,6 +67,19 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return _follow(step, step)
 
 
+def least_reachable(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each node reaches once edges from `a` to `b` are added; `leader` is that before them.
+
+    Nodes are numbered from 0. Every leader is hooked under the least one next to it, and the chains are shortened.
+    """
+    leader = leader.copy()
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _leaders_within_tasks(edges: DataFrame, chunk_size: int) -> DataFrame:
     """Each `node` of a chunk of edges, with the `target` of least lot among those that the chunk links it to."""
 
@@ -76,12 +89,7 @@ def _leaders_within_tasks(edges: DataFrame, chunk_size: int) -> DataFrame:
         lots[ends.indices] = np.concatenate([chunk["a_lot"], chunk["b_lot"]])
         by_lot = np.argsort(lots)
         a, b = np.split(np.argsort(by_lot)[ends.indices], 2)
-        # With nodes numbered by lot, hook every leader under the least one next to it and shorten the chains.
-        leader = np.arange(len(lots))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
+        leader = least_reachable(np.arange(len(lots)), a, b)
         nodes = ends.dictionary.take(by_lot)
         return pa.record_batch([nodes, nodes.take(leader)], names=["node", "target"])
 

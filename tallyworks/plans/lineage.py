@@ -8,9 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import is_local
+from tallyworks.session import default_settings, is_local
 from tallyworks.sources.folder import Folder
 
+# Otherwise a step's shuffle files stay on the executors' disks until the next garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder under `spark.checkpoint.dir`, which lasts as long as the application."""
@@ -23,14 +26,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, root).temporary_child(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `rows` to the shared scratch space and return a scan of them.
 
     Unlike `checkpoint()`, this computes the rows once and leaves Catalyst their size and their columns.
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
+    with default_settings(spark, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
