@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -10,8 +12,9 @@ from tallyworks.activity.events import CREATE, EVENT, flat_events
 from tallyworks.operators.ranking import top
 from tallyworks.operators.sketches import distinct_estimates, frequent_values
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.sources.files import Paths
-from tallyworks.sources.json_lines import read_inferred
+from tallyworks.sources.files import read_lines
+from tallyworks.sources.json_lines import narrowed, readable_schema, records
+from tallyworks.sources.selection import Paths
 from tallyworks.streaming.arrivals import first_deliveries
 from tallyworks.streaming.runner import RunningStream, StreamOptions
 
@@ -30,11 +33,20 @@ FROM (
 """
 
 
-def open_archive(spark: SparkSession, paths: Paths, view: str = EVENTS_VIEW) -> DataFrame:
-    """The nested events of archive files with all the fields they turn out to have, also offered as `view`."""
-    events = read_inferred(spark, paths, hints=EVENT)
-    events.createOrReplaceTempView(view)
-    return events
+def open_archive(spark: SparkSession, paths: Paths, view: str = EVENTS_VIEW, only: Sequence[str] = ()) -> DataFrame:
+    """Offer the nested events of archive files as `view`, with all the fields they turn out to have.
+
+    Returns these events, or `only` some dotted paths of them, which skips all else while parsing.
+    """
+    lines = read_lines(spark, paths)
+    schema = readable_schema(lines, hints=EVENT)
+    records(lines, schema).createOrReplaceTempView(view)
+    return records(lines, narrowed(schema, only)) if only else spark.table(view)
+
+
+def archive_top_logins(spark: SparkSession, paths: Paths, k: int = 20) -> DataFrame:
+    """`top_logins` of archive files, which are also offered as a view."""
+    return top_logins(open_archive(spark, paths, only=["actor.login"]), k)
 
 
 def login_counts(events: DataFrame, login: str = "login") -> DataFrame:

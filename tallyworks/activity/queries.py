@@ -13,51 +13,51 @@ LINES = lines_table("activity_lines")
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct logins, distinct event types and create events of the whole archive."""
-    return logins.overview(LINES.read_to_parse(spark, data_dir))
+    return logins.overview(LINES.read(spark, data_dir))
 
 
 def actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat directory of the distinct accounts."""
-    return events.actors(LINES.read_to_parse(spark, data_dir))
+    return events.actors(LINES.read(spark, data_dir))
 
 
 def login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries of every login."""
-    return logins.login_counts(events.flat_events(LINES.read_to_parse(spark, data_dir), "login"))
+    return logins.login_counts(events.flat_events(LINES.read(spark, data_dir), "login"))
 
 
 def example_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole event as an example of each type."""
-    return events.example_per_type(LINES.read_to_parse(spark, data_dir))
+    return events.example_per_type(LINES.read(spark, data_dir))
 
 
 def commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per commit of the push events."""
-    return events.commit_rows(LINES.read_to_parse(spark, data_dir))
+    return events.commit_rows(LINES.read(spark, data_dir))
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive loaded into a flat table stored by day, one row per event id."""
     folder = scratch_folder(spark, "daily-events")
-    lines = LINES.read_to_parse(spark, data_dir)
+    lines = LINES.read(spark, data_dir)
     return events.load_daily_table(lines, (folder / "events").path, (folder / "invalid").path)
 
 
 def repo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, pushes, contributors and the most active login of every repository."""
-    return repositories.repo_summary(LINES.read_to_parse(spark, data_dir))
+    return repositories.repo_summary(LINES.read(spark, data_dir))
 
 
 def contribution_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins and repositories scored by their place in the contribution network."""
-    return repositories.contribution_rank(LINES.read_to_parse(spark, data_dir))
+    return repositories.contribution_rank(LINES.read(spark, data_dir))
 
 
 def approx_distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct logins per event type and overall."""
-    return logins.approx_distinct_logins(LINES.read_to_parse(spark, data_dir))
+    return logins.approx_distinct_logins(LINES.read(spark, data_dir))
 
 
 def heavy_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins that make at least half a percent of the archive."""
-    return logins.heavy_logins(LINES.read_to_parse(spark, data_dir))
+    return logins.heavy_logins(LINES.read(spark, data_dir))

@@ -81,7 +81,7 @@ def load_events(spark: SparkSession, args: Namespace) -> None:
 
 def top_logins(spark: SparkSession, args: Namespace) -> None:
     """Find the 20 logins with the most entries in archive files."""
-    options.deliver(logins.top_logins(logins.open_archive(spark, args.paths)), args)
+    options.deliver(logins.archive_top_logins(spark, args.paths), args)
 
 
 def stream_logins(spark: SparkSession, args: Namespace) -> None:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from tallyworks.functions.evaluation import once
+
 # Field of a parsed object that holds its source text if something in it did not fit the schema.
 MISFIT = "_misfit"
 
@@ -17,11 +22,73 @@ STANDARD_SYNTAX = {
     "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": MISFIT,
 }
+# Parsing skips unknown fields without recursion, so it can take any depth. Inferring a schema cannot.
+ANY_DEPTH = STANDARD_SYNTAX | {"maxNestingDepth": str(2**31 - 1)}
+# Spark's parser refuses a longer field name, and has no setting for it.
+MAX_NAME_LENGTH = 50_000
+
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# What the parser makes of a number in a text field, unless that is a plain integer other than -0.
+REPRINTED_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+
+
+def parse(text: Column, data_type: DataType) -> Column:
+    """`from_json` without the parser's own limits. An overlong field name, which no schema has, reads as empty."""
+    overlong_name = rf'"(?:[^"\\]|\\.){{{MAX_NAME_LENGTH // 2},}}+"(?=\s*:)'
+    shortened = F.regexp_replace(text, f'{overlong_name}|"({STRING_CONTENT})"', '"$1"')
+    return F.from_json(F.when(F.octet_length(text) > MAX_NAME_LENGTH, shortened).otherwise(text), data_type, ANY_DEPTH)
+
+
+def quote_numbers(text: Column) -> Column:
+    """The JSON text with every number turned into a string of just the characters it was written with."""
+    return F.regexp_replace(text, rf'"({STRING_CONTENT})"|(-?\d[\d.eE+-]*)', '"$1$2"')
+
+
+def with_numbers_as_written(rows: DataFrame, name: str, data_type: DataType, reparsed: Column) -> DataFrame:
+    """Correct the parsed column `name`, in whose text fields the parser prints 1.50 as 1.5 and 1e3 as 1000.0.
+
+    `reparsed` is the same parse after `quote_numbers`. It is evaluated only for the rare rows that may need it.
+    """
+    value, exact = F.col(name), F.col("_reparsed")
+    corrected = F.when(exact.isNull(), value).otherwise(_as_written(value, exact, data_type))
+    doubted = rows.withColumn("_reparsed", once(F.when(_may_be_reprinted(value, data_type), reparsed)))
+    return doubted.withColumn(name, once(corrected)).drop("_reparsed")
+
+
+def _may_be_reprinted(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return reduce(or_, (_may_be_reprinted(value[field.name], field.dataType) for field in data_type), F.lit(False))
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda element: _may_be_reprinted(element, data_type.elementType))
+    return value.rlike(REPRINTED_NUMBER) if isinstance(data_type, StringType) else F.lit(False)
+
+
+def _as_written(value: Column, exact: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = {field.name: _as_written(value[field.name], exact[field.name], field.dataType) for field in data_type}
+        return F.when(value.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element, n: _as_written(element, F.get(exact, n), data_type.elementType))
+    if isinstance(data_type, StringType):
+        return F.coalesce(F.when(value.rlike(REPRINTED_NUMBER), exact), value)
+    return value
+
+
+def all_text(data_type: DataType) -> DataType:
+    """The same nesting with text in every leaf, which is what fits a text after `quote_numbers`."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, all_text(field.dataType)) for field in data_type])
+    return ArrayType(all_text(data_type.elementType)) if isinstance(data_type, ArrayType) else StringType()
+
+
+def with_misfit(schema: StructType) -> StructType:
+    """The type that `parse_object` gives for a schema."""
+    return StructType([*schema, StructField(MISFIT, StringType())])
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of `schema` plus `MISFIT`. A missing or mistyped field is null; blank text gives null."""
-    return F.from_json(text, StructType([*schema, StructField(MISFIT, StringType())]), STANDARD_SYNTAX)
+    return parse(text, with_misfit(schema))
 
 
 def is_broken(text: Column) -> Column:
@@ -31,14 +98,14 @@ def is_broken(text: Column) -> Column:
 
 def parse_array(text: Column, element: DataType) -> Column:
     """The elements of a JSON array, or null if one is of another kind. A lone object is an array of one."""
-    return F.from_json(text, ArrayType(element), STANDARD_SYNTAX)
+    return parse(text, ArrayType(element))
 
 
 def objects_among(text: Column, schema: StructType) -> Column:
     """Like `parse_array`, but an element that is no object is null and spoils nothing else."""
 
     def if_object(source: Column, element: Column) -> Column:
-        return F.when(F.to_json(element).startswith("{"), F.from_json(source, schema, STANDARD_SYNTAX))
+        return F.when(F.to_json(element).startswith("{"), parse(source, schema))
 
     # As text, an object looks like a string that quotes one; as a variant, it loses how numbers were written.
     one_by_one = F.zip_with(parse_array(text, StringType()), parse_array(text, VariantType()), if_object)

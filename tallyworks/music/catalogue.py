@@ -15,8 +15,8 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from tallyworks.functions.numbers import NUMBER, to_double
 from tallyworks.operators.ranking import least_with_ties
 from tallyworks.operators.records import Record, bind, filter_records, map_records, with_key
-from tallyworks.sources.files import Paths
 from tallyworks.sources.json_lines import read_inferred
+from tallyworks.sources.selection import Paths
 
 ITEM = (
     StructType()

@@ -14,7 +14,7 @@ from tallyworks.plans.lineage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_ROW_BYTES = 2**10
+FIRST_FETCH_ROW_BYTES = 2**10
 # Up to this many keys are written into an expression, which saves a join.
 MAX_LITERAL_KEYS = 1_000
 
@@ -29,7 +29,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS):
         self.keys = list(keys)
         table = table.dropna(subset=self.keys)
-        self._fetched = _fetch_if_small(table, self.keys[0], max_rows)
+        self._fetched = _fetch_if_small(table, max_rows)
         self.is_small = self._fetched is not None
         if self.is_small:
             self.rows = table.sparkSession.createDataFrame(self._fetched, table.schema)
@@ -63,13 +63,15 @@ class Lookup:
         return lookup_join(rows, flags, ["_keys"], "left").drop("_keys").fillna(True, ["all_known"])
 
 
-def _fetch_if_small(table: DataFrame, key: str, max_rows: int) -> pa.Table | None:
+def _fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole table, or None if it has too many rows or bytes to broadcast.
 
-    Finding that out fetches a bounded amount as well: an overlong row arrives as nulls, its `key` included.
+    Finding that out fetches a bounded amount as well: of a long row, at first only its size arrives.
     """
-    is_short = F.octet_length(F.to_json(F.struct(*table.columns))) <= MAX_BROADCAST_ROW_BYTES
-    columns = (F.when(is_short, F.col(name)).alias(name) for name in table.columns)
-    head = table.select(*columns).limit(max_rows + 1).toArrow()
-    is_whole = head.num_rows <= max_rows and head[key].null_count == 0
-    return head if is_whole and head.nbytes <= MAX_BROADCAST_BYTES else None
+    size = F.octet_length(F.to_json(F.struct(*table.columns)))
+    columns = (F.when(size <= FIRST_FETCH_ROW_BYTES, F.col(name)).alias(name) for name in table.columns)
+    head = table.select(size, *columns).limit(max_rows + 1).toArrow()
+    sizes = head[0].to_numpy()
+    if len(sizes) > max_rows or sizes.sum() > MAX_BROADCAST_BYTES:
+        return None
+    return table.limit(max_rows).toArrow() if (sizes > FIRST_FETCH_ROW_BYTES).any() else head.remove_column(0)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 8_192
 MAX_HOT_KEYS = 20_000
-STREAM_SHARDS = 16
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,8 +48,9 @@ def salted_join(
 
 def evenly_salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `salted_join` for a stream, whose hot keys cannot be counted beforehand: every key is split."""
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SHARDS)))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SHARDS - 1))))
+    shards = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SHARDS)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(shards)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     return lookup_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -12,7 +12,7 @@ LINES = lines_table("people_lines")
 
 
 def _people(spark: SparkSession, data_dir: str, schema: StructType = register.PERSON) -> DataFrame:
-    return records(LINES.read_to_parse(spark, data_dir), schema)
+    return records(LINES.read(spark, data_dir), schema)
 
 
 def in_age_range(spark: SparkSession, data_dir: str, older_than: int = 25, younger_than: int = 50) -> DataFrame:

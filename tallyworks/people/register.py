@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import strictly_between
-from tallyworks.sources.files import Paths
 from tallyworks.sources.json_lines import read_declared
+from tallyworks.sources.selection import Paths
 
 PERSON = StructType().add("name", StringType()).add("gender", StringType()).add("age", IntegerType())
 ADDRESS = StructType([StructField(name, StringType()) for name in ("city", "state", "street", "zip")])

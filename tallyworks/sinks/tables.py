@@ -34,5 +34,7 @@ def append_missing(
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     missing = rows.join(stored(), list(keys), "left_anti") if Folder(spark, path).names() else rows
+    if partition_by:
+        missing = missing.hint("rebalance", *partition_by)
     missing.write.parquet(path, mode="append", partitionBy=list(partition_by))
     return stored()

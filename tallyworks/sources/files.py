@@ -1,23 +1,29 @@
 """Text files, read line by line or whole.
 
-A path may be a file, a folder or a glob. Names that begin with `_` or `.` are hidden to Spark: they are
-skipped within a folder and refused when given directly.
+A path may be a file, a folder or a glob; see `selection`. Spark's scans cannot read a file whose name begins
+with `_` or `.`, so each of those is read by one task through Arrow's file systems.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from itertools import islice
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyworks.functions.text import file_name
+from tallyworks.functions.text import file_name, percent_decoded
 from tallyworks.session import default_settings
-from tallyworks.sources.folder import fetch_paths
+from tallyworks.sources.folder import Folder, escape_glob
+from tallyworks.sources.selection import Paths, Selection, select_files
 from tallyworks.sources.tables import literal_rows
 
-Paths = str | Sequence[str]
+ROWS_PER_ARROW_BATCH = 4_096
 
 # What opening a file is taken to cost. At Spark's 4 MB a task gets no more than 32 files, however tiny.
 SMALL_FILE_BYTES = 64 * 2**10
@@ -36,17 +42,18 @@ def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One `line` per line of the files."""
-    return _scan(spark, paths, "text").select(F.col("value").alias("line"))
+    files = select_files(spark, paths)
+    return _lines(_scan(spark, files, "text"), files).select("line").dropna()
 
 
 def read_file_lines(spark: SparkSession, paths: Paths, pattern: str = "*") -> DataFrame:
     """The `uri` and `line` of each line in the files whose name matches the glob `pattern`.
 
-    Every file also gives one row with a null line, so that grouping by `uri` keeps the empty files.
+    Every file also gives a row with a null line, so that grouping by `uri` keeps the empty files.
     """
-    scan = _scan(spark, paths, "text", pathGlobFilter=pattern)
-    lines = scan.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line"))
-    return lines.unionByName(_listing(scan), allowMissingColumns=True)
+    files = select_files(spark, paths, pattern)
+    scan = _scan(spark, files, "text", pathGlobFilter=pattern)
+    return _lines(scan, files).unionByName(_listing(scan), allowMissingColumns=True)
 
 
 def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False) -> DataFrame:
@@ -54,12 +61,21 @@ def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False
 
     Spark's scan leaves out files of no bytes. Unless `skip_empty`, they are added here, without a time.
     """
-    scan = _scan(spark, paths, "binaryFile")
+
+    def whole(system: fs.FileSystem, path: str) -> Iterator[tuple]:
+        with system.open_input_stream(path, compression=None) as stream:
+            content = stream.read()
+        if content or not skip_empty:
+            yield content, len(content), system.get_file_info(path).mtime if content else None
+
+    selection = select_files(spark, paths)
+    scan = _scan(spark, selection, "binaryFile")
     files = scan.select(F.col("_metadata.file_path").alias("uri"), "content", "length", "modificationTime")
     if not skip_empty:
-        empty = _listing(scan).join(files.select("uri"), "uri", "left_anti")
+        read = files.select(percent_decoded(F.col("uri")).alias("path"))
+        empty = _listing(scan).join(read, percent_decoded(F.col("uri")) == F.col("path"), "left_anti")
         files = files.unionByName(empty, allowMissingColumns=True)
-    return files.select(
+    return _with_hidden(files, selection, whole).select(
         file_name(F.col("uri")).alias("file_name"),
         F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
         F.coalesce("length", F.lit(0)).alias("n_bytes"),
@@ -67,19 +83,46 @@ def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False
     )
 
 
-def _scan(spark: SparkSession, paths: Paths, file_format: str, **options: str) -> DataFrame:
-    listed = [paths] if isinstance(paths, str) else list(paths)
-    for path in listed:
-        name = path.rstrip("/").rpartition("/")[2]
-        if name.startswith(("_", ".")) and name.strip("."):
-            raise ValueError(f"Spark would silently skip {path}, because its name begins with '{name[0]}'")
+def _scan(spark: SparkSession, files: Selection, file_format: str, **options: str) -> DataFrame:
     with default_settings(spark, listing_settings(spark)):
-        return spark.read.load(listed, file_format, **options)
+        return spark.read.load(list(map(escape_glob, files.visible)), file_format, recursiveFileLookup=True, **options)
+
+
+def _lines(scan: DataFrame, files: Selection) -> DataFrame:
+    def line_by_line(system: fs.FileSystem, path: str) -> Iterator[tuple]:
+        yield (None,)
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
+            yield from ((line.removesuffix("\n"),) for line in text)
+
+    scanned = scan.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line"))
+    return _with_hidden(scanned, files, line_by_line)
+
+
+def _with_hidden(scanned: DataFrame, files: Selection, read: Callable[[fs.FileSystem, str], Iterator]) -> DataFrame:
+    """Add the rows of the hidden files: their `uri`, and then the columns that `read` yields."""
+    if not files.hidden:
+        return scanned
+    spark, schema = scanned.sparkSession, to_arrow_schema(scanned.schema.toNullable())
+
+    def read_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            rows = read(*fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1)))
+            while some := [dict(zip(schema.names, (uri, *row))) for row in islice(rows, ROWS_PER_ARROW_BATCH)]:
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    uris = literal_rows(spark, [(Folder(spark, path).uri,) for path in files.hidden], "uri string")
+    return scanned.union(uris.mapInArrow(read_each, scanned.schema.toNullable()))
 
 
 def _listing(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file that Spark listed for a scan. Unlike the scan's rows, this includes empty files."""
+    """The `uri` of each file of a scan. Unlike the scan's rows, this includes empty files.
+
+    The scan's own list is dealt out to tasks like its splits are; it enters neither Python nor the plan.
+    """
     spark = scan.sparkSession
-    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
-    uris = [(uri.replace(":///", ":/", 1),) for uri in fetch_paths(spark, scan._jdf.inputFiles())]
-    return literal_rows(spark, uris, "uri string")
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toVector()
+    uris = spark._jsc.parallelize(getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(uris)).rdd()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    uri = F.regexp_replace("value", r"\A([^/]+):///", "$1:/").alias("uri")
+    # Spark lists Parquet's summary files, though it does not scan them.
+    return DataFrame(listed.toDF(), spark).select(uri).where(~F.col("uri").rlike(r"/_(common_)?metadata[^/=]*\z"))

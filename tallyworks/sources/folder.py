@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -15,6 +16,11 @@ def fetch_paths(spark: SparkSession, java_array: JavaArray) -> list[str]:
     return joined.split("\0") if joined else []
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder that may or may not exist yet."""
 
@@ -32,6 +38,11 @@ class Folder:
         """The absolute, escaped address of the folder, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its scheme, as listings spell it."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
@@ -41,6 +52,18 @@ class Folder:
         """Whether there is a folder or a file at this path."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder, and not a file, at this path."""
+        return self._system.isDirectory(self._path)
+
+    def matches(self) -> list[str]:
+        """The full paths that this path matches as a glob."""
+        return self._paths_of(self._system.globStatus(self._path))
+
+    def has_match(self) -> bool:
+        """Whether this path matches anything as a glob."""
+        return bool(self._system.globStatus(self._path))
+
     def is_empty(self) -> bool:
         """Whether the folder exists and holds nothing that Spark would read."""
         return self.exists() and not self.names()
@@ -58,9 +81,7 @@ class Folder:
         """The sorted names of the entries that Spark's readers do not treat as hidden."""
         if not self.exists():
             return []
-        entries = self._system.listStatus(self._path)
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        names = (path.rpartition("/")[2] for path in fetch_paths(self.spark, paths))
+        names = (path.rpartition("/")[2] for path in self._paths_of(self._system.listStatus(self._path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, label: str) -> list[int]:
@@ -97,3 +118,8 @@ class Folder:
         child = (self / f"{label}-{uuid.uuid4().hex}").create()
         self._system.deleteOnExit(child._path)
         return child
+
+    def _paths_of(self, statuses: JavaArray | None) -> list[str]:
+        if not statuses:
+            return []
+        return fetch_paths(self.spark, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))

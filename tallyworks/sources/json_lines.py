@@ -7,35 +7,47 @@ expression: Spark's JSON file reader would turn a line that holds an array into
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, StructField, StructType
 
 from tallyworks.functions.evaluation import once
-from tallyworks.functions.json import MISFIT, STANDARD_SYNTAX, is_broken, parse_object
+from tallyworks.functions.json import (
+    MISFIT,
+    STANDARD_SYNTAX,
+    all_text,
+    is_broken,
+    parse_object,
+    quote_numbers,
+    with_misfit,
+    with_numbers_as_written,
+)
 from tallyworks.functions.text import is_blank
 from tallyworks.session import session_settings
-from tallyworks.sources.files import Paths, read_lines
+from tallyworks.sources.files import read_lines
+from tallyworks.sources.selection import Paths
 from tallyworks.sources.tables import Table, literal_rows
 
 
 def lines_table(name: str) -> Table:
     """A table of raw JSON lines, numbered in order of arrival."""
-    return Table(name, "line_id long, line string", key=["line_id"])
+    return Table(name, "line_id long, line string")
 
 
 def with_record(rows: DataFrame, schema: StructType, column: str = "line") -> DataFrame:
     """Parse a text column into the struct `record`, which is null if the text is no JSON object.
 
     A field of the wrong type is null, leaves the other fields intact and sets the column `mistyped`.
-    Only texts that did not fit are read a second time, to tell bad types from bad syntax.
+    An ordinary text is parsed once. One that did not fit is read again, to tell bad types from bad syntax.
     """
     text, parsed = F.col(column), F.col("record")
     fits = parsed[MISFIT].isNull()
+    rows = rows.withColumn("record", once(parse_object(text, schema)))
+    reparsed = parse_object(quote_numbers(text), all_text(schema))
     return (
-        rows.withColumn("record", once(parse_object(text, schema)))
+        with_numbers_as_written(rows, "record", with_misfit(schema), reparsed)
         .withColumn("record", F.when(fits, parsed).when(~is_broken(text), parsed))
         .withColumn("mistyped", ~fits)
     )
@@ -43,9 +55,13 @@ def with_record(rows: DataFrame, schema: StructType, column: str = "line") -> Da
 
 def with_fields(rows: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFrame:
     """Add a column for each dotted path into the JSON in `line`. The rest of `schema` is skipped unparsed."""
-    wanted = _narrowed(schema, [path.split(".") for path in paths.values()])
     fields = (F.col(f"record.{path}").alias(name) for name, path in paths.items())
-    return with_record(rows, wanted).select(*rows.columns, *fields)
+    return with_record(rows, narrowed(schema, paths.values())).select(*rows.columns, *fields)
+
+
+def narrowed(schema: StructType, paths: Iterable[str]) -> StructType:
+    """The part of a schema that holds some dotted paths."""
+    return _narrowed(schema, [path.split(".") for path in paths])
 
 
 def _narrowed(data_type: DataType, paths: list[list[str]]) -> DataType:
@@ -75,8 +91,12 @@ def read_inferred(spark: SparkSession, paths: Paths, hints: StructType | None =
     turn a number or an object that later steps rely on into text.
     """
     lines = read_lines(spark, paths)
-    fields = _with_hints(infer_schema(lines), hints)
-    return records(lines, StructType([field for field in fields if field.name.lower() != MISFIT]))
+    return records(lines, readable_schema(lines, hints))
+
+
+def readable_schema(lines: DataFrame, hints: StructType | None = None) -> StructType:
+    """The inferred schema under `hints`, as `records` can read it."""
+    return StructType([field for field in _with_hints(infer_schema(lines), hints) if field.name.lower() != MISFIT])
 
 
 def infer_schema(lines: DataFrame) -> StructType:

@@ -15,10 +15,6 @@ from tallyworks.sources.folder import Folder
 CASSANDRA_PREFIX = "cassandra:"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
-# Tables of these sizes are worth parsing on many cores, but too small for their scan to be split that far.
-SPREAD_BYTES = range(2**20, 64 * 2**20)
-MAX_SPREAD_TASKS = 64
-
 
 def is_cassandra(location: str) -> bool:
     """Whether `location` names a Cassandra table and not a path."""
@@ -42,11 +38,10 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table that a data folder holds as `NAME.parquet`. Its `key` tells its rows apart, copies aside."""
+    """A table that a data folder holds as `NAME.parquet`."""
 
     name: str
     schema: StructType | str
-    key: Sequence[str] = ()
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -60,17 +55,6 @@ class Table:
         """The table's rows. The schema is declared, so no file is opened before an action."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like `read`, for jobs whose work per row is far greater than reading it, such as parsing JSON.
-
-        A few megabytes of compressed text make just one or two scan tasks, so they are first spread
-        over all cores. Larger tables have enough tasks as they are, and are not shuffled.
-        """
-        rows = self.read(spark, data_dir)
-        if Folder(spark, self.path(data_dir)).size() not in SPREAD_BYTES:
-            return rows
-        return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS), *self.key)
-
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """In-memory tuples as a DataFrame. They travel through Arrow, so reading them starts no Python task."""

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import file_name
-from tallyworks.sources.files import Paths, read_file_lines
+from tallyworks.sources.files import read_file_lines
+from tallyworks.sources.selection import Paths
 from tallyworks.texts.lines import matching
 
 # One line of the report: the file's name and its line count with commas between thousands.

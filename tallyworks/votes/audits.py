@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tallyworks.functions.json import objects_among
+from tallyworks.functions.evaluation import once
+from tallyworks.functions.json import objects_among, quote_numbers, with_numbers_as_written
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.running import with_preceding
 from tallyworks.operators.sets import membership
@@ -80,9 +81,11 @@ def station_rejections(messages: DataFrame, parties: Lookup) -> DataFrame:
 
 def source_reconciliation(files: DataFrame, messages: DataFrame, voters: DataFrame) -> DataFrame:
     """How many voter ids (`cpfs`) occur in each combination of the sources, valid votes or not."""
-    in_files = objects_among(F.col("body"), StructType([VOTE["cpf"]]))
+    body, voter_id = F.col("body"), StructType([VOTE["cpf"]])
+    files = files.withColumn("votes", once(objects_among(body, voter_id)))
+    files = with_numbers_as_written(files, "votes", ArrayType(voter_id), objects_among(quote_numbers(body), voter_id))
     sources = {
-        "in_files": files.select(F.inline(in_files)),
+        "in_files": files.select(F.inline("votes")),
         "in_messages": parse_messages(messages).select("cpf"),
         "in_voters": voters.select("cpf"),
     }

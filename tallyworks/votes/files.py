@@ -12,10 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallyworks.functions.evaluation import once
-from tallyworks.functions.json import parse_array
+from tallyworks.functions.json import all_text, parse_array, quote_numbers, with_numbers_as_written
 from tallyworks.functions.text import is_blank
 from tallyworks.operators.lookup import Lookup
 from tallyworks.plans.lineage import cached
@@ -40,9 +40,9 @@ def check_files(files: DataFrame, parties: Lookup) -> DataFrame:
 
     # A null field was missing or did not parse. Only then is the file read again, with ages as text, to tell.
     needs_second_look = F.exists(votes, has_gap)
-    parsed = files.withColumn("votes", once(parse_array(body, VOTE))).withColumn(
-        "untyped", once(F.when(needs_second_look, parse_array(body, AGE_AS_TEXT)))
-    )
+    parsed = files.withColumn("votes", once(parse_array(body, VOTE)))
+    parsed = with_numbers_as_written(parsed, "votes", ArrayType(VOTE), parse_array(quote_numbers(body), all_text(VOTE)))
+    parsed = parsed.withColumn("untyped", once(F.when(needs_second_look, parse_array(body, AGE_AS_TEXT))))
     is_malformed = votes.isNull() | F.exists(votes, F.isnull) | (needs_second_look & untyped.isNull())
     flaw = (
         F.when(is_blank(body), Verdict.EMPTY)

@@ -20,7 +20,7 @@ def _parties(spark: SparkSession, data_dir: str) -> Lookup:
 
 
 def _messages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return MESSAGES.read_to_parse(spark, data_dir), FILES.read_to_parse(spark, data_dir)
+    return MESSAGES.read(spark, data_dir), FILES.read(spark, data_dir)
 
 
 def party_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,17 @@ def party_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file would load, and if not, why."""
-    return files.file_verdicts(files.check_files(FILES.read_to_parse(spark, data_dir), _parties(spark, data_dir)))
+    return files.file_verdicts(files.check_files(FILES.read(spark, data_dir), _parties(spark, data_dir)))
 
 
 def message_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each message would load, and if not, why."""
-    return messages.validate_messages(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir), strict)
+    return messages.validate_messages(MESSAGES.read(spark, data_dir), _parties(spark, data_dir), strict)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party codes in the log that would stop a strict load."""
-    return audits.unknown_codes(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
+    return audits.unknown_codes(MESSAGES.read(spark, data_dir), _parties(spark, data_dir))
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voter ids that sent more than one message."""
-    return audits.repeat_voters(MESSAGES.read_to_parse(spark, data_dir))
+    return audits.repeat_voters(MESSAGES.read(spark, data_dir))
 
 
 def station_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's messages are rejected and why, to find faulty senders."""
-    return audits.station_rejections(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
+    return audits.station_rejections(MESSAGES.read(spark, data_dir), _parties(spark, data_dir))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def party_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading party at every sending station."""
-    return tally.station_winners(MESSAGES.read_to_parse(spark, data_dir), _parties(spark, data_dir))
+    return tally.station_winners(MESSAGES.read(spark, data_dir), _parties(spark, data_dir))
 
 
 def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:

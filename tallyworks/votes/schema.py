@@ -15,10 +15,10 @@ VOTER = StructType([*_PERSON, _PARTY_NAME])
 STREAMED_VOTE = StructType([*(MESSAGE[name] for name in MESSAGE_ID), *VOTE, _PARTY_NAME])
 REJECTED_MESSAGE = StructType([*MESSAGE, StructField("verdict", StringType())])
 
-MESSAGES = Table("vote_messages", MESSAGE, key=MESSAGE_ID)
-FILES = Table("vote_files", "file_name string, arrived_at timestamp_ntz, body string", key=["file_name"])
+MESSAGES = Table("vote_messages", MESSAGE)
+FILES = Table("vote_files", "file_name string, arrived_at timestamp_ntz, body string")
 PARTIES = Table("parties", "sigla string, partido string")
-VOTERS = Table("voters", VOTER, key=["cpf"])
+VOTERS = Table("voters", VOTER)
 
 # Stored in place of an age that the vote does not give.
 UNKNOWN_AGE = 0

@@ -11,6 +11,7 @@ from tallyworks.people.register import RESIDENT
 from tallyworks.sources.json_lines import infer_schema, read_declared, schema_rows
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.message_log import MESSAGE
+from tallyworks.votes.audits import source_reconciliation
 from tallyworks.votes.files import check_files, file_verdicts, file_votes
 from tallyworks.votes.messages import validate_messages
 from tallyworks.votes.parties import party_lookup
@@ -74,6 +75,28 @@ def test_very_long_values_are_read_whole(spark, as_file):
     assert_rows(found, [(21_000_000, None, "F")])
 
 
+def test_an_unknown_field_is_ignored_however_deep_it_is_or_long_its_name(spark, as_file):
+    deep, long_name = "[" * 20_000 + "]" * 20_000, "k" * 60_000
+    folder = as_file([f'{{"x": {deep}, "title": "a"}}', f'{{"{long_name}": 1, "title": "{long_name}"}}'])
+    for items in (read_declared(spark, folder, ITEM), read_catalogue(spark, folder)):
+        assert_rows(items.select("title"), [("a",), (long_name,)])
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, as_file, parties):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "0", "1.1", "1.10", "1E+999", "12345678901234567890123"]
+    residents = [f'{{"name": "1.50 \\" 2.0", "age": 7, "address": {{"zip": {number}}}}}' for number in numbers]
+    found = read_declared(spark, as_file(residents), RESIDENT).select("name", "age", "address.zip")
+    assert_rows(found, [('1.50 " 2.0', 7, number) for number in numbers])
+
+    votes = [f'{{"cpf": {number}, "idade": 30, "sigla": "AAA"}}' for number in numbers]
+    log = literal_rows(spark, [message(offset, text) for offset, text in enumerate(votes)], MESSAGE)
+    files = literal_rows(spark, [("a", f"[{','.join(votes)}]")], "file_name string, body string")
+    for read in (validate_messages(log, parties), file_votes(check_files(files, parties), parties)):
+        assert_rows(read.select("cpf", "idade"), [(number, 30) for number in numbers])
+    voters = literal_rows(spark, zip(numbers), "cpf string")
+    assert_rows(source_reconciliation(files, log, voters), [(True, True, True, len(numbers))])
+
+
 def test_inferred_and_bound_records(spark, as_file):
     lines = Spoiler(2).texts(AN_ITEM, 3000)
     assert_rows(read_catalogue(spark, as_file(lines)), plain_records(lines, ITEM))

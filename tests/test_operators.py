@@ -33,10 +33,11 @@ def test_a_lookup_is_a_snapshot_in_which_null_matches_nothing(spark, lookup):
     assert_rows(lookup.attach(rows), [("a", 1), ("a", 1), ("z", None), (None, None)])
 
 
-def test_a_table_of_few_but_huge_rows_is_joined_whole_without_a_broadcast(spark):
-    table = literal_rows(spark, [("a", "x" * 5000), ("b", "y")], "code string, name string")
+@pytest.mark.parametrize("name_bytes, is_small", [(2**11, True), (2**24, False)])
+def test_the_total_size_decides_on_a_broadcast_and_long_rows_stay_whole(spark, name_bytes, is_small):
+    table = literal_rows(spark, [("a", "x" * name_bytes), ("b", "y")], "code string, name string")
     lookup = Lookup(table, ["code"])
-    assert not lookup.is_small
+    assert lookup.is_small == is_small
     assert_rows(lookup.attach(table.select("code")), table)
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.activity import logins
 from tallyworks.activity import queries as activity
 from tallyworks.ledger import queries as ledger
 from tallyworks.meetups import queries as meetups
@@ -15,6 +16,7 @@ from tallyworks.pageviews import queries as pageviews
 from tallyworks.people import queries as people
 from tallyworks.plans.explain import plan_steps, plan_text
 from tallyworks.plans.lineage import materialize, scratch_folder
+from tallyworks.session import session_settings
 from tallyworks.sources.folder import Folder
 from tallyworks.texts import queries as texts
 from tallyworks.votes import queries as votes
@@ -55,10 +57,17 @@ def test_offset_reports_never_read_message_bodies(spark, data_dir, report):
 
 
 @pytest.mark.parametrize("report", [people.in_age_range, activity.overview, activity.commit_rows])
-def test_json_is_scanned_and_parsed_once(spark, data_dir, report):
+def test_json_is_scanned_once_and_an_ordinary_row_parsed_once(spark, data_dir, report):
     rows = report(spark, data_dir)
     assert plan_steps(rows).count("Scan") == 1
-    assert len(re.findall(r"from_json\(StructField\((?!_misfit)", plan_text(rows))) == 1
+    assert len(re.findall(r"(?<!THEN )from_json\(StructField\((?!_misfit)", plan_text(rows))) == 1
+
+
+def test_the_top_logins_are_found_without_parsing_payloads(spark, tmp_path):
+    (tmp_path / "events.json").write_text('{"actor": {"login": "ann"}, "payload": {"size": 1}}')
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        assert "StructField(payload" not in plan_text(logins.archive_top_logins(spark, str(tmp_path)))
+    assert spark.table(logins.EVENTS_VIEW).select("payload.size").first()[0] == 1
 
 
 def test_top_k_needs_no_full_sort(spark, data_dir):

@@ -16,10 +16,23 @@ def test_whole_files_keep_names_and_bytes(spark, tmp_path):
     assert_rows(files, [(name, body, len(body.encode())) for name, body in bodies.items()])
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
-    (tmp_path / "_notes.txt").write_text("one\n")
-    with pytest.raises(ValueError, match="_notes.txt"):
-        read_lines(spark, str(tmp_path / "_notes.txt"))
+def test_hidden_files_are_read_but_markers_are_not(spark, tmp_path, caplog):
+    bodies = {"a.json": "1", "_b.json": "2\r\n", ".c": "3", "_k=v": "4", "_none": "", "in/_d é": "5", "_metadata": "6"}
+    passed_over = dict.fromkeys(["_SUCCESS", ".x.json.crc", "_temporary/e.json", "f.json._COPYING_"], "7")
+    for name, body in (bodies | passed_over).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(body.encode())
+
+    files = read_whole_files(spark, str(tmp_path)).select("file_name", "body")
+    assert_rows(files, [(name.removeprefix("in/"), body) for name, body in bodies.items()])
+    assert "_temporary is not read" in caplog.text and "f.json._COPYING_ is not read" in caplog.text
+    assert_rows(read_lines(spark, f"{tmp_path}/*"), zip("123456"))
+    assert_rows(read_lines(spark, [f"{tmp_path}/_SUCCESS", f"{tmp_path}/_temporary"]), zip("77"))
+
+
+def test_a_path_that_matches_nothing_is_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="no file or folder matches"):
+        read_lines(spark, f"{tmp_path}/*.txt")
 
 
 def test_each_non_blank_line_is_one_record(spark, tmp_path):

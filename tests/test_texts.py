@@ -1,5 +1,6 @@
 import pytest
 
+from tallyworks.plans.explain import plan_steps
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
 from tallyworks.texts import lines, scans
@@ -25,6 +26,21 @@ def test_line_counts_list_empty_files_and_add_up_split_ones(spark, tmp_path):
     ]
 
 
+def test_a_file_counts_once_and_an_existing_path_is_no_glob(spark, tmp_path):
+    for name, count in {"c[1].data": 2, "c1.data": 3, "_b.data": 4}.items():
+        (tmp_path / name).write_text("line\n" * count)
+    literal = f"{tmp_path}/c[1].data"
+    assert_rows(scans.line_counts(spark, [literal, literal]), [("c[1].data", 2)])
+    overlapping = [literal, str(tmp_path), f"{tmp_path}/./c1.data", f"{tmp_path}/*.data", f"{tmp_path}/_b.data"]
+    assert_rows(scans.line_counts(spark, overlapping), [("c[1].data", 2), ("c1.data", 3), ("_b.data", 4)])
+    assert_rows(scans.keyword_counts(spark, str(tmp_path), "*b.data", ["line"]), [("_b.data", 4), (None, 4)])
+
+
+def test_no_list_of_files_enters_the_plan(spark, tmp_path):
+    (tmp_path / "empty.data").touch()
+    assert "LocalTableScan" not in plan_steps(scans.line_counts(spark, str(tmp_path)))
+
+
 def test_keywords_are_counted_per_line_in_matching_files_only(spark, tmp_path):
     texts = {"a.data": "star star\nStar\n\nstardust sky\n", "none.data": "", "b.DATA": "star", "c.data.bak": "star"}
     for name, text in texts.items():
