@@ -40,9 +40,11 @@ def bit_weights(code: np.ndarray, margins: np.ndarray, classes: np.ndarray) -> n
 def decode(code: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of margins: the nearest class by weighted logistic loss, its share of belief and its lead.
 
-    The lead is how much that share exceeds the runner-up's.
+    The lead is how much that share exceeds the runner-up's. All bits rest on the same evidence, so the odds between
+    two classes follow the mean, not the sum, of the margins in which their codewords differ.
     """
     distances = sum(np.logaddexp(0, -bit * margins) @ (weights * (code == bit)).T for bit in (1, -1))
-    beliefs = np.exp((distances.min(axis=1, keepdims=True) - distances) * code.shape[1])
+    sharpness = code.shape[1] / least_distance(code) if len(code) > 1 else 1
+    beliefs = np.exp((distances.min(axis=1, keepdims=True) - distances) * sharpness)
     shares = np.sort(np.pad(beliefs / beliefs.sum(axis=1, keepdims=True), ((0, 0), (1, 0))))
     return distances.argmin(axis=1), shares[:, -1], shares[:, -1] - shares[:, -2]
