@@ -43,14 +43,21 @@ def nearest_neighbours(
         .where(F.col("a.owner") < F.col("b.owner"))
         .select("a", "b", F.lit(1).alias("common"))
     )
-    contenders = _widespread_contenders(widespread, k, min_common).withColumn("common", F.lit(0))
+    near = materialize(_scored(_sum_common(through_rare), widespread, min_common))
+    bars = _best(near, k).where(F.col("place") == k).select("owner", F.col("overlap").alias("bar"))
+    contenders = _widespread_contenders(widespread, bars, k, min_common).distinct().join(near, ["a", "b"], "left_anti")
+    return _best(near.union(_scored(contenders.withColumn("common", F.lit(0)), widespread, min_common)), k)
+
+
+def _scored(pairs: DataFrame, widespread: DataFrame, min_common: int) -> DataFrame:
+    """The pairs that have `min_common` items in `common` once the widespread ones are added."""
     could_gain = F.least("a.widespread", "b.widespread")
-    pairs = materialize(
-        _sum_common(through_rare.union(contenders)).where(F.col("common") + could_gain >= min_common)
-    )
+    pairs = materialize(pairs.where(F.col("common") + could_gain >= min_common))
     gains = _common_entries(pairs.where(could_gain > 0), widespread, "widespread")
-    scored = _sum_common(pairs.union(gains)).where(F.col("common") >= min_common)
+    return _sum_common(pairs.union(gains)).where(F.col("common") >= min_common)
+
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
     def seen_from(own: str, other: str) -> Column:
         neighbour = F.col(f"{other}.owner").alias("neighbour"), F.col(f"{other}.size").alias("neighbour_size")
         return F.struct(f"{own}.owner", f"{own}.size", *neighbour)
@@ -59,15 +66,21 @@ def nearest_neighbours(
     return top_per_key(both_ways, ["owner"], [F.desc("overlap"), "neighbour"], k)
 
 
-def _widespread_contenders(widespread: DataFrame, k: int, min_common: int) -> DataFrame:
+def _widespread_contenders(widespread: DataFrame, bars: DataFrame, k: int, min_common: int) -> DataFrame:
     """Pairs (`a`, `b`) that include every top-`k` pair with no rare item in common.
 
     Items fall into tiers by how many owners hold them. Take a pair and the lowest tier in which it shares
     an item. All owners that hold the same items as `b` from that tier upwards share at least as much with
     `a` as `b` does, so only the `k` + 1 smallest of them can be among `a`'s best (one may be `a` itself).
     An item that nearly everyone holds thus pairs each owner with a few others instead of with all.
+
+    An owner that has `k` neighbours through rare items also has a `bar` to reach. A pair shares at most the items
+    that each has `left`, counting from the rarest one they share, so most such owners need not look at all.
     """
-    tiered = widespread.select("profile", "item", F.floor(F.log(4.0, "owners")).alias("tier"))
+    tier = F.floor(F.log(4.0, "owners")).alias("tier")
+    held = F.col("profile.widespread")
+    left = (held - _rank_by_rarity(held, SORTABLE_ITEMS) + 1).alias("left")
+    tiered = materialize(widespread.select("owner", "profile", "item", tier, left))
     upwards = Window.partitionBy("profile").orderBy(F.desc("tier"))
     fingerprint = [F.bit_xor(F.bit_xor(F.xxhash64(F.lit(seed), "item"))).over(upwards) for seed in (1, 2)]
     holdings = (
@@ -77,12 +90,24 @@ def _widespread_contenders(widespread: DataFrame, k: int, min_common: int) -> Da
     )
     smallest = top_per_key(holdings, ["tier", "fingerprint"], ["profile.size", "profile.owner"], k + 1)
 
-    def entries_of(chosen: DataFrame, side: str) -> DataFrame:
-        kept = lookup_join(tiered, chosen, ["profile", "tier"], "left_semi")
-        return kept.select("item", F.col("profile").alias(side))
+    asking, offered = (lookup_join(tiered, chosen, ["profile", "tier"], "left_semi") for chosen in (holdings, smallest))
+    # The partner's rare items are not shared, so they only enlarge the union.
+    ballast = offered.groupBy("item").agg(F.min(F.col("profile.size") - held).alias("ballast"))
+    asking = lookup_join(lookup_join(asking, bars, ["owner"], "left").fillna(0, ["bar"]), ballast, ["item"])
+    asking = asking.where(F.col("left") / (F.col("profile.size") + F.col("ballast")) >= F.col("bar"))
+
+    def side(entries: DataFrame, name: str, *more: str) -> DataFrame:
+        return materialize(entries.select("item", "profile", "left", *more).toDF("item", name, f"{name}_left", *more))
+
+    met = fan_out_join(side(asking, "a", "bar"), side(offered, "b"), ["item"])
+    hopeful = met.withColumn("common", F.least("a_left", "b_left")).where(_overlap() >= F.col("bar"))
+    return hopeful.where((F.col("a.owner") != F.col("b.owner")) & (F.col("common") >= min_common)).select(*_in_order())
+
 
-    met = fan_out_join(entries_of(holdings, "a"), entries_of(smallest, "b"), ["item"])
-    return met.where(F.col("a.owner") != F.col("b.owner")).select(*_in_order())
+def _rank_by_rarity(length: Column, sortable_items: int) -> Column:
+    """An item's place in its owner's list, from 1 for the rarest. In a list too long to sort, all come first."""
+    owner = Window.partitionBy("owner", F.when(length > sortable_items, F.col("item")))
+    return F.row_number().over(owner.orderBy("owners", "item"))
 
 
 def similar_pairs(
@@ -101,8 +126,7 @@ def similar_pairs(
     entries = _profiled(lists, F.bit_xor(bit_for(F.hash("item"))).alias("mask"), min_size=min_size)
 
     size = F.col("profile.size")
-    rarest_first = Window.partitionBy("owner", F.when(size > sortable_items, F.col("item")))
-    ranked = entries.withColumn("rank", F.row_number().over(rarest_first.orderBy("owners", "item")))
+    ranked = entries.withColumn("rank", _rank_by_rarity(size, sortable_items))
 
     def in_prefix(needed: Fraction) -> Column:
         fewest_common = whole_quotient(size * needed.numerator + needed.denominator - 1, needed.denominator)

@@ -37,7 +37,10 @@ def uneven_lists(seed):
 @pytest.mark.parametrize("k, min_common, rare_owners", [(3, 2, 1), (3, 2, 8), (2, 1, 8), (5, 3, 1000)])
 def test_nearest_neighbours_are_exact(spark, monkeypatch, k, min_common, rare_owners):
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 50)
-    entries = uneven_lists(seed=rare_owners + k)
+    assert_exact_neighbours(spark, uneven_lists(seed=rare_owners + k), k, min_common, rare_owners)
+
+
+def assert_exact_neighbours(spark, entries, k, min_common, rare_owners):
     sets, expected = as_sets(entries), []
     for owner, own in sets.items():
         partners = [other for other in sets if other != owner and len(own & sets[other]) >= min_common]
@@ -48,8 +51,10 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, k, min_common, rare_ow
     assert_rows(found.select("owner", "place", "neighbour", "common", "overlap"), expected)
 
 
-def test_items_that_everyone_holds_do_not_pair_everyone(spark, monkeypatch):
-    owners, met = 3000, []
+@pytest.fixture
+def met(monkeypatch):
+    """How many rows each join of owners on their items has made."""
+    met = []
 
     def counting_join(*args):
         joined = skew.fan_out_join(*args)
@@ -57,6 +62,20 @@ def test_items_that_everyone_holds_do_not_pair_everyone(spark, monkeypatch):
         return joined
 
     monkeypatch.setattr(similarity, "fan_out_join", counting_join)
+    return met
+
+
+def test_several_widespread_items_beside_local_ones_keep_the_candidates_linear(spark, met):
+    for owners in (500, 1000):
+        chance = random.Random(owners)
+        local = [(owner, owner // 10 * 30 + item) for owner in range(owners) for item in chance.sample(range(30), 15)]
+        widespread = [(owner, -item) for item in range(1, 31) for owner in chance.sample(range(owners), owners // 3)]
+        assert_exact_neighbours(spark, local + widespread, k=5, min_common=2, rare_owners=64)
+        assert met[-1] <= 30 * owners
+
+
+def test_items_that_everyone_holds_do_not_pair_everyone(spark, met):
+    owners = 3000
     lists = spark.range(owners).selectExpr("id AS owner", "explode(array(-1, -2, -3, id)) AS item")
     found = nearest_neighbours(lists, k=2, min_common=2).where("owner IN (0, 2999)")
     assert_rows(found.select("owner", "neighbour", "common"), [(0, 1, 3), (0, 2, 3), (2999, 0, 3), (2999, 1, 3)])
