@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tallyworks.activity.events import CREATE, EVENT, flat_events
 from tallyworks.operators.ranking import top
 from tallyworks.operators.sketches import distinct_estimates, frequent_values
-from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.keyed_table import MANY_BUCKETS, KeyedTable
 from tallyworks.sources.files import read_lines
 from tallyworks.sources.json_lines import narrowed, readable_schema, records
 from tallyworks.sources.selection import Paths
@@ -91,7 +91,7 @@ class LiveLoginCounts(KeyedTable):
     """The stored number of distinct event ids per login."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LOGIN_COUNT, ["login"])
+        super().__init__(spark, path, LOGIN_COUNT, ["login"], buckets=MANY_BUCKETS)
 
     def follow(self, lines: DataFrame, options: StreamOptions) -> RunningStream:
         """Start counting a stream of archive lines."""

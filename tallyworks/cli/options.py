@@ -101,8 +101,8 @@ def _folder_or_kafka(command: ArgumentParser) -> None:
 
 MESSAGE_LOG = [
     _folder_or_kafka,
-    option("--topics", nargs="+", default=[], help="topic names; for Kafka NAME=PARTITIONS"),
-    option("--cap", type=int, default=MESSAGES_PER_BATCH, help="Kafka messages per partition and batch; 0 for all"),
+    option("--topics", nargs="+", default=[], help="topic names; for Kafka also NAME=PARTITIONS"),
+    option("--cap", type=int, help=f"Kafka messages per partition and batch: {MESSAGES_PER_BATCH}, or 0 for all"),
     option("--kafka-options", nargs="+", type=name_and_value, default=[], metavar="NAME=VALUE"),
     *STREAM,
 ]
@@ -111,8 +111,10 @@ MESSAGE_LOG = [
 def message_log(args: Namespace) -> MessageLog:
     """The log that the `MESSAGE_LOG` options name."""
     if args.source:
+        if args.cap is not None:
+            raise ValueError("--cap needs --kafka; for stored messages use drain-messages")
         return FileLog(args.source, args.topics, args.files_per_batch)
-    topics = [topic.partition("=") for topic in args.topics]
-    if not topics or not all(count.isdigit() for _, _, count in topics):
-        raise ValueError("with --kafka, give --topics as NAME=PARTITIONS")
-    return KafkaLog(args.kafka, {name: int(count) for name, _, count in topics}, args.cap, dict(args.kafka_options))
+    topics = {name: int(count) if count else None for name, _, count in (topic.partition("=") for topic in args.topics)}
+    if not topics:
+        raise ValueError("with --kafka, give --topics")
+    return KafkaLog(args.kafka, topics, MESSAGES_PER_BATCH if args.cap is None else args.cap, dict(args.kafka_options))

@@ -15,7 +15,7 @@ from tallyworks.cli.options import RESULT, SOURCE, deliver, name_and_value, opti
 from tallyworks.ledger.store import Ledger
 from tallyworks.pageviews.rankings import HourlyRanking
 from tallyworks.views import register_views
-from tallyworks.votes.tally import LiveTally
+from tallyworks.votes.live_tally import LiveTally
 from tallyworks.votes.traffic import TrafficCounts
 from tallyworks.votes.voters import VoterTable
 

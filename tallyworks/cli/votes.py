@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from tallyworks.cli import options
 from tallyworks.cli.options import BATCHES, MESSAGE_LOG, PATHS, REJECTS, RESULT, SOURCE, TARGET, option
+from tallyworks.ledger.reader import GroupReader, RangeLog
+from tallyworks.ledger.reset import reset_to_time
 from tallyworks.ledger.store import LOADER_GROUP, Ledger
 from tallyworks.operators.lookup import Lookup
 from tallyworks.sinks.tables import append
@@ -18,10 +21,10 @@ from tallyworks.streaming.message_log import MESSAGES_PER_BATCH
 from tallyworks.streaming.pacing import AdaptiveStream, Backpressure, drain_capped
 from tallyworks.votes.audits import pending_parties
 from tallyworks.votes.files import load_files
+from tallyworks.votes.live_tally import LiveTally
 from tallyworks.votes.loader import VoteLoader
 from tallyworks.votes.parties import party_lookup
 from tallyworks.votes.schema import Verdict
-from tallyworks.votes.tally import LiveTally
 from tallyworks.votes.traffic import TrafficCounts
 from tallyworks.votes.voters import VoterTable
 
@@ -48,6 +51,12 @@ def import_ledger(spark: SparkSession, args: Namespace) -> None:
     Ledger(spark, args.target).import_rows(open_table(spark, args.source))
 
 
+def reset_offsets(spark: SparkSession, args: Namespace) -> None:
+    """Move a reader group to a point in time, and show how many stored messages that redoes or skips."""
+    messages = open_table(spark, args.source)
+    options.deliver(reset_to_time(Ledger(spark, args.target), args.group, messages, args.time), args)
+
+
 def stream_votes(spark: SparkSession, args: Namespace) -> None:
     """Append the votes of a message log to a table, each exactly once."""
     if args.backpressure and not args.kafka:
@@ -76,21 +85,29 @@ def drain_messages(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up_votes(spark: SparkSession, args: Namespace) -> None:
     """Load a stored backlog of vote messages in batches that are sized to fit the interval."""
-    backlog = Backlog.even(open_table(spark, args.source), f"{args.checkpoint}/backlog", args.slice_size)
+    backlog = Backlog(open_table(spark, args.source), f"{args.checkpoint}/backlog")
     intake = _loader(spark, args).catch_up(backlog, Backpressure(args.interval), options.stream_options(args))
     options.deliver(intake, args)
 
 
 def stream_voters(spark: SparkSession, args: Namespace) -> None:
-    """Keep the voter table current from a message log."""
-    voters, log = VoterTable(spark, args.target), options.message_log(args)
-    options.follow(voters.follow(log, _parties(spark, args), args.rejects, options.stream_options(args)), args)
+    """Keep the voter table current from a message log, resuming from the ledger and saving offsets there."""
+    voters, log, how = VoterTable(spark, args.target), options.message_log(args), options.stream_options(args)
+    reader = GroupReader(spark, args.ledger, args.group)
+    fail_on = (*Verdict.REJECTIONS, Verdict.NO_CPF) if args.strict else args.fail_on
+    options.follow(voters.follow(log, _parties(spark, args), args.rejects, how, reader, fail_on), args)
+
+
+def stream_ranges(spark: SparkSession, args: Namespace) -> None:
+    """Log and store the offset ranges that each micro-batch of a subscription delivers."""
+    ranges = RangeLog(spark, args.target)
+    options.follow(ranges.follow(options.message_log(args), options.stream_options(args), args.group), args)
 
 
 def stream_tally(spark: SparkSession, args: Namespace) -> None:
     """Keep a live count per party from a message log."""
     tally, log = LiveTally(spark, args.target), options.message_log(args)
-    options.follow(tally.follow(log, _parties(spark, args), options.stream_options(args)), args)
+    options.follow(tally.follow(log, _parties(spark, args), options.stream_options(args), args.shards), args)
 
 
 def stream_traffic(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +127,7 @@ def _loader(spark: SparkSession, args: Namespace) -> VoteLoader:
 
 PARTIES = option("--parties", required=True, help="party table: a path or cassandra:KEYSPACE.TABLE")
 STRICT = option("--strict", action="store_true", help="fail on any bad input instead of setting it aside")
+GROUP = option("--group", default=LOADER_GROUP, help="this reader's name in the ledger")
 LOADER = [
     PARTIES,
     TARGET,
@@ -117,10 +135,11 @@ LOADER = [
     STRICT,
     option("--fail-on", nargs="+", default=[], choices=Verdict.REJECTIONS, help="fail on just these verdicts"),
     option("--ledger", help="offset ledger to resume from and to save to"),
-    option("--group", default=LOADER_GROUP, help="this reader's name in the ledger"),
+    GROUP,
 ]
 CAP = option("--cap", type=int, default=MESSAGES_PER_BATCH, help="messages per partition and batch")
-SLICE_SIZE = option("--slice-size", type=int, help="the step, in messages, by which a batch grows or shrinks")
+TIME = option("--time", required=True, type=datetime.fromisoformat, help="in UTC, such as 2024-05-19T10:00")
+SHARDS = option("--shards", type=int, help="state entries, best one per 500 voters; fixed at the first start")
 BACKPRESSURE = option("--backpressure", action="store_true", help="fit Kafka batches to the interval, not to --cap")
 
 COMMANDS = {
@@ -128,12 +147,14 @@ COMMANDS = {
     merge_vote_files: [PATHS, PARTIES, TARGET, REJECTS],
     import_voters: [SOURCE, TARGET],
     import_ledger: [SOURCE, TARGET],
+    reset_offsets: [SOURCE, TARGET, GROUP, TIME, *RESULT],
     stream_votes: [*MESSAGE_LOG, BACKPRESSURE, *LOADER],
     register_codes: [SOURCE, PARTIES],
     reload_rejects: [PARTIES, TARGET, REJECTS, *RESULT],
     drain_messages: [SOURCE, TARGET, CAP, *BATCHES],
-    catch_up_votes: [SOURCE, SLICE_SIZE, *BATCHES, *LOADER, *RESULT],
-    stream_voters: [*MESSAGE_LOG, PARTIES, TARGET, REJECTS],
-    stream_tally: [*MESSAGE_LOG, PARTIES, TARGET],
+    catch_up_votes: [SOURCE, *BATCHES, *LOADER, *RESULT],
+    stream_voters: [*MESSAGE_LOG, *LOADER],
+    stream_ranges: [*MESSAGE_LOG, TARGET, GROUP],
+    stream_tally: [*MESSAGE_LOG, PARTIES, TARGET, SHARDS],
     stream_traffic: [*MESSAGE_LOG, TARGET],
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.bits import WORD_BITS, bit_for
@@ -11,10 +11,10 @@ from tallyworks.operators.lookup import Lookup
 from tallyworks.streaming.message_log import MESSAGES_PER_BATCH, PARTITION
 
 
-def spans(messages: DataFrame) -> DataFrame:
-    """The smallest range of each partition that holds all of its `messages`."""
+def spans(messages: DataFrame, *aggregates: Column) -> DataFrame:
+    """The smallest range of each partition that holds all of its `messages`, and any further `aggregates`."""
     return messages.groupBy(*PARTITION).agg(
-        F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")
+        F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"), *aggregates
     )
 
 

@@ -71,3 +71,15 @@ SELECT * FROM (
     ) USING (nom_grpo, nom_tpic, tpic_part)
 ) WHERE finding IS NOT NULL
 """
+
+AFTER_RESET = f"""{_WITH_RANGES},
+moved AS (
+    SELECT topic, part_no, coalesce(any_value(resume_offset), min(msg_offset)) AS old_offset,
+        coalesce(min(msg_offset) FILTER (sent_at >= '2024-05-19 10:00:00'), max(msg_offset) + 1) AS new_offset
+    FROM vote_messages LEFT JOIN resume ON nom_grpo = 'loader_v1' AND nom_tpic = topic AND tpic_part = part_no
+    GROUP BY topic, part_no
+)
+SELECT moved.*, count(*) FILTER (msg_offset >= new_offset AND msg_offset < old_offset) AS redone,
+    count(*) FILTER (msg_offset >= old_offset AND msg_offset < new_offset) AS skipped
+FROM moved JOIN message USING (topic, part_no) GROUP BY ALL
+"""

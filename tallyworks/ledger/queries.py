@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.ledger import batches, lag, offsets
+from tallyworks.ledger import batches, lag, offsets, reset
 from tallyworks.ledger.store import LOADER_GROUP, Ledger
 from tallyworks.plans.lineage import scratch_folder
 from tallyworks.sources.tables import Table
@@ -32,12 +34,25 @@ def offset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def after_next_batch(spark: SparkSession, data_dir: str, group: str = LOADER_GROUP) -> DataFrame:
     """A copy of the ledger in which `group` has saved the ranges of its next batch."""
-    ledger = Ledger(spark, scratch_folder(spark, "ledger").path)
-    ledger.import_rows(SAVED_OFFSETS.read(spark, data_dir))
+    ledger = _ledger_copy(spark, data_dir)
     ledger.save(group, batches.next_ranges(MESSAGES.read(spark, data_dir), ledger.next_offsets(group)))
     return ledger.read()
 
 
+def after_reset(
+    spark: SparkSession, data_dir: str, group: str = LOADER_GROUP, time: str = "2024-05-19 10:00:00"
+) -> DataFrame:
+    """What moving `group` to a point in time would redo or skip, tried on a copy of the ledger."""
+    ledger = _ledger_copy(spark, data_dir)
+    return reset.reset_to_time(ledger, group, MESSAGES.read(spark, data_dir), datetime.fromisoformat(time))
+
+
+def _ledger_copy(spark: SparkSession, data_dir: str) -> Ledger:
+    copy = Ledger(spark, scratch_folder(spark, "ledger").path)
+    copy.import_rows(SAVED_OFFSETS.read(spark, data_dir))
+    return copy
+
+
 def backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges of all micro-batches that would drain the log under the default rate cap."""
     return batches.backlog_batches(MESSAGES.read(spark, data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from tallyworks.ledger.offsets import LEDGER, SUBSCRIPTION, as_ledger_rows, grou
 from tallyworks.operators.ranking import last_per_key
 from tallyworks.operators.sets import union_all
 from tallyworks.sinks.cassandra import CassandraTable
-from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.sources.folder import Folder
+from tallyworks.sinks.keyed_table import KeyedTable, histories
+from tallyworks.sources.folder import Folder, escape_glob
 from tallyworks.sources.tables import is_cassandra
 from tallyworks.streaming.message_log import PARTITION
 
@@ -39,7 +38,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """One row per group and topic."""
-        return self._current([name for name in self._names() if name != IMPORTED])
+        return self._current(f"{GROUP_PREFIX}*")
 
     def import_rows(self, rows: DataFrame) -> None:
         """Take over the rows of another ledger. They hold until a group saves its own for the topic."""
@@ -47,7 +46,7 @@ class Ledger:
 
     def begun(self, group: str) -> DataFrame:
         """Per partition, the span `from_offset` to `until_offset` that covers the group's saved ranges."""
-        saved = group_ranges(self._current([_table_name(group)]), group).where(F.col("tpic_part").isNotNull())
+        saved = group_ranges(self._current(_table_name(group)), group).where(F.col("tpic_part").isNotNull())
         return saved.groupBy(F.col("nom_tpic").alias("topic"), F.col("tpic_part").alias("part_no")).agg(
             F.min("tpic_foff").alias("from_offset"), F.max("tpic_uoff").alias("until_offset")
         )
@@ -72,13 +71,13 @@ class Ledger:
             return CassandraTable(self.spark, self.location, LEDGER)
         return KeyedTable(self.spark, f"{self.location}/{name}", LEDGER, SUBSCRIPTION)
 
-    def _current(self, group_tables: Sequence[str]) -> DataFrame:
-        """The imported rows, with those of some groups' own tables laid over them."""
+    def _current(self, group_tables: str) -> DataFrame:
+        """The imported rows, with those of the groups' own tables that match a glob laid over them."""
         if is_cassandra(self.location):
             return self._table(IMPORTED).read()
         layers = (
-            self._table(name).history().withColumn("is_own", F.lit(name != IMPORTED))
-            for name in (IMPORTED, *group_tables)
+            histories(self.spark, f"{escape_glob(self.location)}/{name}", LEDGER).withColumn("is_own", F.lit(is_own))
+            for name, is_own in ((IMPORTED, False), (group_tables, True))
         )
         return last_per_key(union_all(*layers), SUBSCRIPTION, ["is_own", "revision"]).select(*LEDGER.names)
 

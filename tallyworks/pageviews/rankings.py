@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tallyworks.operators.ranking import top, top_per_key
 from tallyworks.pageviews.dumps import DUMP_HOUR, ENTRY, domain_entries
-from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.keyed_table import MANY_BUCKETS, KeyedTable
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 
 _PAGE_VIEWS = [StructField("page_name", StringType()), StructField("views", LongType())]
@@ -47,7 +47,8 @@ class HourlyRanking:
     """The stored `k` most read articles of each hour in one domain; late lines revise their own hour."""
 
     def __init__(self, spark: SparkSession, path: str, domain: str = "en", k: int = 5):
-        self.totals = KeyedTable(spark, f"{path}/totals", HOURLY_TOTAL, ["dump_hour", "page_name"])
+        page = ["dump_hour", "page_name"]
+        self.totals = KeyedTable(spark, f"{path}/totals", HOURLY_TOTAL, page, buckets=MANY_BUCKETS)
         self.places = KeyedTable(spark, f"{path}/places", HOURLY_PLACE, ["dump_hour", "place"])
         self.domain = domain
         self.k = k

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.people import register
 from tallyworks.sources.json_lines import lines_table, records
+from tallyworks.sources.schema_check import schema_findings
 
 LINES = lines_table("people_lines")
 
@@ -33,3 +34,8 @@ def oldest_women(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """People profiled by the state in their address."""
     return register.state_profile(_people(spark, data_dir, register.RESIDENT))
+
+
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field is missing, null, mistyped, converted or undeclared, which a load passes over in silence."""
+    return schema_findings(LINES.read(spark, data_dir), register.RESIDENT)

@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallyworks.operators.ranking import last_per_key
-from tallyworks.sources.folder import Folder
+from tallyworks.session import default_settings
+from tallyworks.sources.files import listing_settings
+from tallyworks.sources.folder import Folder, escape_glob
 from tallyworks.sources.tables import literal_rows
 
-# How often, in revisions, the changes are weighed against the first revision.
-COMPACT_EVERY = 32
-# Small changes to a huge table would never outweigh it, but every upsert and read has to list them.
-MAX_REVISIONS = 1_024
+# One bucket is compacted every so many revisions.
+COMPACT_EVERY = 16
+# For a table that grows with the data, so that no upsert rewrites more than a small part of it.
+MANY_BUCKETS = 64
+
+REVISION = StructField("revision", LongType())
 
 
 class KeyedTable:
-    """Parquet files under `generation=G/revision=R/`, for one writer at a time.
+    """Parquet files under `generation=G/`, for one writer at a time.
 
-    An upsert only adds a revision with the changed rows, so its cost follows the change and not the
+    An upsert only adds a folder `changes=R` with the changed rows, so its cost follows the change and not the
     table. Reading resolves each key to the row that is greatest by the `precedence` columns and then by
-    revision, which makes repeating an upsert harmless. Once the changes outweigh the first revision or
-    become too many, the resolved rows start a new generation. Earlier generations are no longer read; they
-    are left for the table's owner to delete.
+    revision, which makes repeating an upsert harmless.
+
+    Keys fall into a fixed number of hash `buckets`. In the course of a generation, the current rows of the one
+    before are carried over into `compacted=B`, one bucket at a time. Still older generations are no longer read;
+    they are left for the table's owner to delete.
     """
 
     def __init__(
@@ -34,57 +42,82 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        buckets: int = 1,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = list(keys)
         self.precedence = list(precedence)
+        self.buckets = buckets
+        self._stored_schema = StructType([*schema, REVISION, StructField("bucket", IntegerType())])
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns is pushed into the scan."""
         return self.resolve(self.history())
 
     def history(self) -> DataFrame:
-        """Every stored row with its `revision`, superseded rows included."""
-        schema = StructType([*self.schema, StructField("revision", LongType())])
-        generation = self._generation()
-        if not generation.exists():
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(generation.path)
+        """Every row that is still read, with its `revision`; some may be superseded."""
+        newest = self._newest_generation()
+        rows, carried = self._rows(newest), self._buckets_carried(newest)
+        if carried < self.buckets:
+            rows = rows.union(self._rows(newest - 1).where(F.col("bucket") >= carried))
+        return rows.drop("bucket")
 
     def resolve(self, history: DataFrame) -> DataFrame:
         """The current rows of the keys in `history`, which may first be narrowed to some keys."""
-        return last_per_key(history, self.keys, [*self.precedence, "revision"]).drop("revision")
+        return self._latest(history).drop("revision")
 
     def upsert(self, rows: DataFrame) -> int:
         """Store `rows` in one atomic step and return their revision.
 
         A key may repeat among them only if the `precedence` columns decide between its rows.
         """
-        generation = self._generation()
-        revision = max(generation.numbers("revision"), default=-1) + 1
-        if _is_worth_compacting(generation, revision):
-            self.compact()
-            generation, revision = self._generation(), 1
-        (generation / f"revision={revision}").write_new(rows.select(*self.schema.names).write.parquet)
+        per_generation, newest = COMPACT_EVERY * self.buckets, self._newest_generation()
+        revision = max(self._generation(newest).numbers("changes"), default=newest * per_generation - 1) + 1
+        generation, step = divmod(revision, per_generation)
+        for bucket in range(self._buckets_carried(generation), step // COMPACT_EVERY + 1):
+            current = self._latest(self._rows(generation - 1).where(F.col("bucket") == bucket))
+            (self._generation(generation) / f"compacted={bucket}").write_new(current.write.parquet)
+
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
+        marked = rows.select(*self.schema.names, F.lit(revision).cast("long").alias("revision"), bucket)
+        # Sorted files let a compaction skip the other buckets' pages.
+        write = marked.sortWithinPartitions("bucket").write.parquet
+        (self._generation(generation) / f"changes={revision}").write_new(write)
         return revision
 
-    def compact(self) -> None:
-        """Start a new generation from the current rows."""
-        rows = self.read()
-        self._generation(ahead=1).write_new(lambda path: rows.write.parquet(f"{path}/revision=0"))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.precedence, "revision"])
+
+    def _rows(self, generation: int) -> DataFrame:
+        folder = self._generation(generation)
+        return _scan(self.spark, [folder.path] if folder.exists() else [], self._stored_schema)
+
+    def _buckets_carried(self, generation: int) -> int:
+        return len(self._generation(generation).numbers("compacted")) if generation else self.buckets
 
-    def _generation(self, ahead: int = 0) -> Folder:
+    def _generation(self, number: int) -> Folder:
+        return self.folder / f"generation={number}"
+
+    def _newest_generation(self) -> int:
         numbers = self.folder.numbers("generation")
         if not numbers and self.folder.names():
             raise ValueError(f"{self.folder.path} holds something other than a keyed table")
-        return self.folder / f"generation={max(numbers, default=0) + ahead}"
+        return max(numbers, default=0)
+
+
+def histories(spark: SparkSession, glob: str, schema: StructType) -> DataFrame:
+    """The rows and revisions of all keyed tables that match a glob, in one scan however many they are."""
+    found = sorted(Folder(spark, f"{glob}/generation=*").matches())
+    paths = []
+    for _, generations in groupby(found, lambda path: path.rpartition("/")[0]):
+        paths += sorted(generations, key=lambda path: int(path.rpartition("=")[2]))[-2:]
+    return _scan(spark, paths, StructType([*schema, REVISION]))
 
 
-def _is_worth_compacting(generation: Folder, revisions: int) -> bool:
-    if revisions >= MAX_REVISIONS:
-        return True
-    if revisions == 0 or revisions % COMPACT_EVERY:
-        return False
-    return generation.size() >= 2 * (generation / "revision=0").size()
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return literal_rows(spark, [], schema)
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).parquet(*map(escape_glob, paths), recursiveFileLookup=True)

@@ -113,6 +113,31 @@ class Folder:
         if not self.exists():
             self.write_new(write)
 
+    def copy_to(self, path: str) -> None:
+        """Copy this small folder to a new one."""
+        target, files = Folder(self.spark, path), getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path, which must not exist, whole or not at all."""
+
+        def write(draft: str) -> None:
+            stream = self._system.create(Folder(self.spark, draft)._path)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        self.write_new(write)
+
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def temporary_child(self, label: str) -> Folder:
         """Make a new, uniquely named folder here, which is removed when the application ends."""
         child = (self / f"{label}-{uuid.uuid4().hex}").create()

@@ -11,12 +11,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark would silently skip a file that is moved in with a modification time a week behind the newest.
 MAX_FILE_AGE = "36500d"
+BATCH_BYTES_PER_CORE = 8 * 2**20
 
 
 def arriving_files(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file of a folder once, oldest first, however late it appears."""
+    """A reader that takes every file of a folder once, oldest first, however late it appears.
+
+    Unless `files_per_batch` is given, a batch takes a few megabytes per core, and at least one file.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def arriving_lines(

@@ -1,93 +1,89 @@
-"""A stored backlog of messages that is let into a stream a few slices at a time.
+"""A stored backlog of messages that a stream takes in portions of any size.
 
-Structured Streaming limits a batch only by a total that is fixed at the start. To limit it per partition,
-or to change the limit while running, the backlog is cut into slices that are let in between batches.
+Structured Streaming limits a batch only by a total that is fixed at the start. To limit it per partition, or to
+change the limit while running, each message is given a turn, and each micro-batch reads one range of turns.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyworks.functions.numbers import whole_quotient
-from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.numbering import numbered
 from tallyworks.sources.folder import Folder
-from tallyworks.streaming.message_log import MESSAGE, MESSAGES_PER_BATCH, PARTITION, FileLog
-from tallyworks.streaming.offset_bitmap import partition_sizes, with_messages_ahead
+from tallyworks.streaming.message_log import MESSAGE, PARTITION
+from tallyworks.streaming.offset_bitmap import with_messages_ahead
+from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 
-# Below this cap every task would write a tiny file for each of many slices, so slices are gathered first.
-GATHERED_BELOW_CAP = 2**12
-# By default a backlog gets this many even slices, or more if one would give a core over a moment's work.
-EVEN_SLICES = 32
-SLICE_MESSAGES_PER_CORE = 5_000
+# The turns that agree above these bits share a folder, so a batch opens only the files near its range.
+SECTION_BITS = 24
+STORED = StructType([*MESSAGE, StructField("turn", LongType()), StructField("section", LongType())])
 
 
 class Backlog:
-    """A message log that holds its messages back until `admit` lets them in.
+    """The distinct messages of a log, sorted by turn. A partition's messages take their turns in offset order.
 
-    Make one with `capped` or `even`. Either way each distinct message is in one slice, and a partition's
-    messages come in offset order. The slices are stored once under `path` and found there after a restart.
+    They are stored once under `path` and found there after a restart, as is the range of each batch begun.
+
+    Args:
+        per_partition: whether every partition has a message in each turn. Otherwise a turn is one message.
     """
 
-    redelivers = False
-
-    def __init__(self, sliced: DataFrame, path: str, slice_size: int):
-        folder = Folder(sliced.sparkSession, path)
-        self.slice_size = slice_size
-        self._waiting = folder / "waiting"
-        self._admitted = folder / "admitted"
-        self._waiting.write_once(sliced.select(*MESSAGE.names, "slice").write.partitionBy("slice").parquet)
-        self._queue = self._waiting.numbers("slice")
-
-    @classmethod
-    def capped(cls, messages: DataFrame, path: str, cap: int = MESSAGES_PER_BATCH) -> Backlog:
-        """Slice n holds the n-th `cap` messages of every partition."""
-        _require_positive(cap)
-        sliced = _ranked(messages).withColumn("slice", whole_quotient(F.col("ahead"), cap))
-        return cls(sliced.hint("rebalance", "slice") if cap < GATHERED_BELOW_CAP else sliced, path, cap)
-
-    @classmethod
-    def even(cls, messages: DataFrame, path: str, slice_size: int | None = None) -> Backlog:
-        """Every slice holds about `slice_size` messages, to which each partition gives in proportion to its size."""
-        sizes = Lookup(partition_sizes(messages), PARTITION)
-        total = sizes.rows.agg(F.sum("messages")).first()[0] or 0
-        if slice_size is None:
-            largest = SLICE_MESSAGES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
-            slice_size = min(max(MESSAGES_PER_BATCH, math.ceil(total / EVEN_SLICES)), largest)
-        _require_positive(slice_size)
-
-        # Without a shift of its own, between 0 and 1, every small partition would start in the first slice.
-        shift = F.pmod(F.hash(*PARTITION), F.lit(2**20)) / 2**20
-        number = F.floor((F.col("ahead") + shift) * (total / slice_size / F.col("messages")))
-        sliced = sizes.attach(_ranked(messages)).withColumn("slice", number)
-        return cls(sliced.hint("rebalance", "slice"), path, slice_size)
-
-    def subscribe(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
-        """Stream the messages as they are let in."""
-        return FileLog(f"{self._admitted.path}/*/*").subscribe(spark, start)
-
-    def admit(self, batch: int, slices: int = 1) -> None:
-        """Let in the next `slices` for batch number `batch`, unless that was done before a restart.
-
-        Call it before the stream starts or from within the previous batch, while the source is not looking.
-        """
-        if self.admitted(batch):
-            return
-        taken, self._queue = self._queue[:slices], self._queue[slices:]
-        for number in taken:
-            (self._waiting / f"slice={number}").move_to(self._admitted / f"batch-{batch}/slice-{number}")
-
-    def admitted(self, batch: int) -> int:
-        """How many slices were let in for a batch."""
-        return len((self._admitted / f"batch-{batch}").names())
-
-
-def _ranked(messages: DataFrame) -> DataFrame:
-    return with_messages_ahead(messages.select(*MESSAGE.names))
-
-
-def _require_positive(slice_size: int) -> None:
-    if slice_size < 1:
-        raise ValueError("a slice must hold at least one message")
+    def __init__(self, messages: DataFrame, path: str, per_partition: bool = False):
+        def store(draft: str) -> None:
+            log = messages.select(*MESSAGE.names)
+            if per_partition:
+                in_turn = with_messages_ahead(log).withColumnRenamed("ahead", "turn")
+            else:
+                in_turn = numbered(log.distinct(), ["msg_offset", *PARTITION]).withColumn("turn", F.col("place") - 1)
+            sectioned = in_turn.withColumn("section", F.shiftright("turn", SECTION_BITS)).select(*STORED.names)
+            sectioned.sortWithinPartitions("section", "turn").write.partitionBy("section").parquet(draft)
+
+        self._spark = messages.sparkSession
+        stored, self._ranges = (Folder(self._spark, path) / name for name in ("messages", "ranges"))
+        stored.write_once(store)
+        self._rows = self._spark.read.schema(STORED).parquet(stored.path)
+        self.turns = self._rows.agg(F.max("turn") + 1).first()[0] or 0
+
+    def drain(
+        self,
+        allowance: Callable[[], int],
+        handle: Callable[[Batch], None],
+        options: StreamOptions,
+        prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    ) -> None:
+        """Pass the backlog through `prepare` to `handle`, each batch as many turns as `allowance` says just then."""
+
+        def portion(batch: int) -> DataFrame:
+            if not (self._ranges / str(batch)).exists():
+                self._begin(batch, allowance())
+            taken = self.range_of(batch)
+            in_sections = F.col("section").between(taken.start >> SECTION_BITS, taken[-1] >> SECTION_BITS)
+            messages = self._rows.where(in_sections & F.col("turn").between(taken.start, taken[-1]))
+            return prepare(messages.select(*MESSAGE.names))
+
+        def handle_until_drained(batch: Batch) -> None:
+            taken = self.range_of(batch.number)
+            if taken.start < self.turns:
+                for step in filter(None, (handle, options.after_batch)):
+                    step(batch)
+            if taken.stop >= self.turns:
+                batch.make_last()
+
+        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        endless = replace(options, after_batch=None, only_available=False)
+        RunningStream(ticks, handle_until_drained, endless, portion).drain()
+
+    def range_of(self, batch: int) -> range:
+        """The turns that a begun batch was allowed. The last batch's range may reach beyond the backlog."""
+        return range(*map(int, (self._ranges / str(batch)).read_text().split()))
+
+    def _begin(self, batch: int, turns: int) -> None:
+        if turns < 1:
+            raise ValueError("a batch must be allowed at least one message")
+        start = self.range_of(batch - 1).stop if batch else 0
+        (self._ranges / str(batch)).write_text(f"{start} {start + turns}")

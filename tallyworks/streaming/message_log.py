@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType, Tim
 
 from tallyworks.operators.lookup import Lookup
 from tallyworks.streaming.arrivals import arriving_files, first_deliveries
+from tallyworks.streaming.seen_offsets import first_arrivals
 
 MESSAGE = (
     StructType()
@@ -51,9 +52,13 @@ class MessageLog(Protocol):
         """Stream the messages. `start` gives partitions a `start_offset`; the others begin at their first."""
 
 
-def without_copies(messages: DataFrame, log: MessageLog, remember: str | None = None) -> DataFrame:
+def without_copies(
+    messages: DataFrame, log: MessageLog, remember: str | None = None, then_aggregated: bool = False
+) -> DataFrame:
     """Each of the messages streamed from `log` once. Only a log that redelivers costs any state."""
-    return first_deliveries(messages, MESSAGE_ID, remember) if log.redelivers else messages
+    if not log.redelivers:
+        return messages
+    return first_deliveries(messages, MESSAGE_ID, remember) if remember else first_arrivals(messages, then_aggregated)
 
 
 @dataclass(frozen=True)
@@ -79,15 +84,16 @@ class KafkaLog:
     """Kafka topics, read committed. Needs the `spark-sql-kafka-0-10` package on the class path.
 
     Attributes:
-        partitions: each topic with its number of partitions, as Kafka wants a start for all or for none.
-        messages_per_partition: the batch limit divided by the number of partitions, or None for no limit.
+        partitions: each topic with its number of partitions, or with None to subscribe by name alone. Once
+            anything is saved, Spark wants a start for every partition; None then stands for those saved.
+        messages_per_partition: the batch limit divided by the known partitions, or None for no limit.
         further_options: passed on to the reader, for example `kafka.security.protocol`.
     """
 
     redelivers: ClassVar[bool] = False
 
     servers: str
-    partitions: Mapping[str, int]
+    partitions: Mapping[str, int | None]
     messages_per_partition: int | None = MESSAGES_PER_BATCH
     further_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -101,19 +107,23 @@ class KafkaLog:
 
     def options(self, start: DataFrame | None = None) -> dict[str, str]:
         """The reader's options. Spark shares the batch limit out in proportion to each partition's lag."""
-        offsets = {topic: dict.fromkeys(range(n), KAFKA_EARLIEST) for topic, n in self.partitions.items()}
-        saved = [] if start is None else start.where(F.col("topic").isin(*offsets)).toLocalIterator()
-        for row in saved:
-            if row.part_no in offsets[row.topic]:
-                offsets[row.topic][row.part_no] = row.start_offset
+        saved = {topic: {} for topic in self.partitions}
+        for row in [] if start is None else start.where(F.col("topic").isin(*saved)).toLocalIterator():
+            saved[row.topic][row.part_no] = row.start_offset
+        counts = {topic: count or max(saved[topic], default=-1) + 1 for topic, count in self.partitions.items()}
+        offsets = {topic: {n: saved[topic].get(n, KAFKA_EARLIEST) for n in range(counts[topic])} for topic in saved}
+        resumes = any(saved.values())
+        if resumes and not all(counts.values()):
+            raise ValueError("to resume beside a topic without saved offsets, give that topic as NAME=PARTITIONS")
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
-            "subscribe": ",".join(offsets),
-            "startingOffsets": json.dumps(offsets),
+            "subscribe": ",".join(saved),
+            "startingOffsets": json.dumps(offsets) if resumes else "earliest",
         }
         if self.messages_per_partition:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_partition * sum(self.partitions.values()))
+            known = sum(max(count, 1) for count in counts.values())
+            options["maxOffsetsPerTrigger"] = str(self.messages_per_partition * known)
         return options | dict(self.further_options)
 
     @staticmethod

@@ -20,6 +20,13 @@ def offset_bitmap(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION, word_for(offset).alias("word")).agg(F.bit_or(bit_for(offset)).alias("mask"))
 
 
+def not_in_bitmap(messages: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The messages that an `offset_bitmap` does not hold."""
+    offset = F.col("msg_offset")
+    masked = messages.withColumn("word", word_for(offset)).join(bitmap, [*PARTITION, "word"], "left")
+    return masked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(bit_for(offset)) == 0).select(*messages.columns)
+
+
 def partition_sizes(messages: DataFrame) -> DataFrame:
     """The number of distinct `messages` in each partition."""
     return offset_bitmap(messages).groupBy(*PARTITION).agg(F.sum(F.bit_count("mask")).alias("messages"))

@@ -35,16 +35,14 @@ def drain_capped(messages: DataFrame, target: str, options: StreamOptions, cap:
     Stops once all are delivered and returns the target: the messages with their `batch_no`.
     """
     spark = messages.sparkSession
-    backlog = Backlog.capped(messages, f"{options.checkpoint}/backlog", cap)
+    backlog = Backlog(messages, f"{options.checkpoint}/backlog", per_partition=True)
     delivered = BatchTable(spark, target, DELIVERY)
 
     def deliver(batch: Batch) -> None:
         numbered = batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
         delivered.append(numbered, batch.stream, batch.number)
-        backlog.admit(batch.number + 1)
 
-    backlog.admit(0)
-    RunningStream(backlog.subscribe(spark), deliver, replace(options, only_available=False)).drain()
+    backlog.drain(lambda: cap, deliver, options)
     return delivered.read()
 
 
@@ -70,10 +68,6 @@ class Backpressure:
         budget = self.FILL * self.interval
         self.allowance = max(self.floor, int(taken * budget / max(seconds, budget / self.MAX_GROWTH)))
 
-    def slices(self, slice_size: int) -> int:
-        """The allowance in whole slices: rounded down, but not to below the floor."""
-        return max(self.allowance // slice_size, math.ceil(self.floor / slice_size), 1)
-
 
 class LimitedLog(MessageLog, Protocol):
     """A live log whose batches can be limited to any number of messages, such as `KafkaLog`."""

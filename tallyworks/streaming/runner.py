@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for a metric would add a read to every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards against rows that a watermark drops between two stateful steps. No event time is used here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     # A batch is cached for seconds, too briefly for compressing it to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -97,10 +100,6 @@ class StreamOptions:
         return replace(self, after_batch=both)
 
 
-class _Stopping(Exception):
-    """Turns away a batch that would begin after a stop was asked for; the next start runs it."""
-
-
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """An id that stays the same for as long as the checkpoint does."""
     identity = Folder(spark, checkpoint) / "identity"
@@ -114,10 +113,20 @@ class RunningStream:
 
     A batch is cached and counted first, so `handle` may use it any number of times, or not at all, and
     the state behind it is still updated exactly once. Aggregations deliver only their changed rows.
+
+    With `fetch`, the stream only sets the pace, and `fetch(number)` gives the rows of each batch.
     """
 
-    def __init__(self, rows: DataFrame, handle: Callable[[Batch], None], options: StreamOptions):
+    def __init__(
+        self,
+        rows: DataFrame,
+        handle: Callable[[Batch], None],
+        options: StreamOptions,
+        fetch: Callable[[int], DataFrame] | None = None,
+    ):
         spark = rows.sparkSession
+        self._fetch = fetch
+        self._started = threading.Event()
         self.id = stream_id(spark, options.checkpoint)
         self._steps = [step for step in (handle, options.after_batch) if step]
         self._admission = threading.RLock()
@@ -137,6 +146,7 @@ class RunningStream:
                 .trigger(**options.trigger())
                 .start()
             )
+        self._started.set()
 
     def drain(self) -> None:
         """Run until the source has nothing more, then stop. A failed batch raises its own error.
@@ -184,14 +194,15 @@ class RunningStream:
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         with self._admission:
-            if self._stopping:
-                raise _Stopping(f"stopped on request; the next start runs batch {number}")
-            self._last_begun = number
-            self._batches_left -= 1
-            self._stopping = self._batches_left == 0
+            if is_admitted := not self._stopping:
+                self._last_begun = number
+                self._batches_left -= 1
+                self._stopping = self._batches_left == 0
+        if not is_admitted:
+            self._turn_away(rows.sparkSession)
         started = time.monotonic()
         try:
-            with cached(rows):
+            with cached(self._fetch(number) if self._fetch else rows) as rows:
                 batch = Batch(rows, self.id, number, rows.count(), started, self.request_stop)
                 for step in self._steps:
                     step(batch)
@@ -200,6 +211,16 @@ class RunningStream:
             self._failure = error
             raise
 
+    def _turn_away(self, spark: SparkSession) -> NoReturn:
+        """Leave a batch to the next start. Returning would record it as done, and raising would be logged as a failure.
+
+        So the query is stopped from another thread, while this one waits in the JVM for Spark to interrupt it.
+        """
+        self._started.wait()
+        threading.Thread(target=self.query.stop, daemon=True).start()
+        while True:
+            spark._jvm.java.lang.Thread.sleep(1000 * WAKE_SECONDS)
+
     @contextmanager
     def _own_errors(self) -> Iterator[None]:
         try:
@@ -207,5 +228,4 @@ class RunningStream:
         except StreamingQueryException:
             if self._failure is not None:
                 raise self._failure from None
-            if not (self._stopping and _Stopping.__name__ in str(self.query.exception())):
-                raise
+            raise

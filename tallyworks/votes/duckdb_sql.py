@@ -146,3 +146,14 @@ SELECT partido, genero, count(*) AS people, count(*) FILTER (coalesce(idade, 0)
     min(idade) FILTER (idade <> 0) AS youngest, max(idade) FILTER (idade <> 0) AS oldest
 FROM voters GROUP BY partido, genero
 """
+
+VOTER_HISTORY = f"""{WITH_CHECKED_VOTES},
+changed AS (
+    SELECT * FROM (SELECT * FROM voters UNION ALL BY NAME SELECT * FROM message_vote) WHERE cpf IS NOT NULL
+    WINDOW in_order AS (PARTITION BY cpf ORDER BY sent_at NULLS FIRST, topic, part_no, msg_offset)
+    QUALIFY lag((genero, idade, partido, true)) OVER in_order IS DISTINCT FROM (genero, idade, partido, true)
+)
+SELECT cpf, row_number() OVER in_order AS version, genero, idade, partido,
+    sent_at AS valid_from, lead(sent_at) OVER in_order AS valid_to
+FROM changed WINDOW in_order AS (PARTITION BY cpf ORDER BY sent_at NULLS FIRST, topic, part_no, msg_offset)
+"""

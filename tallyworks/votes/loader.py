@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.ledger.batches import delivered_ranges
-from tallyworks.ledger.store import LOADER_GROUP, Ledger
+from tallyworks.ledger.reader import GroupReader
+from tallyworks.ledger.store import LOADER_GROUP
+from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.sets import union_all
 from tallyworks.sinks.batch_table import BatchTable
 from tallyworks.sinks.cassandra import CassandraTable
@@ -17,11 +16,12 @@ from tallyworks.sources.folder import Folder
 from tallyworks.sources.tables import is_cassandra, literal_rows, open_table
 from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, from_start, without_copies
+from tallyworks.streaming.offset_bitmap import not_in_bitmap, offset_bitmap
 from tallyworks.streaming.pacing import Backpressure
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions, stream_id
-from tallyworks.votes.messages import accepted, check_messages, complaint, rejected
+from tallyworks.votes.messages import accepted, check_messages, refuse, rejected
 from tallyworks.votes.parties import party_lookup
-from tallyworks.votes.schema import REJECTED_MESSAGE, STREAMED_VOTE, VOTER, RejectedInput
+from tallyworks.votes.schema import REJECTED_MESSAGE, STREAMED_VOTE, VOTER
 
 INTAKE = "batch_no long, allowance long, messages long, seconds double"
 
@@ -37,7 +37,7 @@ class VoteLoader:
         target: a Parquet folder, which gets each vote with its message's id, or a Cassandra table of voters.
         rejects: a Parquet folder, which gets each rejected message whole, with its verdict.
         ledger: where each batch's offset ranges are saved before it is handled. A stream continues from
-            its checkpoint; with a new checkpoint it resumes from the ledger.
+            its checkpoint; with a new checkpoint it resumes from the ledger and skips what is stored.
         group: this reader's name in the ledger.
         fail_on: verdicts that fail their batch instead of being set aside, such as `Verdict.REJECTIONS`.
             Nothing of that batch is written, and the next start takes it up again.
@@ -60,42 +60,33 @@ class VoteLoader:
         else:
             self.votes = BatchTable(spark, target, STREAMED_VOTE)
         self.rejects = BatchTable(spark, rejects, REJECTED_MESSAGE)
-        self.ledger = Ledger(spark, ledger) if ledger else None
-        self.group = group
+        self.reader = GroupReader(spark, ledger, group)
         self.fail_on = tuple(fail_on)
 
     def start(self, log: MessageLog, options: StreamOptions) -> RunningStream:
         """Start loading `log` in the background."""
-        start = self._start_offsets(options)
-        handled = self._handled_by_earlier_streams(start, options)
-
-        def load(batch: Batch) -> None:
-            if self.ledger:
-                positions = self.ledger.next_offsets(self.group) if batch.number else start
-                self.ledger.save(self.group, delivered_ranges(batch.rows, positions))
-            checked = batch.rows if handled is None else batch.rows.join(handled, MESSAGE_ID, "left_anti")
-            self._refuse_poison(checked)
-            self.rejects.append(rejected(checked), batch.stream, batch.number)
-            self.votes.append(accepted(checked), batch.stream, batch.number)
-
-        messages = without_copies(log.subscribe(self.spark, start), log, options.remember)
-        return RunningStream(self._check(messages), load, options)
+        start = self.reader.start_offsets(options, self.rejects.folder, log.redelivers)
+        # Checking comes first, as it drops the bodies of accepted messages before they are shuffled.
+        checked = check_messages(log.subscribe(self.spark, start), self._read_parties()).drop("is_object", "flaw")
+        return RunningStream(without_copies(checked, log, options.remember), self._loading(start, options), options)
 
     def catch_up(self, backlog: Backlog, pressure: Backpressure, options: StreamOptions) -> DataFrame:
-        """Drain an even `backlog` in batches that `pressure` sizes, and return this run's intake.
+        """Drain a `backlog` in batches that `pressure` sizes, and return this run's intake.
 
-        One row per batch: its `allowance`, the `messages` it took and its `seconds`.
+        One row per batch: its `allowance`, the `messages` it took, which are never more, and its `seconds`.
         """
+        start, parties = self.reader.start_offsets(options, self.rejects.folder, reorders=False), self._read_parties()
         intake = []
 
+        def check(messages: DataFrame) -> DataFrame:
+            return check_messages(from_start(messages, start), parties)
+
         def adapt(batch: Batch) -> None:
-            allowance, seconds = backlog.admitted(batch.number) * backlog.slice_size, batch.seconds()
+            allowance, seconds = len(backlog.range_of(batch.number)), batch.seconds()
             intake.append((batch.number, allowance, batch.size, seconds))
             pressure.observe(allowance, seconds)
-            backlog.admit(batch.number + 1, pressure.slices(backlog.slice_size))
 
-        backlog.admit(0, pressure.slices(backlog.slice_size))
-        self.start(backlog, replace(options, only_available=False).also_after_batch(adapt)).drain()
+        backlog.drain(lambda: pressure.allowance, self._loading(start, options), options.also_after_batch(adapt), check)
         return literal_rows(self.spark, intake, INTAKE)
 
     def reload_rejects(self) -> DataFrame:
@@ -105,35 +96,32 @@ class VoteLoader:
         """
         if not isinstance(self.votes, BatchTable):
             raise ValueError("rejects can only be reloaded into a Parquet target, which keeps the messages' ids")
-        passing = accepted(self._check(self.rejects.read().drop("verdict")))
+        passing = accepted(check_messages(self.rejects.read().drop("verdict"), self._read_parties()))
         number = len(self.votes.batches(RELOADS))
         self.votes.append(passing.join(self.votes.read(RELOADS), MESSAGE_ID, "left_anti"), RELOADS, number)
         return self.votes.read(RELOADS, number)
 
-    def _check(self, messages: DataFrame) -> DataFrame:
-        return check_messages(messages, party_lookup(open_table(self.spark, self.parties)))
+    def _read_parties(self) -> Lookup:
+        return party_lookup(open_table(self.spark, self.parties))
+
+    def _loading(self, start: DataFrame | None, options: StreamOptions) -> Callable[[Batch], None]:
+        announce, handled = self.reader.announcer(start), self._handled_by_earlier_streams(start, options)
 
-    def _refuse_poison(self, checked: DataFrame) -> None:
-        if not self.fail_on:
-            return
-        poison = checked.where(F.col("verdict").isin(*self.fail_on)).orderBy(*MESSAGE_ID)
-        if first := poison.select(complaint()).first():
-            raise RejectedInput(first[0])
+        def load(batch: Batch) -> None:
+            announce(batch)
+            checked = batch.rows if handled is None else not_in_bitmap(batch.rows, handled)
+            refuse(checked, self.fail_on)
+            self.rejects.append(rejected(checked), batch.stream, batch.number)
+            self.votes.append(accepted(checked), batch.stream, batch.number)
 
-    def _start_offsets(self, options: StreamOptions) -> DataFrame | None:
-        """Where the ledger stood at this stream's first start; it is kept with the checkpoint."""
-        if not self.ledger:
-            return None
-        saved, kept = self.ledger.start_offsets(self.group), Folder(self.spark, options.checkpoint) / "start-offsets"
-        kept.write_once(saved.write.parquet)
-        return self.spark.read.schema(saved.schema).parquet(kept.path)
+        return load
 
     def _handled_by_earlier_streams(self, start: DataFrame | None, options: StreamOptions) -> DataFrame | None:
-        """Ids of stored messages that this stream is handed again because its checkpoint is new, if any."""
+        """A bitmap of the stored messages that this stream is handed again because its checkpoint is new, if any."""
         kept = Folder(self.spark, options.checkpoint) / "handled-earlier"
         writers = self.rejects.streams()
         if writers and stream_id(self.spark, options.checkpoint) not in writers:
             tables = [table for table in (self.votes, self.rejects) if isinstance(table, BatchTable)]
             stored = union_all(*(table.read().select(*MESSAGE_ID) for table in tables))
-            kept.write_once(from_start(stored, start).write.parquet)
+            kept.write_once(offset_bitmap(from_start(stored, start)).write.parquet)
         return self.spark.read.parquet(kept.path) if kept.exists() else None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyworks.functions.text import is_blank
 from tallyworks.operators.lookup import Lookup
 from tallyworks.sources.json_lines import with_record
 from tallyworks.streaming.message_log import MESSAGE_ID
-from tallyworks.votes.schema import UNKNOWN_AGE, VOTE, Verdict
+from tallyworks.votes.schema import UNKNOWN_AGE, VOTE, RejectedInput, Verdict
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -74,6 +76,14 @@ def complaint() -> Column:
     return F.concat_ws(" ", "verdict", code, F.lit("in message"), F.concat_ws("/", *MESSAGE_ID))
 
 
+def refuse(checked: DataFrame, verdicts: Sequence[str]) -> None:
+    """Raise an error that names the first message with one of these verdicts, if there is any."""
+    if verdicts:
+        poison = checked.where(F.col("verdict").isin(*verdicts)).orderBy(*MESSAGE_ID)
+        if first := poison.select(complaint()).first():
+            raise RejectedInput(first[0])
+
+
 def validate_messages(messages: DataFrame, parties: Lookup, strict: bool = False) -> DataFrame:
     """The `verdict` on each message and, if it is a well-typed vote, its fields.
 

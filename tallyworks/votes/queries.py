@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.lookup import Lookup
 from tallyworks.plans.lineage import scratch_folder
+from tallyworks.sinks.tables import export
 from tallyworks.streaming import pacing
 from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE_ID
 from tallyworks.streaming.runner import StreamOptions
-from tallyworks.votes import audits, files, messages, parties, share_model, tally, voters
+from tallyworks.votes import audits, files, history, messages, parties, share_model, tally, voters
 from tallyworks.votes.loader import VoteLoader
 from tallyworks.votes.schema import FILES, MESSAGES, PARTIES, VOTERS
 
@@ -86,6 +87,13 @@ def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return voters.party_profile(VOTERS.read(spark, data_dir))
 
 
+def voter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each voter's row with the period in which it held, stored as a table and read back."""
+    votes = messages.accepted_votes(MESSAGES.read(spark, data_dir), _parties(spark, data_dir))
+    versions = history.change_history(VOTERS.read(spark, data_dir), votes)
+    return export(versions, (scratch_folder(spark, "voter-history") / "versions").path)
+
+
 def party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's expected share by gender and age, learned from the voters who are not held out."""
     return share_model.fit_shares(VOTERS.read(spark, data_dir).where(~share_model.is_held_out()))
@@ -102,6 +110,6 @@ def capped_deliveries(spark: SparkSession, data_dir: str, batches: int = 8) -> D
 def adaptive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each micro-batch took, and how long it ran, when the loader caught up with the log at its own pace."""
     log, folder = MESSAGES.read(spark, data_dir), scratch_folder(spark, "catch-up")
-    backlog = Backlog.even(log, (folder / "backlog").path)
+    backlog = Backlog(log, (folder / "backlog").path)
     loader = VoteLoader(spark, PARTIES.path(data_dir), (folder / "votes").path, (folder / "rejects").path)
     return loader.catch_up(backlog, pacing.Backpressure(), StreamOptions((folder / "checkpoint").path, interval=0))

@@ -1,24 +1,16 @@
-"""Counting the poll, at once or live."""
+"""Counting the poll."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.sets import union_all
-from tallyworks.plans.lineage import cached
-from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.streaming.message_log import MessageLog
-from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
-from tallyworks.votes.ballots import BALLOT, counting, file_ballots, message_ballots
+from tallyworks.votes.ballots import counting, file_ballots, message_ballots
 from tallyworks.votes.files import check_files, file_votes
 from tallyworks.votes.messages import accepted_votes, once_each
 
-CHOICE = StructType([BALLOT[name] for name in ("cpf", "partido", "origin")])
-STANDING = StructType().add("partido", StringType()).add("votes", LongType()).add("as_of", StringType())
-
 
 def counted_choices(messages: DataFrame, files: DataFrame, parties: Lookup) -> DataFrame:
     """The `partido` that counts for each `cpf`, over both channels."""
@@ -26,7 +18,7 @@ def counted_choices(messages: DataFrame, files: DataFrame, parties: Lookup) -> D
         message_ballots(accepted_votes(messages, parties)),
         file_ballots(file_votes(check_files(files, parties), parties)),
     )
-    return counting(ballots.select(*CHOICE.names)).drop("origin")
+    return counting(ballots.select("cpf", "partido", "origin")).drop("origin")
 
 
 def tally(choices: DataFrame, parties: Lookup) -> DataFrame:
@@ -61,55 +53,3 @@ def station_winners(messages: DataFrame, parties: Lookup) -> DataFrame:
         {"station_votes": F.sum("votes").over(station), "most": F.max("votes").over(station)}
     )
     return compared.where(F.col("votes") == F.col("most")).drop("most")
-
-
-class LiveTally:
-    """A stored count per party in which a voter's newer vote withdraws their older one.
-
-    A batch is compared with the stored choices of just its own voters, and only the difference is added
-    to the standings. These are saved before the choices and marked with their batch, so a batch that is
-    redone after a stop at any point is counted once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.choices = KeyedTable(spark, f"{path}/choices", CHOICE, ["cpf"], precedence=["origin"])
-        self.standings = KeyedTable(spark, f"{path}/standings", STANDING, ["partido"])
-
-    def read(self) -> DataFrame:
-        """The `votes` of each `partido` that has any."""
-        return self.standings.read().where(F.col("votes") > 0).drop("as_of")
-
-    def follow(self, log: MessageLog, parties: Lookup, options: StreamOptions) -> RunningStream:
-        """Start counting the votes of `log`."""
-
-        def count(batch: Batch) -> None:
-            with cached(self._changes(batch.rows)) as changes:
-                self._add_to_standings(changes, f"{batch.stream}/{batch.number}")
-                self.choices.upsert(changes)
-
-        ballots = message_ballots(accepted_votes(log.subscribe(self.spark), parties))
-        return RunningStream(ballots.select(*CHOICE.names), count, options)
-
-    def _changes(self, ballots: DataFrame) -> DataFrame:
-        """The ballots that beat what is stored, each with the party it is `withdrawn` from, if any."""
-        stored = self.choices.history().join(ballots.select("cpf").distinct(), "cpf", "left_semi")
-        choice, is_stored = F.struct("origin", "partido"), F.col("revision").isNotNull()
-        compared = (
-            ballots.unionByName(stored, allowMissingColumns=True)
-            .groupBy("cpf")
-            .agg(F.max(choice).alias("now"), F.max(F.when(is_stored, choice)).alias("before"))
-        )
-        changed = compared.where(~F.col("now.origin").eqNullSafe(F.col("before.origin")))
-        return changed.select("cpf", "now.*", F.col("before.partido").alias("withdrawn"))
-
-    def _add_to_standings(self, changes: DataFrame, as_of: str) -> None:
-        if not self.standings.history().where(F.col("as_of") == as_of).isEmpty():
-            return
-        moves = union_all(
-            self.standings.read().drop("as_of"),
-            changes.select("partido", F.lit(1).alias("votes")),
-            changes.select(F.col("withdrawn").alias("partido"), F.lit(-1).alias("votes")).dropna(),
-        )
-        totals = moves.groupBy("partido").agg(F.sum("votes").alias("votes"))
-        self.standings.upsert(totals.withColumn("as_of", F.lit(as_of)))

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from tallyworks.functions.json import is_broken
 from tallyworks.functions.text import is_blank
-from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.keyed_table import MANY_BUCKETS, KeyedTable
 from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, without_copies
 from tallyworks.streaming.runner import RunningStream, StreamOptions
 
@@ -28,7 +28,7 @@ class TrafficCounts(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, window: str = "5 seconds"):
-        super().__init__(spark, path, WINDOW_COUNT, ["topic", "window_start"])
+        super().__init__(spark, path, WINDOW_COUNT, ["topic", "window_start"], buckets=MANY_BUCKETS)
         self.window = window
 
     def follow(self, log: MessageLog, options: StreamOptions) -> RunningStream:
@@ -40,7 +40,7 @@ class TrafficCounts(KeyedTable):
             (is_blank(value) | is_broken(value)).alias("is_unparsable"),
         )
         counts = (
-            without_copies(marked, log, options.remember)
+            without_copies(marked, log, options.remember, then_aggregated=True)
             .groupBy(*self.keys)
             .agg(F.count("*").alias("messages"), F.count_if("is_unparsable").alias("unparsable"))
         )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import strictly_between
+from tallyworks.ledger.reader import GroupReader
 from tallyworks.operators.lookup import Lookup
-from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.keyed_table import MANY_BUCKETS, KeyedTable
 from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 from tallyworks.votes.ballots import BALLOT, counting, earlier_ballots, file_ballots, message_ballots
 from tallyworks.votes.files import checked_once, failed_files, file_votes, report_problems
-from tallyworks.votes.messages import accepted, check_messages, rejected
+from tallyworks.votes.messages import accepted, check_messages, refuse, rejected
 from tallyworks.votes.schema import REJECTED_MESSAGE, UNKNOWN_AGE, VOTER, Verdict
 
 
@@ -21,7 +24,7 @@ class VoterTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.ballots = KeyedTable(spark, path, BALLOT, ["cpf"], precedence=["origin"])
+        self.ballots = KeyedTable(spark, path, BALLOT, ["cpf"], precedence=["origin"], buckets=MANY_BUCKETS)
 
     def read(self) -> DataFrame:
         """The current row of every voter."""
@@ -52,24 +55,40 @@ class VoterTable:
         merged = self.ballots.history().groupBy("cpf").agg(current.alias("current"), outcome.alias("outcome"))
         return merged.select("*", "current.*").select(*VOTER.names, "outcome")
 
-    def follow(self, log: MessageLog, parties: Lookup, rejects: str, options: StreamOptions) -> RunningStream:
+    def follow(
+        self,
+        log: MessageLog,
+        parties: Lookup,
+        rejects: str,
+        options: StreamOptions,
+        reader: GroupReader | None = None,
+        fail_on: Sequence[str] = (),
+    ) -> RunningStream:
         """Start upserting each micro-batch of `log`.
 
         Rejected messages and votes without `cpf` go to the side table `rejects`. Both tables are keyed, so
         repeated deliveries and redone batches change nothing, and the stream needs no state of its own.
+
+        Args:
+            reader: the group whose saved offsets the stream starts from, and under which it saves its own.
+            fail_on: verdicts that fail their batch, before anything of it is written, instead of being set aside.
         """
-        set_aside = rejects_table(self.spark, rejects)
+        set_aside, reader = rejects_table(self.spark, rejects), reader or GroupReader(self.spark)
+        start = reader.start_offsets(options, set_aside.folder, log.redelivers)
+        announce = reader.announcer(start)
 
         def upsert(batch: Batch) -> None:
+            announce(batch)
+            refuse(batch.rows, fail_on)
             set_aside.upsert(rejected(batch.rows))
             self.ballots.upsert(counting(message_ballots(accepted(batch.rows))))
 
-        return RunningStream(check_messages(log.subscribe(self.spark), parties, need_cpf=True), upsert, options)
+        return RunningStream(check_messages(log.subscribe(self.spark, start), parties, need_cpf=True), upsert, options)
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """The messages that `VoterTable.follow` set aside, each with its `verdict`."""
-    return KeyedTable(spark, path, REJECTED_MESSAGE, MESSAGE_ID)
+    return KeyedTable(spark, path, REJECTED_MESSAGE, MESSAGE_ID, buckets=MANY_BUCKETS)
 
 
 def party_profile(voters: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyworks.ledger.offsets import LEDGER
 from tallyworks.pageviews.rankings import HourlyRanking
 from tallyworks.sources.tables import literal_rows
 from tallyworks.views import VIEWS, register_views
+from tallyworks.votes.live_tally import LiveTally
 from tallyworks.votes.schema import VOTER
-from tallyworks.votes.tally import LiveTally
 from tallyworks.votes.traffic import TrafficCounts
 from tallyworks.votes.voters import VoterTable
 from tests.support import Inbox, assert_rows, message, vote, write_parties
@@ -85,9 +85,22 @@ def test_vote_streams_drain_a_log(spark, run, at):
     assert spark.read.parquet(at("caught")).count() == 2
 
 
-def test_kafka_topics_need_their_partition_counts(run, capsys):
-    assert run("stream-traffic --kafka broker.invalid:9092 --topics t --checkpoint @c --target @out") == 1
-    assert "NAME=PARTITIONS" in capsys.readouterr().err
+def test_options_that_do_not_fit_the_source_are_refused(run, capsys):
+    assert run("stream-traffic --kafka broker.invalid:9092 --checkpoint @c --target @out") == 1
+    assert "give --topics" in capsys.readouterr().err
+    assert run("stream-traffic --source @log --cap 5 --checkpoint @c --target @out") == 1
+    assert "--cap needs --kafka" in capsys.readouterr().err
+
+
+def test_the_voter_stream_starts_where_its_group_was_moved_to(spark, run, at):
+    Inbox(at("log")).add_messages([message(offset, vote(str(offset)), second=offset) for offset in range(4)])
+    assert run("reset-offsets --source @log --target @ledger --time 2024-05-19T12:00:02") == 0
+    stream = "--source @log --interval 0 --state-partitions 2 --drain"
+    tables = "--parties @parties --target @voters --rejects @rejects --ledger @ledger"
+    assert run(f"stream-voters {stream} --checkpoint @c {tables} --strict") == 0
+    assert_rows(VoterTable(spark, at("voters")).read().select("cpf"), zip("23"))
+    assert run(f"stream-ranges {stream} --checkpoint @d --target @ranges") == 0
+    assert_rows(spark.read.parquet(at("ranges")).select("offsets", "messages"), [("0:0", 4)])
 
 
 def test_page_view_commands(spark, run, at):

@@ -1,4 +1,5 @@
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -6,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.ledger import batches, lag, offsets
 from tallyworks.ledger.offsets import LEDGER
+from tallyworks.ledger.reset import reset_to_time
 from tallyworks.ledger.store import Ledger
+from tallyworks.plans.explain import plan_steps
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.message_log import MESSAGE
-from tests.support import assert_rows, message
+from tests.support import NOON, assert_rows, message
 
 ENTRIES = [(10, 90, 95), (0, 512, 520), (0, 216, 300), (0, 216, 301), (0, 216, 300), (3, None, 7), None]
 SAVED = [("g", "t", ENTRIES), ("g", "u", [(None, 1, 2)]), ("G", "t", []), ("it's", "t", [(1, 4, None)])]
@@ -64,6 +67,25 @@ def test_groups_that_run_side_by_side_share_a_ledger(spark, at):
     assert_rows(Ledger(spark, at("ledger")).read(), [(group, "t", [(0, 2, 3)]) for group in groups])
 
 
+def test_a_ledger_of_many_groups_is_read_in_one_scan(spark, tmp_path):
+    store = Ledger(spark, str(tmp_path))
+    store.save("g", batches.spans(log_of(spark, {0: [1]})))
+    (saved,) = tmp_path.glob("group-*")
+    for number in range(1000):
+        shutil.copytree(saved, tmp_path / f"group-{number}")
+    assert plan_steps(store.read()).count("Scan") == 1 and len(store.read().inputFiles()) > 1000
+
+
+def test_a_reset_counts_what_it_redoes_and_skips_and_leaves_other_rows_alone(spark, ledger, at):
+    store = Ledger(spark, at("ledger"))
+    store.import_rows(ledger)
+    seconds = {0: {100: -1, 150: 0, 170: -9, 216: 5}, 1: {4: -2, 9: -1}, 10: {80: -1, 90: -1, 99: 3}}
+    log = [message(offset, None, second, part=part) for part in seconds for offset, second in seconds[part].items()]
+    moves = reset_to_time(store, "g", literal_rows(spark, log * 2, MESSAGE), NOON)
+    assert_rows(moves, [("t", 0, 216, 150, 2, 0), ("t", 1, 4, 10, 0, 2), ("t", 10, 90, 99, 0, 1)])
+    assert_rows(store.read(), [("g", "t", [(0, 150, 150), (1, 10, 10), (10, 99, 99)]), *SAVED[1:]])
+
+
 def test_a_plain_table_is_not_mistaken_for_an_empty_ledger(spark, ledger, at):
     assert Ledger(spark, at("new")).read().isEmpty()
     ledger.write.parquet(at("plain"))

@@ -33,6 +33,8 @@ REPORTS = {
     votes.station_winners: votes_sql.STATION_WINNERS,
     votes.party_names: votes_sql.PARTY_NAMES,
     votes.party_profile: votes_sql.PARTY_PROFILE,
+    votes.voter_history: votes_sql.VOTER_HISTORY,
+    ledger.after_reset: ledger_sql.AFTER_RESET,
     ledger.after_next_batch: ledger_sql.AFTER_NEXT_BATCH,
     ledger.resume_offsets: ledger_sql.RESUME_OFFSETS,
     ledger.group_ranges: ledger_sql.GROUP_RANGES,
@@ -63,6 +65,7 @@ REPORTS = {
     people.gender_counts: people_sql.GENDER_COUNTS,
     people.oldest_women: people_sql.OLDEST_WOMEN,
     people.state_profile: people_sql.STATE_PROFILE,
+    people.schema_check: people_sql.SCHEMA_CHECK,
     music.in_category: music_sql.POP_ITEMS,
     music.min_price_by_category: music_sql.MIN_PRICE_BY_CATEGORY,
     music.scaled_prices: music_sql.SCALED_PRICES,

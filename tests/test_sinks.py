@@ -43,14 +43,18 @@ def test_compaction_shortens_the_history_and_keeps_the_rows(spark, at, monkeypat
     assert table.history().count() == 3
 
 
-def test_small_changes_to_a_large_table_do_not_pile_up_for_ever(spark, at, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_REVISIONS", 3)
-    rows = spark.range(5000).withColumn("value", F.xxhash64("id"))
-    table = KeyedTable(spark, at("table"), rows.schema, ["id"])
-    changes = [spark.range(1).withColumn("value", F.lit(value).cast("long")) for value in range(3)]
-    assert [table.upsert(part) for part in (rows, *changes)] == [0, 1, 2, 1]
-    assert table.read().count() == 5000
-    assert_rows(table.read().where("id = 0"), [(0, 2)])
+def test_a_large_table_is_compacted_one_bucket_at_a_time(spark, at, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
+    rows = spark.range(3000).withColumn("value", F.lit(-1))
+    table, expected = KeyedTable(spark, at("table"), rows.schema, ["id"], buckets=3), dict(rows.collect())
+    table.upsert(rows)
+    for revision in range(1, 10):
+        assert table.upsert(spark.range(revision, 12).withColumn("value", F.lit(revision))) == revision
+        expected |= dict.fromkeys(range(revision, 12), revision)
+        assert_rows(table.read(), expected.items())
+    rewritten = [pq.read_table(folder).num_rows for folder in Path(at("table")).glob("*/compacted=*")]
+    assert len(rewritten) == 7 and max(rewritten) < 1200
+    assert table.history().count() < 3030
 
 
 def test_a_keyed_table_refuses_a_foreign_folder(spark, at):

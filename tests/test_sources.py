@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.files import read_lines, read_whole_files
 from tallyworks.sources.folder import Folder
 from tallyworks.sources.json_lines import infer_schema, read_declared, read_inferred, schema_rows
+from tallyworks.sources.schema_check import schema_findings
 from tallyworks.sources.tables import integers, literal_rows, table_options
 from tests.support import assert_rows
 
@@ -83,6 +86,17 @@ def test_hints_outrank_stray_values_and_other_fields_are_still_found(spark, tmp_
     assert_rows(rows, [(None, None, 2.0, ("c", "1"), ("a",)), (None, 1, None, None, None)])
 
 
+def test_the_schema_check_gives_each_field_its_first_finding(spark):
+    # The broken lines are made up for the test.
+    lines = ['{"n": "1", "\\u006e": 2, "t": 1.5, "o": {"b": true, "B": 1, "B": 2}} x', '{"n": 1e3, "t": "", "o": "{}"}']
+    lines += ['{"n": 3000000000, "t": null, "o": {}}', '{"t": "\\q"}', "[{}]", " "]
+    schema = StructType.fromDDL("n int, t string, o struct<b: boolean>")
+    expected = {("", "n"): "ok mistyped mistyped", ("", "t"): "converted ok null", ("", "o"): "ok mistyped ok"}
+    expected |= {("o", "b"): "ok missing", ("o", "B"): "undeclared", ("", None): "malformed malformed"}
+    counted = [(*field, *count) for field, found in expected.items() for count in Counter(found.split()).items()]
+    assert_rows(schema_findings(literal_rows(spark, zip(lines), "line string"), schema), counted)
+
+
 def test_ranges_include_both_ends(spark):
     assert_rows(integers(spark, 2, 4), [(2,), (3,), (4,)])
     assert integers(spark, 1, 0).isEmpty()

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import literal_rows
-from tallyworks.streaming.backlog import Backlog
-from tallyworks.streaming.message_log import MESSAGE, KafkaLog
+from tallyworks.streaming import arrivals, backlog
+from tallyworks.streaming.message_log import MESSAGE, FileLog, KafkaLog
 from tallyworks.streaming.pacing import AdaptiveStream, Backpressure, drain_capped
 from tallyworks.streaming.runner import STREAM_SETTINGS, Batch, RunningStream, StreamOptions
 from tests.support import NOON, Crash, Inbox, assert_rows, crashing, message, quickly
@@ -33,16 +33,27 @@ def test_the_default_cap_is_fifty_and_an_empty_backlog_drains(spark, at):
     assert drain_capped(messages.limit(0), at("none"), quickly(at("unused"))).isEmpty()
 
 
-def test_even_slices_are_alike_in_size_whatever_the_partitions_are(spark, at):
+def test_a_backlog_gives_portions_of_exactly_any_size_in_offset_order(spark, at, monkeypatch):
+    monkeypatch.setattr(backlog, "SECTION_BITS", 10)
     hot = [message(n * n * 10**6, None, topic="hot") for n in range(1000)]
     small = [message(offset, None, part=part) for part in range(1000) for offset in (5, 2**40)]
-    Backlog.even(literal_rows(spark, hot + small + hot[:1] * 500, MESSAGE), at("backlog"), slice_size=300)
+    stored = backlog.Backlog(literal_rows(spark, hot + small + hot[:1] * 500, MESSAGE), at("backlog"))
+    sizes, portions = iter([1, 1500, 7, 5000, 1]), []
+    for _ in range(2):
+        stored.drain(sizes.__next__, lambda batch: portions.append(batch.rows.collect()), quickly(at("checkpoint")))
 
-    sliced = spark.read.parquet(at("backlog/waiting"))
-    assert_rows(sliced.drop("slice"), hot + small)
-    assert all(225 < size < 375 for _, size in sliced.groupBy("slice").count().collect())
-    rows = sorted(sliced.select("topic", "part_no", "msg_offset", "slice").collect())
-    assert all(a.slice <= b.slice for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+    assert list(map(len, portions)) == [1, 1500, 7, 1492]
+    assert_rows(sum(portions, []), hot + small)
+    rows = sorted((*row[:3], number) for number, portion in enumerate(portions) for row in portion)
+    assert all(a[3] <= b[3] for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+
+
+def test_batches_from_a_folder_have_a_size_limit_by_default(spark, at, monkeypatch):
+    monkeypatch.setattr(arrivals, "BATCH_BYTES_PER_CORE", 1)
+    Inbox(at("log")).add_messages(*([message(n, None)] for n in range(3)))
+    sizes, options = [], replace(quickly(at("checkpoint")), only_available=True)
+    RunningStream(FileLog(at("log")).subscribe(spark), lambda batch: sizes.append(batch.size), options).drain()
+    assert sizes == [1, 1, 1]
 
 
 @dataclass(frozen=True)
@@ -88,7 +99,7 @@ def test_backpressure_settles_within_the_interval_and_respects_its_floor():
     assert 3 < settle(per_second=100_000) < 5
     assert 3 < settle(per_second=200) < 5
     settle(per_second=1)
-    assert pressure.allowance == 50 and pressure.slices(slice_size=20) == 3
+    assert pressure.allowance == 50
 
 
 def test_batches_wait_for_their_interval_and_leave_the_session_as_it_was(spark, at):
@@ -105,8 +116,9 @@ def test_a_limited_run_stops_after_its_batches_and_the_next_one_goes_on(spark, a
     log, handled = Inbox(at("log")).add_messages(*([message(n, None)] for n in range(3))), []
     options = replace(quickly(at("checkpoint")), max_batches=2)
     for so_far in ([0, 1], [0, 1, 2]):
-        RunningStream(log.subscribe(spark), lambda batch: handled.append(batch.number), options).drain()
-        assert handled == so_far
+        stream = RunningStream(log.subscribe(spark), lambda batch: handled.append(batch.number), options)
+        stream.drain()
+        assert handled == so_far and stream.query.exception() is None
 
 
 def test_a_file_that_turns_up_with_an_old_date_is_still_read(spark, at):
@@ -130,6 +142,15 @@ def test_kafka_starts_at_saved_offsets_and_elsewhere_at_the_earliest(spark):
     assert KafkaLog("broker.invalid:9092", {"t": 2}).limited_to(7).options()["maxOffsetsPerTrigger"] == "7"
 
 
+def test_kafka_topics_can_be_named_without_their_partitions(spark):
+    log = KafkaLog("broker.invalid:9092", {"t": None, "u": None})
+    assert (log.options()["subscribe"], log.options()["startingOffsets"]) == ("t,u", "earliest")
+    start = literal_rows(spark, [("t", 1, 216), ("u", 0, 3)], "topic string, part_no int, start_offset long")
+    assert json.loads(log.options(start)["startingOffsets"]) == {"t": {"0": -2, "1": 216}, "u": {"0": 3}}
+    with pytest.raises(ValueError, match="NAME=PARTITIONS"):
+        log.options(start.where("topic = 't'"))
+
+
 def test_kafka_records_become_messages(spark):
     shape = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     sent = datetime(2024, 5, 19, 12, tzinfo=timezone.utc)

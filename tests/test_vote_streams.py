@@ -13,17 +13,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyworks.ledger.offsets import LEDGER
+from tallyworks.ledger.reader import GroupReader, RangeLog
 from tallyworks.ledger.store import Ledger
+from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.backlog import Backlog
 from tallyworks.streaming.message_log import MESSAGE
 from tallyworks.streaming.pacing import Backpressure
+from tallyworks.streaming.runner import STREAM_SETTINGS, Batch
 from tallyworks.votes import queries
 from tallyworks.votes.audits import pending_parties
+from tallyworks.votes.live_tally import LiveTally
 from tallyworks.votes.loader import VoteLoader
 from tallyworks.votes.parties import party_lookup
 from tallyworks.votes.schema import VOTER, RejectedInput, Verdict
-from tallyworks.votes.tally import LiveTally
 from tallyworks.votes.traffic import TrafficCounts
 from tallyworks.votes.voters import VoterTable, rejects_table
 from tests.support import (
@@ -73,7 +76,7 @@ def test_each_message_is_loaded_or_set_aside_once(spark, inbox, new_loader, at):
     loaded = [("1", "F", 30, "Alfa"), ("1", "F", 30, "Alfa"), (None, None, 0, "Beta Nova")]
     assert_rows(loader.votes.read().select(*VOTER.names), loaded)
     assert_rows(loader.rejects.read().select("msg_offset", "verdict"), [(3, "malformed"), (5, "unknown_code")])
-    assert_rows(loader.ledger.read(), [("g", "t", [(0, 5, 6), (1, 8, 8)])])
+    assert_rows(loader.reader.ledger.read(), [("g", "t", [(0, 5, 6), (1, 8, 8)])])
 
 
 def test_a_new_stream_resumes_from_the_ledger(spark, inbox, new_loader, at):
@@ -88,7 +91,7 @@ def test_a_new_stream_resumes_from_the_ledger(spark, inbox, new_loader, at):
     loader.start(log, quickly(at("checkpoint"))).drain()
 
     assert offsets_in(loader) == [3, 21, 216, 513]
-    assert_rows(loader.ledger.read(), [("g", "t", [(0, 216, 514), (1, 3, 4), (2, 40, 40)]), *saved[1:]])
+    assert_rows(loader.reader.ledger.read(), [("g", "t", [(0, 216, 514), (1, 3, 4), (2, 40, 40)]), *saved[1:]])
 
 
 def test_an_unreadable_ledger_is_not_mistaken_for_an_empty_one(spark, inbox, new_loader, at):
@@ -132,8 +135,18 @@ def test_a_batch_whose_cache_is_lost_is_computed_again_with_the_same_rows(spark,
     assert offsets_in(loader) == [1, 2, 3, 4]
 
 
-def test_losing_the_checkpoint_neither_loses_nor_doubles_a_vote(inbox, new_loader, at):
-    log = inbox.add_messages(votes_at(1, 2), votes_at(3, 4), votes_at(5))
+def test_the_state_has_far_fewer_entries_than_there_are_messages(spark, inbox, new_loader, at):
+    offsets = [*range(-50, 30_000, 3), 2**40]
+    loader = new_loader()
+    loader.start(inbox.add_messages(votes_at(*offsets), votes_at(*offsets[::7], 2**40)), quickly(at("c"))).drain()
+    assert offsets_in(loader) == offsets
+    with session_settings(spark, STREAM_SETTINGS):
+        assert spark.read.format("statestore").load(at("c")).count() == 4
+
+
+@pytest.mark.parametrize("batches", [[[1, 2], [3, 4], [5]], [[1], [3, 4], [2, 5]]], ids=["in order", "one late"])
+def test_losing_the_checkpoint_neither_loses_nor_doubles_a_vote(inbox, new_loader, at, batches):
+    log = inbox.add_messages(*(votes_at(*offsets) for offsets in batches))
     loader = new_loader(ledger=at("ledger"))
     with pytest.raises(Crash):
         loader.start(log, crashing(at("lost"), after=1)).drain()
@@ -148,7 +161,7 @@ def test_an_unknown_code_stops_the_stream_until_the_table_is_corrected(spark, in
     with pytest.raises(RejectedInput, match="unknown_code 'NNN' in message t/0/3"):
         loader.start(log, quickly(at("checkpoint"))).drain()
     assert offsets_in(loader) == [1] and loader.rejects.read().isEmpty()
-    assert_rows(loader.ledger.start_offsets(loader.group), [("t", 0, 2)])
+    assert_rows(loader.reader.ledger.start_offsets(loader.reader.group), [("t", 0, 2)])
 
     pending = pending_parties(spark.read.parquet(log.path), parties).collect()
     write_parties(at("parties"), PARTIES + pending)
@@ -203,15 +216,22 @@ def test_bounded_memory_still_drops_copies_and_keeps_late_messages(inbox, new_lo
     assert offsets_in(loader) == [1, 2]
 
 
-@pytest.mark.parametrize("interval, allowances", [(1000.0, [2, 4]), (0.001, [2, 2, 2])], ids=["fast", "slow"])
-def test_catching_up_adapts_the_intake(spark, new_loader, at, interval, allowances):
-    backlog = Backlog.even(literal_rows(spark, votes_at(*range(6)), MESSAGE), at("backlog"), slice_size=1)
+@pytest.mark.parametrize("interval, taken", [(1000.0, [(2, 2), (16, 4)]), (0.001, [(2, 2)] * 3)], ids=["fast", "slow"])
+def test_catching_up_adapts_the_intake(spark, new_loader, at, interval, taken):
+    backlog = Backlog(literal_rows(spark, votes_at(*range(6)), MESSAGE), at("backlog"))
     loader = new_loader()
     intake = loader.catch_up(backlog, Backpressure(interval, min_rate=2 / interval), quickly(at("checkpoint")))
-    assert [(row.allowance, row.messages) for row in intake.collect()] == list(zip(allowances, allowances))
+    assert [(row.allowance, row.messages) for row in intake.collect()] == taken
     assert offsets_in(loader) == list(range(6))
 
 
+def test_a_slow_sink_brings_the_intake_down_to_the_floor_however_large_the_backlog(spark, new_loader, at, monkeypatch):
+    monkeypatch.setattr(Batch, "seconds", lambda batch: [0.1, 0.1, 1000.0, 1000.0][batch.number])
+    backlog = Backlog(literal_rows(spark, votes_at(*range(20_000)), MESSAGE), at("backlog"))
+    intake = new_loader().catch_up(backlog, Backpressure(), replace(quickly(at("checkpoint")), max_batches=4))
+    assert [(row.allowance, row.messages) for row in intake.collect()] == [(n, n) for n in (50, 400, 3200, 50)]
+
+
 def test_the_capped_stream_keeps_its_laws(spark, data_dir, duck):
     rows = sorted(queries.capped_deliveries(spark, data_dir).collect(), key=lambda row: row[:3])
     messages = duck.sql("SELECT DISTINCT topic, part_no, msg_offset, msg_key FROM vote_messages").fetchall()
@@ -226,7 +246,7 @@ def test_backpressure_takes_in_every_message_at_no_less_than_the_floor(spark, da
     intake = queries.adaptive_intake(spark, data_dir).collect()
     messages = len(duck.sql("SELECT DISTINCT topic, part_no, msg_offset FROM vote_messages").fetchall())
     assert sum(row.messages for row in intake) == messages
-    assert min(row.allowance for row in intake) >= 50
+    assert intake[0].allowance == 50 and all(max(row.messages, 50) <= row.allowance for row in intake)
 
 
 def test_late_and_replayed_messages_never_undo_a_newer_vote(spark, inbox, parties, at):
@@ -246,7 +266,33 @@ def test_late_and_replayed_messages_never_undo_a_newer_vote(spark, inbox, partie
     assert_rows(set_aside.select("msg_offset", "verdict"), [(3, "empty"), (6, "no_cpf")])
 
 
-@pytest.mark.parametrize("stop", ["after both writes", "between the writes"])
+def test_the_strict_voter_stream_resumes_from_the_ledger_and_announces_each_batch(spark, inbox, parties, at, caplog):
+    voters, reader = VoterTable(spark, at("voters")), GroupReader(spark, at("ledger"), "g")
+    reader.ledger.import_rows(literal_rows(spark, [("g", "t", [(0, 2, 3)])], LEDGER))
+    log = inbox.add_messages(votes_at(1, 2), [*votes_at(3), message(4, "{")])
+    with caplog.at_level("INFO", "tallyworks"), pytest.raises(RejectedInput, match="malformed in message t/0/4"):
+        voters.follow(log, parties, at("rejects"), quickly(at("checkpoint")), reader, Verdict.REJECTIONS).drain()
+    assert_rows(voters.read().select("cpf"), zip("2"))
+    assert_rows(reader.ledger.read(), [("g", "t", [(0, 3, 5)])])
+    assert "group g, batch 1, topic t: offsets 0:3 (partition 0 from 3 until 5)" in caplog.text
+
+    voters.follow(log, parties, at("rejects"), quickly(at("checkpoint")), reader).drain()
+    assert_rows(voters.read().select("cpf"), zip("23"))
+
+
+def test_the_range_log_picks_up_new_partitions_and_counts_a_message_once(spark, inbox, at):
+    first = votes_at(216, 216, 220) + votes_at(90, part=10) + votes_at(1, topic="other")
+    log = inbox.add_messages(first, first, first + votes_at(217) + votes_at(7, part=2) + votes_at(91, part=10))
+    ranges = RangeLog(spark, at("ranges"))
+    with pytest.raises(Crash):
+        ranges.follow(replace(log, topics=["t"]), crashing(at("checkpoint"), after=0)).drain()
+    ranges.follow(replace(log, topics=["t"]), quickly(at("checkpoint"))).drain()
+    expected = [(0, "t", *span, "0:216,10:90") for span in [(0, 216, 221, 2), (10, 90, 91, 1)]]
+    expected += [(1, "t", *span, "0:217,2:7,10:91") for span in [(0, 217, 218, 1), (2, 7, 8, 1), (10, 91, 92, 1)]]
+    assert_rows(ranges.read(), expected)
+
+
+@pytest.mark.parametrize("stop", ["after its write", "before its write"])
 def test_the_live_tally_moves_votes_once_wherever_it_is_stopped(spark, inbox, parties, at, monkeypatch, stop):
     def break_off(rows):
         raise Crash
@@ -258,15 +304,19 @@ def test_the_live_tally_moves_votes_once_wherever_it_is_stopped(spark, inbox, pa
 
     inbox.add_messages([message(4, vote("1", "BBB")), message(5, vote("2", "BBB"), 10), message(1, vote("1"))])
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        if stop == "between the writes":
-            patch.setattr(tally.choices, "upsert", break_off)
+        if stop == "before its write":
+            patch.setattr(tally.standings, "upsert", break_off)
         tally.follow(log, parties, crashing(at("checkpoint"), after=1)).drain()
+    tally.follow(log, parties, quickly(at("checkpoint"))).drain()
     assert_rows(tally.read(), [("Alfa", 1), ("Beta Nova", 1)])
 
     inbox.add_messages([message(6, vote("2", "BBB"), 60), message(7, vote("1", "BBB"), 60)])
     tally.follow(log, parties, quickly(at("checkpoint"))).drain()
     assert_rows(tally.read(), [("Beta Nova", 2)])
 
+    tally.follow(log, parties, replace(quickly(at("from scratch")), max_batches=1)).drain()
+    assert_rows(tally.read(), [("Alfa", 2)])
+
 
 def test_traffic_windows_take_late_messages_and_ignore_copies(spark, inbox, at):
     first = [message(1, vote(), 0), message(2, "[]", 4.999999), message(3, None, 5)]
