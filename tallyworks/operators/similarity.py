@@ -34,7 +34,8 @@ def nearest_neighbours(
     counted in full for every pair, so the result is exact for any `rare_owners`.
     """
     is_rare = F.col("owners") <= rare_owners
-    entries = _profiled(lists, F.count_if(~is_rare).alias("widespread"), min_size=min_common)
+    summaries = F.count_if(~is_rare).alias("widespread"), _parity_mask(~is_rare)
+    entries = _profiled(lists, *summaries, min_size=min_common)
     rare, widespread = entries.where(is_rare & (F.col("owners") > 1)), entries.where(~is_rare)
 
     through_rare = (
@@ -76,6 +77,7 @@ def _widespread_contenders(widespread: DataFrame, bars: DataFrame, k: int, min_c
 
     An owner that has `k` neighbours through rare items also has a `bar` to reach. A pair shares at most the items
     that each has `left`, counting from the rarest one they share, so most such owners need not look at all.
+    For the others, parity masks drop the hopeless pairs within the join.
     """
     tier = F.floor(F.log(4.0, "owners")).alias("tier")
     held = F.col("profile.widespread")
@@ -100,7 +102,8 @@ def _widespread_contenders(widespread: DataFrame, bars: DataFrame, k: int, min_c
         return materialize(entries.select("item", "profile", "left", *more).toDF("item", name, f"{name}_left", *more))
 
     met = fan_out_join(side(asking, "a", "bar"), side(offered, "b"), ["item"])
-    hopeful = met.withColumn("common", F.least("a_left", "b_left")).where(_overlap() >= F.col("bar"))
+    by_masks = F.floor((F.col("a.widespread") + F.col("b.widespread") - _mask_distance()) / 2)
+    hopeful = met.withColumn("common", F.least("a_left", "b_left", by_masks)).where(_overlap() >= F.col("bar"))
     return hopeful.where((F.col("a.owner") != F.col("b.owner")) & (F.col("common") >= min_common)).select(*_in_order())
 
 
@@ -123,7 +126,7 @@ def similar_pairs(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    entries = _profiled(lists, F.bit_xor(bit_for(F.hash("item"))).alias("mask"), min_size=min_size)
+    entries = _profiled(lists, _parity_mask(F.lit(True)), min_size=min_size)
 
     size = F.col("profile.size")
     ranked = entries.withColumn("rank", _rank_by_rarity(size, sortable_items))
@@ -137,9 +140,7 @@ def similar_pairs(
     smaller = prefixes.where(in_prefix(2 * share / (1 + share))).select("item", F.col("profile").alias("b"))
 
     both_sizes = F.col("a.size") + F.col("b.size")
-    differing = F.greatest(
-        F.col("a.size") - F.col("b.size"), F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))
-    )
+    differing = F.greatest(F.col("a.size") - F.col("b.size"), _mask_distance())
     candidates = (
         fan_out_join(larger, smaller, ["item"])
         .where(F.struct("a.size", "a.owner") > F.struct("b.size", "b.owner"))
@@ -155,10 +156,10 @@ def similar_pairs(
     )
 
 
-def _profiled(lists: DataFrame, summary: Column, min_size: int) -> DataFrame:
+def _profiled(lists: DataFrame, *summaries: Column, min_size: int) -> DataFrame:
     """The distinct entries, stored, with the item's number of `owners` and the owner's `profile`.
 
-    A profile is the struct of `owner`, `size` and the aggregate `summary`. It travels with the owner
+    A profile is the struct of `owner`, `size` and the aggregate `summaries`. It travels with the owner
     through every later join, so nothing has to be looked up per pair.
     """
     entries = materialize(lists.select("owner", "item").dropna().distinct())
@@ -166,7 +167,7 @@ def _profiled(lists: DataFrame, summary: Column, min_size: int) -> DataFrame:
     entries = salted_join(entries, spread.withColumnRenamed("size", "owners"), ["item"], sizes=spread)
     profiles = (
         entries.groupBy("owner")
-        .agg(F.struct("owner", F.count("*").alias("size"), summary).alias("profile"))
+        .agg(F.struct("owner", F.count("*").alias("size"), *summaries).alias("profile"))
         .where(F.col("profile.size") >= min_size)
     )
     return materialize(lookup_join(entries, profiles, ["owner"]))
@@ -180,6 +181,16 @@ def _common_entries(pairs: DataFrame, entries: DataFrame, length: str) -> DataFr
     return shared.select("a", "b", F.lit(1).alias("common"))
 
 
+def _parity_mask(counts: Column) -> Column:
+    """One of 64 bits for each item that `counts`, all combined by exclusive or."""
+    return F.bit_xor(F.when(counts, bit_for(F.hash("item"))).otherwise(0)).alias("mask")
+
+
+def _mask_distance() -> Column:
+    """At least so many of the masked items are held by only one of a pair."""
+    return F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))
+
+
 def _sum_common(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("common").alias("common"))
 

@@ -65,13 +65,20 @@ def met(monkeypatch):
     return met
 
 
-def test_several_widespread_items_beside_local_ones_keep_the_candidates_linear(spark, met):
+def test_several_widespread_items_beside_local_ones_keep_the_candidates_linear(spark, met, monkeypatch):
+    find, candidates = similarity._widespread_contenders, []
+
+    def counting(*args):
+        candidates.append((pairs := find(*args)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "_widespread_contenders", counting)
     for owners in (500, 1000):
         chance = random.Random(owners)
         local = [(owner, owner // 10 * 30 + item) for owner in range(owners) for item in chance.sample(range(30), 15)]
         widespread = [(owner, -item) for item in range(1, 31) for owner in chance.sample(range(owners), owners // 3)]
         assert_exact_neighbours(spark, local + widespread, k=5, min_common=2, rare_owners=64)
-        assert met[-1] <= 30 * owners
+        assert candidates[-1] <= owners and met[-1] <= 0.1 * 30 * (owners // 3) ** 2
 
 
 def test_items_that_everyone_holds_do_not_pair_everyone(spark, met):
