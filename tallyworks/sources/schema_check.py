@@ -41,7 +41,7 @@ def schema_findings(lines: DataFrame, schema: StructType) -> DataFrame:
     while pending:
         parent, declared, source = pending.pop()
         name = f"object_{len(findings)}"
-        rows = rows.withColumn(name, once(parse(F.when(source.startswith("{"), source), FIELDS_AS_TEXT)))
+        rows = rows.withColumn(name, once(parse(source, FIELDS_AS_TEXT)))
         findings.append(F.concat(*_findings(parent, declared, F.col(name))))
         for field in declared:
             if isinstance(field.dataType, StructType):

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NoReturn
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -218,8 +219,14 @@ class RunningStream:
         """
         self._started.wait()
         threading.Thread(target=self.query.stop, daemon=True).start()
-        while True:
-            spark._jvm.java.lang.Thread.sleep(1000 * WAKE_SECONDS)
+        try:
+            while True:
+                spark._jvm.java.lang.Thread.sleep(1000 * WAKE_SECONDS)
+        except Py4JJavaError as interruption:
+            # Spark recognises an interruption by a pattern that overflows the stack on a long trace.
+            no_frames = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.StackTraceElement, 0)
+            interruption.java_exception.setStackTrace(no_frames)
+            raise
 
     @contextmanager
     def _own_errors(self) -> Iterator[None]:

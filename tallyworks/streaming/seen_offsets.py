@@ -20,10 +20,10 @@ BLOCK_BITS = 14
 def first_arrivals(messages: DataFrame, then_aggregated: bool = False) -> DataFrame:
     """The first delivery of each (`topic`, `part_no`, `msg_offset`), across batches and restarts.
 
-    Spark has to be told whether the stream is `then_aggregated`.
+    All columns must be of simple types. Spark has to be told whether the stream is `then_aggregated`.
     """
-    # These go through pandas as bytes, because it refuses broken UTF-8 and times beyond the year 2262.
-    fragile = {name: kind for name, kind in messages.dtypes if kind in ("string", "timestamp_ntz")}
+    # These go as bytes, since pandas has no null for integers, and refuses broken UTF-8 and years beyond 2262.
+    fragile = {name: kind for name, kind in messages.dtypes if name not in ("part_no", "msg_offset")}
     carried = messages.withColumns({name: F.col(name).cast("string").cast("binary") for name in fragile})
     carried = carried.withColumn("_block", F.shiftright("msg_offset", BLOCK_BITS))
     unseen = carried.groupBy("topic", "part_no", "_block").applyInPandasWithState(
