@@ -5,31 +5,34 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tallyworks.cli import files, reports, votes
+from tallyworks.cli.options import Option
 from tallyworks.session import open_session
 from tallyworks.votes.schema import RejectedInput
 
 # Each command's function, which gives it its name and its help, with the options that it takes.
+Commands = Mapping[Callable, Sequence[Option]]
+
 COMMANDS = votes.COMMANDS | files.COMMANDS | reports.COMMANDS
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands) -> argparse.ArgumentParser:
     """The parser of all commands; a parsed command line names its function in `job`."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a tallyworks job on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job, options in COMMANDS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, options in commands.items():
+        command = choices.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for add_option in options:
             add_option(command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> int:
     """Run one command and return its exit status."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(commands).parse_args(argv)
     if "paths" in args and not args.paths:
         print("tallyworks: give at least one file", file=sys.stderr)
         return 1
