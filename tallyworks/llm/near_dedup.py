@@ -43,10 +43,14 @@ class Similarity:
 
     A pair of similarity s is missed with probability `(1 - s**band_size)**bands`: by default 7 in 100,000
     at 0.8, and less than one in a billion at 0.9.
+
+    The inverse document frequency is raised to `idf_power`. At the textbook value of 1, the shingles of a text with
+    a thousand near copies weigh so little that a single changed word can set each copy apart.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     bands: int = 24
     band_size: int = 5
 
@@ -106,9 +110,9 @@ def _text_classes(docs: DataFrame, doc_id: Column, text: Column, similarity: Sim
 
     threshold = similarity.threshold - ROUNDING
     describe = partial(_profiles, WeightedMinHash(similarity.bands, similarity.band_size), threshold)
-    profiles = materialize(map_weighted_shingles(texts, similarity.shingle_words, describe, PROFILE))
+    profiles = map_weighted_shingles(texts, similarity.shingle_words, similarity.idf_power, describe, PROFILE)
 
-    members = lookup_join(texts, _labels(profiles, threshold), ["node"], "left")
+    members = lookup_join(texts, _labels(materialize(profiles), threshold), ["node"], "left")
     members = members.select("digest", "id", "copies", F.coalesce("label", "node").alias("label"))
     first = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first")
     classes = members.groupBy("label").agg(first, F.sum("copies").alias("class_size"))

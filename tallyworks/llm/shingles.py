@@ -47,12 +47,12 @@ def store_in_blocks(texts: DataFrame) -> DataFrame:
 
 
 def map_weighted_shingles(
-    texts: DataFrame, size: int, function: Callable[[pa.Table, WeightedShingles], Arrays], schema: str
+    texts: DataFrame, size: int, idf_power: float, function: Callable[[pa.Table, WeightedShingles], Arrays], schema: str
 ) -> DataFrame:
     """The rows of `schema` that `function` makes from each block and its weighted shingles.
 
     `texts` comes from `store_in_blocks`, and has each `text` once, with its number of `copies`. A shingle that a
-    text has tf times, and df of all n documents have, weighs `tf * (1 + ln((1 + n) / (1 + df)))`.
+    text has tf times, and df of all n documents have, weighs `tf * (1 + ln((1 + n) / (1 + df)))**idf_power`.
     """
     documents, text_bytes = texts.agg(F.sum("copies"), F.sum(F.octet_length("text"))).first()
     buckets = max(math.ceil((text_bytes or 0) / TEXT_BYTES_PER_BUCKET), 1)
@@ -66,7 +66,7 @@ def map_weighted_shingles(
         places = np.searchsorted(shingles[runs[:-1]], arrays.from_bytes(answers["shingles"], np.uint64)[0])
         answered[places] = arrays.from_bytes(answers["documents"], np.int64)[0]
         frequencies = np.maximum(np.repeat(answered, np.diff(runs)), copies)
-        weights = repeats * (1 + np.log((1 + documents) / (1 + frequencies)))
+        weights = repeats * (1 + np.log((1 + documents) / (1 + frequencies))) ** idf_power
         return layout.table(function(block, WeightedShingles(rows, shingles, weights, frequencies > copies)))
 
     frequent = materialize(_frequent_shingles(texts, size, buckets))

@@ -7,19 +7,19 @@ import numpy as np
 import pytest
 
 from tallyworks.llm import arrays, near_dedup, shingles
-from tallyworks.llm.near_dedup import drop_near_duplicates, duplicate_classes
+from tallyworks.llm.near_dedup import Similarity, drop_near_duplicates, duplicate_classes
 from tallyworks.llm.weighted_minhash import WeightedMinHash
 from tests.llm.support import assert_keeps_clashing_columns, documents, random_words, with_clashing_columns
 from tests.support import assert_rows
 
 
-def classes_by_brute_force(texts):
+def classes_by_brute_force(texts, idf_power):
     counts = []
     for words in (text.lower().split() for text in texts):
         counts.append(Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))))
     frequencies = Counter(shingle for own in counts for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + df)) for shingle, df in frequencies.items()}
-    weights = [Counter({shingle: tf * idf[shingle] for shingle, tf in own.items()}) for own in counts]
+    weights = [Counter({shingle: tf * idf[shingle] ** idf_power for shingle, tf in own.items()}) for own in counts]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if (weights[a] & weights[b]).total() >= 0.8 * (weights[a] | weights[b]).total():
@@ -41,7 +41,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     assert agreement == pytest.approx(np.minimum(ours, theirs).sum() / np.maximum(ours, theirs).sum(), abs=0.04)
 
 
-def test_classes_equal_brute_force_across_blocks_buckets_and_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("idf_power", [0.5, 1])
+def test_classes_equal_brute_force_across_blocks_buckets_and_tiles(spark, monkeypatch, idf_power):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_BUCKET", 30_000)
     monkeypatch.setattr(near_dedup, "SHINGLES_PER_TILE_SIDE", 1_000)
@@ -57,12 +58,20 @@ def test_classes_equal_brute_force_across_blocks_buckets_and_tiles(spark, monkey
     texts = list(map(" ".join, texts)) + ["two words", "Two\nWORDS", "words two"]
     chance.shuffle(texts)
 
-    classes = classes_by_brute_force(texts)
+    classes = classes_by_brute_force(texts, idf_power)
     assert 30 < len(set(classes)) < len(set(texts)) - 30
-    found = duplicate_classes(documents(spark, enumerate(texts))).drop("text")
+    found = duplicate_classes(documents(spark, enumerate(texts)), Similarity(idf_power=idf_power)).drop("text")
     assert_rows(found, [(doc, own, classes.count(own), doc == own) for doc, own in enumerate(classes)])
 
 
+def test_near_copies_that_are_a_third_of_the_corpus_make_one_class(spark):
+    chance = random.Random(3)
+    original = random_words(chance, 200)
+    texts = [edited(chance, original, 1) for _ in range(1000)] + [random_words(chance, 20) for _ in range(2000)]
+    found = duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.groupBy("class_size").count(), [(1000, 1000), (1, 2000)])
+
+
 def test_odd_rows_get_a_class_and_exactly_one_row_of_each_stays(spark):
     chance = random.Random(2)
     long = random_words(chance, 150_000)
