@@ -7,6 +7,8 @@ lines then choose a region of the page, which is kept whole, so that its heading
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +20,10 @@ SMOOTHING_LINES = 1.0
 KERNEL_RADIUS = 3
 # A region has to hold more than this part of the content lines' text.
 REGION_SHARE = 2 / 3
+# Content counts this much less each time that reaching it from the headline takes a wider container.
+HEADLINE_PULL = 0.25
 MAX_LINK_SHARE = 0.6
+MAX_BYLINE_LENGTH = 60
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -49,11 +54,13 @@ def main_text(html: str) -> str:
     ratios = smoothed(own_text / np.maximum([line.tags for line in lines], 1))
     # The clustering is on a square-root scale, so that one huge paragraph does not set the threshold alone.
     is_content = np.sqrt(ratios) >= cluster_threshold(np.sqrt(ratios[is_prose]))
-    in_region = _region(lines, elements, own_text * is_content)
-    kept = [place for place, line in enumerate(lines) if is_prose[place] and in_region[line.element]]
     headlines = [place for place, line in enumerate(lines) if is_prose[place] and elements[line.element].tag == "h1"]
-    if headlines and headlines[-1] < kept[0]:
-        kept.insert(0, headlines[-1])
+    # Of several, the article's is the one that most content follows.
+    headline = headlines[np.add.reduceat(own_text * is_content, headlines).argmax()] if headlines else None
+    in_region = _region(lines, elements, _near_headline(lines, elements, own_text * is_content, headline))
+    kept = [place for place, line in enumerate(lines) if is_prose[place] and in_region[line.element]]
+    if headline is not None and headline < kept[0]:
+        kept.insert(0, headline)
     return "\n".join(lines[place].text for place in kept)
 
 
@@ -84,18 +91,19 @@ def _subtree_sums(lines: list[Line], elements: list[Element], values: list[float
 
 
 def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
-    """Which elements the page itself labels as no part of its article. Their text does not count in a ratio.
+    """Which elements show by their label or shape that they are no part of the article.
 
-    A class name or a form is no such label if it wraps both the headline and most of the page. Nor does an
-    article's own header take its headings with it.
+    Their text does not count in a ratio. A class name or a form is no such label if it wraps both the headline and
+    most of the page. Nor does an article's own header take its headings with it.
     """
-    text = _subtree_sums(lines, elements, [len(line.text) for line in lines])
+    text = _subtree_sums(lines, elements, [len(line.text) * (1 - line.link_share) for line in lines])
     headlines = _subtree_sums(lines, elements, [elements[line.element].tag == "h1" for line in lines])
+    threads = _comment_threads(lines, elements, text, headlines)
     labelled, in_article, in_title_block = ([False] * len(elements) for _ in range(3))
     for element in elements[1:]:
         own, parent = element.number, element.parent
         wraps_page = headlines[own] > 0 and text[own] > text[0] / 2
-        has_label = element.is_furniture or (element.is_suspect and not wraps_page)
+        has_label = element.is_furniture or (element.is_suspect and not wraps_page) or own in threads
         heads_article = in_article[parent] and (element.tag == "header" or "header" in element.classes)
         labelled[own] = labelled[parent] or (has_label and not heads_article)
         in_title_block[own] = element.tag not in HEADINGS and (in_title_block[parent] or (has_label and heads_article))
@@ -103,6 +111,49 @@ def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
     return [outside or beside_title for outside, beside_title in zip(labelled, in_title_block)]
 
 
+def _comment_threads(lines: list[Line], elements: list[Element], text: list[float], headlines: list[float]) -> set[int]:
+    """Containers after the article's start that consist of like posts, each a short byline and then more.
+
+    A byline is marked up unlike the line after it, and is no heading, so the sections of an article are no posts.
+    """
+    first, last = [len(lines)] * len(elements), [-1] * len(elements)
+    for place, line in enumerate(lines):
+        first[line.element], last[line.element] = min(first[line.element], place), place
+    posts, posted = Counter(), Counter()
+    for element in elements[:0:-1]:
+        own, parent = element.number, element.parent
+        first[parent], last[parent] = min(first[parent], first[own]), max(last[parent], last[own])
+        if element.tag in ("div", "li", "article") and first[own] < last[own]:
+            byline, body = (elements[line.element] for line in lines[first[own] : first[own] + 2])
+            stands_out = byline.tag not in HEADINGS and (byline.tag, byline.classes) != (body.tag, body.classes)
+            if stands_out and len(lines[first[own]].text) <= MAX_BYLINE_LENGTH:
+                posts[parent, element.tag] += 1
+                posted[parent, element.tag] += text[own]
+    opening = next((place for place, line in enumerate(lines) if len(line.text) > 2 * MAX_BYLINE_LENGTH), len(lines))
+    return {
+        parent
+        for (parent, tag), count in posts.items()
+        if count > 1 and posted[parent, tag] > REGION_SHARE * text[parent]
+        if first[parent] > opening and not headlines[parent]
+    }
+
+
+def _near_headline(lines: list[Line], elements: list[Element], content: np.ndarray, headline: int | None) -> np.ndarray:
+    """The content of each line, weighed by how close to the headline it is in the tree of elements."""
+    if headline is None:
+        return content
+    around, inner = {0}, lines[headline].element
+    while inner:
+        around.add(inner)
+        inner = elements[inner].parent
+    meeting = [0] * len(elements)
+    for element in elements:
+        meeting[element.number] = element.number if element.number in around else meeting[element.parent]
+    shared = np.array([meeting[line.element] for line in lines])
+    with_content = np.unique(shared[content > 0])
+    return content * HEADLINE_PULL ** (len(with_content) - np.searchsorted(with_content, shared, "right"))
+
+
 def _region(lines: list[Line], elements: list[Element], content: np.ndarray) -> list[bool]:
     """Which elements lie in the region that the content chooses.
 
@@ -111,7 +162,7 @@ def _region(lines: list[Line], elements: list[Element], content: np.ndarray) ->
     """
     held = _subtree_sums(lines, elements, content.tolist())
     holders = [element for element in elements if held[element.number] > REGION_SHARE * held[0]]
-    articles = [element for element in elements if element.tag == "article" and held[element.number]]
+    articles = [element for element in elements if element.tag == "article" and held[element.number] > held[0] / 4]
     if articles:
         core = max(articles, key=lambda element: held[element.number])
     else:
