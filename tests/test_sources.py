@@ -88,8 +88,8 @@ def test_hints_outrank_stray_values_and_other_fields_are_still_found(spark, tmp_
 
 def test_the_schema_check_gives_each_field_its_first_finding(spark):
     # The broken lines are made up for the test.
-    lines = ['{"n": "1", "\\u006e": 2, "t": 1.5, "o": {"b": true, "B": 1, "B": 2}} x', ' {"n": 1e3, "t": "", "o": "{}"}']
-    lines += ['{"n": 3000000000, "t": null, "o": {}}', '{"t": "\\q"}', "[{}]", " "]
+    lines = ['{"n": "1", "\\u006e": 2, "t": 1.5, "o": {"b": true, "B": 1, "B": 2}} x']
+    lines += [' {"n": 1e3, "t": "", "o": "{}"}', '{"n": 3000000000, "t": null, "o": {}}', '{"t": "\\q"}', "[{}]", " "]
     schema = StructType.fromDDL("n int, t string, o struct<b: boolean>")
     expected = {("", "n"): "ok mistyped mistyped", ("", "t"): "converted ok null", ("", "o"): "ok mistyped ok"}
     expected |= {("o", "b"): "ok missing", ("o", "B"): "undeclared", ("", None): "malformed malformed"}
