@@ -101,7 +101,8 @@ def test_a_character_appears_when_its_last_byte_arrives():
 
 
 def test_tables_are_encoded_and_decoded_like_the_library(spark, path, library):
-    rows = [*enumerate(ODD_TEXTS), (None, None), (1, "twice"), (1, "twice"), (9, "international organisations " * 160_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, None), (1, "twice"), (1, "twice")]
+    rows.append((9, "international organisations " * 160_000))
     docs = with_clashing_columns(documents(spark, rows))
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = list(zip([doc_id for doc_id, _ in rows], ids, library.decode_batch(ids, skip_special_tokens=False)))
