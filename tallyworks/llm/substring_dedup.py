@@ -1,13 +1,14 @@
 """Removal of every passage that occurs more than once in a corpus.
 
-Each window of words is taken for repeated until one of two Spark rounds clears it:
+Recompression gives each window of words a high-level symbol as its anchor. Neighbouring windows with one anchor
+form a stretch, and equal windows can only lie in stretches of the same symbol. Three Spark rounds then decide:
 
-1. Recompression gives it a high-level symbol as its anchor, which several neighbouring windows share.
-   A symbol that anchors only one place in the corpus clears all its windows.
-2. The windows around shared symbols are verified one by one, by a 128-bit fingerprint of their words.
+1. Equal stretches are counted. That verifies the inside of every long repeat, and leaves one of each kind.
+2. A symbol with only one kind of stretch settles all its windows, as repeated or as unique.
+3. What remains, mostly the ends of repeats, is compared window by window, by a 128-bit fingerprint.
 
-Both rounds ask what occurs *once*. That is a plain aggregation, and whatever occurs once brings its own
-place along. So a passage in a third of all documents costs one shuffled row per task, and is never joined back.
+Every round is a plain aggregation that brings one place per group along, and a window that hears nothing is
+repeated. So a passage in a third of all documents costs one shuffled row per task, and is never joined back.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from tallyworks.llm.words import Words
 from tallyworks.plans.lineage import materialize
 
 RESULT = "text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
-# A stretch of consecutive windows is one integer: its first window, then this many bits for their number.
-COUNT_BITS = 32
+PLACE = ("doc", "variant", "stretch")
+
+# What is known of a window; a later state overrules an earlier one. A witness is repeated, but suspects may equal it.
+REPEATED, WITNESS, SUSPECT, SETTLED, UNIQUE = range(5)
+# A mark is one integer: a stretch's first window, its number of windows and their state.
+COUNT_BITS, STATE_BITS = 30, 3
 
 
 def remove_repeats(
@@ -47,81 +52,100 @@ def remove_repeats(
         raise ValueError(f"window must be between 1 and {recompression.MAX_WINDOW}")
     text = column(text_column).cast("string").cast("binary")
     # The variant tells different texts with one id apart.
-    keys = {"doc": column(id_column), "variant": F.hash(text)}
-    place = f"occurrences int, doc {type_of(docs, id_column)}, variant int, stretch long"
+    keys = {"doc": column(id_column), "variant": F.xxhash64(text)}
+    place = f"doc {type_of(docs, id_column)}, variant long, stretch long"
     texts = docs.select(text.alias("text"), *(key.alias(name) for name, key in keys.items()))
 
-    symbols = expanded(texts, partial(_anchor_symbols, window), f"symbol long, {place}")
-    lone_symbols = materialize(_seen_once(symbols, "symbol"))
-
-    own_keys = {name: F.col(name) for name in keys}
-    suspects = with_looked_up(texts, own_keys, lone_symbols, lambda found: {"cleared": found["cleared"]})
-    windows = expanded(suspects, partial(_suspect_windows, window), f"high long, low long, {place}")
-    cleared = lone_symbols.union(_seen_once(windows, "high", "low"))
-    cleared = materialize(cleared.groupBy(*keys).agg(F.flatten(F.collect_list("cleared")).alias("cleared")))
+    marks = materialize(_judge_stretches(texts, window, place))
+    marked = with_looked_up(texts, {name: F.col(name) for name in keys}, marks, lambda found: {"marks": found["marks"]})
+    marks = marks.union(_judge_windows(marked, window, place))
+    unique = F.filter("marks", lambda mark: mark % 2**STATE_BITS == UNIQUE)
+    marks = materialize(marks.groupBy(*keys).agg(F.flatten(F.collect_list(unique)).alias("marks")))
 
     def cut(found: Column) -> dict[str, Column]:
-        result = computed(partial(_cut_repeats, window), RESULT, text, found["cleared"])
+        result = computed(partial(_cut_repeats, window), RESULT, text, found["marks"])
         return {text_column: result.pop("text").cast("string"), **result}
 
-    return with_looked_up(docs, keys, cleared, cut)
+    return with_looked_up(docs, keys, marks, cut)
+
+
+def _judge_stretches(texts: DataFrame, window: int, place: str) -> DataFrame:
+    stretches = expanded(texts, partial(_stretches, window), f"symbol long, fingerprint long, anchors int, {place}")
+    one_of_them = (F.first(name).alias(name) for name in PLACE)
+    equal = stretches.groupBy("symbol", "fingerprint", "anchors")
+    kinds = materialize(equal.agg((F.count("*") == 1).alias("is_lone"), *one_of_them).drop("fingerprint"))
+    uncontested = _alone_in_group(kinds, ["symbol"], "anchors", "is_lone")
+    doubted = _marked(kinds, F.when(F.col("is_lone"), SUSPECT).otherwise(WITNESS))
+    return _per_document(doubted.union(_marked(uncontested, F.when(F.col("is_lone"), UNIQUE).otherwise(SETTLED))))
+
+
+def _judge_windows(marked: DataFrame, window: int, place: str) -> DataFrame:
+    windows = expanded(marked, partial(_doubted_windows, window), f"high long, low long, copies int, {place}")
+    return _per_document(_marked(_alone_in_group(windows, ["high", "low"], "copies"), F.lit(UNIQUE)))
+
 
+def _alone_in_group(rows: DataFrame, keys: list[str], weight: str, *kept: str) -> DataFrame:
+    only_row = (F.max(name).alias(name) for name in (*PLACE, *kept))
+    return rows.groupBy(*keys).agg(F.sum(weight).alias(weight), *only_row).where(F.col(weight) == 1)
 
-def _seen_once(places: DataFrame, *name: str) -> DataFrame:
-    """Per document, the `cleared` stretches whose name occurs nowhere else. They are fewer than its words."""
-    only_place = (F.max(field).alias(field) for field in ("doc", "variant", "stretch"))
-    counted = places.groupBy(*name).agg(F.sum("occurrences").alias("occurrences"), *only_place)
-    lone = counted.where(F.col("occurrences") == 1)
-    return lone.groupBy("doc", "variant").agg(F.collect_list("stretch").alias("cleared"))
 
+def _marked(places: DataFrame, state: Column) -> DataFrame:
+    return places.select("doc", "variant", (F.shiftleft("stretch", STATE_BITS) + state).alias("mark"))
 
-def _anchor_symbols(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array) -> Arrays:
-    """One row for each stretch of windows that have one symbol as their anchor."""
+
+def _per_document(marked: DataFrame) -> DataFrame:
+    """The `marks` of each document, which are at most two per word."""
+    return marked.groupBy("doc", "variant").agg(F.collect_list("mark").alias("marks"))
+
+
+def _stretches(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array) -> Arrays:
+    """Each stretch: its symbol, a hash of all its words, at how many places in it the symbol anchors, and its place."""
     words = Words(texts)
-    windows = words.window_starts(window)
+    hashes, windows = words.hashes(), words.window_starts(window)
     rows = arrays.owners(words.offsets)[windows]
-    names, starts = (field[windows] for field in recompression.anchors(words.hashes(), window))
+    names, starts = (field[windows] for field in recompression.anchors(hashes, window))
     offsets = arrays.run_offsets(rows, names)
-    occurrences = np.diff(np.searchsorted(arrays.run_offsets(rows, names, starts), offsets))
-    first = offsets[:-1]
-    rows = rows[first]
-    stretches = (windows[first] - words.offsets[rows]) << COUNT_BITS | np.diff(offsets)
-    return names[first].view(np.int64), occurrences, docs.take(rows), variants.take(rows), stretches
+    anchors = np.diff(np.searchsorted(arrays.run_offsets(rows, names, starts), offsets))
+    names, rows, firsts, counts = names[offsets[:-1]], rows[offsets[:-1]], windows[offsets[:-1]], np.diff(offsets)
+    fingerprints = _passage_hashes(hashes, arrays.GOLDEN, firsts, counts + window - 1)
+    stretches = (firsts - words.offsets[rows]) << COUNT_BITS | counts
+    return names.view(np.int64), fingerprints, anchors, docs.take(rows), variants.take(rows), stretches
 
 
-def _suspect_windows(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array, cleared: pa.Array) -> Arrays:
-    """One row for each window that is not cleared yet, named by two independent hashes of its words."""
+def _doubted_windows(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array, marks: pa.Array) -> Arrays:
+    """Each suspect or witness: two independent hashes of its words, its least number of copies, and its place."""
     words = Words(texts)
-    windows = _not_cleared(words, window, cleared)
-    hashes = words.hashes()
+    hashes, states = words.hashes(), _states(words, marks)
+    windows = np.flatnonzero((states == SUSPECT) | (states == WITNESS))
     lanes = zip((hashes, arrays.mix(hashes)), arrays.MIXERS)
-    high, low = (_rolling_hashes(lane, base, windows, window).view(np.int64) for lane, base in lanes)
+    high, low = (_passage_hashes(lane, base, windows, window) for lane, base in lanes)
     rows = arrays.owners(words.offsets)[windows]
     stretches = (windows - words.offsets[rows]) << COUNT_BITS | 1
-    return high, low, np.ones(len(rows), np.int32), docs.take(rows), variants.take(rows), stretches
+    return high, low, 1 + (states[windows] == WITNESS), docs.take(rows), variants.take(rows), stretches
 
 
-def _rolling_hashes(hashes: np.ndarray, base: np.uint64, starts: np.ndarray, window: int) -> np.ndarray:
-    """The polynomial in `base` whose coefficients are the `window` hashes from each start, modulo 2**64."""
+def _passage_hashes(hashes: np.ndarray, base: np.uint64, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """The polynomial in `base` whose coefficients are the word hashes of each passage, modulo 2**64."""
     powers = np.cumprod(np.full(len(hashes), base))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
     inverse_powers = np.cumprod(np.full(len(hashes), np.uint64(pow(int(base), -1, 2**64))))
-    return (sums[starts + window] - sums[starts]) * inverse_powers[starts]
+    return ((sums[starts + lengths] - sums[starts]) * inverse_powers[starts]).view(np.int64)
 
 
-def _not_cleared(words: Words, window: int, cleared: pa.Array) -> np.ndarray:
-    """The first words of the windows outside the `cleared` stretches of their text."""
-    stretches, offsets = arrays.from_lists(cleared)
-    firsts = words.offsets[arrays.owners(offsets)] + (stretches >> COUNT_BITS)
-    is_cleared = np.zeros(len(words), bool)
-    is_cleared[arrays.ranges(firsts, stretches & (2**COUNT_BITS - 1))] = True
-    windows = words.window_starts(window)
-    return windows[~is_cleared[windows]]
+def _states(words: Words, mark_lists: pa.Array) -> np.ndarray:
+    """The state of the window that begins at each word."""
+    marks, offsets = arrays.from_lists(mark_lists)
+    stretches = marks >> STATE_BITS
+    firsts, counts = words.offsets[arrays.owners(offsets)] + (stretches >> COUNT_BITS), stretches % 2**COUNT_BITS
+    states = np.full(len(words), REPEATED)
+    np.maximum.at(states, arrays.ranges(firsts, counts), np.repeat(marks % 2**STATE_BITS, counts))
+    return states
 
 
-def _cut_repeats(window: int, texts: pa.Array, cleared: pa.Array) -> Arrays:
+def _cut_repeats(window: int, texts: pa.Array, marks: pa.Array) -> Arrays:
     words = Words(texts)
-    repeated = _not_cleared(words, window, cleared)
+    windows = words.window_starts(window)
+    repeated = windows[_states(words, marks)[windows] != UNIQUE]
     rows = arrays.owners(words.offsets)[repeated]
     gaps_before = np.cumsum(np.diff(repeated, prepend=0) > window)
     touching = arrays.run_offsets(rows, gaps_before)
