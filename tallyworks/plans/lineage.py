@@ -9,13 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import default_settings, is_local
-from tallyworks.sources.folder import Folder
+from tallyworks.sources.folder import Folder, TemporaryFolder
 
 # Otherwise a step's shuffle files stay on the executors' disks until the next garbage collection.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir`, which lasts as long as the application."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyworks-")
         spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, root).temporary_child(label)
+    return TemporaryFolder(Folder(spark, root), label)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -31,8 +31,21 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
     Unlike `checkpoint()`, this computes the rows once and leaves Catalyst their size and their columns.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"), compression)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for the length of a block, which has to store whatever it derives from the rows."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, (folder / "rows").path
     with default_settings(spark, FREE_SHUFFLE_FILES):
         rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -138,13 +138,20 @@ class Folder:
         finally:
             stream.close()
 
-    def temporary_child(self, label: str) -> Folder:
-        """Make a new, uniquely named folder here, which is removed when the application ends."""
-        child = (self / f"{label}-{uuid.uuid4().hex}").create()
-        self._system.deleteOnExit(child._path)
-        return child
-
     def _paths_of(self, statuses: JavaArray | None) -> list[str]:
         if not statuses:
             return []
         return fetch_paths(self.spark, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        self.create()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)

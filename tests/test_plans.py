@@ -1,6 +1,8 @@
 """Guards on the shape of query plans and on where intermediate results are kept."""
 
 import re
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +17,7 @@ from tallyworks.pageviews import dumps
 from tallyworks.pageviews import queries as pageviews
 from tallyworks.people import queries as people
 from tallyworks.plans.explain import plan_steps, plan_text
-from tallyworks.plans.lineage import materialize, scratch_folder
+from tallyworks.plans.lineage import materialize, materialized, scratch_folder
 from tallyworks.session import session_settings
 from tallyworks.sources.folder import Folder
 from tallyworks.texts import queries as texts
@@ -93,6 +95,19 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(root.uri.removeprefix("file:") in uri for uri in stored.inputFiles())
 
 
+def test_a_step_that_is_stored_for_a_block_leaves_no_files_behind(spark):
+    local_folder = Path(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()[0])
+    earlier = set(local_folder.rglob("shuffle_*"))
+    with materialized(spark.range(100).repartition(3)) as stored:
+        files = [Path(uri.removeprefix("file://")) for uri in stored.inputFiles()]
+        assert len(stored.collect()) == 100 and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    deadline = time.monotonic() + 10
+    while not set(local_folder.rglob("shuffle_*")) <= earlier:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
