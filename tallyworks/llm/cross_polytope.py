@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
 SIGN_FLIPS = 3
 MIN_WIDTH = 64
 VERTICES_TRIED = 4
-BUCKETS_PER_VECTOR = 16
+BUCKETS_PER_VECTOR = 100
 CALIBRATION_PAIRS = 2_000
 
 
@@ -26,31 +27,37 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 class CrossPolytopeHash:
-    """Hash tables in which a vector's bucket is the signed axis nearest to it after each of several rotations."""
+    """Hash tables in which a vector's bucket is the signed axis nearest to it after each of several rotations.
 
-    def __init__(self, width: int, rotations: int, tables: int, probes: int, seed: int = 0):
-        self.width, self.tables, self.probes = width, tables, min(probes, VERTICES_TRIED**rotations)
-        shape = (tables, rotations, SIGN_FLIPS, width, 1)
+    `axes` says for each rotation how many of the `width` axes compete.
+    """
+
+    def __init__(self, width: int, axes: Sequence[int], tables: int, probes: int, seed: int = 0):
+        self.width, self.axes, self.tables = width, axes, tables
+        self.probes = min(probes, VERTICES_TRIED ** len(axes))
+        shape = (tables, len(axes), SIGN_FLIPS, width, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     @classmethod
     def sized_for(cls, count: int, dimensions: int, cosine: float, recall: float, probes: int) -> CrossPolytopeHash:
         """Tables for `count` vectors, in which a pair at this `cosine` meets with probability `recall`.
 
-        More vectors get more rotations, which keeps unrelated ones apart, and more tables to make up for that.
+        More vectors get more buckets, which keeps unrelated ones apart, and more tables to make up for that.
         How often a pair meets in one table depends only on its angle, so it is measured on random pairs.
         """
         width = max(MIN_WIDTH, 1 << (dimensions - 1).bit_length())
-        rotations = max(2, math.ceil(math.log(BUCKETS_PER_VECTOR * max(count, 1), 2 * width)))
+        axes = [width]
+        while (lacking := BUCKETS_PER_VECTOR * count / math.prod(2 * some for some in axes)) > 1:
+            axes.append(min(max(math.ceil(lacking / 2), VERTICES_TRIED // 2), width))
         first, aside = np.random.default_rng(0).standard_normal((2, CALIBRATION_PAIRS, width), np.float32)
         first = unit_vectors(first)
         aside = unit_vectors(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = cosine * first + (1 - cosine**2) ** 0.5 * aside
-        one_table = cls(width, rotations, 1, probes)
+        one_table = cls(width, axes, 1, probes)
         ours, theirs = (one_table.buckets(side)[:, 0] for side in (first, second))
         missed = np.count_nonzero(~(finds(ours, theirs) | finds(theirs, ours)))
         tables = math.ceil(math.log(1 - recall) / math.log((missed + 1) / (CALIBRATION_PAIRS + 2)))
-        return cls(width, rotations, tables, probes)
+        return cls(width, axes, tables, probes)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector and table, its home bucket and then those where a close vector is most likely at home."""
@@ -58,11 +65,11 @@ class CrossPolytopeHash:
         buckets = np.empty((len(vectors), self.tables, self.probes), np.int64)
         for table, rotations in enumerate(self._signs):
             keys, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)
-            for flips in rotations:
+            for flips, axes in zip(rotations, self.axes):
                 rotated = columns
                 for signs in flips:
                     rotated = hadamard(rotated * signs)
-                vertices, gaps = _nearest_vertices(np.ascontiguousarray(rotated.T))
+                vertices, gaps = _nearest_vertices(rotated[:axes].T)
                 keys = (keys[:, :, None] * (2 * self.width) + vertices[:, None]).reshape(len(vectors), -1)
                 costs = (costs[:, :, None] + gaps[:, None]).reshape(len(vectors), -1)
                 likeliest = np.argsort(costs, kind="stable")[:, : self.probes]
@@ -88,11 +95,10 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 def _nearest_vertices(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The signed axes nearest to each row, and how much less it points along each than along the first."""
-    rows, sizes = np.arange(len(rotated)), np.abs(rotated)
+    rows, along = np.arange(len(rotated)), np.ascontiguousarray(np.hstack([rotated, -rotated]))
     vertices, reaches = [], []
     for _ in range(VERTICES_TRIED):
-        axis = sizes.argmax(axis=1)
-        vertices.append(2 * axis + (rotated[rows, axis] < 0))
-        reaches.append(sizes[rows, axis])
-        sizes[rows, axis] = -1
+        vertices.append(along.argmax(axis=1))
+        reaches.append(along[rows, vertices[-1]])
+        along[rows, vertices[-1]] = -np.inf
     return np.stack(vertices, axis=1), reaches[0][:, None] - np.stack(reaches, axis=1)

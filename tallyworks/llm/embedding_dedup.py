@@ -56,8 +56,10 @@ def link_near_duplicates(
         raise ValueError("threshold must be in (0, 1], recall in (0, 1), and probes at least 1")
     row_id, vector = column(id_column), column(vector_column)
     usable = rows.where(is_finite_vector(vector) & F.exists(vector, lambda x: x != 0))
-    distinct = usable.select(vector.alias("vector"), row_id.alias("id")).groupBy("vector")
-    distinct = distinct.agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    # Rows find their result by a 128-bit digest, so the vectors need not be shuffled for that.
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), F.size(vector), vector) for seed in (1, 2)}
+    named = usable.select(vector, row_id, *digest.values()).toDF("vector", "id", *digest)
+    distinct = named.groupBy(*digest, "vector").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     count, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
 
@@ -69,14 +71,14 @@ def link_near_duplicates(
     members = members.withColumn("component", F.coalesce("component", "node"))
     least_ids = members.groupBy("component").agg(F.min("id").alias("component_id"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    results = lookup_join(members, least_ids, ["component"]).select("vector", n_links, "component_id")
+    results = lookup_join(members, least_ids, ["component"]).select(*digest, n_links, "component_id")
 
     def outcome(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component_id"], row_id)
         n_links = F.coalesce(found["n_links"], F.lit(0))
         return {"n_links": n_links, "component_id": component, "kept": row_id.eqNullSafe(component)}
 
-    return with_looked_up(rows, {"vector": vector}, results, outcome)
+    return with_looked_up(rows, digest, results, outcome)
 
 
 def _links(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float) -> DataFrame:
