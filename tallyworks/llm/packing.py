@@ -23,7 +23,6 @@ from tallyworks.llm.tokenizer import Encoder, read_spec
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.tables import literal_rows
 
-PIECES_PER_SHARD = 250_000
 # The pieces of one length with ranks from `first_rank` on lie `side_by_side` in each of consecutive sequences.
 PLACEMENT = "length long, first_rank long, pieces long, side_by_side long, first_sequence long, first_offset long"
 
@@ -64,7 +63,7 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = (), length_col
     """Add `sequence_id` and `offset`, so that few sequences of at most `capacity` hold all pieces without gaps.
 
     A piece whose length is null, or not between 1 and `capacity`, gets null for both. Pieces of one length are
-    interchangeable; they take their places in the `order` of these columns, within shards of 250,000.
+    interchangeable; they take their places in the `order` of these columns, within each shard.
     """
     length = column(length_column).cast("long")
     usable = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
@@ -93,8 +92,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked_by_length(stored: DataFrame, histogram: Mapping[int, int], order: Sequence[str]) -> DataFrame:
-    """Add a `rank` from 0 among the pieces of each length. A common length is numbered in several shards."""
-    shard_counts = [(length, math.ceil(count / PIECES_PER_SHARD)) for length, count in histogram.items()]
+    """Add a `rank` from 0 among the pieces of each length. No shard of a length exceeds a task's even share."""
+    even_share = sum(histogram.values()) / int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_counts = [(length, math.ceil(count / even_share)) for length, count in histogram.items()]
     shards = literal_rows(stored.sparkSession, shard_counts, "length long, shards long")
     sharded = stored.join(F.broadcast(shards), "length").withColumn("shard", F.pmod(F.xxhash64("number"), "shards"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))

@@ -71,8 +71,7 @@ def test_any_small_histogram_is_placed_exactly(seed):
     assert checked_count(plan_bins(histogram, capacity), histogram, capacity) <= histogram.total()
 
 
-def test_a_common_length_is_placed_in_shards_and_odd_lengths_get_no_place(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 40)
+def test_a_common_length_is_placed_in_shards_and_odd_lengths_get_no_place(spark):
     lengths = [3] * 600 + [4] * 300 + [10, 10, None, 0, -1, 11]
     pieces = literal_rows(spark, [(length, "old") for length in lengths], "length int, offset string")
     found = packing.pack(with_clashing_columns(pieces), 10).collect()
