@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.lineage import materialize
@@ -37,6 +37,7 @@ def draw_sample(candidates: DataFrame, texts: DataFrame, bound: SampleBound) ->
         candidates: a `label` and the columns of `described`. Null labels and texts are passed over.
         texts: a table with all their texts in the column `text`. It is scanned but not shuffled.
     """
+    spark = texts.sparkSession
     candidates = materialize(candidates.select("label", "text_hash", "bytes").dropna().distinct())
     counts = candidates.groupBy("label").count().limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
@@ -44,12 +45,13 @@ def draw_sample(candidates: DataFrame, texts: DataFrame, bound: SampleBound) ->
     most_texts, most_bytes = (limit // max(len(counts), 1) for limit in (bound.texts, bound.text_bytes))
 
     rates = [(label, min(SURPLUS * most_texts / count, 1.0)) for label, count in counts]
-    rates = literal_rows(texts.sparkSession, rates, candidates.select("label", F.lit(1.0).alias("rate")).schema)
+    rates = literal_rows(spark, rates, candidates.select("label", F.lit(1.0).alias("rate")).schema)
     lot = F.pmod("text_hash", F.lit(LOTS)) / LOTS
     thinned = candidates.join(F.broadcast(rates), "label").where((lot < F.col("rate")) & (F.col("bytes") <= most_bytes))
-    drawn = Window.partitionBy("label").orderBy(lot, "text_hash", "bytes")
-    fits = (F.row_number().over(drawn) <= most_texts) & (F.sum("bytes").over(drawn) <= most_bytes)
-    chosen = thinned.withColumn("fits", fits).where("fits").select("label", "text_hash", "bytes")
+    drawn = thinned.orderBy(lot / F.col("rate"), *candidates.columns).limit(2 * bound.texts).toPandas()
+    by_label = drawn.astype({"bytes": "int64"}).groupby("label")
+    fitting = drawn[(by_label.cumcount() < most_texts) & (by_label["bytes"].cumsum() <= most_bytes)]
+    chosen = literal_rows(spark, fitting[candidates.columns].itertuples(index=False), candidates.schema)
 
     found = texts.select("text", *described(F.col("text"))).join(F.broadcast(chosen), ["text_hash", "bytes"])
     sample = found.select("label", "text", "text_hash").distinct().toArrow()
