@@ -31,7 +31,7 @@ from tallyworks.plans.lineage import materialize
 
 PROFILE = "node long, load long, total double, shared double, bands array<long>, shingles binary, weights binary"
 SHINGLES_PER_TILE_SIDE = 500_000
-TEXTS_PER_TILE_SIDE = 1_000
+TEXTS_PER_TILE_SIDE = 100
 DIGEST_BYTES = 16
 # A similarity that equals the threshold must not fall below it by the order in which weights are added.
 ROUNDING = 1e-12
