@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-SIGN_FLIPS = 3
 MIN_WIDTH = 64
 VERTICES_TRIED = 4
 BUCKETS_PER_VECTOR = 100
@@ -35,8 +34,10 @@ class CrossPolytopeHash:
     def __init__(self, width: int, axes: Sequence[int], tables: int, probes: int, seed: int = 0):
         self.width, self.axes, self.tables = width, axes, tables
         self.probes = min(probes, VERTICES_TRIED ** len(axes))
-        shape = (tables, len(axes), SIGN_FLIPS, width, 1)
-        self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
+        # A rotation is three sign flips, each with a transform. The first evens a vector out, so all share it.
+        random, signs = np.random.default_rng(seed), np.float32([-1, 1])
+        self._first_signs = random.choice(signs, (width, 1))
+        self._signs = random.choice(signs, (tables, len(axes), 2, width, 1))
 
     @classmethod
     def sized_for(cls, count: int, dimensions: int, cosine: float, recall: float, probes: int) -> CrossPolytopeHash:
@@ -61,7 +62,7 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector and table, its home bucket and then those where a close vector is most likely at home."""
-        columns = np.ascontiguousarray(vectors.T, np.float32)
+        columns = hadamard(np.float32(vectors.T) * self._first_signs)
         buckets = np.empty((len(vectors), self.tables, self.probes), np.int64)
         for table, rotations in enumerate(self._signs):
             keys, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)

@@ -34,7 +34,7 @@ def link_near_duplicates(
     rows: DataFrame,
     threshold: float = 0.9,
     recall: float = 0.999,
-    probes: int = 8,
+    probes: int = 4,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -94,6 +94,9 @@ def _links(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float) -> Da
     visits = index.select("node", F.posexplode("buckets").alias("probe", "group")).select(
         "group", "node", F.lit(True).alias("is_left"), at_home.alias("is_right"), F.lit(1).alias("load")
     )
+    # Nobody is at home in most of the buckets probed.
+    homes = visits.where("is_right").select("group").distinct()
+    visits = materialize(lookup_join(visits, homes, ["group"], "left_semi"))
     verify = partial(_verify_tiles, hashing, threshold)
     return compare_in_tiles(visits, index, VECTORS_PER_TILE_SIDE, verify, "node long, root long, links long")
 

@@ -23,7 +23,7 @@ def test_the_fast_transform_equals_the_hadamard_matrix():
 
 @pytest.mark.parametrize("count", [100, 10**5, 10**9])
 def test_pairs_at_the_threshold_meet_at_any_table_size(count):
-    random, hashing = np.random.default_rng(1), CrossPolytopeHash.sized_for(count, 64, 0.9, 0.999, 8)
+    random, hashing = np.random.default_rng(1), CrossPolytopeHash.sized_for(count, 64, 0.9, 0.999, 4)
     vectors = unit_vectors(random.standard_normal((1000, 64)))
     ours, theirs = hashing.buckets(vectors), hashing.buckets(turned(random, vectors, 0.9))
     assert ((ours == theirs[:, :, :1]) | (theirs == ours[:, :, :1])).any(axis=(1, 2)).mean() >= 0.99
