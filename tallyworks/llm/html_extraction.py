@@ -22,6 +22,8 @@ KERNEL_RADIUS = 3
 REGION_SHARE = 2 / 3
 # Content counts this much less each time that reaching it from the headline takes a wider container.
 HEADLINE_PULL = 0.25
+# A headline outside the region belongs to it if it stands at most so many lines before.
+HEADLINE_REACH = 3
 MAX_LINK_SHARE = 0.6
 MAX_BYLINE_LENGTH = 60
 
@@ -53,13 +55,13 @@ def main_text(html: str) -> str:
         return ""
     ratios = smoothed(own_text / np.maximum([line.tags for line in lines], 1))
     # The clustering is on a square-root scale, so that one huge paragraph does not set the threshold alone.
-    is_content = np.sqrt(ratios) >= cluster_threshold(np.sqrt(ratios[is_prose]))
+    is_content = np.sqrt(ratios) >= cluster_threshold(np.sqrt(ratios[own_text > 0]))
     headlines = [place for place, line in enumerate(lines) if is_prose[place] and elements[line.element].tag == "h1"]
     # Of several, the article's is the one that most content follows.
     headline = headlines[np.add.reduceat(own_text * is_content, headlines).argmax()] if headlines else None
     in_region = _region(lines, elements, _near_headline(lines, elements, own_text * is_content, headline))
     kept = [place for place, line in enumerate(lines) if is_prose[place] and in_region[line.element]]
-    if headline is not None and headline < kept[0]:
+    if headline is not None and 0 < kept[0] - headline <= HEADLINE_REACH:
         kept.insert(0, headline)
     return "\n".join(lines[place].text for place in kept)
 
@@ -157,8 +159,8 @@ def _near_headline(lines: list[Line], elements: list[Element], content: np.ndarr
 def _region(lines: list[Line], elements: list[Element], content: np.ndarray) -> list[bool]:
     """Which elements lie in the region that the content chooses.
 
-    That is the innermost container of most of it, or else the article around that container. Containers next to
-    it that are marked up alike are further parts of the same text.
+    That is the article element with a fair share of it, or else the innermost container of most of it. Containers
+    next to it that are marked up alike are further parts of the same text.
     """
     held = _subtree_sums(lines, elements, content.tolist())
     holders = [element for element in elements if held[element.number] > REGION_SHARE * held[0]]
