@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import arrays, recompression
 from tallyworks.llm.frames import Arrays, column, computed, expanded, type_of, with_looked_up
 from tallyworks.llm.words import Words
-from tallyworks.plans.lineage import materialize
+from tallyworks.plans.lineage import materialize, materialized
 
 RESULT = "text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
 PLACE = ("doc", "variant", "stretch")
@@ -56,11 +56,10 @@ def remove_repeats(
     place = f"doc {type_of(docs, id_column)}, variant long, stretch long"
     texts = docs.select(text.alias("text"), *(key.alias(name) for name, key in keys.items()))
 
-    marks = materialize(_judge_stretches(texts, window, place))
+    marks = _judge_stretches(texts, window, place)
     marked = with_looked_up(texts, {name: F.col(name) for name in keys}, marks, lambda found: {"marks": found["marks"]})
     marks = marks.union(_judge_windows(marked, window, place))
-    unique = F.filter("marks", lambda mark: mark % 2**STATE_BITS == UNIQUE)
-    marks = materialize(marks.groupBy(*keys).agg(F.flatten(F.collect_list(unique)).alias("marks")))
+    marks = materialize(marks.groupBy(*keys).agg(F.flatten(F.collect_list("marks")).alias("marks")))
 
     def cut(found: Column) -> dict[str, Column]:
         result = computed(partial(_cut_repeats, window), RESULT, text, found["marks"])
@@ -73,10 +72,12 @@ def _judge_stretches(texts: DataFrame, window: int, place: str) -> DataFrame:
     stretches = expanded(texts, partial(_stretches, window), f"symbol long, fingerprint long, anchors int, {place}")
     one_of_them = (F.first(name).alias(name) for name in PLACE)
     equal = stretches.groupBy("symbol", "fingerprint", "anchors")
-    kinds = materialize(equal.agg((F.count("*") == 1).alias("is_lone"), *one_of_them).drop("fingerprint"))
-    uncontested = _alone_in_group(kinds, ["symbol"], "anchors", "is_lone")
-    doubted = _marked(kinds, F.when(F.col("is_lone"), SUSPECT).otherwise(WITNESS))
-    return _per_document(doubted.union(_marked(uncontested, F.when(F.col("is_lone"), UNIQUE).otherwise(SETTLED))))
+    is_lone = F.col("is_lone")
+    with materialized(equal.agg((F.count("*") == 1).alias("is_lone"), *one_of_them).drop("fingerprint")) as kinds:
+        doubted = _marked(kinds, F.when(is_lone, SUSPECT).otherwise(WITNESS))
+        uncontested = _alone_in_group(kinds, ["symbol"], "anchors", "is_lone")
+        settled = _marked(uncontested, F.when(is_lone, UNIQUE).otherwise(SETTLED))
+        return materialize(_per_document(doubted.union(settled)))
 
 
 def _judge_windows(marked: DataFrame, window: int, place: str) -> DataFrame:
@@ -95,7 +96,22 @@ def _marked(places: DataFrame, state: Column) -> DataFrame:
 
 def _per_document(marked: DataFrame) -> DataFrame:
     """The `marks` of each document, which are at most two per word."""
-    return marked.groupBy("doc", "variant").agg(F.collect_list("mark").alias("marks"))
+    gathered = marked.groupBy("doc", "variant").agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+    return gathered.withColumns(computed(_condensed, "marks array<long>", F.col("marks")))
+
+
+def _condensed(mark_lists: pa.Array) -> Arrays:
+    """Sorted marks without the overruled ones, and with neighbouring stretches of one state joined."""
+    marks, offsets = arrays.from_lists(mark_lists)
+    final = arrays.run_offsets(arrays.owners(offsets), marks >> STATE_BITS)[1:] - 1
+    rows, (firsts, counts, states) = arrays.owners(offsets)[final], _unpacked(marks[final])
+    runs = arrays.run_offsets(rows, states, firsts - arrays.offsets_of(counts)[:-1])
+    joined = (firsts[runs[:-1]] << COUNT_BITS | arrays.row_sums(counts, runs)) << STATE_BITS | states[runs[:-1]]
+    return [arrays.to_lists(joined, np.searchsorted(rows[runs[:-1]], np.arange(len(offsets))))]
+
+
+def _unpacked(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return marks >> (COUNT_BITS + STATE_BITS), (marks >> STATE_BITS) % 2**COUNT_BITS, marks % 2**STATE_BITS
 
 
 def _stretches(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array) -> Arrays:
@@ -135,10 +151,10 @@ def _passage_hashes(hashes: np.ndarray, base: np.uint64, starts: np.ndarray, len
 def _states(words: Words, mark_lists: pa.Array) -> np.ndarray:
     """The state of the window that begins at each word."""
     marks, offsets = arrays.from_lists(mark_lists)
-    stretches = marks >> STATE_BITS
-    firsts, counts = words.offsets[arrays.owners(offsets)] + (stretches >> COUNT_BITS), stretches % 2**COUNT_BITS
+    firsts, counts, marked = _unpacked(marks)
+    windows = arrays.ranges(words.offsets[arrays.owners(offsets)] + firsts, counts)
     states = np.full(len(words), REPEATED)
-    np.maximum.at(states, arrays.ranges(firsts, counts), np.repeat(marks % 2**STATE_BITS, counts))
+    np.maximum.at(states, windows, np.repeat(marked, counts))
     return states
 
 
