@@ -42,6 +42,8 @@ FURNITURE_WORDS = frozenset(
     "sponsored subscribe toolbar topbar widget".split()
 )
 
+# Python refuses to read thousands of digits, and eight are beyond any character already.
+OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,8 +75,8 @@ class Line:
 def parse_page(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page that have visible text, and its elements, of which the first stands for the page."""
     parser = _LineParser()
-    parser.feed(html)
-    parser.close()
+    # Like a browser, this drops a tag or comment that never ends. `close` would retry each one, in quadratic time.
+    parser.feed(OVERLONG_NUMBER.sub(r"&#\1", html) + "\n")
     parser.end_line()
     return parser.lines, parser.elements
 
