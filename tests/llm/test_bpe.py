@@ -15,8 +15,8 @@ from tests.support import assert_rows
 ODD_TEXTS = [
     "",
     " \t\n",
-    "It's 12½ o'clock;  they'LL say   so",
-    "ΟΔΟΣ İstanbul ẞ é ́x 中文 😀\x00\x1c\u0085",
+    "It's 12½ o'clock;  they'LL\u00a0say \u2003 so",
+    "ΟΔΟΣ İstanbul ẞ e\u0301 \u0301x 中文 😀\x00\x1c\u0085",
     "a<|endoftext|><|endoftext|> <|ENDOFTEXT|> <|startoftext|",
     "a" * 70_001,
 ]
@@ -97,7 +97,7 @@ def test_decoding_any_ids_equals_the_library_wherever_the_steps_cut(path, librar
 def test_a_character_appears_when_its_last_byte_arrives():
     machine = ByteToText()
     assert [machine.feed(bytes([byte])) for byte in "a😀é".encode()[:-1]] == ["a", "", "", "", "😀", ""]
-    assert (machine.finish(), machine.feed(b"b")) == ("�", "b")
+    assert (machine.finish(), machine.feed(b"b")) == ("\ufffd", "b")
 
 
 def test_tables_are_encoded_and_decoded_like_the_library(spark, path, library):

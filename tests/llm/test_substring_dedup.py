@@ -57,7 +57,7 @@ def test_neighbouring_windows_share_an_anchor_that_unrelated_text_lacks():
 def test_removal_equals_brute_force(spark, vocabulary, window):
     chance = random.Random(vocabulary)
     rows = [(doc_id, " ".join(patchwork(chance, vocabulary, window))) for doc_id in range(150)]
-    rows += [(200, None), (201, ""), (202, " \n"), (None, rows[3][1]), (None, "é b \x00"), (5, rows[6][1]), rows[7]]
+    rows += [(200, None), (201, ""), (202, " \n"), (None, rows[3][1]), (None, "é\u00a0b \x00"), (5, rows[6][1]), rows[7]]
     rows += [(300 + copy, rows[9][1]) for copy in range(70)]
     rows.append((400, "\t".join(random_words(chance, 200_000) + words_of(rows[11][1]) + ["x" * 100_000])))
     found = remove_repeats(documents(spark, rows), window).collect()
