@@ -43,7 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     is_changed = F.col("n_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(~is_changed | (F.col("n_removed") < F.col("n_words"))).select(row.alias("row")).select("row.*")
+    stays = ~is_changed | (F.col("n_removed") < F.col("n_words"))
+    # A plain filter would make Catalyst cut every text twice, in a second Python worker.
+    return cut.select(F.explode(F.when(stays, F.array(row))).alias("kept")).select("kept.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
