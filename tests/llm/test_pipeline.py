@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tallyworks.llm.queries import read_table
+from tallyworks.plans.explain import plan_steps
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.tables import literal_rows
 from tests.llm.support import with_clashing_columns
@@ -27,9 +28,11 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     docs = with_clashing_columns(docs.union(literal_rows(spark, rows, docs.schema)))
     docs = docs.withColumns({name: docs["source"] for name in ("score", "ambiguous", "predicted", "n_words")})
 
-    columns, alive = docs.dtypes, set(planted)
+    docs, columns, alive = materialize(docs), docs.dtypes, set(planted)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{-1, -2, -3}, {-4}, {-5}, {-9}]):
-        before, docs = docs.count(), materialize(stage(spark, docs, data_dir))
+        before, result = docs.count(), stage(spark, docs, data_dir)
+        assert plan_steps(result).count("ArrowEvalPython") <= 1
+        docs = materialize(result)
         alive -= dropped
         assert {row.doc_id for row in docs.where("doc_id < 0").select("doc_id").collect()} == alive
         assert docs.dtypes == columns and docs.count() > 0.8 * before
