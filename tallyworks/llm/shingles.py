@@ -55,7 +55,8 @@ def map_weighted_shingles(
     text has tf times, and df of all n documents have, weighs `tf * (1 + ln((1 + n) / (1 + df)))**idf_power`.
     """
     documents, text_bytes = texts.agg(F.sum("copies"), F.sum(F.octet_length("text"))).first()
-    buckets = max(math.ceil((text_bytes or 0) / TEXT_BYTES_PER_BUCKET), 1)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(math.ceil((text_bytes or 0) / TEXT_BYTES_PER_BUCKET), tasks)
     layout = Layout(schema)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
