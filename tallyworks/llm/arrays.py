@@ -5,6 +5,8 @@ A ragged array is a flat array of values with `offsets`: row i holds `values[off
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,13 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def release_memory() -> None:
+    """Give freed arrays back to the system. Python processes outlive their work, and would stay at their largest."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into 64 random-looking bits."""
     mixed = values.astype(np.uint64, copy=False) + GOLDEN

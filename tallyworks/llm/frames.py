@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.llm.arrays import bounded_slices, lengths
+from tallyworks.llm.arrays import bounded_slices, lengths, release_memory
 
 Arrays = Sequence[pa.Array | np.ndarray | list]
 
@@ -78,6 +78,7 @@ def computed(
         for batch in batches:
             for part in slices(batch if isinstance(batch, tuple) else [batch], limit):
                 yield layout.batch(function(*part)).to_struct_array()
+        release_memory()
 
     result = F.arrow_udf(over_slices, layout.spark)(*inputs)
     return {name: result[name] for name in layout.spark.names}
@@ -91,6 +92,7 @@ def expanded(rows: DataFrame, function: Callable[..., Arrays], schema: str, limi
         for batch in batches:
             for part in slices(batch.columns, limit):
                 yield layout.batch(function(*part))
+        release_memory()
 
     return rows.mapInArrow(over_slices, layout.spark)
 

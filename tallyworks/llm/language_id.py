@@ -59,6 +59,7 @@ def fit_language_model(
     order = np.random.default_rng(0).permutation(len(passages))
     passages, classes = passages.take(order), classes[sources[order]]
     weights, margins = _fit_bits(passages, code, classes)
+    arrays.release_memory()
     return LanguageModel(tuple(languages), code, output_codes.bit_weights(code, margins, classes), weights)
 
 

@@ -62,6 +62,12 @@ def fit_quality_model(
     marks = labels.select(column(id_column).alias("id"), column(label_column).try_cast("int").alias("label"))
     marks = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
     sample = draw_sample(lookup_join(texts.select("id", *described(F.col("text"))), marks, ["id"]), texts, bound)
+    model = _fit(sample, cost)
+    arrays.release_memory()
+    return model
+
+
+def _fit(sample: pa.Table, cost: float) -> QualityModel:
     signs = 2.0 * np.asarray(sample["label"]) - 1
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(SLOTS, np.float32), float(signs[:1].sum()))
