@@ -1,15 +1,15 @@
 """TF-IDF weights of word shingles, with document frequencies counted exactly over the whole corpus.
 
 There are about as many shingles as words, so they are not shuffled as rows. The distinct texts are stored in
-blocks. A block counts its own shingles and sends them, packed, to the buckets that own their hashes. A bucket
-adds up and answers each block, but only about the few shingles that more than one document has.
+blocks. A block counts its own shingles, and `hash_counts` tells it the totals of the few that more than one
+document has.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.frames import Arrays, Layout, computed
+from tallyworks.llm.hash_counts import Counts, repeated_totals, totals_of
 from tallyworks.llm.words import Words
 from tallyworks.plans.lineage import materialize
 
@@ -63,14 +64,11 @@ def map_weighted_shingles(
         rows, shingles, repeats = count_shingles(block["text"], size)
         copies = np.asarray(block["copies"])[rows]
         runs = arrays.run_offsets(shingles)
-        answered = np.zeros(len(runs) - 1, np.int64)
-        places = np.searchsorted(shingles[runs[:-1]], arrays.from_bytes(answers["shingles"], np.uint64)[0])
-        answered[places] = arrays.from_bytes(answers["documents"], np.int64)[0]
-        frequencies = np.maximum(np.repeat(answered, np.diff(runs)), copies)
+        frequencies = np.maximum(np.repeat(totals_of(shingles[runs[:-1]], answers), np.diff(runs)), copies)
         weights = repeats * (1 + np.log((1 + documents) / (1 + frequencies))) ** idf_power
         return layout.table(function(block, WeightedShingles(rows, shingles, weights, frequencies > copies)))
 
-    frequent = materialize(_frequent_shingles(texts, size, buckets))
+    frequent = repeated_totals(texts.select("block", "text", "copies"), partial(_document_counts, size), buckets)
     blocks = texts.select("block", "node", "text", "copies").groupBy("block")
     return blocks.cogroup(frequent.groupBy("block")).applyInArrow(weigh, layout.spark)
 
@@ -97,41 +95,8 @@ def count_shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.nda
     return rows[runs[:-1]], shingles[runs[:-1]], np.diff(runs)
 
 
-def _frequent_shingles(texts: DataFrame, size: int, buckets: int) -> DataFrame:
-    """The `shingles` of each `block` that several `documents` have, packed, in one row per bucket."""
-    question = Layout("bucket long, block long, shingles binary, documents binary")
-    answer = Layout("block long, shingles binary, documents binary")
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in pairwise(arrays.run_offsets(np.asarray(batch["block"]))):
-                yield question.batch(_counts_by_bucket(batch[start:end], size, buckets))
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        return answer.table(_totals_by_block(bucket))
-
-    questions = texts.select("block", "text", "copies").mapInArrow(ask, question.spark)
-    return questions.groupBy("bucket").applyInArrow(add_up, answer.spark).where(F.length("shingles") > 0)
-
-
-def _counts_by_bucket(block: pa.RecordBatch, size: int, buckets: int) -> Arrays:
+def _document_counts(size: int, block: pa.RecordBatch) -> Counts:
+    """The distinct shingles of a block, and how many of its documents have each."""
     rows, shingles, _ = count_shingles(block["text"], size)
     runs = arrays.run_offsets(shingles)
-    shingles, documents = shingles[runs[:-1]], arrays.row_sums(np.asarray(block["copies"])[rows], runs)
-    bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    offsets = arrays.run_offsets(bucket)
-    sender = pa.repeat(block["block"][0], len(offsets) - 1)
-    return bucket[offsets[:-1]], sender, arrays.to_bytes(shingles, offsets), arrays.to_bytes(documents, offsets)
-
-
-def _totals_by_block(bucket: pa.Table) -> Arrays:
-    shingles, offsets = arrays.from_bytes(bucket["shingles"], np.uint64)
-    documents, _ = arrays.from_bytes(bucket["documents"], np.int64)
-    order = np.argsort(shingles, kind="stable")
-    runs = arrays.run_offsets(shingles[order])
-    totals = np.empty_like(documents)
-    totals[order] = np.repeat(arrays.row_sums(documents[order], runs), np.diff(runs))
-    frequent = np.flatnonzero(totals > 1)
-    offsets = np.searchsorted(frequent, offsets)
-    packed = (arrays.to_bytes(values[frequent], offsets) for values in (shingles, totals))
-    return bucket["block"].combine_chunks(), *packed
+    return Counts(shingles[runs[:-1]], arrays.row_sums(np.asarray(block["copies"])[rows], runs))
