@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import or_
 
@@ -29,7 +30,11 @@ MAX_NAME_LENGTH = 50_000
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # What the parser makes of a number in a text field, unless that is a plain integer other than -0.
-REPRINTED_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+REPRINTED_NUMBER = r'(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")'
+# A text field holds such a number alone, or in the compact text of an object or array.
+HOLDS_REPRINTED_NUMBER = rf"(?s)\A(?:{REPRINTED_NUMBER}\z|(?=[\[{{]).*?[\[:,]{REPRINTED_NUMBER}[\]}},])"
+# Tells a quoted number from a string. It is drawn anew in each process, so no input can contain it.
+NUMBER_MARK = uuid.uuid4().hex
 
 
 def parse(text: Column, data_type: DataType) -> Column:
@@ -40,8 +45,9 @@ def parse(text: Column, data_type: DataType) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """The JSON text with every number turned into a string of just the characters it was written with."""
-    return F.regexp_replace(text, rf'"({STRING_CONTENT})"|(-?\d[\d.eE+-]*)', '"$1$2"')
+    """The JSON text with every number turned into a string: `NUMBER_MARK` and the characters it was written with."""
+    up_to_number = rf'\G((?:"{STRING_CONTENT}"|[^"\d-]++)*+)(-?\d[\d.eE+-]*)'
+    return F.regexp_replace(text, up_to_number, f'$1"{NUMBER_MARK}$2"')
 
 
 def with_numbers_as_written(rows: DataFrame, name: str, data_type: DataType, reparsed: Column) -> DataFrame:
@@ -60,7 +66,7 @@ def _may_be_reprinted(value: Column, data_type: DataType) -> Column:
         return reduce(or_, (_may_be_reprinted(value[field.name], field.dataType) for field in data_type), F.lit(False))
     if isinstance(data_type, ArrayType):
         return F.exists(value, lambda element: _may_be_reprinted(element, data_type.elementType))
-    return value.rlike(REPRINTED_NUMBER) if isinstance(data_type, StringType) else F.lit(False)
+    return value.rlike(HOLDS_REPRINTED_NUMBER) if isinstance(data_type, StringType) else F.lit(False)
 
 
 def _as_written(value: Column, exact: Column, data_type: DataType) -> Column:
@@ -70,7 +76,7 @@ def _as_written(value: Column, exact: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element, n: _as_written(element, F.get(exact, n), data_type.elementType))
     if isinstance(data_type, StringType):
-        return F.coalesce(F.when(value.rlike(REPRINTED_NUMBER), exact), value)
+        return F.coalesce(F.regexp_replace(exact, rf'\A{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', "$1"), value)
     return value
 
 

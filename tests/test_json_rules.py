@@ -84,6 +84,7 @@ def test_an_unknown_field_is_ignored_however_deep_it_is_or_long_its_name(spark,
 
 def test_a_number_in_a_text_field_keeps_its_spelling(spark, as_file, parties):
     numbers = ["1.50", "1e3", "12345678.5", "-0", "0", "1.1", "1.10", "1E+999", "12345678901234567890123"]
+    numbers += ["[1.50]", "[7,-0]", '{"a":[1e3,"1e3"],"2.50":1E+999}', '["1.50"]']
     residents = [f'{{"name": "1.50 \\" 2.0", "age": 7, "address": {{"zip": {number}}}}}' for number in numbers]
     found = read_declared(spark, as_file(residents), RESIDENT).select("name", "age", "address.zip")
     assert_rows(found, [('1.50 " 2.0', 7, number) for number in numbers])
@@ -97,6 +98,12 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark, as_file, parties):
     assert_rows(source_reconciliation(files, log, voters), [(True, True, True, len(numbers))])
 
 
+def test_a_number_keeps_its_spelling_after_very_many_strings(spark, as_file):
+    strings = ",".join(['"-1.0"'] * 200_000)
+    line = f'{{"tags": [{strings}], "title": "[1.5]", "artist": 2.50}}'
+    assert_rows(read_declared(spark, as_file([line]), ITEM).select("title", "artist"), [("[1.5]", "2.50")])
+
+
 def test_inferred_and_bound_records(spark, as_file):
     lines = Spoiler(2).texts(AN_ITEM, 3000)
     assert_rows(read_catalogue(spark, as_file(lines)), plain_records(lines, ITEM))
