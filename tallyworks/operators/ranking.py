@@ -51,8 +51,11 @@ def _one_per_key(
 def least_with_ties(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """All rows whose `value` is the least non-null one of their key.
 
-    The minima are stored first. Spark then knows their size and, if it is small, does not shuffle `rows`.
+    `rows` are computed once. Each task keeps its own least rows, and only those are shuffled and stored. They stay
+    apart by task, so it does no harm if most rows of a hot key tie.
     """
-    valued = rows.where(F.col(value).isNotNull())
-    least = materialize(valued.groupBy(*keys).agg(F.min(value).alias(value)))
-    return lookup_join(valued, least, [*keys, value], "left_semi")
+    valued = rows.where(F.col(value).isNotNull()).withColumn("_task", F.spark_partition_id())
+    place = F.rank().over(Window.partitionBy(*keys, "_task").orderBy(value))
+    contenders = materialize(valued.withColumn("_place", place).where("_place = 1").drop("_task", "_place"))
+    least = contenders.groupBy(*keys).agg(F.min(value).alias(value))
+    return lookup_join(contenders, least, [*keys, value], "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import strictly_between
+from tallyworks.plans.lineage import materialize
 from tallyworks.sources.json_lines import read_declared
 from tallyworks.sources.selection import Paths
 
@@ -16,11 +17,15 @@ RESIDENT = StructType([StructField("address", ADDRESS), *PERSON])
 
 WOMAN = "F"
 
-OLDEST_OF_GENDER = """
+OLDEST_PER_TASK = """
+WITH aged AS (
+    SELECT name, age, spark_partition_id() AS task FROM IDENTIFIER(:view) WHERE gender = :gender AND age IS NOT NULL
+)
 SELECT name, age
-FROM IDENTIFIER(:view)
-WHERE gender = :gender AND age = (SELECT max(age) FROM IDENTIFIER(:view) WHERE gender = :gender)
+FROM (SELECT name, age, rank() OVER (PARTITION BY task ORDER BY age DESC) AS place FROM aged)
+WHERE place = 1
 """
+OLDEST_OVERALL = "SELECT name, age FROM {contenders} WHERE age = (SELECT max(age) FROM {contenders})"
 
 
 def read_people(spark: SparkSession, paths: Paths, with_address: bool = False) -> DataFrame:
@@ -39,9 +44,14 @@ def gender_counts(people: DataFrame) -> DataFrame:
 
 
 def oldest(people: DataFrame, gender: str, view: str = "people") -> DataFrame:
-    """Offer `people` as `view` and ask it in SQL for everyone who ties for the greatest age of a gender."""
+    """Offer `people` as `view` and ask it in SQL for everyone who ties for the greatest age of a gender.
+
+    The view is read once: each task keeps its own oldest, and only those are compared with each other.
+    """
+    spark = people.sparkSession
     people.createOrReplaceTempView(view)
-    return people.sparkSession.sql(OLDEST_OF_GENDER, args={"view": view, "gender": gender})
+    contenders = materialize(spark.sql(OLDEST_PER_TASK, args={"view": view, "gender": gender}))
+    return spark.sql(OLDEST_OVERALL, contenders=contenders)
 
 
 def state_profile(residents: DataFrame) -> DataFrame:

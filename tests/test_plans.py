@@ -12,10 +12,12 @@ from tallyworks.activity import logins
 from tallyworks.activity import queries as activity
 from tallyworks.ledger import queries as ledger
 from tallyworks.meetups import queries as meetups
+from tallyworks.music.catalogue import cheapest_items
 from tallyworks.operators.records import filter_records
 from tallyworks.pageviews import dumps
 from tallyworks.pageviews import queries as pageviews
 from tallyworks.people import queries as people
+from tallyworks.people.register import oldest
 from tallyworks.plans.explain import plan_steps, plan_text
 from tallyworks.plans.lineage import materialize, materialized, scratch_folder
 from tallyworks.session import session_settings
@@ -65,6 +67,22 @@ def test_json_is_scanned_once_and_an_ordinary_row_parsed_once(spark, data_dir, r
     assert len(re.findall(r"(?<!THEN )from_json\(StructField\((?!_misfit)", plan_text(rows))) == 1
 
 
+@pytest.mark.parametrize("extremes", [cheapest_items, lambda rows: oldest(rows, "F")], ids=["cheapest", "oldest"])
+def test_all_rows_that_tie_for_an_extreme_are_found_in_one_pass(spark, extremes):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    name, third = F.col("id").cast("string"), F.floor(F.col("id") / 300)
+    items = {"category": F.lit("Pop"), "title": name, "artist": name, "price": third}
+    rows = spark.range(900, numPartitions=7).mapInArrow(counted, "id long")
+    found = extremes(rows.withColumns({**items, "gender": F.lit("F"), "name": name, "age": third}))
+    assert (len(found.collect()), computed.value) == (300, 900)
+
+
 def test_the_top_logins_are_found_without_parsing_payloads(spark, tmp_path):
     (tmp_path / "events.json").write_text('{"actor": {"login": "ann"}, "payload": {"size": 1}}')
     with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
