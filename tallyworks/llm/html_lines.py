@@ -20,6 +20,8 @@ INVISIBLE = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div td form center".split())
 FURNITURE = frozenset("aside dialog footer header menu nav".split())
+# On these, the word "header" means the head of a section or a table, not that of the page.
+TITLES = HEADINGS | {"thead", "tr", "th"}
 
 # The elements whose end tag may be left out, and the open elements that the start of each one ends.
 ENDED_BY = {
@@ -41,6 +43,8 @@ FURNITURE_WORDS = frozenset(
     "notice pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Class names that say what an element has or is about, such as "has-comments" or "tag-social", do not label it.
+DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
 
 # Python refuses to read thousands of digits, and eight are beyond any character already.
 OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -64,7 +68,10 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, the `tags` since the line before, and the number of the `element` that holds it."""
+    """The text of one block, the `tags` since the line before, and the number of the `element` that holds it.
+
+    `link_share` is the part of the text in links and in inline elements that are labelled as furniture.
+    """
 
     text: str
     tags: int
@@ -107,7 +114,9 @@ class _LineParser(HTMLParser):
         element = Element(len(self.elements), tag, parent.number, "", tag in FURNITURE, tag == "form")
         element.is_hidden, element.in_link = parent.is_hidden or tag in INVISIBLE, parent.in_link
         if attrs:
-            _read_attributes(element, {name: value or "" for name, value in attrs})
+            _read_attributes(element, {name: value or "" for name, value in attrs}, self._open_blocks[-1])
+            in_listing = self._open_tags["pre"] or self._open_tags["code"]
+            element.in_link |= element.is_suspect and not is_block and not in_listing
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -162,13 +171,16 @@ class _LineParser(HTMLParser):
                 return
 
 
-def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
+def _read_attributes(element: Element, attributes: dict[str, str], block: Element) -> None:
     element.classes = attributes.get("class", "")
-    element.in_link |= element.tag == "a" and "href" in attributes
+    if element.tag == "a" and "href" in attributes:
+        is_own_anchor = block.tag in HEADINGS and attributes["href"].startswith("#")
+        element.in_link |= not is_own_anchor
     if element.tag in ("html", "body", "main"):
         return
-    words = NAME_WORDS.findall(f"{element.classes} {attributes.get('id', '')}")
-    element.is_suspect |= not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    names = DESCRIBING_NAME.sub("", f"{element.classes} {attributes.get('id', '')}")
+    labels = FURNITURE_WORDS.intersection(map(str.lower, NAME_WORDS.findall(names)))
+    element.is_suspect |= bool(labels - {"header"} if element.tag in TITLES else labels)
     element.is_furniture |= attributes.get("role", "").lower() in FURNITURE_ROLES
     is_styled_away = "style" in attributes and bool(HIDING_STYLE.search(attributes["style"]))
     element.is_hidden |= "hidden" in attributes or is_styled_away
