@@ -118,8 +118,9 @@ def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Colum
 
 
 def _own_salt(rows: DataFrame) -> Column:
-    """Derived from the row's content, so a retried task sends the row to the same place."""
-    return F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_shards")).cast("int"), F.lit(0))
+    """Derived from the row's content and its task: a retry sends it to the same place, yet exact copies spread."""
+    lot = F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.coalesce(F.pmod(lot, F.col("_shards")).cast("int"), F.lit(0))
 
 
 def _all_salts() -> Column:

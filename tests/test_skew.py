@@ -55,6 +55,13 @@ def test_a_salted_join_spreads_its_hot_key(spark):
     assert tasks_with(salted_join(skewed(spark, 900, 1), spark.range(9).toDF("key"), ["key"]), key=1) > 4
 
 
+@pytest.mark.parametrize("join", [salted_join, fan_out_join])
+def test_exact_copies_of_a_row_are_spread_too(spark, join):
+    copies = spark.range(900, numPartitions=30).select(F.lit(1).cast("long").alias("key"))
+    joined = join(copies, spark.range(9).toDF("key"), ["key"])
+    assert joined.count() == 900 and tasks_with(joined, key=1) > 4
+
+
 def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     rows = spark.range(300).withColumn("key", F.col("id") % 3)
