@@ -57,7 +57,13 @@ def read_file_lines(spark: SparkSession, paths: Paths, pattern: str = "*") -> Da
 
 
 def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False) -> DataFrame:
-    """One row per UTF-8 file: `file_name`, the exact `body`, `n_bytes` and `modified_at`.
+    """Like `read_file_bytes` for UTF-8 files: `file_name`, the exact `body`, `n_bytes` and `modified_at`."""
+    name, body = file_name(F.col("uri")).alias("file_name"), F.col("content").cast("string").alias("body")
+    return read_file_bytes(spark, paths, skip_empty).select(name, body, "n_bytes", "modified_at")
+
+
+def read_file_bytes(spark: SparkSession, paths: Paths, skip_empty: bool = False) -> DataFrame:
+    """One row per file: `uri`, its `content` as stored, `n_bytes` and `modified_at`.
 
     Spark's scan leaves out files of no bytes. Unless `skip_empty`, they are added here, without a time.
     """
@@ -76,8 +82,8 @@ def read_whole_files(spark: SparkSession, paths: Paths, skip_empty: bool = False
         empty = _listing(scan).join(read, percent_decoded(F.col("uri")) == F.col("path"), "left_anti")
         files = files.unionByName(empty, allowMissingColumns=True)
     return _with_hidden(files, selection, whole).select(
-        file_name(F.col("uri")).alias("file_name"),
-        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
+        "uri",
+        F.coalesce("content", F.lit(b"")).alias("content"),
         F.coalesce("length", F.lit(0)).alias("n_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
