@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import SLICE_BYTES, Layout
+from tallyworks.sources.files import read_file_bytes
+from tallyworks.sources.selection import Paths
 
 LINE_END = "\r\n"
 RECORD_END = "\r\n\r\n"
@@ -44,17 +46,18 @@ def field(record: Column, name: str) -> Column:
     return F.get(values, 0)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+def read_warc_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The records of plain or gzipped WARC files: `file`, `position` from 0, `head` and `payload`.
 
-    One task reads a file, which must be smaller than 2 GB as stored. A broken record fails the job.
+    A folder stands for all files below it, whatever their names, and an empty file has no records. One task reads
+    a file, which must be smaller than 2 GB as stored. A broken record fails the job.
     """
     layout = Layout("file string, position long, head binary, payload binary")
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for name, content in zip(batch["uri"].to_pylist(), batch["content"]):
                 for position, (head, payload) in enumerate(split_records(content.as_py(), name)):
                     held.append((name, position, head, payload))
                     size += len(head) + len(payload)
@@ -64,7 +67,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         if held:
             yield layout.batch(list(map(list, zip(*held))))
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, layout.spark)
+    return read_file_bytes(spark, paths, skip_empty=True).select("uri", "content").mapInArrow(parse, layout.spark)
 
 
 def write_warc_files(records: DataFrame, path: str, compressed: bool = True) -> None:

@@ -59,6 +59,15 @@ def test_records_from_files_come_back_byte_for_byte(spark, tmp_path, at, compres
     assert (gzip.decompress(written) if compressed else written) == b"".join(records)
 
 
+def test_every_file_of_a_crawl_is_read_whatever_its_name_or_folder(spark, tmp_path):
+    crawl, names = tmp_path / "crawl[1]", ["a.warc", "_b.warc", ".c.warc", "segment/d.warc"]
+    (crawl / "segment").mkdir(parents=True)
+    (crawl / "empty.warc").touch()
+    for name in names:
+        (crawl / name).write_bytes(gzip.compress(foreign_record(b"", name.encode())))
+    assert_rows(warc.read_warc_files(spark, str(crawl)).select(F.col("payload").cast("string")), zip(names))
+
+
 def test_a_damaged_payload_fails_the_read(spark, at):
     archive_pages(pages(spark, [(1, "u", "intact")]), at("archive"))
     spark.read.parquet(at("archive/heads")).write.parquet(at("damaged/heads"))
