@@ -16,7 +16,7 @@ from tallyworks.operators.lists import repeated
 from tallyworks.operators.numbering import numbered
 from tallyworks.operators.ranking import top_per_key
 from tallyworks.operators.similarity import nearest_neighbours
-from tallyworks.operators.skew import lookup_join, salted_join
+from tallyworks.operators.skew import ROWS_PER_SHARD, lookup_join, salted_join, tasks_for
 from tallyworks.plans.lineage import materialize
 
 # The size of the model: how many of its exact nearest neighbours a meetup proposes.
@@ -39,15 +39,22 @@ def recommend(visits: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> Da
     ranked = lookup_join(pairs, popularity, ["meetup"]).select("member_id", "rank")
     attended = materialize(lookup_join(ranked, members, ["member_id"]))
 
+    # An attended meetup brings its neighbours, one more popular meetup and itself.
+    per_meetup, member_count = neighbours + 2, members.count()
+    tasks = tasks_for(visits.sparkSession, attended.count() * per_meetup + member_count * k)
     evidence = (
-        _proposals(attended, popularity, neighbours)
+        _proposals(attended, popularity, neighbours, tasks)
         .unionByName(_most_popular(members, popularity, k), allowMissingColumns=True)
         .unionByName(attended.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
     )
+    # A member's candidates share a task, which passes on just the best. Only a very active member's are split.
+    shard = F.pmod("rank", F.ceil(F.col("attends") * per_meetup / ROWS_PER_SHARD))
     mean_share = F.coalesce(F.sum("share"), F.lit(0)) / F.max("attends")
-    score = mean_share + POPULARITY_WEIGHT * F.max("size") / max(members.count(), 1)
+    score = mean_share + POPULARITY_WEIGHT * F.max("size") / max(member_count, 1)
     candidates = (
-        evidence.groupBy("member_id", "rank")
+        evidence.withColumn("shard", shard)
+        .repartition(tasks, "member_id", "shard")
+        .groupBy("member_id", "shard", "rank")
         .agg(score.alias("score"), F.max("is_own").alias("is_own"))
         .where(F.col("is_own").isNull())
     )
@@ -57,17 +64,22 @@ def recommend(visits: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> Da
     return lookup_join(best, popularity, ["rank"]).select("member_id", "place", "meetup", "score")
 
 
-def _proposals(attended: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
-    """For each attended meetup, the `rank`, `size` and `share` of every neighbour that it proposes."""
+def _proposals(attended: DataFrame, popularity: DataFrame, neighbours: int, tasks: int) -> DataFrame:
+    """For each attended meetup, the `rank`, `size` and `share` of every neighbour that it proposes.
+
+    The neighbours are joined as one list, and multiply the rows only once those are dealt out to the `tasks`.
+    """
     nearest = nearest_neighbours(audiences(attended.withColumnRenamed("rank", "meetup")), neighbours)
     share = F.col("common") / (F.col("size") + SHRINKAGE)
-    model = nearest.select(F.col("owner").alias("rank"), "neighbour", "neighbour_size", share.alias("share"))
-    return salted_join(attended, model, ["rank"], sizes=popularity).select(
-        "member_id", "attends", F.col("neighbour").alias("rank"), F.col("neighbour_size").alias("size"), "share"
-    )
+    proposal = F.struct(F.col("neighbour").alias("rank"), F.col("neighbour_size").alias("size"), share.alias("share"))
+    model = nearest.groupBy("owner").agg(F.collect_list(proposal).alias("proposed")).withColumnRenamed("owner", "rank")
+    listed = salted_join(attended, model, ["rank"], sizes=popularity).repartition(tasks, "member_id", "rank")
+    return listed.select("member_id", "attends", F.inline("proposed"))
 
 
 def _most_popular(members: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """For each member, enough of the most popular meetups to include `k` new ones, whatever they attend."""
-    wanted = repeated(members.withColumn("depth", F.col("attends") + k), "depth").withColumnRenamed("copy", "rank")
+    depths = members.withColumn("depth", F.col("attends") + k)
+    tasks = tasks_for(members.sparkSession, depths.agg(F.sum("depth")).first()[0] or 0)
+    wanted = repeated(depths.repartition(tasks, "member_id"), "depth").withColumnRenamed("copy", "rank")
     return lookup_join(wanted, popularity, ["rank"]).select("member_id", "attends", "rank", "size")

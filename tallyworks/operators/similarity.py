@@ -14,7 +14,7 @@ from tallyworks.functions.bits import bit_for
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators.lists import shared_items
 from tallyworks.operators.ranking import top_per_key
-from tallyworks.operators.skew import fan_out_join, lookup_join, salted_join
+from tallyworks.operators.skew import fan_out_join, fan_out_size, lookup_join, salted_join, tasks_for
 from tallyworks.plans.lineage import materialize
 
 # An item is rare if at most this many owners hold it, and widespread otherwise.
@@ -38,13 +38,15 @@ def nearest_neighbours(
     entries = _profiled(lists, *summaries, min_size=min_common)
     rare, widespread = entries.where(is_rare & (F.col("owners") > 1)), entries.where(~is_rare)
 
+    meetings = (rare.agg(F.sum(F.col("owners") - 1)).first()[0] or 0) // 2
+    holders = rare.select("item", "profile").repartition(tasks_for(lists.sparkSession, meetings), "item")
     through_rare = (
-        rare.select("item", F.col("profile").alias("a"))
-        .join(rare.select("item", F.col("profile").alias("b")), "item")
+        holders.toDF("item", "a")
+        .join(holders.toDF("item", "b").hint("merge"), "item")
         .where(F.col("a.owner") < F.col("b.owner"))
         .select("a", "b", F.lit(1).alias("common"))
     )
-    near = materialize(_scored(_sum_common(through_rare), widespread, min_common))
+    near = materialize(_scored(_sum_common(through_rare, meetings), widespread, min_common))
     bars = _best(near, k).where(F.col("place") == k).select("owner", F.col("overlap").alias("bar"))
     contenders = _widespread_contenders(widespread, bars, k, min_common).distinct().join(near, ["a", "b"], "left_anti")
     return _best(near.union(_scored(contenders.withColumn("common", F.lit(0)), widespread, min_common)), k)
@@ -55,7 +57,7 @@ def _scored(pairs: DataFrame, widespread: DataFrame, min_common: int) -> DataFra
     could_gain = F.least("a.widespread", "b.widespread")
     pairs = materialize(pairs.where(F.col("common") + could_gain >= min_common))
     gains = _common_entries(pairs.where(could_gain > 0), widespread, "widespread")
-    return _sum_common(pairs.union(gains)).where(F.col("common") >= min_common)
+    return _sum_common(pairs.union(gains), pairs.count()).where(F.col("common") >= min_common)
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -101,7 +103,7 @@ def _widespread_contenders(widespread: DataFrame, bars: DataFrame, k: int, min_c
     def side(entries: DataFrame, name: str, *more: str) -> DataFrame:
         return materialize(entries.select("item", "profile", "left", *more).toDF("item", name, f"{name}_left", *more))
 
-    met = fan_out_join(side(asking, "a", "bar"), side(offered, "b"), ["item"])
+    met = _meetings(side(asking, "a", "bar"), side(offered, "b"))
     by_masks = F.floor((F.col("a.widespread") + F.col("b.widespread") - _mask_distance()) / 2)
     hopeful = met.withColumn("common", F.least("a_left", "b_left", by_masks)).where(_overlap() >= F.col("bar"))
     return hopeful.where((F.col("a.owner") != F.col("b.owner")) & (F.col("common") >= min_common)).select(*_in_order())
@@ -141,8 +143,8 @@ def similar_pairs(
 
     both_sizes = F.col("a.size") + F.col("b.size")
     differing = F.greatest(F.col("a.size") - F.col("b.size"), _mask_distance())
-    candidates = (
-        fan_out_join(larger, smaller, ["item"])
+    candidates = materialize(
+        _meetings(larger, smaller)
         .where(F.struct("a.size", "a.owner") > F.struct("b.size", "b.owner"))
         .where((both_sizes - differing) * share.denominator >= (both_sizes + differing) * share.numerator)
         .select(*_in_order())
@@ -150,7 +152,7 @@ def similar_pairs(
     )
     common = F.col("common")
     return (
-        _sum_common(_common_entries(materialize(candidates), entries, "size"))
+        _sum_common(_common_entries(candidates, entries, "size"), candidates.count())
         .where(common * share.denominator >= (both_sizes - common) * share.numerator)
         .select(F.col("a.owner").alias("owner_a"), F.col("b.owner").alias("owner_b"), _overlap())
     )
@@ -191,8 +193,15 @@ def _mask_distance() -> Column:
     return F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))
 
 
-def _sum_common(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("common").alias("common"))
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The entries joined by `item`, in as many tasks as the result needs."""
+    return fan_out_join(left, right, ["item"], tasks_for(left.sparkSession, fan_out_size(left, right, ["item"])))
+
+
+def _sum_common(pairs: DataFrame, at_most: int) -> DataFrame:
+    """Add up `common` for `at_most` so many different pairs, of which each task holds a bounded share."""
+    dealt = pairs.repartition(tasks_for(pairs.sparkSession, at_most), "a", "b")
+    return dealt.groupBy("a", "b").agg(F.sum("common").alias("common"))
 
 
 def _in_order() -> tuple[Column, Column]:

@@ -7,14 +7,21 @@ see a join multiply rows, and stateful streams run without it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 8_192
 MAX_HOT_KEYS = 20_000
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many rows: one per core, and more once those would get too much each."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(rows / ROWS_PER_TASK), MAX_SHARDS))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,27 +61,42 @@ def evenly_salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], h
     return lookup_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Inner join with many rows per key on both sides.
 
     A key is hot by the number of rows it will produce. Its longer side is split and the other is copied.
+    Spark would join two small tables in one task, however many rows they make; `tasks` sets that number instead.
     """
-    sides = left.select(_key_hash(keys), F.lit(True).alias("is_left")).union(
-        right.select(_key_hash(keys), F.lit(False))
-    )
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    hot = _largest(
-        sides.groupBy("_key").agg(
-            (n_left.cast("double") * n_right).alias("size"), (n_left >= n_right).alias("_split_left")
-        )
-    )
+    hot = _largest(_fan_outs(left, right, keys))
 
     def salted(side: DataFrame, is_split: Column) -> DataFrame:
         salts = F.when(is_split, F.array(_own_salt(side))).otherwise(_all_salts())
         return _with_salt(side, keys, hot, F.explode(salts))
 
     split_left = F.col("_split_left")
-    return lookup_join(salted(left, split_left), salted(right, ~split_left), [*keys, "_salt"]).drop("_salt")
+    sides, shard = (salted(left, split_left), salted(right, ~split_left)), [*keys, "_salt"]
+    if tasks is None:
+        return lookup_join(*sides, shard).drop("_salt")
+    # Structs match on null fields too, and unlike a null-safe join they keep the partitioning.
+    ours, theirs = (side.withColumn("_shard", F.struct(*shard)).repartition(tasks, "_shard") for side in sides)
+    # Renaming comes last: Spark would replace two shuffles that feed a join directly with its own.
+    theirs = theirs.drop(*shard).withColumnRenamed("_shard", "_other_shard")
+    return ours.join(theirs, F.col("_shard") == F.col("_other_shard")).drop("_shard", "_other_shard", "_salt")
+
+
+def fan_out_size(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> int:
+    """About how many rows `fan_out_join` makes, counted without making them."""
+    return int(_fan_outs(left, right, keys).agg(F.sum("size")).first()[0] or 0)
+
+
+def _fan_outs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = left.select(_key_hash(keys), F.lit(True).alias("is_left")).union(
+        right.select(_key_hash(keys), F.lit(False))
+    )
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    return sides.groupBy("_key").agg(
+        (n_left.cast("double") * n_right).alias("size"), (n_left >= n_right).alias("_split_left")
+    )
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

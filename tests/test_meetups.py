@@ -2,6 +2,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tallyworks.meetups import audiences, queries, recommender, trios
 from tallyworks.operators import skew
 from tallyworks.sources.tables import literal_rows
@@ -91,6 +93,19 @@ def test_everyone_gets_as_many_new_meetups_as_there_are(spark):
         assert len({row.meetup for row in rows} & set(lists[1]) - set(lists[member])) == len(rows)
 
 
+def test_more_candidates_are_scored_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
+    per_task, top_per_key = [], recommender.top_per_key
+
+    def counting_top(scored, *arguments):
+        per_task.extend(rows for _, rows in scored.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_key(scored, *arguments)
+
+    monkeypatch.setattr(recommender, "top_per_key", counting_top)
+    recommender.recommend(visits_of(spark, {member: [f"m{member % 40}"] for member in range(1_000)}))
+    assert sum(per_task) >= 5_000 and max(per_task) <= 2_000
+
+
 def test_learned_recommendations_beat_popularity_on_later_visits(spark, data_dir, duck):
     earlier, later = defaultdict(set), defaultdict(set)
     for member, meetup, time in duck.sql("FROM meetup_visits WHERE COLUMNS(*) IS NOT NULL").fetchall():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import skew
-from tallyworks.operators.skew import fan_out_join, lookup_join, salted_join
+from tallyworks.operators.skew import fan_out_join, fan_out_size, lookup_join, salted_join
 from tallyworks.plans.explain import plan_text
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
@@ -77,3 +77,13 @@ def test_a_fan_out_join_splits_whichever_side_is_longer(spark):
     )
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
     assert all(tasks_with(joined, key) > 2 for key in (1, 2, 3))
+
+
+@pytest.mark.parametrize("broadcast_below", ["-1", "10m"])
+def test_small_tables_that_make_many_rows_are_joined_by_many_tasks(spark, broadcast_below):
+    rows = [(key, n) for key in (None, *range(30)) for n in range(8)]
+    left, right = (literal_rows(spark, rows, f"key long, {name} int").coalesce(1) for name in "ab")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_below}):
+        placed = fan_out_join(left, right, ["key"], 5).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:3] for row in placed], [(key, a, b) for key, a in rows for other, b in rows if key == other])
+    assert len({row.task for row in placed}) == 5 and fan_out_size(left, right, ["key"]) == len(placed)
