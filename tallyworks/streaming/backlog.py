@@ -6,6 +6,7 @@ change the limit while running, each message is given a turn, and each micro-bat
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -20,7 +21,11 @@ from tallyworks.streaming.offset_bitmap import with_messages_ahead
 from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions
 
 # The turns that agree above these bits share a folder, so a batch opens only the files near its range.
-SECTION_BITS = 24
+SECTION_BITS = 20
+# Small enough for several tasks to share the reading of a large batch.
+MESSAGES_PER_FILE = 2**17
+# Fewer messages than this are not worth a task of their own.
+MESSAGES_PER_TASK = 2_000
 STORED = StructType([*MESSAGE, StructField("turn", LongType()), StructField("section", LongType())])
 
 
@@ -41,9 +46,11 @@ class Backlog:
             else:
                 in_turn = numbered(log.distinct(), ["msg_offset", *PARTITION]).withColumn("turn", F.col("place") - 1)
             sectioned = in_turn.withColumn("section", F.shiftright("turn", SECTION_BITS)).select(*STORED.names)
-            sectioned.sortWithinPartitions("section", "turn").write.partitionBy("section").parquet(draft)
+            writer = sectioned.sortWithinPartitions("section", "turn").write.partitionBy("section")
+            writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(draft)
 
         self._spark = messages.sparkSession
+        self._per_partition = per_partition
         stored, self._ranges = (Folder(self._spark, path) / name for name in ("messages", "ranges"))
         stored.write_once(store)
         self._rows = self._spark.read.schema(STORED).parquet(stored.path)
@@ -64,7 +71,7 @@ class Backlog:
             taken = self.range_of(batch)
             in_sections = F.col("section").between(taken.start >> SECTION_BITS, taken[-1] >> SECTION_BITS)
             messages = self._rows.where(in_sections & F.col("turn").between(taken.start, taken[-1]))
-            return prepare(messages.select(*MESSAGE.names))
+            return prepare(self._dealt_out(messages, len(taken)).select(*MESSAGE.names))
 
         def handle_until_drained(batch: Batch) -> None:
             taken = self.range_of(batch.number)
@@ -82,6 +89,13 @@ class Backlog:
         """The turns that a begun batch was allowed. The last batch's range may reach beyond the backlog."""
         return range(*map(int, (self._ranges / str(batch)).read_text().split()))
 
+    def _dealt_out(self, messages: DataFrame, turns: int) -> DataFrame:
+        """Consecutive messages lie in one file or a few, whose tasks would otherwise do all of a batch's work."""
+        if self._per_partition:
+            return messages
+        tasks = min(math.ceil(turns / MESSAGES_PER_TASK), self._spark.sparkContext.defaultParallelism)
+        return messages.repartition(tasks, "turn")
+
     def _begin(self, batch: int, turns: int) -> None:
         if turns < 1:
             raise ValueError("a batch must be allowed at least one message")

@@ -48,6 +48,20 @@ def test_a_backlog_gives_portions_of_exactly_any_size_in_offset_order(spark, at,
     assert all(a[3] <= b[3] for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
 
 
+def test_all_cores_share_the_preparing_of_a_large_portion(spark, at):
+    cores = spark.sparkContext.defaultParallelism
+    size, shares = 2_000 * cores, []
+    stored = backlog.Backlog(literal_rows(spark, [message(n, None) for n in range(2 * size)], MESSAGE), at("backlog"))
+    stored.drain(
+        lambda: size,
+        lambda batch: shares.append([rows for _, rows in batch.rows.groupBy("task").count().collect()]),
+        quickly(at("checkpoint")),
+        lambda messages: messages.withColumn("task", F.spark_partition_id()),
+    )
+    assert [(len(share), sum(share)) for share in shares] == [(cores, size)] * 2
+    assert max(map(max, shares)) < 2_500
+
+
 def test_batches_from_a_folder_have_a_size_limit_by_default(spark, at, monkeypatch):
     monkeypatch.setattr(arrivals, "BATCH_BYTES_PER_CORE", 1)
     Inbox(at("log")).add_messages(*([message(n, None)] for n in range(3)))
