@@ -72,9 +72,11 @@ class HourlyRanking:
         changed, leaders = batch.rows, self.read().drop("place")
         self.totals.upsert(changed)
 
-        compared = leaders.join(changed.withColumnRenamed("views", "views_now"), page)
+        # Left to itself, Spark would collect and broadcast all changed totals of a batch.
+        updates = changed.withColumnRenamed("views", "views_now").hint("merge")
+        compared = leaders.join(updates, page)
         setbacks = compared.where(F.col("views_now") < F.col("views")).select("dump_hour").distinct()
-        contenders = changed.unionByName(leaders.join(changed, page, "left_anti"))
+        contenders = changed.unionByName(leaders.join(updates, page, "left_anti"))
         if not setbacks.isEmpty():
             reopened = self.totals.resolve(self.totals.history().join(setbacks, "dump_hour", "left_semi"))
             contenders = contenders.join(setbacks, "dump_hour", "left_anti").unionByName(reopened)

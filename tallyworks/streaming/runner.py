@@ -8,7 +8,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import NoReturn
 
@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.lineage import cached
-from tallyworks.session import not_yet_set, session_settings
+from tallyworks.session import default_settings, not_yet_set, session_settings
 from tallyworks.sources.files import listing_settings
 from tallyworks.sources.folder import Folder
 
@@ -69,7 +69,7 @@ class StreamOptions:
     Attributes:
         checkpoint: shared folder for progress and state; a job started on it again continues where it was.
         interval: seconds from the start of one batch to the next; 0 runs them back to back.
-        state_partitions: tasks that hold state, fixed at the first start; by default the shuffle partitions.
+        state_partitions: tasks that hold state, fixed at the first start; by default `state_tasks`.
         after_batch: called once a batch is written and before it is recorded as done.
         remember: how long, such as '2 days', an id is kept to recognise its copies; by default for good.
         max_batches: stop gracefully after this many batches; the next start goes on from there.
@@ -101,6 +101,18 @@ class StreamOptions:
         return replace(self, after_batch=both)
 
 
+def state_tasks(spark: SparkSession) -> int:
+    """How many tasks should hold a stream's state: the shuffle partitions, but no more than there are cores.
+
+    Every task that touches a batch reports a metric for each state partition, so what the tasks send back grows
+    with the square of this number. The cores of a cluster that grows on demand are not known yet and set no bound.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return partitions
+    return min(partitions, spark.sparkContext.defaultParallelism)
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """An id that stays the same for as long as the checkpoint does."""
     identity = Folder(spark, checkpoint) / "identity"
@@ -136,10 +148,11 @@ class RunningStream:
         self._last_begun: int | None = None
         self._failure: Exception | None = None
 
-        settings = not_yet_set(spark, STREAM_SETTINGS | listing_settings(spark))
-        if options.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        with session_settings(spark, settings):
+        settings = not_yet_set(spark, STREAM_SETTINGS)
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions or state_tasks(spark))
+        with session_settings(spark, settings), ExitStack() as while_running:
+            # A file source looks each batch's files up in this session, not in the query's copy of it.
+            while_running.enter_context(default_settings(spark, listing_settings(spark)))
             self.query = (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(self._run_batch)
@@ -147,6 +160,7 @@ class RunningStream:
                 .trigger(**options.trigger())
                 .start()
             )
+            self._while_running = while_running.pop_all()
         self._started.set()
 
     def drain(self) -> None:
@@ -163,8 +177,12 @@ class RunningStream:
     def wait(self, seconds: float | None = None) -> bool:
         """Wait for the stream to end and say whether it has. A failed batch raises its own error."""
         with self._own_errors():
-            self.query.awaitTermination(seconds)
-        return not self.query.isActive
+            try:
+                self.query.awaitTermination(seconds)
+            finally:
+                if has_ended := not self.query.isActive:
+                    self._while_running.close()
+        return has_ended
 
     def run_until_stopped(self) -> None:
         """Block until a stop is requested or `max_batches` are done. A failed batch raises its own error."""
@@ -183,6 +201,7 @@ class RunningStream:
         while self.query.isActive and not self._is_recorded(self._last_begun):
             time.sleep(POLL_SECONDS)
         self.query.stop()
+        self._while_running.close()
 
     def _is_recorded(self, number: int | None) -> bool:
         if number is None:

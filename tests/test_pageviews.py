@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.pageviews import domains, dumps, queries, rankings
 from tallyworks.pageviews.duckdb_sql import ENTRIES
+from tallyworks.sources.files import listing_settings
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.arrivals import arriving_lines
 from tests.support import Crash, Inbox, assert_rows, bag, crashing, quickly
@@ -71,6 +72,22 @@ def test_jobs_may_start_before_the_first_dump_arrives(spark, at):
     assert_rows(ranking.read(), [(HOURS[0], 1, "A", 9)])
 
 
+def test_many_arriving_dumps_do_not_cost_a_task_each(spark, at):
+    inbox, files = Inbox(at("dumps")), 40 + 4 * spark.sparkContext.defaultParallelism
+    for _ in range(files):
+        inbox.add_lines(["en A 1 0"], FOLDERS[0])
+    ranking = rankings.HourlyRanking(spark, at("ranking"))
+    stream = ranking.follow(arriving_lines(spark, inbox.path, files, [dumps.DUMP_HOUR]), quickly(at("checkpoint")))
+    stream.drain()
+    assert_rows(ranking.read(), [(HOURS[0], 1, "A", files)])
+
+    status = spark.sparkContext.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(stream.query.runId))
+    stages = (status.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < files
+    assert all(spark.conf.get(key, None) is None for key in listing_settings(spark))
+
+
 def test_the_sorted_export_holds_every_entry_in_order(spark, data_dir, duck):
     rows = sorted(queries.sorted_export(spark, data_dir).collect())
     expected = duck.sql(
