@@ -21,9 +21,9 @@ def offset_bitmap(messages: DataFrame) -> DataFrame:
 
 
 def not_in_bitmap(messages: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """The messages that an `offset_bitmap` does not hold."""
+    """The messages that an `offset_bitmap` does not hold. The bitmap grows with the log, so it is never broadcast."""
     offset = F.col("msg_offset")
-    masked = messages.withColumn("word", word_for(offset)).join(bitmap, [*PARTITION, "word"], "left")
+    masked = messages.withColumn("word", word_for(offset)).join(bitmap.hint("merge"), [*PARTITION, "word"], "left")
     return masked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(bit_for(offset)) == 0).select(*messages.columns)
 
 

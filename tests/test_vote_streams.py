@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from tallyworks.ledger.offsets import LEDGER
 from tallyworks.ledger.reader import GroupReader, RangeLog
 from tallyworks.ledger.store import Ledger
+from tallyworks.plans.explain import plan_text
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.backlog import Backlog
@@ -135,6 +136,21 @@ def test_a_batch_whose_cache_is_lost_is_computed_again_with_the_same_rows(spark,
     assert offsets_in(loader) == [1, 2, 3, 4]
 
 
+def test_the_offsets_stored_before_a_checkpoint_was_lost_are_not_broadcast(inbox, new_loader, at, monkeypatch):
+    new_loader().start(inbox.add_messages(votes_at(1, 200)), quickly(at("lost"))).drain()
+    loader, plans = new_loader(), []
+    append = loader.votes.append
+
+    def append_and_keep_the_plan(rows, *place):
+        plans.append(plan_text(rows))
+        append(rows, *place)
+
+    monkeypatch.setattr(loader.votes, "append", append_and_keep_the_plan)
+    loader.start(inbox.add_messages(votes_at(2, 200)), quickly(at("checkpoint"))).drain()
+    assert offsets_in(loader) == [1, 2, 200]
+    assert plans and all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_the_state_has_far_fewer_entries_than_there_are_messages(spark, inbox, new_loader, at):
     offsets = [*range(-50, 30_000, 3), 2**40]
     loader = new_loader()
