@@ -8,8 +8,10 @@ import pytest
 
 from tallyworks.activity import events, logins, queries, repositories
 from tallyworks.activity.duckdb_sql import WITH_EVENTS
+from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
 from tallyworks.streaming.arrivals import arriving_lines
+from tallyworks.streaming.runner import StreamOptions
 from tests.support import Crash, Inbox, assert_rows, crashing, quickly
 
 
@@ -106,3 +108,14 @@ def test_heavy_logins_keep_their_bounds(spark, data_dir, duck):
     assert {login for login, n in exact.items() if n >= 0.005 * total} <= found.keys()
     assert all(exact[login] >= 0.004 * total for login in found)
     assert found == pytest.approx({login: exact[login] for login in found}, abs=0.001 * total)
+
+
+def test_live_counts_keep_their_state_in_no_more_tasks_than_there_are_cores(spark, at):
+    inbox, cores = Inbox(at("archive")), spark.sparkContext.defaultParallelism
+    inbox.add_lines(['{"id": "1", "actor": {"login": "a"}}'] * 2)
+    counts = logins.LiveLoginCounts(spark, at("counts"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        stream = counts.follow(arriving_lines(spark, inbox.path), StreamOptions(at("checkpoint"), interval=0))
+        stream.drain()
+    assert_rows(counts.read(), [("a", 1)])
+    assert [state.numShufflePartitions for state in stream.query.recentProgress[0].stateOperators] == [cores, cores]
