@@ -105,12 +105,14 @@ def state_tasks(spark: SparkSession) -> int:
     """How many tasks should hold a stream's state: the shuffle partitions, but no more than there are cores.
 
     Every task that touches a batch reports a metric for each state partition, so what the tasks send back grows
-    with the square of this number. The cores of a cluster that grows on demand are not known yet and set no bound.
+    with the square of this number. A cluster that grows on demand counts with the most cores that it may get.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return partitions
-    return min(partitions, spark.sparkContext.defaultParallelism)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return min(partitions, spark.sparkContext.defaultParallelism)
+    limits = ("spark.dynamicAllocation.maxExecutors", "spark.executor.cores", "spark.cores.max")
+    executors, cores_each, cores_in_all = (int(spark.conf.get(key, None) or partitions) for key in limits)
+    return min(partitions, executors * cores_each, cores_in_all)
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:

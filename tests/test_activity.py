@@ -119,3 +119,23 @@ def test_live_counts_keep_their_state_in_no_more_tasks_than_there_are_cores(spar
         stream.drain()
     assert_rows(counts.read(), [("a", 1)])
     assert [state.numShufflePartitions for state in stream.query.recentProgress[0].stateOperators] == [cores, cores]
+
+
+@pytest.mark.parametrize(
+    ("limits", "tasks"),
+    [
+        ({"spark.dynamicAllocation.maxExecutors": "2", "spark.executor.cores": "2"}, 4),
+        ({"spark.cores.max": "3"}, 3),
+        ({"spark.executor.cores": "2"}, 6),
+    ],
+)
+def test_live_counts_on_a_growing_cluster_keep_their_state_within_its_limit(spark, at, limits, tasks):
+    inbox, counts = Inbox(at("archive")), logins.LiveLoginCounts(spark, at("counts"))
+    inbox.add_lines([event(1), event(1), event(2), event(1, "bob")])
+    growing = {"spark.dynamicAllocation.enabled": "true", "spark.sql.shuffle.partitions": "6", **limits}
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, changeable), session_settings(spark, growing):
+        stream = counts.follow(arriving_lines(spark, inbox.path), StreamOptions(at("checkpoint"), interval=0))
+        stream.drain()
+    assert_rows(counts.read(), [("ann", 2), ("bob", 1)])
+    assert [state.numShufflePartitions for state in stream.query.recentProgress[0].stateOperators] == [tasks, tasks]
