@@ -109,7 +109,10 @@ class VoteLoader:
 
         def load(batch: Batch) -> None:
             announce(batch)
-            checked = batch.rows if handled is None else not_in_bitmap(batch.rows, handled)
+            # Every task below reports on each state partition, and a checkpoint may fix far more of them than cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = batch.rows.coalesce(cores) if batch.rows.rdd.getNumPartitions() > cores else batch.rows
+            checked = rows if handled is None else not_in_bitmap(rows, handled)
             refuse(checked, self.fail_on)
             self.rejects.append(rejected(checked), batch.stream, batch.number)
             self.votes.append(accepted(checked), batch.stream, batch.number)

@@ -343,3 +343,27 @@ def test_traffic_windows_take_late_messages_and_ignore_copies(spark, inbox, at):
     expected = {0: (3, 2), 5: (1, 1), 86400: (1, 0)}
     assert_rows(counts.read(), [("t", NOON + timedelta(seconds=s), *n) for s, n in expected.items()])
     assert sizes == [2, 3, 3]
+
+
+@pytest.mark.parametrize("loses_blocks", [False, True])
+def test_a_strict_load_restarted_on_many_state_partitions_writes_in_one_task_per_core(
+    spark, inbox, new_loader, at, monkeypatch, loses_blocks
+):
+    cores = spark.sparkContext.defaultParallelism
+    offsets = [n * 2**20 for n in range(20 * cores)]
+    log = inbox.add_messages([*votes_at(*offsets), *votes_at(0), message(1, vote(sigla="ZZ"))])
+    loader = new_loader(fail_on=[Verdict.UNKNOWN_CODE])
+    with pytest.raises(RejectedInput, match="'ZZ'"):
+        loader.start(log, replace(quickly(at("checkpoint")), state_partitions=2 * cores)).drain()
+    assert offsets_in(loader) == []
+
+    def lose_blocks(*_):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+
+    if loses_blocks:
+        monkeypatch.setattr(loader.rejects, "append", lose_blocks)
+    loader.parties = write_parties(at("corrected"), [*PARTIES, ("ZZ", "Zeta")])
+    loader.start(log, quickly(at("checkpoint"))).drain()
+    assert offsets_in(loader) == sorted([1, *offsets])
+    assert len(loader.votes.read().inputFiles()) <= cores
