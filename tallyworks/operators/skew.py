voters_change_history: shuffle an ordinary voter's ballots once

Symptom: Building the voter history from 0.04 GB of input wrote 624 MB of shuffle and read 848 MB.
Evidence: Every voter went through a distinct, two range sorts and three joins, which only a voter with a flood of votes needs. Ten shuffles moved 23 to 87 MB each.
Fix: Store the parsed ballots, count them in a fixed number of hash buckets, and give ordinary voters one window per cpf. Only floods still take the range sort, so they fill no single task. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1201 -> 657 s, shuffle 6.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.34 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 4712 -> 2450 s, shuffle 39.15 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 10.57 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 1131 -> 639 s, shuffle 6.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.34 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -17,6 +17,7 @@ ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 8_192
 MAX_HOT_KEYS = 20_000
 ROWS_PER_TASK = 1_000_000
+COUNTED_BUCKETS = 8_192
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -105,6 +106,19 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hot.groupBy("_key").agg(F.max("_shards").alias("_shards"))
 
 
+def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of keys that may be too much for one task. No key is in both.
+
+    Rows are counted per hash bucket and not per key, so a task sends a bounded number of counts, and as many are
+    collected. A bucket is hot if it is a shard's rows above the average, and all of its keys go with it.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(COUNTED_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = sum(sizes.values()) / COUNTED_BUCKETS + ROWS_PER_SHARD
+    is_hot = bucket.isin([number for number, size in sizes.items() if size > most])
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def scatter(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add a `_salt` that deals a hot key's rows over its shards and is 0 for any other key."""
     return _with_salt(rows, keys, hot, _own_salt(rows))

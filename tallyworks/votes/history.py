@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.numbering import numbered
 from tallyworks.operators.sets import union_all
-from tallyworks.operators.skew import lookup_join
-from tallyworks.votes.ballots import earlier_ballots, message_ballots
+from tallyworks.operators.skew import lookup_join, split_off_hot
+from tallyworks.plans.lineage import materialize
+from tallyworks.votes.ballots import ORIGIN, earlier_ballots, message_ballots
 from tallyworks.votes.schema import VOTER
 
 
@@ -16,13 +17,32 @@ def change_history(voters: DataFrame, votes: DataFrame) -> DataFrame:
     """The stored row and then the accepted `votes` of each `cpf`, as far as they change anything.
 
     `version` counts from 1. `valid_from` is null for a stored row, and `valid_to` for the last version.
-    Neighbours are found by their places in one range sort, so a voter with a flood of votes fills no single task.
+    An ordinary voter's ballots are shuffled once. A voter with a flood of votes is spread over many tasks.
     """
-    states = numbered(union_all(earlier_ballots(voters), message_ballots(votes)).distinct(), ["cpf", "origin"])
+    # Stored, so that counting the ballots does not parse the messages a second time.
+    ballots = materialize(union_all(earlier_ballots(voters), message_ballots(votes)).select(*VOTER.names, "origin.*"))
+    ordinary, floods = split_off_hot(ballots, ["cpf"])
+    return union_all(_history_by_window(ordinary), _history_by_range_sort(floods))
+
+
+def _history_by_window(ballots: DataFrame) -> DataFrame:
+    """Each voter in one task. Copies of a ballot sort next to each other, where they change nothing."""
+    in_order = Window.partitionBy("cpf").orderBy(*ORIGIN.names, "genero", "idade", "partido")
+    # Column by column: a struct to lag would be built before the shuffle and sent along.
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in VOTER.names))
+    changes = ballots.withColumn("previous", previous).where(~F.struct(*VOTER.names).eqNullSafe(F.col("previous")))
+    version, valid_to = F.row_number().over(in_order).cast("long"), F.lead("time").over(in_order)
+    versions = changes.withColumns({"version": version, "valid_from": F.col("time"), "valid_to": valid_to})
+    return versions.select("cpf", "version", "genero", "idade", "partido", "valid_from", "valid_to")
+
+
+def _history_by_range_sort(ballots: DataFrame) -> DataFrame:
+    """Neighbours are found by their places in a range sort. That takes many shuffles, but fills no single task."""
+    states = numbered(ballots.distinct(), ["cpf", *ORIGIN.names])
     state = F.struct(*VOTER.names)
     previous = states.select((F.col("place") + 1).alias("place"), state.alias("previous"))
     changes = states.join(previous, "place", "left").where(~state.eqNullSafe(F.col("previous")))
-    changes = changes.select(*VOTER.names, F.col("origin.time").alias("valid_from"), F.col("place").alias("state"))
+    changes = changes.select(*VOTER.names, F.col("time").alias("valid_from"), F.col("place").alias("state"))
 
     versions = numbered(changes, ["state"])
     following = versions.select("cpf", (F.col("place") - 1).alias("place"), F.col("valid_from").alias("valid_to"))

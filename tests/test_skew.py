@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import skew
-from tallyworks.operators.skew import fan_out_join, fan_out_size, lookup_join, salted_join
+from tallyworks.operators.skew import fan_out_join, fan_out_size, lookup_join, salted_join, split_off_hot
 from tallyworks.plans.explain import plan_text
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import literal_rows
@@ -87,3 +87,17 @@ def test_small_tables_that_make_many_rows_are_joined_by_many_tasks(spark, broadc
         placed = fan_out_join(left, right, ["key"], 5).withColumn("task", F.spark_partition_id()).collect()
     assert_rows([row[:3] for row in placed], [(key, a, b) for key, a in rows for other, b in rows if key == other])
     assert len({row.task for row in placed}) == 5 and fan_out_size(left, right, ["key"]) == len(placed)
+
+
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_split_off_whole_and_no_row_is_lost(spark, hot):
+    rows = skewed(spark, 900, hot)
+    ordinary, flooded = (part.collect() for part in split_off_hot(rows, ["key"]))
+    assert_rows(ordinary + flooded, rows)
+    assert all(row.key != hot for row in ordinary) and len(ordinary) > 590
+
+
+def test_many_small_keys_do_not_pass_for_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(skew, "COUNTED_BUCKETS", 16)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 200)
+    assert split_off_hot(spark.range(16_000), ["id"])[1].isEmpty()
