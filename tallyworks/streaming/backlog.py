@@ -62,6 +62,7 @@ class Backlog:
         handle: Callable[[Batch], None],
         options: StreamOptions,
         prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Pass the backlog through `prepare` to `handle`, each batch as many turns as `allowance` says just then."""
 
@@ -83,7 +84,7 @@ class Backlog:
 
         ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         endless = replace(options, after_batch=None, only_available=False)
-        RunningStream(ticks, handle_until_drained, endless, portion).drain()
+        RunningStream(ticks, handle_until_drained, endless, portion, summarize).drain()
 
     def range_of(self, batch: int) -> range:
         """The turns that a begun batch was allowed. The last batch's range may reach beyond the backlog."""

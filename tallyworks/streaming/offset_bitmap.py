@@ -6,6 +6,9 @@ deliveries, so these jobs move about a sixty-fourth of what a `distinct` on the
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,33 @@ def not_in_bitmap(messages: DataFrame, bitmap: DataFrame) -> DataFrame:
     return masked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(bit_for(offset)) == 0).select(*messages.columns)
 
 
+class KeptBitmap:
+    """An `offset_bitmap` that many batches are compared with.
+
+    It is read, dealt out to `tasks` and sorted once, and stays so on the executors' disks until it is closed.
+    """
+
+    def __init__(self, bitmap: DataFrame, tasks: int):
+        keys = [*PARTITION, "word"]
+        self._words = bitmap.repartition(tasks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+        ends = self._words.dropna().groupBy(*PARTITION).agg(F.max("word") * WORD_BITS + (WORD_BITS - 1))
+        self._ends = {(topic, part_no): end for topic, part_no, end in sorted(ends.collect())}
+
+    def not_held(self, messages: DataFrame, partitions: DataFrame) -> DataFrame:
+        """Like `not_in_bitmap`, given the `first_offset` that the messages have in each of their `partitions`.
+
+        Messages that all lie beyond the bitmap are not shuffled. One without an offset is left out either way.
+        """
+        firsts = partitions.select(*PARTITION, "first_offset").dropna().collect()
+        if any(first <= self._ends.get((topic, part_no), -math.inf) for topic, part_no, first in firsts):
+            return not_in_bitmap(messages, self._words)
+        return messages.where(F.col("msg_offset").isNotNull())
+
+    def close(self) -> None:
+        """Free the executors' disks."""
+        self._words.unpersist()
+
+
 def partition_sizes(messages: DataFrame) -> DataFrame:
     """The number of distinct `messages` in each partition."""
     return offset_bitmap(messages).groupBy(*PARTITION).agg(F.sum(F.bit_count("mask")).alias("messages"))

@@ -56,6 +56,7 @@ class Batch:
     size: int
     started: float
     make_last: Callable[[], None]
+    summary: DataFrame | None = None
 
     def seconds(self) -> float:
         """How long the batch has been running."""
@@ -130,6 +131,9 @@ class RunningStream:
     the state behind it is still updated exactly once. Aggregations deliver only their changed rows.
 
     With `fetch`, the stream only sets the pace, and `fetch(number)` gives the rows of each batch.
+
+    With `summarize`, the pass that counts a batch also makes its `summary`. `summarize(rows)` has to aggregate all
+    rows into a few, each with the `size` that it stands for. These are collected, so using them reads no rows again.
     """
 
     def __init__(
@@ -138,9 +142,11 @@ class RunningStream:
         handle: Callable[[Batch], None],
         options: StreamOptions,
         fetch: Callable[[int], DataFrame] | None = None,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
     ):
         spark = rows.sparkSession
         self._fetch = fetch
+        self._summarize = summarize
         self._started = threading.Event()
         self.id = stream_id(spark, options.checkpoint)
         self._steps = [step for step in (handle, options.after_batch) if step]
@@ -205,6 +211,10 @@ class RunningStream:
         self.query.stop()
         self._while_running.close()
 
+    def when_ended(self, step: Callable[[], object]) -> None:
+        """Run `step` once `stop` or `wait` has seen the stream end, to release what its batches share."""
+        self._while_running.callback(step)
+
     def _is_recorded(self, number: int | None) -> bool:
         if number is None:
             return True
@@ -225,7 +235,8 @@ class RunningStream:
         started = time.monotonic()
         try:
             with cached(self._fetch(number) if self._fetch else rows) as rows:
-                batch = Batch(rows, self.id, number, rows.count(), started, self.request_stop)
+                size, summary = self._size_and_summary(rows)
+                batch = Batch(rows, self.id, number, size, started, self.request_stop, summary)
                 for step in self._steps:
                     step(batch)
             logger.info("stream %s, batch %d: %d rows in %.1f s", self.id, number, batch.size, batch.seconds())
@@ -233,6 +244,13 @@ class RunningStream:
             self._failure = error
             raise
 
+    def _size_and_summary(self, rows: DataFrame) -> tuple[int, DataFrame | None]:
+        if not self._summarize:
+            return rows.count(), None
+        summary = self._summarize(rows)
+        fetched = summary.toArrow()
+        return sum(fetched["size"].to_pylist()), rows.sparkSession.createDataFrame(fetched, summary.schema)
+
     def _turn_away(self, spark: SparkSession) -> NoReturn:
         """Leave a batch to the next start. Returning would record it as done, and raising would be logged as a failure.
 

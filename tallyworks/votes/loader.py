@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.ledger.reader import GroupReader
 from tallyworks.ledger.store import LOADER_GROUP
@@ -15,10 +18,10 @@ from tallyworks.sinks.cassandra import CassandraTable
 from tallyworks.sources.folder import Folder
 from tallyworks.sources.tables import is_cassandra, literal_rows, open_table
 from tallyworks.streaming.backlog import Backlog
-from tallyworks.streaming.message_log import MESSAGE_ID, MessageLog, from_start, without_copies
-from tallyworks.streaming.offset_bitmap import not_in_bitmap, offset_bitmap
+from tallyworks.streaming.message_log import MESSAGE_ID, PARTITION, MessageLog, from_start, without_copies
+from tallyworks.streaming.offset_bitmap import KeptBitmap, offset_bitmap
 from tallyworks.streaming.pacing import Backpressure
-from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions, stream_id
+from tallyworks.streaming.runner import Batch, RunningStream, StreamOptions, state_tasks, stream_id
 from tallyworks.votes.messages import accepted, check_messages, refuse, rejected
 from tallyworks.votes.parties import party_lookup
 from tallyworks.votes.schema import REJECTED_MESSAGE, STREAMED_VOTE, VOTER
@@ -68,7 +71,11 @@ class VoteLoader:
         start = self.reader.start_offsets(options, self.rejects.folder, log.redelivers)
         # Checking comes first, as it drops the bodies of accepted messages before they are shuffled.
         checked = check_messages(log.subscribe(self.spark, start), self._read_parties()).drop("is_object", "flaw")
-        return RunningStream(without_copies(checked, log, options.remember), self._loading(start, options), options)
+        rows = without_copies(checked, log, options.remember)
+        with ExitStack() as while_loading:
+            stream = RunningStream(rows, self._loading(start, options, while_loading), options, summarize=self._summary)
+            stream.when_ended(while_loading.pop_all().close)
+        return stream
 
     def catch_up(self, backlog: Backlog, pressure: Backpressure, options: StreamOptions) -> DataFrame:
         """Drain a `backlog` in batches that `pressure` sizes, and return this run's intake.
@@ -86,7 +93,9 @@ class VoteLoader:
             intake.append((batch.number, allowance, batch.size, seconds))
             pressure.observe(allowance, seconds)
 
-        backlog.drain(lambda: pressure.allowance, self._loading(start, options), options.also_after_batch(adapt), check)
+        with ExitStack() as while_loading:
+            load = self._loading(start, options, while_loading)
+            backlog.drain(lambda: pressure.allowance, load, options.also_after_batch(adapt), check, self._summary)
         return literal_rows(self.spark, intake, INTAKE)
 
     def reload_rejects(self) -> DataFrame:
@@ -104,15 +113,30 @@ class VoteLoader:
     def _read_parties(self) -> Lookup:
         return party_lookup(open_table(self.spark, self.parties))
 
-    def _loading(self, start: DataFrame | None, options: StreamOptions) -> Callable[[Batch], None]:
-        announce, handled = self.reader.announcer(start), self._handled_by_earlier_streams(start, options)
+    def _summary(self, checked: DataFrame) -> DataFrame:
+        """What has to be known of a batch before it is written, in one row per partition."""
+        return checked.groupBy(*PARTITION).agg(
+            F.count("*").alias("size"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+
+    def _loading(
+        self, start: DataFrame | None, options: StreamOptions, while_loading: ExitStack
+    ) -> Callable[[Batch], None]:
+        announce, handled = self.reader.announcer(start), None
+        if (bitmap := self._handled_by_earlier_streams(start, options)) is not None:
+            tasks = options.state_partitions or state_tasks(self.spark)
+            handled = while_loading.enter_context(closing(KeptBitmap(bitmap, tasks)))
 
         def load(batch: Batch) -> None:
-            announce(batch)
+            # The first and the last message of each partition span the same ranges as the whole batch.
+            ends = F.explode(F.array("first_offset", "last_offset")).alias("msg_offset")
+            announce(replace(batch, rows=batch.summary.select(*PARTITION, ends).coalesce(1)))
             # Every task below reports on each state partition, and a checkpoint may fix far more of them than cores.
             cores = self.spark.sparkContext.defaultParallelism
             rows = batch.rows.coalesce(cores) if batch.rows.rdd.getNumPartitions() > cores else batch.rows
-            checked = rows if handled is None else not_in_bitmap(rows, handled)
+            checked = rows if handled is None else handled.not_held(rows, batch.summary)
             refuse(checked, self.fail_on)
             self.rejects.append(rejected(checked), batch.stream, batch.number)
             self.votes.append(accepted(checked), batch.stream, batch.number)

@@ -151,6 +151,48 @@ def test_the_offsets_stored_before_a_checkpoint_was_lost_are_not_broadcast(inbox
     assert plans and all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
 
 
+def test_the_stored_offsets_are_read_once_and_joined_only_to_batches_that_reach_back(
+    spark, inbox, new_loader, at, monkeypatch
+):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    new_loader().start(inbox.add_messages(votes_at(63)), quickly(at("lost"))).drain()
+    loader, plans = new_loader(), []
+    append = loader.votes.append
+
+    def append_and_keep_the_plan(rows, *place):
+        plans.append(plan_text(rows))
+        append(rows, *place)
+
+    monkeypatch.setattr(loader.votes, "append", append_and_keep_the_plan)
+    log = inbox.add_messages(votes_at(64) + votes_at(3, part=1), votes_at(2, 65))
+    loader.start(log, quickly(at("checkpoint"))).drain()
+    assert offsets_in(loader) == [2, 3, 63, 64, 65]
+    assert ["SortMergeJoin" in plan for plan in plans] == [True, False, True]
+    for plan in plans[::2]:
+        # The batch and the stored offsets both come from a cache, and only the batch is shuffled.
+        above_batch, above_offsets, _ = plan.split("InMemoryTableScan (")
+        assert "Exchange" in above_batch and "Exchange" not in above_offsets
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_the_ledger_is_saved_without_reading_the_batch_again(inbox, new_loader, at, monkeypatch):
+    loader, saved = new_loader(ledger=at("ledger")), []
+    monkeypatch.setattr(loader.reader.ledger, "save", lambda _, rows: saved.append((plan_text(rows), rows.collect())))
+    loader.start(inbox.add_messages(votes_at(9, 4, 4, 6) + votes_at(2, part=1)), quickly(at("checkpoint"))).drain()
+    ((plan, ranges),) = saved
+    assert_rows(ranges, [("t", 0, 4, 10), ("t", 1, 2, 3)])
+    assert "verdict" not in plan
+
+
+def test_odd_messages_and_empty_batches_after_a_lost_checkpoint(inbox, new_loader, at):
+    new_loader().start(inbox.add_messages([message(63, None)] * 2), quickly(at("lost"))).drain()
+    odd = [*votes_at(None, 70, 70, 2**63 - 1), *votes_at(5, topic=None), message(71, "{", 9, key="k")]
+    loader, sizes = new_loader(), []
+    loader.start(inbox.add_messages([], odd), quickly(at("checkpoint"), lambda batch: sizes.append(batch.size))).drain()
+    assert sizes == [1, 0, 5] and offsets_in(loader) == [5, 70, 2**63 - 1]
+    assert_rows(loader.rejects.read(), [(*message(63, None), "empty"), (*odd[-1], "malformed")])
+
+
 def test_the_state_has_far_fewer_entries_than_there_are_messages(spark, inbox, new_loader, at):
     offsets = [*range(-50, 30_000, 3), 2**40]
     loader = new_loader()
