@@ -119,6 +119,7 @@ class VoteLoader:
             F.count("*").alias("size"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
+            F.count_if(F.col("verdict").isin(*self.fail_on)).alias("refusable"),
         )
 
     def _loading(
@@ -137,7 +138,8 @@ class VoteLoader:
             cores = self.spark.sparkContext.defaultParallelism
             rows = batch.rows.coalesce(cores) if batch.rows.rdd.getNumPartitions() > cores else batch.rows
             checked = rows if handled is None else handled.not_held(rows, batch.summary)
-            refuse(checked, self.fail_on)
+            if any(partition.refusable for partition in batch.summary.collect()):
+                refuse(checked, self.fail_on)
             self.rejects.append(rejected(checked), batch.stream, batch.number)
             self.votes.append(accepted(checked), batch.stream, batch.number)
 

@@ -228,6 +228,27 @@ def test_an_unknown_code_stops_the_stream_until_the_table_is_corrected(spark, in
     assert_rows(loader.votes.read().select("msg_offset", "partido"), expected)
 
 
+def test_a_strict_load_takes_no_more_jobs_than_a_lenient_one_while_nothing_is_refused(spark, inbox, at):
+    log = inbox.add_messages([*votes_at(1, 1), message(2, None), message(3, vote(sigla=None))], [])
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for name, fail_on in (("lenient", []), ("strict", [Verdict.UNKNOWN_CODE])):
+        loader = VoteLoader(spark, write_parties(at("parties")), at(name), at(f"{name}-rejects"), fail_on=fail_on)
+        stream = loader.start(log, quickly(at(f"{name}-checkpoint")))
+        stream.drain()
+        assert offsets_in(loader) == [1] and loader.rejects.read().count() == 2
+        jobs.append(len(tracker.getJobIdsForGroup(str(stream.query.runId))))
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_a_message_set_aside_before_the_checkpoint_was_lost_stops_no_strict_load(inbox, new_loader, at):
+    new_loader().start(inbox.add_messages([message(1, vote(sigla="OLD"))]), quickly(at("lost"))).drain()
+    log = inbox.add_messages(votes_at(2), [message(3, vote(sigla="NEW"), topic=None)] * 2)
+    loader = new_loader(fail_on=[Verdict.UNKNOWN_CODE])
+    with pytest.raises(RejectedInput, match="unknown_code 'NEW'"):
+        loader.start(log, quickly(at("checkpoint"))).drain()
+    assert offsets_in(loader) == [2]
+
+
 def test_set_aside_messages_are_reloaded_once_when_their_code_becomes_known(inbox, new_loader, at):
     strangers = [message(2, vote(sigla="NEW")), message(3, vote(sigla="NEW", idade="x")), message(4, vote(sigla="?"))]
     loader = new_loader()
